@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CELL_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
+_NEEDS_QUOTES = '[,"\r\n]'
 _QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 
 
@@ -32,12 +33,14 @@ def split_file(body: Column) -> Column:
 def quote(cell: Column) -> Column:
     """A cell as it is written: empty if null, and quoted only where it has to be."""
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(cell, F.lit("")))
+    return F.when(cell.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(cell, F.lit("")))
 
 
 def join_line(cells: Column) -> Column:
     """One line, without its line end."""
-    return F.array_join(F.transform(cells, quote), ",")
+    needs_quotes = F.array_join(cells, "").rlike(_NEEDS_QUOTES)
+    written = F.when(needs_quotes, F.transform(cells, quote)).otherwise(cells)
+    return F.array_join(written, ",", null_replacement="")
 
 
 def join_file(header: Column, rows: Column) -> Column:

@@ -66,7 +66,8 @@ def literal_date(cell: Column) -> Column:
 
     def from_call(parts: Column) -> Column:
         year, month, day = (F.get(parts, at).try_cast("int") for at in (1, 2, 3))
-        return F.format_string("%04d-%02d-%02d", year, F.try_add(month, F.lit(1)), day)
+        midnight = F.try_make_timestamp_ntz(year, F.try_add(month, F.lit(1)), day, *[F.lit(0)] * 3)
+        return F.when(year.between(1, 9999), midnight.cast("date"))
 
-    text = F.when(cell.startswith(_DATE_MARK), let(F.split(cell, ","), from_call)).otherwise(cell)
-    return let(text, iso_date)
+    called = let(F.split(cell, ","), from_call)
+    return F.when(cell.startswith(_DATE_MARK), called).otherwise(iso_date(cell))

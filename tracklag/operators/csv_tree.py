@@ -75,25 +75,22 @@ def _data_rows(tables: DataFrame) -> DataFrame:
 
 def stacked_delays(files: DataFrame) -> DataFrame:
     """Unpivot all parsed series: one row per file, dated row and station column."""
-    header = F.col("header")
-    station_columns = F.filter(
-        F.transform(header, lambda _, at: at),
-        lambda at: ~F.get(header, at).isin(TRAIN_COLUMN, DATE_COLUMN),
-    )
-    tables = with_computed(readable_tables(files, "time_series"), station_columns=station_columns)
     runs = with_computed(
-        _data_rows(tables),
+        _data_rows(readable_tables(files, "time_series")),
         train_no=non_empty(_cell(TRAIN_COLUMN)),
         run_date=iso_date(_cell(DATE_COLUMN)),
     ).dropna(subset="run_date")
-    return runs.select("*", F.posexplode("station_columns").alias("station_pos", "at")).select(
+    stops = F.filter(
+        F.arrays_zip("header", "cells"), lambda cell: ~cell["header"].isin(TRAIN_COLUMN, DATE_COLUMN)
+    )
+    return runs.select("*", F.posexplode(stops).alias("station_pos", "stop")).select(
         "file_path",
         "row_pos",
         "station_pos",
         "train_no",
         "run_date",
-        F.get(header, "at").alias("station"),
-        decimal_number(F.get("cells", "at")).alias("delay_min"),
+        F.col("stop.header").alias("station"),
+        decimal_number(F.col("stop.cells")).alias("delay_min"),
     )
 
 
@@ -167,22 +164,23 @@ def parsed_outputs(trains: DataFrame, files: DataFrame) -> DataFrame:
     )
     raw = files.where(path.startswith(f"{RAW_FOLDER}/")).select("file_path", "body")
     sources = wanted.join(parsed, "parsed_path", "left").join(raw, "file_path", "left")
-    tables = csv_tables(sources.withColumn("is_missing", F.col("body").isNull()))
+    tables = csv_tables(sources.withColumn("raw_body", F.col("body")))
 
     valid = F.col("status") == "ok"
     saved = valid & F.col("is_parsed").isNull()
     renamed = rename_at(F.col("header"), -1, AVERAGE_COLUMN)
     header = F.when(kind == "primary", renamed).otherwise(F.col("header"))
+    body = F.when(kind == "primary", join_file(header, F.col("rows"))).otherwise(F.col("raw_body"))
     return tables.select(
         "train_no",
         "kind",
         F.when(saved, "saved").when(valid, "existing").otherwise("invalid").alias("status"),
         F.when(saved, F.array_size("rows").cast("bigint")).alias("n_rows"),
         F.when(saved, F.element_at(header, -1)).alias("last_column"),
-        F.when(F.col("is_missing"), "missing").when(~valid, F.col("status")).alias("reason"),
+        F.when(F.col("raw_body").isNull(), "missing").when(~valid, F.col("status")).alias("reason"),
         path.alias("raw_path"),
         "parsed_path",
-        F.when(saved, join_file(header, F.col("rows"))).alias("body"),
+        F.when(saved, body).alias("body"),
     )
 
 

@@ -206,15 +206,15 @@ def series_runs(tables: DataFrame) -> DataFrame:
 
 def series_delays(tables: DataFrame) -> DataFrame:
     """One row per run and stop of each series. A missing report stays, as a null delay."""
-    stops = F.posexplode(after_first(F.col("header"))).alias("station_pos", "station")
-    cells = _rows_of(tables, SERIES).select("*", stops)
+    stops = after_first(F.arrays_zip("header", "cells"))
+    cells = _rows_of(tables, SERIES).select("*", F.posexplode(stops).alias("station_pos", "stop"))
     return cells.select(
         *_page_columns(tables),
         "row_pos",
         "station_pos",
         "run_date",
-        "station",
-        decimal_number(F.get("cells", F.col("station_pos") + 1)).alias("delay_min"),
+        F.col("stop.header").alias("station"),
+        decimal_number(F.col("stop.cells")).alias("delay_min"),
     )
 
 

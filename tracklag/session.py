@@ -13,6 +13,7 @@ TUNING = {
     # Delay rows compress to about two bytes each, so the usual split sizes make huge tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # For the same reason file sizes understate tables. Anything but a tiny side is broadcast
     # only after its shuffle has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "512k",
@@ -38,6 +39,19 @@ def build_session(
     return tune(builder.getOrCreate())
 
 
+def local_session(cores: int, memory: str = "4g") -> SparkSession:
+    """Start a tuned session on this machine alone, sized for small data."""
+    jvm_options = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    settings = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": jvm_options,
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session(f"local[{cores}]", settings)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those `TUNING` settings that the session has not set itself. None changes a result."""
     for key, value in TUNING.items():
