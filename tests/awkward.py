@@ -44,6 +44,7 @@ def page(summary: str = SUMMARY, series: str = SERIES, before: str = "") -> str:
 
 def _pages() -> list[tuple]:
     labels = """[{},{'label':'AAA'},{"label":"O'Hare"},{'label':'AAA'},{'x':1},'bare',{'label':null}]"""
+    names = "<script>var et={{}},stnname={};</script>".format
     pages = {
         "Valley_Exp_01234.html": page(),
         "Another_Name_01234.html": page(series=SERIES.replace("35", "36")),
@@ -71,6 +72,9 @@ def _pages() -> list[tuple]:
         "Cut_70017.html": page()[:-30],
         "Open_Comment_70018.html": page(before="<!-- never closed "),
         "Tags_70019.html": page(before="<scripts>x</scripts><script/>a<!--<script>b</script>"),
+        "Names_70021.html": page(before=names("{'AAA':'AAA Jn','NA':\"O'{x}\",'NEW':'New'}")),
+        "Names_70022.html": page(before=names("{'NA':'Another'}")),
+        "Names_70023.html": page(before=names("{NA:'Void'}")),
         "Empty_70020.html": "",
         "No_Number_.html": page(),
         "Dots_...html": page(),

@@ -16,8 +16,7 @@ from statistics import fmean
 
 import pyarrow.parquet as pq
 
-from tests.comparison import rows_of, run_sql
-from tracklag.queries.statements import statement
+from tests.comparison import sql_rows
 from tracklag.schemas import MEASURE_VARIABLES, MEASURES, REQUESTED_VARIABLES
 
 AVERAGE = "Avg Delay (in min)"
@@ -189,7 +188,7 @@ class ByHand:
         return pq.read_table(Path(self.folder, f"{name}.parquet")).to_pylist()
 
     def _sql(self, name: str) -> list[tuple]:
-        return rows_of(run_sql(statement(name), self.folder))
+        return sql_rows(name, self.folder)
 
     def _page_tables(self, *kinds: str):
         for name, html in self.pages.items():
@@ -214,6 +213,25 @@ class ByHand:
         for name, kind, table in self._page_tables(*MARKERS):
             yield name, kind, train_of(name), table.text
 
+    def filter_usable_pages(self):
+        for name, html in self.pages.items():
+            if html and name.endswith(".html"):
+                yield name, train_of(name), *(payload(html, kind) is not None for kind in MARKERS)
+
+    def page_station_names(self):
+        votes = defaultdict(Counter)
+        for name, html in self.pages.items():
+            script = next((body for body in scripts(html) if "stnname" in body), "")
+            literal = script.partition("stnname=")[2].partition("};")[0]
+            if name.endswith(".html") and (decoded := decode(f"[[{literal}}}]]", False)):
+                for code, stated in decoded[0][0].items():
+                    votes[code][stated] += 1
+        directory = {row[2]: row[3] for row in self._sql("first_station_per_code")}
+        for code, names in votes.items():
+            favourite, known = max(sorted(names), key=names.get), directory.get(code)
+            verdict = {None: "only_in_pages", favourite: "same"}.get(known, "differs")
+            yield code, favourite, names.total(), len(names), known, verdict
+
     def summary_table(self):
         for name, _, table in self._page_tables("summary"):
             for at, row in table.kept.items():
@@ -402,6 +420,11 @@ class ByHand:
             n_files = len(self._to_publish(name))
             yield name, n_files, n_files - len(list(self._readable(name))), n_rows[name]
 
+    def station_codes(self):
+        for path, header, rows in self._readable("primary"):
+            for at, row in enumerate(rows):
+                yield path, at, *(under(header, row, name) or None for name in ("Train", "Stations"))
+
     def origin_coords(self):
         places = {row[2]: row[-2:] for row in self._sql("first_station_per_code")}
         origins = {}
@@ -439,6 +462,18 @@ class ByHand:
     def _responses(self, table: str) -> list[dict]:
         return sorted(self._table(table), key=lambda row: (row["fetched_at"], row["response_id"]))
 
+    def weather_source_agreement(self):
+        arrival = {r["response_id"]: at for at, r in enumerate(self._responses("weather_responses"))}
+        days = sorted(self._sql("flatten_weather"), key=lambda row: (arrival[row[0]], row[1]))
+        served = {row[2:4]: row[4:-1] for row in days}
+        differences = defaultdict(list)
+        for row in self.weather_range_join():
+            for measure, answer, archived in zip(MEASURES, served.get(row[:2], ()), row[2:]):
+                if answer is not None and archived is not None:
+                    differences[row[0], measure].append(answer - archived)
+        for key, found in differences.items():
+            yield *key, len(found), fmean(found), max(map(abs, found))
+
     def weather_stage(self):
         ready = {row[0] for row in self.weather_requests() if row[1] == "ready"}
         chosen = {}

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tracklag.queries.statements import statement
 from tracklag.schemas import INPUT_TABLES
 
 
@@ -49,6 +50,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(name: str, folder: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements."""
+    return rows_of(run_sql(statement(name), folder))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names

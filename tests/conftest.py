@@ -23,6 +23,12 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def larger() -> str:
+    """A sample dataset with enough rows to assess estimates and models."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

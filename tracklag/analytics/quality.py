@@ -7,32 +7,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklag.operators.history import RUN_KEY, STOP_KEY, WEATHER_KEY
-from tracklag.schemas import MEASURES
+from tracklag.schemas import CONTINUOUS_MEASURES, MEASURES
 from tracklag.session import materialize
 
 
 def weather_gaps(delay_history: DataFrame, train_weather: DataFrame) -> DataFrame:
     """The ranges of days, between each train's first and last run, that have no weather row."""
-    fences = delay_history.groupBy("train_no").agg(
-        F.date_sub(F.min("run_date"), 1).alias("day_before"),
-        F.date_add(F.max("run_date"), 1).alias("day_after"),
+    # The days just outside a train's span fence it in. Every gap then lies between two rows.
+    outside = F.array(F.date_sub(F.min("run_date"), 1), F.date_add(F.max("run_date"), 1))
+    fences = (
+        delay_history.groupBy("train_no")
+        .agg(outside.alias("outside"))
+        .select("train_no", F.explode("outside").alias("day"), F.lit(1).alias("fence"))
     )
-    covered = (
-        train_weather.select(WEATHER_KEY)
-        .distinct()
-        .join(fences, "train_no")
-        .where(F.col("obs_date").between(F.col("day_before"), F.col("day_after")))
-        .select(WEATHER_KEY)
+    covered = train_weather.select(*WEATHER_KEY, F.lit(0)).distinct()
+    by_day = Window.partitionBy("train_no").orderBy("day", "fence")
+    days = fences.union(covered).withColumns(
+        {"next_day": F.lead("day").over(by_day), "inside": F.sum("fence").over(by_day) == 1}
     )
-    # With the days just outside the span counted as covered, every gap lies between two rows.
-    days = covered.union(fences.select("train_no", F.explode(F.array("day_before", "day_after"))))
-    next_covered = F.lead("obs_date").over(Window.partitionBy("train_no").orderBy("obs_date"))
-    return days.select(
+    n_days = F.date_diff("next_day", "day") - 1
+    return days.where(F.col("inside") & (n_days > 0)).select(
         "train_no",
-        F.date_add("obs_date", 1).alias("start_date"),
-        F.date_sub(next_covered, 1).alias("end_date"),
-        (F.date_diff(next_covered, "obs_date") - 1).alias("n_days"),
-    ).where(F.col("n_days") > 0)
+        F.date_add("day", 1).alias("start_date"),
+        F.date_sub("next_day", 1).alias("end_date"),
+        n_days.alias("n_days"),
+    )
 
 
 def weather_rules() -> dict[str, Column]:
@@ -55,6 +54,28 @@ def broken_weather_rules(weather: DataFrame) -> DataFrame:
     return weather.select(*WEATHER_KEY, F.explode(broken).alias("rule")).dropna(subset="rule")
 
 
+def weather_differences(served: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per train and `measure`, how two daily weather tables differ on the days that both have.
+
+    `mean_difference` is the first table's value minus the second's.
+    """
+    both = served.alias("served").join(archived.alias("archived"), WEATHER_KEY)
+    differences = [
+        (F.col(f"served.{measure}") - F.col(f"archived.{measure}")).alias(measure)
+        for measure in CONTINUOUS_MEASURES
+    ]
+    return (
+        both.unpivot("train_no", differences, "measure", "difference")
+        .dropna(subset="difference")
+        .groupBy("train_no", "measure")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("difference").alias("mean_difference"),
+            F.max(F.abs("difference")).alias("largest_difference"),
+        )
+    )
+
+
 def coverage(delays: DataFrame, trains: DataFrame) -> DataFrame:
     """Per train that has a history or is listed: its runs, longest gap and days behind the rest."""
     gap = F.date_diff(

@@ -25,14 +25,19 @@ def delay_percentiles(delays: DataFrame, accuracy: int = 2000) -> DataFrame:
 def late_run_sketches(delay_history: DataFrame, stations: DataFrame, lg_k: int = 13) -> DataFrame:
     """Per state and month, a HyperLogLog `sketch` of the runs that were ever reported late there.
 
-    At the default size a sketch takes at most 8 KB and has a standard error of about 1.2%.
+    At the default size a sketch takes at most 8 KB and has a standard error of about 1.2%. Rows
+    go into sketches in the task that reads them, so only sketches are shuffled and joined.
     """
-    late = delay_history.where(is_late("delay_min")).select(*RUN_KEY, "station").distinct()
+    per_station = (
+        delay_history.where(is_late("delay_min"))
+        .groupBy("station", month_start("run_date"))
+        .agg(F.hll_sketch_agg(F.xxhash64(*RUN_KEY), lg_k).alias("sketch"))
+    )
     return (
-        with_station(late, stations, ["state"], spread_by=RUN_KEY)
+        with_station(per_station, stations, ["state"], spread_by=["month_start"])
         .fillna(UNKNOWN_REGION, ["state"])
-        .groupBy("state", month_start("run_date"))
-        .agg(F.hll_sketch_agg(F.xxhash64(*RUN_KEY), lg_k).alias("sketch"))
+        .groupBy("state", "month_start")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

@@ -14,16 +14,14 @@ from tracklag.functions.measures import (
     month_start,
 )
 from tracklag.operators.history import RUN_KEY, WEATHER_KEY, reported, with_weather
-from tracklag.operators.joins import salted_join
 from tracklag.operators.ordering import stretch_of_days
 from tracklag.operators.weather import with_local_weather
 from tracklag.schemas import CONTINUOUS_MEASURES, MEASURES
 
 
-def with_category(rows: DataFrame, trains: DataFrame) -> DataFrame:
-    """Add the train's `category` to dated rows; null for an unlisted train."""
-    categories = trains.select("train_no", "category")
-    return salted_join(rows, categories, ["train_no"], ["run_date"], "left")
+def with_category(runs: DataFrame, trains: DataFrame) -> DataFrame:
+    """Add the train's `category` to one row per run; null for an unlisted train."""
+    return runs.join(trains.select("train_no", "category"), "train_no", "left")
 
 
 def study_table(delays: DataFrame, weather: DataFrame) -> DataFrame:
@@ -33,17 +31,41 @@ def study_table(delays: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def wet_and_dry_by_category(delays: DataFrame, weather: DataFrame, trains: DataFrame) -> DataFrame:
-    """Per train category: calls and mean delay on wet and dry days, and how delay follows rain."""
-    calls = with_weather(reported(delays), weather.dropna(subset="precipitation_sum"), "inner")
+    """Per train category: calls and mean delay on wet and dry days, and how delay follows rain.
+
+    All calls of a run share its weather, so they are summed per run before the two joins.
+    """
+    runs = (
+        reported(delays)
+        .groupBy(RUN_KEY)
+        .agg(
+            *delay_totals(),
+            F.sum(F.col("delay_min") ** 2).alias("total_squares"),
+            F.min("delay_min").alias("lowest"),
+            F.max("delay_min").alias("highest"),
+        )
+    )
+    rated = with_weather(runs, weather.dropna(subset="precipitation_sum"), "inner")
+
+    n, delay, rain = F.col("n_calls"), F.col("total_delay"), F.col("precipitation_sum")
+
+    def comoment(product: Column, first: Column, second: Column) -> Column:
+        return F.sum(product) - F.sum(first) * F.sum(second) / F.sum(n)
+
+    delay_spread = comoment(F.col("total_squares"), delay, delay)
+    rain_spread = comoment(n * rain * rain, n * rain, n * rain)
+    together = comoment(delay * rain, delay, n * rain)
+    pearson = F.try_divide(together, F.sqrt(delay_spread * rain_spread))
+    both_vary = varies(rain) & (F.min("lowest") < F.max("highest"))
     return (
-        with_category(calls, trains)
+        with_category(rated, trains)
         .groupBy("category")
         .agg(
-            F.count_if(is_wet()).alias("n_wet"),
-            F.count_if(~is_wet()).alias("n_dry"),
-            mean_where(is_wet(), "delay_min").alias("wet_mean"),
-            mean_where(~is_wet(), "delay_min").alias("dry_mean"),
-            correlation("delay_min", "precipitation_sum").alias("correlation"),
+            calls_where(is_wet()).alias("n_wet"),
+            calls_where(~is_wet()).alias("n_dry"),
+            mean_delay_where(is_wet()).alias("wet_mean"),
+            mean_delay_where(~is_wet()).alias("dry_mean"),
+            F.when(both_vary, pearson).alias("correlation"),
         )
     )
 

@@ -5,10 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.operators.catalog import decode_catalogs, listed_trains
-from tracklag.operators.history import current_delays, current_weather, final_delays
+from tracklag.operators.history import (
+    RUN_KEY,
+    STOP_KEY,
+    WEATHER_KEY,
+    current_delays,
+    current_weather,
+    final_delays,
+)
 from tracklag.operators.stations import station_directory, station_features
 from tracklag.schemas import MEASURES
-from tracklag.sources.inputs import read_input
+from tracklag.sources.inputs import input_fingerprint, read_input
+from tracklag.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -20,7 +28,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
-        return read_input(self.spark, str(self.folder), name)
+        return read_input(self.spark, self.folder, name)
 
     def catalogs(self) -> DataFrame:
         """One row per decoded train catalog."""
@@ -36,12 +44,41 @@ class Dataset:
 
     def delays(self) -> DataFrame:
         """One row per stop of each run, as last loaded."""
+        if self._is_current("delays", "delay_history"):
+            return self._stored("delays").read()
         return current_delays(self.table("delay_history")).drop("loaded_at", "row_pos")
 
     def runs(self) -> DataFrame:
         """One row per run that has a final delay."""
+        if self._is_current("runs", "delay_history"):
+            return self._stored("runs").read()
         return final_delays(self.delays())
 
     def weather(self, *measures: str) -> DataFrame:
         """One row per train and day, as last loaded, with the given measures or all of them."""
-        return current_weather(self.table("train_weather"), measures or MEASURES)
+        measures = measures or MEASURES
+        if self._is_current("weather", "train_weather"):
+            return self._stored("weather").read().select(*WEATHER_KEY, *measures)
+        return current_weather(self.table("train_weather"), measures)
+
+    def refresh(self) -> None:
+        """Store `delays`, `runs` and `weather` under `<folder>/current`.
+
+        Resolving the overlapping loads is the largest shuffle of nearly every report. After this
+        it is skipped, for as long as the files of the two histories stay as they are.
+        """
+        loads = input_fingerprint(self.spark, self.folder, "delay_history")
+        by_train = self.delays().repartition("train_no").sortWithinPartitions(STOP_KEY)
+        self._stored("delays").replace(by_train, loads)
+        self._stored("runs").replace(self.runs().sortWithinPartitions(RUN_KEY), loads)
+        loads = input_fingerprint(self.spark, self.folder, "train_weather")
+        self._stored("weather").replace(self.weather(), loads)
+
+    def _stored(self, view: str) -> Table:
+        return Table(self.spark, f"{self.folder}/current/{view}")
+
+    def _is_current(self, view: str, source: str) -> bool:
+        writes = self._stored(view).writes()
+        if not writes:
+            return False
+        return writes[-1].label == input_fingerprint(self.spark, self.folder, source)

@@ -17,12 +17,11 @@ _SCRIPT = (
     r"(?:>((?:[^<]++|<(?!/script\s*+>))*+)</script\s*+>|.*+)"
 )
 
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+
 # Each match starts where the last one ended and steps over whole strings, so a call that only
 # appears inside a string is left alone.
-_UP_TO_DATE_CALL = (
-    r"""(?s)\G((?:[^"'n]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|n(?!ew Date\())*+)"""
-    r"new Date\((\d+,\d+,\d+)\)"
-)
+_UP_TO_DATE_CALL = rf"(?s)\G((?:[^\"'n]++|{_STRING}|n(?!ew Date\())*+)new Date\((\d+,\d+,\d+)\)"
 _DATE_MARK = "@date,"
 
 
@@ -46,6 +45,13 @@ def assigned_array(script: Column, variable: str, multiline: bool) -> Column:
     return let(F.regexp_extract(script, pattern, 1), non_empty)
 
 
+def assigned_names(script: Column, variable: str) -> Column:
+    """The first flat object literal assigned to `variable`, as a map of text; null if void."""
+    pattern = rf"(?s)\b{re.escape(variable)}\s*=\s*(\{{(?:{_STRING}|[^{{}}\"']++)*+\}})"
+    literal = F.regexp_extract(script, pattern, 1)
+    return json_document(literal, "map<string, string>", single_quotes=True)
+
+
 def literal_rows(literal: Column, date_calls: bool = False) -> Column:
     """Decode an array of arrays into rows of text cells, or null if it is anything else.
 

@@ -37,6 +37,8 @@ class Payload:
 
 SUMMARY = Payload("summary", "primaryData", "et.rsStat.primaryData", multiline=False)
 SERIES = Payload("series", "tooltipData", "et.rsStat.tooltipData", multiline=True)
+PAYLOADS = (SUMMARY, SERIES)
+STATION_NAMES_VARIABLE = "stnname"
 
 _TABLE_COLUMNS = ("kind", "header", "rows", "reason")
 
@@ -90,12 +92,35 @@ def unparsed_trains(pages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def payload_texts(pages: DataFrame, payloads: Sequence[Payload] = (SUMMARY, SERIES)) -> DataFrame:
+def stated_station_names(pages: DataFrame) -> DataFrame:
+    """One row per page and station `code` to which a script of the page gives a `name`."""
+    bodies = scripts.script_bodies(F.col("html"))
+    script = scripts.first_containing(bodies, STATION_NAMES_VARIABLE)["script"]
+    names = F.explode(scripts.assigned_names(script, STATION_NAMES_VARIABLE))
+    return train_pages(pages).select("file_name", names.alias("code", "name"))
+
+
+def _payload_text(bodies: Column, payload: Payload) -> Column:
+    script = scripts.first_containing(bodies, payload.marker)["script"]
+    return scripts.assigned_array(script, payload.variable, payload.multiline)
+
+
+def payload_flags(pages: DataFrame) -> DataFrame:
+    """Whether each non-empty page `has_summary` and `has_series`, without decoding either."""
+
+    def flags(bodies: Column) -> Column:
+        found = (_payload_text(bodies, p).isNotNull().alias(f"has_{p.kind}") for p in PAYLOADS)
+        return F.array(F.struct(*found))
+
+    flagged = F.inline(let(scripts.script_bodies(F.col("html")), flags))
+    return filled_pages(pages).select("*", flagged).drop("html")
+
+
+def payload_texts(pages: DataFrame, payloads: Sequence[Payload] = PAYLOADS) -> DataFrame:
     """One row per page and `kind`: the literal's text as `payload`, or null, and `empty_page`."""
 
     def cut(bodies: Column, payload: Payload) -> Column:
-        script = scripts.first_containing(bodies, payload.marker)["script"]
-        text = scripts.assigned_array(script, payload.variable, payload.multiline)
+        text = _payload_text(bodies, payload)
         return F.struct(F.lit(payload.kind).alias("kind"), text.alias("payload"))
 
     found = let(
@@ -106,7 +131,7 @@ def payload_texts(pages: DataFrame, payloads: Sequence[Payload] = (SUMMARY, SERI
     return flagged.select("*", F.inline(found)).drop("html")
 
 
-def page_tables(pages: DataFrame, payloads: Sequence[Payload] = (SUMMARY, SERIES)) -> DataFrame:
+def page_tables(pages: DataFrame, payloads: Sequence[Payload] = PAYLOADS) -> DataFrame:
     """Decode the payloads: one row per page and `kind`, with `header`, `rows` and `reason`.
 
     `rows` holds structs of `row_pos`, `cells`, `run_date` and `reason`. A reason, on the table or

@@ -51,6 +51,27 @@ def named_stops(delay_history: DataFrame, stations: DataFrame) -> DataFrame:
     return named.fillna({"known": False})
 
 
+def compare_names(stated: DataFrame, stations: DataFrame) -> DataFrame:
+    """The name that pages most often give each code, beside the directory's.
+
+    `verdict` is `same`, `differs`, or `only_in_pages` where the pages can fill a gap.
+    """
+    votes = stated.dropna(subset="name").groupBy("code", "name").agg(F.count("*").alias("n"))
+    favourite = F.min_by("name", F.struct(-F.col("n"), "name"))
+    tallies = votes.groupBy("code").agg(
+        favourite.alias("page_name"),
+        F.sum("n").alias("n_mentions"),
+        F.count("*").alias("n_spellings"),
+    )
+    directory = stations.select("code", F.col("name").alias("directory_name"))
+    verdict = (
+        F.when(F.col("directory_name").isNull(), "only_in_pages")
+        .when(F.col("directory_name") == F.col("page_name"), "same")
+        .otherwise("differs")
+    )
+    return tallies.join(directory, "code", "left").withColumn("verdict", verdict)
+
+
 def nearest_points(stations: DataFrame, archive: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """The archive point nearest to each located station; nulls if none is within the radius.
 

@@ -11,10 +11,15 @@ from tracklag.functions.geo import snap_to_grid
 from tracklag.functions.http import succeeded
 from tracklag.functions.json_text import json_document
 from tracklag.operators.csv_tree import origin_stations
+from tracklag.operators.history import WEATHER_KEY
 from tracklag.operators.joins import salted_join
+from tracklag.operators.ordering import last_per_key
+from tracklag.operators.responses import ARRIVAL_ORDER
 from tracklag.operators.stations import with_station
 from tracklag.schemas import CONTINUOUS_MEASURES, MEASURE_VARIABLES, MEASURES, REQUESTED_VARIABLES
 
+DAY_ORDER = (*ARRIVAL_ORDER, "day_pos")
+
 _ARRAYS = ", ".join(f"{variable}: array<double>" for variable in MEASURE_VARIABLES.values())
 _ANSWER = f"struct<daily: struct<time: array<string>, {_ARRAYS}>>"
 
@@ -80,6 +85,12 @@ def answer_days(answers: DataFrame) -> DataFrame:
     )
 
 
+def latest_days(answers: DataFrame) -> DataFrame:
+    """One of the `answer_days` per train and date: the last of the answer fetched last."""
+    days = answer_days(answers).dropna(subset="obs_date")
+    return last_per_key(days, WEATHER_KEY, DAY_ORDER)
+
+
 def unusable_answers(answers: DataFrame) -> DataFrame:
     """The `decode_answers` with a reason; `train_covered` if the train has a usable one too."""
     usable = F.col("reason").isNull()

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklag.analytics.quality import weather_differences
 from tracklag.dataset import Dataset
 from tracklag.operators import stations, weather
-from tracklag.operators.csv_tree import series_spans
+from tracklag.operators.csv_tree import series_spans, stacked_summaries
+from tracklag.operators.pages import stated_station_names
 from tracklag.operators.responses import distinct_responses
 from tracklag.plans.weather import post_weather_requests, quarantine_answers, requests_for
 from tracklag.session import materialize
@@ -27,6 +29,19 @@ def station_names(spark: SparkSession, folder: str) -> DataFrame:
     return stations.named_stops(data.table("delay_history"), data.stations())
 
 
+def page_station_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The station names that the pages state, set against the directory to fill and check it."""
+    data = Dataset(spark, folder)
+    stated = stated_station_names(data.table("history_pages"))
+    return stations.compare_names(stated, data.stations())
+
+
+def station_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The station codes of each parsed summary file, in route order."""
+    stops = stacked_summaries(Dataset(spark, folder).table("csv_files"))
+    return stops.select("file_path", stops["row_pos"].alias("station_pos"), "train_no", "station")
+
+
 def nearest_weather_point(spark: SparkSession, folder: str) -> DataFrame:
     """For each station, the nearest point within 50 km that the weather archive has."""
     data = Dataset(spark, folder)
@@ -72,3 +87,9 @@ def weather_range_join(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     requests = requests_for(data.table("csv_files"), data.stations())
     return weather.answer_from_archive(requests, data.table("weather_archive"))
+
+
+def weather_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the service's answers are from the archive, to see if one can replace the other."""
+    served = weather.latest_days(_answers(spark, folder))
+    return weather_differences(served, weather_range_join(spark, folder))

@@ -30,6 +30,11 @@ def first_script_with_marker(spark: SparkSession, folder: str, marker: str = "tr
     return pages.find_script(read_input(spark, folder, "pages").drop("url"), marker)
 
 
+def filter_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty pages, and which of the two literals each one holds."""
+    return pages.payload_flags(read_input(spark, folder, "history_pages").drop("stored_at"))
+
+
 def extract_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each page's summary and series literals."""
     texts = pages.payload_texts(read_input(spark, folder, "history_pages"))
@@ -64,7 +69,7 @@ def page_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine and return the pages, payloads and rows that could not be used, with the reason."""
-    rejects = materialize(pages.table_rejects(_tables(spark, folder, pages.SUMMARY, pages.SERIES)))
+    rejects = materialize(pages.table_rejects(_tables(spark, folder, *pages.PAYLOADS)))
     quarantine_payloads(rejects, Workspace.at(spark, output))
     return rejects.select("file_name", "kind", "row_pos", "train_no", "reason")
 

@@ -48,6 +48,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         "spark.buffer.pageSize": "4m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session(f"local[{cores}]", settings)
 

@@ -1,14 +1,26 @@
 """The input tables, as batches and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklag.schemas import INPUT_TABLES
 from tracklag.sources.paths import escape_glob
+from tracklag.sources.tables import fingerprint
+
+
+def _input_path(folder: str, name: str) -> str:
+    return f"{escape_glob(str(folder))}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{escape_glob(folder)}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(_input_path(folder, name))
+
+
+def input_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """A short text that changes when a file of an input table does. No file is opened."""
+    files = spark.read.load(_input_path(folder, name), "binaryFile", recursiveFileLookup=True)
+    return files.agg(fingerprint(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def stream_input(spark: SparkSession, landing: str, name: str) -> DataFrame:

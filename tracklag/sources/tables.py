@@ -157,7 +157,7 @@ class KeyedTable:
             self.log.replace(self._stamped(self.read()))
 
     def _stamped(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        deleted = F.lit(False) if delete_if is None else delete_if
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         number = F.lit(self.log.next_number()).cast("bigint")
         return rows.withColumns({"_deleted": deleted, "_write": number})
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tracklag.operators.history import WEATHER_KEY
-from tracklag.operators.ordering import last_per_key
-from tracklag.operators.responses import ARRIVAL_ORDER
-from tracklag.operators.weather import answer_days, decode_answers
+from tracklag.operators.weather import DAY_ORDER, decode_answers, latest_days
 from tracklag.plans.weather import quarantine_answers
 from tracklag.schemas import DAILY_WEATHER, MEASURES
 from tracklag.session import materialize
@@ -22,7 +20,7 @@ def latest_weather(work: Workspace) -> KeyedTable:
         work.path("live/weather"),
         f"{DAILY_WEATHER}, fetched_at timestamp_ntz, response_id bigint, day_pos int",
         keys=WEATHER_KEY,
-        version=[*ARRIVAL_ORDER, "day_pos"],
+        version=DAY_ORDER,
     )
 
 
@@ -32,9 +30,8 @@ def ingest_weather(landing: str, work: Workspace) -> DataFrame:
 
     def take_batch(answers: DataFrame, label: str) -> None:
         answers = materialize(answers)
-        quarantine_answers(answers.drop("daily").distinct(), work, label)
-        days = answer_days(answers).dropna(subset="obs_date")
-        table.upsert(last_per_key(days, table.keys, table.version), label)
+        quarantine_answers(answers.drop("daily").distinct(), work)
+        table.upsert(latest_days(answers), label)
 
     responses = stream_input(work.spark, landing, "weather_responses")
     catch_up(decode_answers(responses), work, "weather", take_batch)
