@@ -43,7 +43,9 @@ def page(summary: str = SUMMARY, series: str = SERIES, before: str = "") -> str:
 
 
 def _pages() -> list[tuple]:
-    labels = """[{},{'label':'AAA'},{"label":"O'Hare"},{'label':'AAA'},{'x':1},'bare',{'label':null}]"""
+    labels = (
+        """[{},{'label':'AAA'},{"label":"O'Hare"},{'label':'AAA'},{'x':1},'bare',{'label':null}]"""
+    )
     names = "<script>var et={{}},stnname={};</script>".format
     pages = {
         "Valley_Exp_01234.html": page(),
@@ -106,7 +108,8 @@ def _csv_files() -> list[tuple]:
         "2024-02-30,1,x\n2024-06-20,1,90002,2,,3\n2024-06-01\n2024-05-20,+2,,-.5\n",
         "parsed_csv/90003/primary.csv": summary("90003", "unknown"),
         "parsed_csv/90004/primary.csv": summary("90004", ""),
-        "parsed_csv/90005/primary.csv": "late,LATE,late,,a.b`c,station,Train\n1,2,3,4,5.5,6,90005\n1\n",
+        "parsed_csv/90005/primary.csv": "late,LATE,late,,a.b`c,station,Train\n"
+        "1,2,3,4,5.5,6,90005\n1\n",
         "parsed_csv/90006/primary.csv": "Train,Stations,Only in a header\n",
         "parsed_csv/90006/time_series.csv": "Train,Day,AAA\n90006,2024-01-01,1\n",
         "parsed_csv/90007/time_series.csv": "Train,Date\n90007,2024-01-01,1\n",
@@ -242,8 +245,9 @@ def _delay_history(rng: random.Random) -> list[tuple]:
                         delay = None if station == "DEAD END" else 0.1
                     elif delay is not None:
                         delay += flood
+                    row = (train_no, day, station_pos, station, delay, row_pos, loaded_at)
                     if rng.random() < 0.95:
-                        rows.append((train_no, day, station_pos, station, delay, row_pos, loaded_at))
+                        rows.append(row)
     return [*rows, *rows[::5], ("silent", FIRST_DAY, 3, "QUIET", None, 0, NOON)]
 
 

@@ -347,8 +347,8 @@ class ByHand:
         outputs = []
         for train_no in trains:
             for kind in ("primary", "time_series"):
-                status, header, rows = read_csv(self.files.get(f"raw_csv/{train_no}/{kind}.csv", ""))
-                target = f"parsed_csv/{train_no}/{kind}.csv"
+                source, target = (f"{top}_csv/{train_no}/{kind}.csv" for top in ("raw", "parsed"))
+                status, header, rows = read_csv(self.files.get(source, ""))
                 if status != "ok" or target in self.files:
                     status = "existing" if status == "ok" else "invalid"
                     outputs.append((train_no, kind, status, None, None))
@@ -423,7 +423,8 @@ class ByHand:
     def station_codes(self):
         for path, header, rows in self._readable("primary"):
             for at, row in enumerate(rows):
-                yield path, at, *(under(header, row, name) or None for name in ("Train", "Stations"))
+                stop = (under(header, row, name) or None for name in ("Train", "Stations"))
+                yield path, at, *stop
 
     def origin_coords(self):
         places = {row[2]: row[-2:] for row in self._sql("first_station_per_code")}
@@ -463,7 +464,8 @@ class ByHand:
         return sorted(self._table(table), key=lambda row: (row["fetched_at"], row["response_id"]))
 
     def weather_source_agreement(self):
-        arrival = {r["response_id"]: at for at, r in enumerate(self._responses("weather_responses"))}
+        responses = self._responses("weather_responses")
+        arrival = {response["response_id"]: at for at, response in enumerate(responses)}
         days = sorted(self._sql("flatten_weather"), key=lambda row: (arrival[row[0]], row[1]))
         served = {row[2:4]: row[4:-1] for row in days}
         differences = defaultdict(list)

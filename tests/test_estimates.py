@@ -83,7 +83,7 @@ def test_regression_matches_the_normal_equations(spark, folder):
 
 
 def test_fit_is_refused_unless_it_is_unique(spark):
-    rows = spark.range(50).selectExpr("id % 7 AS y", "id AS x", "0.1d AS flat", "id * 0.3d + 1 AS twin")
+    rows = spark.range(50).selectExpr("id % 7 y", "id x", "0.1d flat", "id * 0.3d + 1 twin")
     moments = Moments.of(rows, rows.columns)
     assert moments.fit("y", ["x"]) is not None
     assert moments.fit("y", ["x", "flat"]) is None
@@ -117,7 +117,7 @@ def test_arrival_model_beats_carrying_the_delay_forward(spark, larger):
     expected = expected[expected.run_date >= HELD_OUT_FROM]
     found = models.arrival_delay_prediction(spark, larger).toArrow()
     columns = ["train_no", "run_date", "station_pos_x", "delay_min_x", "delay_min_y"]
-    assert_same_rows(found.drop_columns("predicted_delay"), expected[columns].itertuples(index=False))
+    assert_same_rows(found.select(range(5)), expected[columns].itertuples(index=False))
     found = found.to_pandas()
     baseline = mean_square(found.delay_min - found.arrival_delay)
     assert found.predicted_delay.notna().all()
@@ -125,8 +125,8 @@ def test_arrival_model_beats_carrying_the_delay_forward(spark, larger):
 
 
 def test_forecast_beats_the_stations_average(spark, larger):
-    days = frame("current_delays", larger).dropna().groupby(["station", "run_date"]).delay_min.mean()
-    days = days.reset_index()
+    calls = frame("current_delays", larger).dropna()
+    days = calls.groupby(["station", "run_date"]).delay_min.mean().reset_index()
     learned = days[days.run_date < HELD_OUT_FROM].groupby("station").delay_min
     expected = days[(days.run_date >= HELD_OUT_FROM) & (days.station.map(learned.size()) >= 14)]
     found = models.station_delay_forecast(spark, larger).toArrow()
@@ -139,7 +139,7 @@ def test_forecast_beats_the_stations_average(spark, larger):
 
 def test_features_do_not_see_the_future(spark, awkward):
     data, today = Dataset(spark, awkward), F.col("run_date") == date(2024, 7, 3)
-    later = F.col("run_date") > date(2024, 7, 3)
+    onward = F.col("run_date") >= date(2024, 7, 3)
 
     def assert_blind(features, unknown, visible):
         spoiled = F.col("delay_min") + F.when(unknown, 500).otherwise(0)
@@ -152,13 +152,11 @@ def test_features_do_not_see_the_future(spark, awkward):
 
     weather, festivals = data.weather(), data.table("festivals")
     assert_blind(
-        lambda d: late_runs.late_run_features(final_delays(d), weather, festivals), today | later, today
-    )
-    assert_blind(
-        lambda d: station_forecast.forecast_features(station_day_means(d)), today | later, today
+        lambda d: late_runs.late_run_features(final_delays(d), weather, festivals), onward, today
     )
+    assert_blind(lambda d: station_forecast.forecast_features(station_day_means(d)), onward, today)
     so_far = today & (F.col("train_no") == "20002") & (F.col("station_pos") <= 2)
-    assert_blind(lambda d: arrivals.arrival_features(d, weather), (today | later) & ~so_far, so_far)
+    assert_blind(lambda d: arrivals.arrival_features(d, weather), onward & ~so_far, so_far)
 
 
 @pytest.mark.parametrize("first_day", [date(2024, 6, 10), HELD_OUT_FROM])

@@ -1,6 +1,7 @@
 """Column expressions, on chosen and on generated text. All broken text here is made up."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -34,8 +35,8 @@ def texts_from(*pieces):
     [
         (
             cells.decimal_number,
-            {"5": 5.0, "-.5": -0.5, "+1e2": 100.0}
-            | dict.fromkeys(["", " 5", "5\n", "5d", "NaN", "Infinity", "0x1p3", "1e999", "٥", None]),
+            {"5": 5.0, "-.5": -0.5, "+1e2": 100.0, None: None}
+            | dict.fromkeys(["", " 5", "5\n", "5d", "NaN", "Infinity", "0x1p3", "1e999", "٥"]),
         ),
         (
             cells.whole_number,
@@ -63,8 +64,8 @@ def test_text_is_read_strictly(spark, expression, cases):
     [(-1, ["a", "x"]), (-2, ["x", "b"]), (1, ["a", "x"]), (2, None), (-3, None)],
 )
 def test_rename_by_position(spark, position, renamed):
-    found = evaluate(spark, lambda h: cells.rename_at(h, position, "x"), [["a", "b"]], "array<string>")
-    assert found == [renamed]
+    rename = partial(cells.rename_at, position=position, name="x")
+    assert evaluate(spark, rename, [["a", "b"]], "array<string>") == [renamed]
 
 
 def test_grid_halves_go_upward(spark):

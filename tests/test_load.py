@@ -102,8 +102,9 @@ def test_load_resumes_after_half_written_tables(spark, awkward, loaded, work, mo
     assert_same_rows(published_totals(work), published_totals(loaded))
     assert_same_rows(work.rejects(), loaded.rejects())
     assert left_behind.items() <= files_under(work.folder).items()
-    for name in ("layers/pages", "layers/raw", "layers/parsed", "layers/weather", "published/primary"):
-        assert len(work.table(name).writes()) == 1
+    for layer in ("pages", "raw", "parsed", "weather"):
+        assert len(work.table(f"layers/{layer}").writes()) == 1
+    assert len(work.table("published/primary").writes()) == 1
 
 
 def test_table_without_input_files_is_left_alone(spark, empty, loaded):

@@ -60,7 +60,8 @@ def test_components_of_long_lines_take_few_iterations(spark, monkeypatch):
         graph, "_choose_leaders", lambda rows, seed: iterations.append(seed) or choose(rows, seed)
     )
     found = defaultdict(set)
-    for node, label in rows_of(graph.connected_components(small_frame(spark, links, "src int, dst int"))):
+    edges = small_frame(spark, links, "src int, dst int")
+    for node, label in rows_of(graph.connected_components(edges)):
         found[label].add(node)
     assert set(map(frozenset, found.values())) == components(set().union(*links), links)
     assert len(iterations) <= 12
@@ -68,9 +69,12 @@ def test_components_of_long_lines_take_few_iterations(spark, monkeypatch):
 
 def test_paths_do_not_circle_over_free_links(spark):
     rng = random.Random(3)
-    links = {(rng.randrange(40), rng.randrange(40)): rng.choice([0.0, 0.0, 0.1, 3.0]) for _ in range(110)}
-    edges = small_frame(spark, [(*link, cost) for link, cost in links.items()], "src int, dst int, weight double")
+    ends = [(rng.randrange(40), rng.randrange(40)) for _ in range(110)]
+    links = {link: rng.choice([0.0, 0.0, 0.1, 3.0]) for link in ends}
+    rows = [(*link, cost) for link, cost in links.items()]
+    edges = small_frame(spark, rows, "src int, dst int, weight double")
     found = graph.shortest_paths(edges, small_frame(spark, [(0,)], "node int"))
+    assert found.count() > 30
     assert_shortest_paths(rows_of(found), 0, links)
 
 

@@ -66,7 +66,8 @@ def test_histories_are_pruned_and_reduced_before_their_shuffle(spark, sample):
 
 
 def test_ranking_is_cut_before_its_shuffle(spark, sample):
-    assert "row_number(), 10, Partial" in plan_of(QUERIES["worst_stations_per_month"](spark, sample))
+    plan = plan_of(QUERIES["worst_stations_per_month"](spark, sample))
+    assert "row_number(), 10, Partial" in plan
 
 
 @pytest.mark.parametrize(

@@ -84,7 +84,7 @@ def disruptions(delays: DataFrame, mean_above: float = 60) -> DataFrame:
     )
     edges = movements(delays).select("run_date", *_AS_EDGE).distinct()
     for station, end in _AS_EDGE.items():
-        nodes = bad_days.select("run_date", F.col("station").alias(station), F.col("node").alias(end))
+        nodes = bad_days.select("run_date", "station", "node").toDF("run_date", station, end)
         edges = edges.join(nodes, ["run_date", station])
 
     first_day = F.min(F.struct("run_date", "station"))

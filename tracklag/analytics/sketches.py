@@ -42,6 +42,6 @@ def late_run_sketches(delay_history: DataFrame, stations: DataFrame, lg_k: int =
 
 
 def late_run_estimates(sketches: DataFrame) -> DataFrame:
-    """The distinct `late_runs` per state and month, with every subtotal, from the sketches alone."""
+    """The distinct `late_runs` per state and month, with every subtotal, from sketches alone."""
     late_runs = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("late_runs")
     return sketches.cube("state", "month_start").agg(late_runs)

@@ -12,11 +12,13 @@ from tracklag.functions.measures import (
     mean_delay_where,
     mean_where,
     month_start,
+    varies,
 )
 from tracklag.operators.history import RUN_KEY, WEATHER_KEY, reported, with_weather
 from tracklag.operators.ordering import stretch_of_days
 from tracklag.operators.weather import with_local_weather
 from tracklag.schemas import CONTINUOUS_MEASURES, MEASURES
+from tracklag.session import small_frame
 
 
 def with_category(runs: DataFrame, trains: DataFrame) -> DataFrame:
@@ -103,14 +105,15 @@ def lagged_correlations(runs: DataFrame, weather: DataFrame, max_lag: int = 7) -
         delay = F.when(F.col(measure).isNotNull(), F.col("final_delay"))
         return F.struct(F.count(measure).alias("n"), correlation(delay, measure).alias("r"))
 
+    lags = list(range(max_lag + 1))
     found = (
-        runs.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+        runs.withColumn("lag_days", F.explode(F.lit(lags)))
         .withColumn("obs_date", F.date_sub("run_date", "lag_days"))
         .join(weather, WEATHER_KEY)
         .groupBy("lag_days")
         .agg(*(summary(measure).alias(measure) for measure in CONTINUOUS_MEASURES))
     )
-    every_lag = runs.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
+    every_lag = small_frame(runs.sparkSession, [(lag,) for lag in lags], "lag_days int")
     return (
         every_lag.join(found, "lag_days", "left")
         .unpivot("lag_days", list(CONTINUOUS_MEASURES), "measure", "summary")
@@ -124,7 +127,7 @@ def lagged_correlations(runs: DataFrame, weather: DataFrame, max_lag: int = 7) -
 
 
 def weather_by_month(weather: DataFrame) -> DataFrame:
-    """Per train and month: wet days, total precipitation, temperatures, gusts and the usual code."""
+    """Per train and month: wet days, precipitation, temperatures, gusts and the usual code."""
     return weather.groupBy("train_no", month_start("obs_date")).agg(
         F.count("*").alias("n_days"),
         F.count_if(is_wet()).alias("wet_days"),

@@ -19,8 +19,9 @@ def json_document(text: Column, data_type: str, single_quotes: bool = False) ->
         "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "error",
     }
-    typed = F.from_json(envelope, f"found array<{data_type}>, closed boolean, error string", options)
-    syntax_only = F.from_json(envelope, "closed boolean, error string", options)
+    checks = "closed boolean, error string"
+    typed = F.from_json(envelope, f"found array<{data_type}>, {checks}", options)
+    syntax_only = F.from_json(envelope, checks, options)
 
     def flawless(decoded: Column) -> Column:
         return decoded["closed"] & decoded["error"].isNull()

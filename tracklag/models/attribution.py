@@ -42,7 +42,8 @@ def run_exposures(
     totals = visits.groupBy("station", "run_date").agg(
         F.count("*").alias("n_trains"), F.sum("excess").alias("total_excess")
     )
-    station_days = with_local_weather(totals, stations, archive, ["precipitation_sum", "weathercode"])
+    measures = ["precipitation_sum", "weathercode"]
+    station_days = with_local_weather(totals, stations, archive, measures)
 
     # A station's total less the run's own part gives the other trains without pairing any.
     others = F.try_divide(F.col("total_excess") - F.col("excess"), F.col("n_trains") - 1)

@@ -58,7 +58,8 @@ class Moments:
         slopes = self.slopes(target, terms)
         centre = self.means[self._places(terms)]
         intercept = self.means[self.names.index(target)] - slopes @ centre
-        unexplained = (self._block([target], [target]) - self._block([target], terms) @ slopes).item()
+        variance, *shared = self._block([target], [target, *terms])[0]
+        unexplained = variance - slopes @ shared
         leverage = np.array([1 + centre @ inverse @ centre, *np.diag(inverse)])
         errors = np.sqrt(max(unexplained, 0.0) / freedom * leverage)
         return list(zip([float(intercept), *slopes.tolist()], errors.tolist(), strict=True))

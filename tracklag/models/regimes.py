@@ -39,10 +39,11 @@ class Regimes:
     def nearest(self) -> Column:
         """A struct of the squared `distance` to the nearest centre and that centre's `regime`."""
         values = self.scaled()
-        options = [
-            F.struct(sum((v - at) ** 2 for v, at in zip(values, centre, strict=True)), F.lit(regime))
-            for regime, centre in enumerate(self.centres)
-        ]
+
+        def distance(centre: list[float]) -> Column:
+            return sum((value - at) ** 2 for value, at in zip(values, centre, strict=True))
+
+        options = [F.struct(distance(centre), F.lit(n)) for n, centre in enumerate(self.centres)]
         return F.array_min(F.array(*options).cast("array<struct<distance: double, regime: int>>"))
 
     def label(self, archive: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ class Regimes:
 def fit_regimes(archive: DataFrame, count: int = 5, seed: int = 0) -> Regimes:
     """Find `count` regimes, or as many as there are distinct days."""
     days = materialize(archive.dropna(subset=VARIABLES).select(*VARIABLES))
-    scales = (F.when(varies(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in VARIABLES)
+    scales = (F.when(varies(v), F.try_divide(F.lit(1), F.stddev_pop(v))) for v in VARIABLES)
     n_days, means, scales = days.agg(
         F.count("*"), F.array(*map(F.avg, VARIABLES)), F.array(*map(F.zeroifnull, scales))
     ).first()

@@ -82,7 +82,9 @@ def fit(estimator: Estimator, learning: DataFrame, label: Column) -> Model | Non
     return estimator.fit(as_vectors(learning).select("features", label.alias("label")))
 
 
-def squared_errors(rows: DataFrame, actual: Column, predicted: Column, baseline: Column) -> DataFrame:
+def squared_errors(
+    rows: DataFrame, actual: Column, predicted: Column, baseline: Column
+) -> DataFrame:
     """One row: `n_rows` and the mean squared error of the model and of a baseline."""
     return rows.agg(
         F.count("*").alias("n_rows"),

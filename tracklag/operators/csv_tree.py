@@ -81,7 +81,8 @@ def stacked_delays(files: DataFrame) -> DataFrame:
         run_date=iso_date(_cell(DATE_COLUMN)),
     ).dropna(subset="run_date")
     stops = F.filter(
-        F.arrays_zip("header", "cells"), lambda cell: ~cell["header"].isin(TRAIN_COLUMN, DATE_COLUMN)
+        F.arrays_zip("header", "cells"),
+        lambda cell: ~cell["header"].isin(TRAIN_COLUMN, DATE_COLUMN),
     )
     return runs.select("*", F.posexplode(stops).alias("station_pos", "stop")).select(
         "file_path",

@@ -65,7 +65,7 @@ def with_weather(rows: DataFrame, weather: DataFrame, how: str = "left") -> Data
 
 
 def revised_delays(delay_history: DataFrame) -> DataFrame:
-    """The stops whose latest delay is not the first one loaded: `filled`, `withdrawn`, `changed`."""
+    """The stops whose latest delay is not their first: `filled`, `withdrawn` or `changed`."""
     first, last = F.col("first_delay"), F.col("last_delay")
     return (
         delay_history.drop("station")

@@ -48,7 +48,7 @@ def daily_requests(origins: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def decode_answers(responses: DataFrame) -> DataFrame:
-    """Replace each response's `body` by its `daily` arrays and the `reason` it is unusable, if any."""
+    """Replace each response's `body` by its `daily` arrays and any `reason` not to use them."""
     ok = succeeded(F.col("http_status"))
     decoded = with_computed(responses, answer=F.when(ok, json_document(F.col("body"), _ANSWER)))
     daily = F.col("answer.daily")

@@ -26,7 +26,9 @@ def upsert_page_delays(spark: SparkSession, folder: str, output: str | None = No
     return upkeep.merge_page_delays(table, data.table("history_pages")).rows
 
 
-def append_missing_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def append_missing_weather(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Add new trains and days to the weather table, which starts from the weather history."""
     data, table = Dataset(spark, folder), upkeep.weather_table(Workspace.at(spark, output))
     if not table.exists():
@@ -56,7 +58,9 @@ def weather_backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return quality.weather_gaps(data.table("delay_history"), data.table("train_weather"))
 
 
-def weather_quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def weather_quality_report(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Quarantine and return each day of weather with a missing or impossible value."""
     offending = quality.broken_weather_rules(Dataset(spark, folder).weather())
     return Workspace.at(spark, output).store("quarantined_weather", offending)

@@ -84,7 +84,9 @@ def publish_delays(spark: SparkSession, folder: str, output: str | None = None)
 def publish_summaries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the summaries, stacked by column name; return one row per summary row and metric."""
     long = gather_metrics(_publish_one(spark, folder, output, "primary"))
-    return long.select("file_path", "row_pos", "metric", "train_no", "station", "avg_delay_min", "n")
+    return long.select(
+        "file_path", "row_pos", "metric", "train_no", "station", "avg_delay_min", "n"
+    )
 
 
 def publish_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

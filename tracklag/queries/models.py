@@ -48,7 +48,9 @@ def arrival_delay_prediction(
     return backtest.save(Workspace.at(spark, output), "arrivals")
 
 
-def station_delay_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def station_delay_forecast(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each station's mean delay on held-out dates, forecast a day ahead. Saves model and error."""
     backtest = backtest_forecasts(station_day_means(Dataset(spark, folder).delays()))
     return backtest.save(Workspace.at(spark, output), "station_forecast")

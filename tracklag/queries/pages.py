@@ -68,7 +68,7 @@ def page_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Quarantine and return the pages, payloads and rows that could not be used, with the reason."""
+    """Quarantine and return the pages, payloads and rows that could not be used, and why."""
     rejects = materialize(pages.table_rejects(_tables(spark, folder, *pages.PAYLOADS)))
     quarantine_payloads(rejects, Workspace.at(spark, output))
     return rejects.select("file_name", "kind", "row_pos", "train_no", "reason")

@@ -6,7 +6,8 @@ WITH lags AS (
         'wind_speed', 'wind_gust', 'humidity']) AS measure
 ), readings AS (
     FROM current_weather UNPIVOT (reading FOR measure IN (
-        temp_max, temp_min, temp_mean, precipitation_sum, rain_sum, wind_speed, wind_gust, humidity))
+        temp_max, temp_min, temp_mean, precipitation_sum, rain_sum, wind_speed, wind_gust,
+        humidity))
 ), pairs AS (
     SELECT measure, lag_days, reading, final_delay
     FROM (SELECT *, run_date - lag_days AS obs_date FROM final_delays, lags)

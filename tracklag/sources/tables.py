@@ -141,7 +141,7 @@ class KeyedTable:
         return self.log.exists()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of `matching` on its key columns."""
+        """The current rows: all, or those that agree with a row of keys in `matching`."""
         rows = self.log.read()
         columns = rows.drop("_deleted", "_write").columns
         if matching is not None:

@@ -52,7 +52,7 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
 
 
 def _superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived rows that are newer than their stop's stored row, which they carry as `before`."""
+    """The arrived rows that are newer than their stop's stored row, carried as `before`."""
     before = F.struct(F.struct(*LOAD_ORDER).alias("version"), "station", "delay_min")
     known = within_dates_of(stored, arrived, "run_date").select(*STOP_KEY, before.alias("before"))
     is_newer = F.col("before").isNull() | (F.struct(*LOAD_ORDER) > F.col("before.version"))
