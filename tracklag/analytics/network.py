@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.analytics.punctuality import segment_gains, station_day_means
-from tracklag.functions.measures import correlation
+from tracklag.functions.measures import correlation, month_start
 from tracklag.operators.graph import connected_components, page_rank, shortest_paths
 from tracklag.operators.history import final_delays, movements
 from tracklag.operators.joins import partners, salted_join
@@ -107,10 +107,11 @@ def track_sharing_correlations(delays: DataFrame, min_days: int = 30) -> DataFra
     """How the final delays of two trains go together, for trains that share a stretch of track.
 
     Trains are matched on links, never on stations, and only if they have enough runs to qualify.
-    Each pair meets the dated rows once, however many links it shares.
+    A pair then meets its delays once, however many links it shares, and a month to a row.
     """
-    runs = materialize(final_delays(delays))
-    regular = runs.groupBy("train_no").count().where(F.col("count") >= min_days)
+    months = materialize(_delays_by_day_of_month(final_delays(delays)))
+    n_runs = F.sum(F.array_size(F.array_compact("delays"))).alias("n_runs")
+    regular = months.groupBy("train_no").agg(n_runs).where(F.col("n_runs") >= min_days)
     ends = F.col("from_station"), F.col("to_station")
     links = materialize(
         movements(delays)
@@ -123,14 +124,24 @@ def track_sharing_correlations(delays: DataFrame, min_days: int = 30) -> DataFra
         partners(links, ["low", "high"], "train_no")
         .select(F.col("a.train_no").alias("train_a"), F.col("b.train_no").alias("train_b"))
         .distinct()
-        .join(runs.toDF("train_a", "run_date", "delay_a"), "train_a")
-        .join(runs.toDF("train_b", "run_date", "delay_b"), ["train_b", "run_date"])
+        .join(months.toDF("train_a", "month_start", "delay_a"), "train_a")
+        .join(months.toDF("train_b", "month_start", "delay_b"), ["train_b", "month_start"])
+        .select("train_a", "train_b", F.inline(F.arrays_zip("delay_a", "delay_b")))
+        .dropna()
         .groupBy("train_a", "train_b")
         .agg(F.count("*").alias("n_days"), correlation("delay_a", "delay_b").alias("correlation"))
         .where(F.col("n_days") >= min_days)
     )
 
 
+def _delays_by_day_of_month(runs: DataFrame) -> DataFrame:
+    """One row per train and month, whose 31 `delays` are null on days without a run."""
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.day("run_date"), "final_delay")))
+    delays = F.array(*(F.try_element_at("by_day", F.lit(day)) for day in range(1, 32)))
+    months = runs.groupBy("train_no", month_start("run_date")).agg(by_day.alias("by_day"))
+    return months.select("train_no", "month_start", delays.alias("delays"))
+
+
 def similar_trains(delay_history: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """All pairs of trains whose sets of stations have at least this Jaccard similarity."""
     served = delay_history.select(F.col("train_no").alias("owner"), F.col("station").alias("item"))

@@ -164,7 +164,9 @@ def parsed_outputs(trains: DataFrame, files: DataFrame) -> DataFrame:
         path.alias("parsed_path"), F.lit(True).alias("is_parsed")
     )
     raw = files.where(path.startswith(f"{RAW_FOLDER}/")).select("file_path", "body")
-    sources = wanted.join(parsed, "parsed_path", "left").join(raw, "file_path", "left")
+    # The work lies in the bodies. Broadcast, they would be split up only as finely as the names.
+    bodies = raw.hint("merge")
+    sources = wanted.join(parsed, "parsed_path", "left").join(bodies, "file_path", "left")
     tables = csv_tables(sources.withColumn("raw_body", F.col("body")))
 
     valid = F.col("status") == "ok"
