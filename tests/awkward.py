@@ -75,7 +75,7 @@ def _pages() -> list[tuple]:
         "Open_Comment_70018.html": page(before="<!-- never closed "),
         "Tags_70019.html": page(before="<scripts>x</scripts><script/>a<!--<script>b</script>"),
         "Names_70021.html": page(before=names("{'AAA':'AAA Jn','NA':\"O'{x}\",'NEW':'New'}")),
-        "Names_70022.html": page(before=names("{'NA':'Another'}")),
+        "Names_70022.html": page(before=names("{'NA':'Replaced','NA':'Another'}")),
         "Names_70023.html": page(before=names("{NA:'Void'}")),
         "Empty_70020.html": "",
         "No_Number_.html": page(),

@@ -18,6 +18,8 @@ from tracklag.plans.load import run_load
 from tracklag.plans.publish import publish_tables, published, published_totals
 from tracklag.plans.weather import build_weather
 from tracklag.queries import history, load
+from tracklag.schemas import FILES
+from tracklag.session import small_frame
 from tracklag.sources.tables import Table
 from tracklag.workspace import Workspace
 
@@ -168,6 +170,19 @@ def test_appending_the_same_weather_again_writes_nothing(spark, awkward, work):
     assert_same_rows(again.drop("appended"), first.drop("appended"))
 
 
+def test_recorded_load_prefers_a_trains_own_file_to_its_old_copies(spark, tmp_path, work):
+    files = [
+        ("parsed_csv/1/time_series.csv", "Train,Date,A\n1,2024-01-02,5\n,2024-01-03,6\n"),
+        ("parsed_csv/old/1/time_series.csv", "Train,Date,A\n1,2024-01-01,8\n1,2024-01-02,9\n"),
+        ("weather/1/weather.csv", "train_no,date,humidity\n1,2024-01-02,70\n1,2024-01-02,\n"),
+    ]
+    publish_tables(small_frame(spark, files, FILES), work)
+    upkeep.record_load(work, str(tmp_path), NOON)
+    data = Dataset(spark, str(tmp_path))
+    assert_same_rows(data.runs(), [("1", date(2024, 1, 1), 8.0), ("1", date(2024, 1, 2), 5.0)])
+    assert_same_rows(data.table("train_weather").select("humidity", "loaded_at"), [(70.0, NOON)])
+
+
 def test_command_line_takes_plain_files_to_published_tables(spark, tmp_path, capsys):
     catalog = {"categories": {"mail": [{"train_no": "007", "name": "Hill Mail"}]}}
     stations = {"features": [{"properties": {"code": "AAA", "lat": 26.5, "long": 91.25}}]}
@@ -198,5 +213,14 @@ def test_command_line_takes_plain_files_to_published_tables(spark, tmp_path, cap
     run("export ~/out ~/raw")
     summary = (tmp_path / "raw/parsed_csv/007/primary.csv").read_text()
     assert summary.startswith("Train,Stations,On time,Late,Avg Delay (in min)\n007,AAA,2,1,10\n")
+
+    for command in ("record ~/out ~/in", "record ~/out ~/in", "refresh ~/in"):
+        run(command)
+    run("query station_delay_profile ~/in --save ~/profile")
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "profile")),
+        [("007", 0, "AAA", 3, 10.0, 35.0), ("007", 1, "BBB", 2, 30.0, 40.0)]
+        + [("008", 0, "CCC", 1, 3.0, 3.0)],
+    )
     assert "Hill_Mail" in run("query distinct_trains ~/in")
     assert "weather_impact" in run("list")

@@ -46,12 +46,20 @@ def skewed(cluster) -> DataFrame:
 
 
 @pytest.mark.parametrize("name", ["page_delays", "summary_counts", "extract_payloads"])
-def test_pages_are_searched_once_without_shuffle_or_python(spark, sample, name):
-    plan = plan_of(QUERIES[name](spark, sample))
+def test_pages_are_searched_once_without_shuffle_or_python(spark, sample, tmp_path, name):
+    pages = Dataset(spark, sample).table("history_pages")
+    pages.repartition(3).write.parquet(str(tmp_path / "history_pages.parquet"))
+    plan = plan_of(QUERIES[name](spark, str(tmp_path)))
     assert plan.count("regexp_extract_all(html") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_one_small_file_of_pages_is_shared_among_the_cores(spark, larger):
+    delays = QUERIES["page_delays"](spark, larger)
+    assert plan_of(delays).count("regexp_extract_all(html") == 1
+    assert largest_partition_share(delays) < 0.6
+
+
 def test_csv_files_are_chosen_in_the_scan_and_split_once(spark, sample):
     plan = plan_of(csv_tree.stacked_delays(Dataset(spark, sample).table("csv_files")))
     assert "StringStartsWith(file_path,parsed_csv/)" in plan

@@ -12,6 +12,7 @@ from tracklag.functions.measures import (
     mean_delay_where,
     mean_where,
     month_start,
+    share,
     varies,
 )
 from tracklag.operators.history import RUN_KEY, WEATHER_KEY, reported, with_weather
@@ -91,6 +92,28 @@ def wet_and_dry_by_station(delays: DataFrame, stations: DataFrame, archive: Data
     )
 
 
+def origin_against_route(
+    delays: DataFrame, weather: DataFrame, stations: DataFrame, archive: DataFrame
+) -> DataFrame:
+    """Per place on the route: how well the precipitation at the origin stands for the stop's own.
+
+    `n_calls` counts the stops of runs where both are known, `mismatch_share` is the fraction with
+    one wet and the other dry, and `mean_gap_mm` their mean absolute difference.
+    """
+    at_origin = weather.withColumnRenamed("precipitation_sum", "at_origin")
+    calls = with_weather(delays, at_origin, "inner")
+    both = with_local_weather(calls, stations, archive, ["precipitation_sum"])
+    return (
+        both.dropna(subset=["at_origin", "precipitation_sum"])
+        .groupBy("station_pos")
+        .agg(
+            F.count("*").alias("n_calls"),
+            share(is_wet() != (F.col("at_origin") > 0)).alias("mismatch_share"),
+            F.avg(F.abs(F.col("precipitation_sum") - F.col("at_origin"))).alias("mean_gap_mm"),
+        )
+    )
+
+
 def lateness_by_weather_code(runs: DataFrame, weather: DataFrame) -> DataFrame:
     """Per weather code: how late runs ended, beside the `usual_delay` of the same trains."""
     with_norm = runs.withColumn("norm", F.avg("final_delay").over(Window.partitionBy("train_no")))

@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tracklag.dataset import Dataset
 from tracklag.operators.catalog import DEFAULT_BASE_URL, DEFAULT_DURATION
 from tracklag.plans.exchange import SourceFiles, export_layers, import_files
 from tracklag.plans.load import run_load
+from tracklag.plans.upkeep import record_load
 from tracklag.queries import (
     catalog,
     causes,
@@ -68,6 +70,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_layers(Workspace(spark, args.output), args.tree)
 
 
+def _record(spark: SparkSession, args: argparse.Namespace) -> None:
+    record_load(Workspace(spark, args.output), args.input, datetime.now(UTC).replace(tzinfo=None))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     Dataset(spark, args.input).refresh()
 
@@ -114,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     exports.add_argument("output", help="output folder of the load")
     exports.add_argument("tree")
 
+    records = command("record", _record, "append what the load published to the two histories")
+    records.add_argument("output", help="output folder of the load")
+    records.add_argument("input", help="folder of delay_history and train_weather")
+
     command("refresh", _refresh, "store the current delays and weather").add_argument("input")
 
     streams = command("stream", _stream, "take in the files that have landed, then stop")

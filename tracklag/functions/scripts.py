@@ -45,11 +45,20 @@ def assigned_array(script: Column, variable: str, multiline: bool) -> Column:
     return let(F.regexp_extract(script, pattern, 1), non_empty)
 
 
-def assigned_names(script: Column, variable: str) -> Column:
-    """The first flat object literal assigned to `variable`, as a map of text; null if void."""
+def assigned_entries(script: Column, variable: str) -> Column:
+    """The first flat object literal assigned to `variable`, as `key` and `value` structs.
+
+    Of a repeated key the last counts, as in a browser. A literal that is not JSON gives null.
+    """
     pattern = rf"(?s)\b{re.escape(variable)}\s*=\s*(\{{(?:{_STRING}|[^{{}}\"']++)*+\}})"
     literal = F.regexp_extract(script, pattern, 1)
-    return json_document(literal, "map<string, string>", single_quotes=True)
+    written = F.map_entries(json_document(literal, "map<string, string>", single_quotes=True))
+    return let(
+        F.reverse(written),
+        lambda entries: F.filter(
+            entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1
+        ),
+    )
 
 
 def literal_rows(literal: Column, date_calls: bool = False) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklag.operators.ordering import last_per_key
+from tracklag.operators.ordering import last_per_key, running_total
 from tracklag.schemas import MEASURES
 
 RUN_KEY = ["train_no", "run_date"]
@@ -64,6 +64,32 @@ def with_weather(rows: DataFrame, weather: DataFrame, how: str = "left") -> Data
     return rows.join(weather.withColumnRenamed("obs_date", "run_date"), RUN_KEY, how)
 
 
+def as_delay_load(stacked: DataFrame) -> DataFrame:
+    """Turn delays stacked from files into one load of the history, less its `loaded_at`.
+
+    A load has one numbering of rows per train, so `row_pos` runs on across a train's files. Copies
+    in deeper folders come first, which lets the train's own file win where they overlap.
+    """
+    depth = F.regexp_count("file_path", F.lit("/"))
+    files = (
+        stacked.dropna(subset="train_no")
+        .groupBy("train_no", "file_path", (-depth).alias("height"))
+        .agg((F.max("row_pos") + 1).alias("n_rows"))
+    )
+    order, n_rows = ["height", "file_path"], F.col("n_rows")
+    ends = running_total(files, ["train_no"], order, n_rows, "end")
+    row_pos = (F.col("end") - n_rows + F.col("row_pos")).cast("int").alias("row_pos")
+    numbered = stacked.join(ends, ["train_no", "file_path"])
+    return numbered.select(*STOP_KEY, "station", "delay_min", row_pos)
+
+
+def latest_origins(delay_history: DataFrame) -> DataFrame:
+    """Each train's `origin`: the first stop of its latest run, as last loaded."""
+    first_stop_last = F.struct("run_date", -F.col("station_pos"), *LOAD_ORDER)
+    origin = F.max_by("station", first_stop_last).alias("origin")
+    return delay_history.groupBy("train_no").agg(origin)
+
+
 def revised_delays(delay_history: DataFrame) -> DataFrame:
     """The stops whose latest delay is not their first: `filled`, `withdrawn` or `changed`."""
     first, last = F.col("first_delay"), F.col("last_delay")

@@ -96,7 +96,7 @@ def stated_station_names(pages: DataFrame) -> DataFrame:
     """One row per page and station `code` to which a script of the page gives a `name`."""
     bodies = scripts.script_bodies(F.col("html"))
     script = scripts.first_containing(bodies, STATION_NAMES_VARIABLE)["script"]
-    names = F.explode(scripts.assigned_names(script, STATION_NAMES_VARIABLE))
+    names = F.inline(scripts.assigned_entries(script, STATION_NAMES_VARIABLE))
     return train_pages(pages).select("file_name", names.alias("code", "name"))
 
 

@@ -60,7 +60,7 @@ def compare_names(stated: DataFrame, stations: DataFrame) -> DataFrame:
     favourite = F.min_by("name", F.struct(-F.col("n"), "name"))
     tallies = votes.groupBy("code").agg(
         favourite.alias("page_name"),
-        F.sum("n").alias("n_mentions"),
+        F.sum("n").alias("n_pages"),
         F.count("*").alias("n_spellings"),
     )
     directory = stations.select("code", F.col("name").alias("directory_name"))

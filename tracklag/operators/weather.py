@@ -10,7 +10,6 @@ from tracklag.functions.evaluation import with_computed
 from tracklag.functions.geo import snap_to_grid
 from tracklag.functions.http import succeeded
 from tracklag.functions.json_text import json_document
-from tracklag.operators.csv_tree import origin_stations
 from tracklag.operators.history import WEATHER_KEY
 from tracklag.operators.joins import salted_join
 from tracklag.operators.ordering import last_per_key
@@ -24,13 +23,13 @@ _ARRAYS = ", ".join(f"{variable}: array<double>" for variable in MEASURE_VARIABL
 _ANSWER = f"struct<daily: struct<time: array<string>, {_ARRAYS}>>"
 
 
-def located_origins(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each parsed train's `origin` with its `lat` and `lon`."""
-    return with_station(origin_stations(files), stations, ["lat", "lon"], ["train_no"], "origin")
+def located_origins(origins: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add `lat` and `lon` to each train's `origin`."""
+    return with_station(origins, stations, ["lat", "lon"], ["train_no"], "origin")
 
 
 def daily_requests(origins: DataFrame, spans: DataFrame) -> DataFrame:
-    """One request per train with an origin; `status` is `ready`, `no_coords` or `no_dates`."""
+    """A request per train and span of dates; `status` is `ready`, `no_coords` or `no_dates`."""
     status = (
         F.when(F.col("lat").isNull() | F.col("lon").isNull(), "no_coords")
         .when(F.col("start_date").isNull(), "no_dates")

@@ -28,6 +28,13 @@ def stop_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     return weather.wet_and_dry_by_station(data.delays(), data.stations(), archive)
 
 
+def origin_weather_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far down the route the weather at the origin still stands for the weather at a stop."""
+    data = Dataset(spark, folder)
+    rain, archive = data.weather("precipitation_sum"), data.table("weather_archive")
+    return weather.origin_against_route(data.delays(), rain, data.stations(), archive)
+
+
 def weather_code_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How late runs end under each kind of weather, against their trains' own norm."""
     data = Dataset(spark, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklag.analytics.quality import weather_differences
 from tracklag.dataset import Dataset
 from tracklag.operators import stations, weather
-from tracklag.operators.csv_tree import series_spans, stacked_summaries
+from tracklag.operators.csv_tree import origin_stations, series_spans, stacked_summaries
 from tracklag.operators.pages import stated_station_names
 from tracklag.operators.responses import distinct_responses
 from tracklag.plans.weather import post_weather_requests, quarantine_answers, requests_for
@@ -51,7 +51,7 @@ def nearest_weather_point(spark: SparkSession, folder: str) -> DataFrame:
 def origin_coords(spark: SparkSession, folder: str) -> DataFrame:
     """Each parsed train's first station and its coordinates."""
     data = Dataset(spark, folder)
-    return weather.located_origins(data.table("csv_files"), data.stations())
+    return weather.located_origins(origin_stations(data.table("csv_files")), data.stations())
 
 
 def date_span(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tracklag.analytics import quality
 from tracklag.dataset import Dataset
-from tracklag.operators.history import current_delays, revised_delays, route_history
+from tracklag.operators.history import current_delays, latest_origins, revised_delays, route_history
+from tracklag.operators.weather import answer_from_archive, daily_requests, located_origins
 from tracklag.plans import upkeep
 from tracklag.plans.exchange import export_series
+from tracklag.sources.inputs import read_for_parsing
 from tracklag.workspace import Workspace
 
 
@@ -23,7 +25,7 @@ def upsert_page_delays(spark: SparkSession, folder: str, output: str | None = No
     data, table = Dataset(spark, folder), upkeep.delay_table(Workspace.at(spark, output))
     if not table.exists():
         table.upsert(data.delays())
-    return upkeep.merge_page_delays(table, data.table("history_pages")).rows
+    return upkeep.merge_page_delays(table, read_for_parsing(spark, folder, "history_pages")).rows
 
 
 def append_missing_weather(
@@ -58,6 +60,14 @@ def weather_backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return quality.weather_gaps(data.table("delay_history"), data.table("train_weather"))
 
 
+def backfill_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing days of each train's weather that the archive can supply without a request."""
+    data = Dataset(spark, folder)
+    origins = located_origins(latest_origins(data.table("delay_history")), data.stations())
+    requests = daily_requests(origins, weather_backfill_ranges(spark, folder))
+    return answer_from_archive(requests, data.table("weather_archive"))
+
+
 def weather_quality_report(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

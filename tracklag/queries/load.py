@@ -12,6 +12,7 @@ from tracklag.plans.publish import publish_tables, published, published_totals
 from tracklag.plans.weather import build_weather
 from tracklag.session import small_frame
 from tracklag.sources.files import write_files
+from tracklag.sources.inputs import read_for_parsing
 from tracklag.workspace import Workspace
 
 
@@ -66,13 +67,13 @@ def weather_stage(spark: SparkSession, folder: str, output: str | None = None) -
 
 def publish_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the three tables and count their files, skipped files and rows."""
-    files = Dataset(spark, folder).table("csv_files")
+    files = read_for_parsing(spark, folder, "csv_files")
     return publish_tables(files, Workspace.at(spark, output)).rows
 
 
 def _publish_one(spark: SparkSession, folder: str, output: str | None, name: str) -> DataFrame:
     work = Workspace.at(spark, output)
-    publish_tables(Dataset(spark, folder).table("csv_files"), work, [name])
+    publish_tables(read_for_parsing(spark, folder, "csv_files"), work, [name])
     return published(work, name)
 
 

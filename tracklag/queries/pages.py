@@ -6,12 +6,13 @@ from tracklag.analytics.summaries import metric_rates, reconciled_averages
 from tracklag.operators import pages
 from tracklag.plans.parse import quarantine_payloads
 from tracklag.session import materialize
-from tracklag.sources.inputs import read_input
+from tracklag.sources.inputs import read_for_parsing, read_input
 from tracklag.workspace import Workspace
 
 
 def _tables(spark: SparkSession, folder: str, *payloads: pages.Payload) -> DataFrame:
-    return pages.page_tables(read_input(spark, folder, "history_pages"), payloads)
+    read = read_for_parsing if pages.SERIES in payloads else read_input
+    return pages.page_tables(read(spark, folder, "history_pages"), payloads)
 
 
 def pending_trains(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklag.schemas import INPUT_TABLES
-from tracklag.sources.paths import escape_glob
+from tracklag.sources.paths import escape_glob, is_file_below
 from tracklag.sources.tables import fingerprint
 
+_FEW_SPLITS_BYTES = 32 << 20
+
 
 def _input_path(folder: str, name: str) -> str:
     return f"{escape_glob(str(folder))}/{name}.parquet"
@@ -17,6 +19,18 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(_input_path(folder, name))
 
 
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of documents so that every core gets some of them.
+
+    A few megabytes of compressed pages hold millions of cells, yet a file that small is read by
+    one or two tasks. It is dealt out by its first column. Larger tables are not shuffled.
+    """
+    documents = read_input(spark, folder, name)
+    if is_file_below(spark, f"{folder}/{name}.parquet", _FEW_SPLITS_BYTES):
+        return documents.repartition(spark.sparkContext.defaultParallelism, documents.columns[0])
+    return documents
+
+
 def input_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     """A short text that changes when a file of an input table does. No file is opened."""
     files = spark.read.load(_input_path(folder, name), "binaryFile", recursiveFileLookup=True)

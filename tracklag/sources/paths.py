@@ -21,6 +21,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def is_file_below(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether the path is a single file, and a smaller one than this."""
+    file_system, hadoop_path = _resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return status.isFile() and status.getLen() < n_bytes
+
+
 def folders_holding(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The sorted names of the folders directly under `parent` in which a glob matches anything."""
     file_system, glob = _resolve(spark, f"{escape_glob(parent)}/*/{pattern}")
