@@ -14,6 +14,7 @@ from tracklag.dataset import Dataset
 from tracklag.operators import csv_tree
 from tracklag.operators.joins import partners, salted_join
 from tracklag.operators.ordering import running_total, weighted_median
+from tracklag.operators.wide import wide_series_lines
 
 QUERIES = available_queries()
 
@@ -71,6 +72,11 @@ def test_histories_are_pruned_and_reduced_before_their_shuffle(spark, sample):
     plan = plan_of(Dataset(spark, sample).weather("humidity"))
     assert "partial_max" in plan.split("Exchange")[1]
     assert "rain_sum" not in plan
+    assert "station#" not in plan_of(Dataset(spark, sample).runs())
+
+
+def test_branches_of_a_plan_share_one_scan_of_the_history(cluster, sample):
+    assert plan_of(wide_series_lines(Dataset(cluster, sample).delays())).count("FileScan") == 1
 
 
 def test_ranking_is_cut_before_its_shuffle(spark, sample):

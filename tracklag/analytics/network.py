@@ -2,13 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklag.analytics.punctuality import segment_gains, station_day_means
-from tracklag.functions.measures import correlation, month_start
+from tracklag.analytics.punctuality import segment_gains
+from tracklag.functions.measures import correlation, delay_totals, month_start
 from tracklag.operators.graph import connected_components, page_rank, shortest_paths
-from tracklag.operators.history import final_delays, movements
+from tracklag.operators.history import RUN_KEY, departures, final_delay
 from tracklag.operators.joins import partners, salted_join
 from tracklag.operators.ordering import stretch_of_days
 from tracklag.operators.similarity import similar_sets
@@ -17,8 +17,11 @@ from tracklag.session import materialize
 _AS_EDGE = {"from_station": "src", "to_station": "dst"}
 
 
-def _station_nodes(delays: DataFrame) -> DataFrame:
-    return delays.select(F.col("station").alias("node")).distinct()
+def _station_graph(delays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stations as nodes and their links as edges, weighted by movements, from one pass."""
+    counted = departures(delays).groupBy(*_AS_EDGE).agg(F.count("*").alias("weight"))
+    links = materialize(counted.withColumnsRenamed(_AS_EDGE))
+    return links.select(F.col("src").alias("node")).distinct(), links.dropna(subset="dst")
 
 
 def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -28,8 +31,7 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def station_networks(delays: DataFrame) -> DataFrame:
     """Each station's `network`, named after its first code, and that network's size."""
-    edges = movements(delays).withColumnsRenamed(_AS_EDGE)
-    stations = materialize(_with_component(_station_nodes(delays), edges))
+    stations = _with_component(*_station_graph(delays))
     networks = stations.groupBy("component").agg(
         F.min("node").alias("network"), F.count("*").alias("n_stations")
     )
@@ -66,9 +68,7 @@ def least_delay_routes(delays: DataFrame, sources: DataFrame) -> DataFrame:
 
 def station_ranks(delays: DataFrame) -> DataFrame:
     """Each station's PageRank `score`, with links weighted by the movements over them."""
-    edges = movements(delays).groupBy(*_AS_EDGE).agg(F.count("*").alias("weight"))
-    scores = page_rank(_station_nodes(delays), edges.withColumnsRenamed(_AS_EDGE))
-    return scores.withColumnRenamed("node", "station")
+    return page_rank(*_station_graph(delays)).withColumnRenamed("node", "station")
 
 
 def disruptions(delays: DataFrame, mean_above: float = 60) -> DataFrame:
@@ -77,12 +77,14 @@ def disruptions(delays: DataFrame, mean_above: float = 60) -> DataFrame:
     A station's consecutive bad days are one node from the start, which leaves the graph step only
     the links between stations.
     """
+    daily = materialize(departures(delays).groupBy("run_date", *_AS_EDGE).agg(*delay_totals()))
     bad_days = materialize(
-        station_day_means(delays)
+        daily.groupBy(F.col("from_station").alias("station"), "run_date")
+        .agg(F.try_divide(F.sum("total_delay"), F.sum("n_calls")).alias("mean_delay"))
         .where(F.col("mean_delay") > mean_above)
         .withColumn("node", F.concat_ws(" ", stretch_of_days("station", "run_date"), "station"))
     )
-    edges = movements(delays).select("run_date", *_AS_EDGE).distinct()
+    edges = daily
     for station, end in _AS_EDGE.items():
         nodes = bad_days.select("run_date", "station", "node").toDF("run_date", station, end)
         edges = edges.join(nodes, ["run_date", station])
@@ -109,16 +111,14 @@ def track_sharing_correlations(delays: DataFrame, min_days: int = 30) -> DataFra
     Trains are matched on links, never on stations, and only if they have enough runs to qualify.
     A pair then meets its delays once, however many links it shares, and a month to a row.
     """
-    months = materialize(_delays_by_day_of_month(final_delays(delays)))
-    n_runs = F.sum(F.array_size(F.array_compact("delays"))).alias("n_runs")
-    regular = months.groupBy("train_no").agg(n_runs).where(F.col("n_runs") >= min_days)
-    ends = F.col("from_station"), F.col("to_station")
+    packed = materialize(_train_months(delays))
+    months = packed.select("train_no", "month_start", "delays")
+    n_runs = F.sum(F.array_size(F.array_compact("delays"))).over(Window.partitionBy("train_no"))
     links = materialize(
-        movements(delays)
-        .where(ends[0] != ends[1])
-        .select("train_no", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        packed.withColumn("n_runs", n_runs)
+        .where(F.col("n_runs") >= min_days)
+        .select("train_no", F.inline("links"))
         .distinct()
-        .join(regular, "train_no", "left_semi")
     )
     return (
         partners(links, ["low", "high"], "train_no")
@@ -134,12 +134,23 @@ def track_sharing_correlations(delays: DataFrame, min_days: int = 30) -> DataFra
     )
 
 
-def _delays_by_day_of_month(runs: DataFrame) -> DataFrame:
-    """One row per train and month, whose 31 `delays` are null on days without a run."""
+def _train_months(delays: DataFrame) -> DataFrame:
+    """Per train and month: the `links` it used, and 31 final `delays`, null on days without one."""
+    ends = F.col("from_station"), F.col("to_station")
+    link = F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     by_day = F.map_from_entries(F.collect_list(F.struct(F.day("run_date"), "final_delay")))
-    delays = F.array(*(F.try_element_at("by_day", F.lit(day)) for day in range(1, 32)))
-    months = runs.groupBy("train_no", month_start("run_date")).agg(by_day.alias("by_day"))
-    return months.select("train_no", "month_start", delays.alias("delays"))
+    each_day = F.array(*(F.try_element_at("by_day", F.lit(day)) for day in range(1, 32)))
+    return (
+        departures(delays)
+        .groupBy(RUN_KEY)
+        .agg(final_delay(), F.collect_set(F.when(ends[0] != ends[1], link)).alias("links"))
+        .groupBy("train_no", month_start("run_date"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("links"))).alias("links"),
+            by_day.alias("by_day"),
+        )
+        .select("train_no", "month_start", "links", each_day.alias("delays"))
+    )
 
 
 def similar_trains(delay_history: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklag.functions.measures import delay_totals, is_late, month_start, share
-from tracklag.operators.history import ROUTE_STOP, STOP_KEY, movements, reported
+from tracklag.operators.history import ROUTE_STOP, STOP_KEY, departures, reported
 from tracklag.operators.stations import UNKNOWN_REGION, with_station
 
 
@@ -62,7 +62,7 @@ def regional_totals(delays: DataFrame, stations: DataFrame) -> DataFrame:
 
 def segment_gains(delays: DataFrame) -> DataFrame:
     """Per pair of neighbouring stops, one way: the minutes that trains lose or make up there."""
-    passages = movements(delays).dropna(subset="gain")
+    passages = departures(delays).dropna(subset="gain")
     return passages.groupBy("from_station", "to_station").agg(
         F.count("*").alias("n_passages"),
         F.count_distinct("train_no").alias("n_trains"),

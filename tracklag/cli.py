@@ -28,13 +28,14 @@ from tracklag.queries import (
 from tracklag.session import build_session, local_session
 from tracklag.streaming.delays import raise_rain_alerts, total_station_weeks, track_trains
 from tracklag.streaming.downloads import group_retry_sessions, watch_fetch_health
-from tracklag.streaming.pages import ingest_pages
+from tracklag.streaming.pages import ingest_page_files, ingest_pages
 from tracklag.streaming.weather import ingest_weather
 from tracklag.workspace import Workspace
 
 _QUERY_MODULES = (load, catalog, pages, enrichment, history, causes, punctuality, network, models)
 _STREAMS = {
     "pages": ingest_pages,
+    "page-files": ingest_page_files,
     "weather": ingest_weather,
     "train-board": track_trains,
     "station-weeks": total_station_weeks,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.operators.catalog import decode_catalogs, listed_trains
 from tracklag.operators.history import (
+    LOAD_ORDER,
     RUN_KEY,
     STOP_KEY,
     WEATHER_KEY,
@@ -42,17 +43,18 @@ class Dataset:
         """One row per station code."""
         return station_directory(station_features(self.table("station_files")))
 
-    def delays(self) -> DataFrame:
-        """One row per stop of each run, as last loaded."""
+    def delays(self, with_station: bool = True) -> DataFrame:
+        """One row per stop of each run, as last loaded. Leaving out `station` saves reading it."""
+        unwanted = [] if with_station else ["station"]
         if self._is_current("delays", "delay_history"):
-            return self._stored("delays").read()
-        return current_delays(self.table("delay_history")).drop("loaded_at", "row_pos")
+            return self._stored("delays").read().drop(*unwanted)
+        return current_delays(self.table("delay_history").drop(*unwanted)).drop(*LOAD_ORDER)
 
     def runs(self) -> DataFrame:
         """One row per run that has a final delay."""
         if self._is_current("runs", "delay_history"):
             return self._stored("runs").read()
-        return final_delays(self.delays())
+        return final_delays(self.delays(with_station=False))
 
     def weather(self, *measures: str) -> DataFrame:
         """One row per train and day, as last loaded, with the given measures or all of them."""

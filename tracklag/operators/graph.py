@@ -1,13 +1,14 @@
 """Graph algorithms as loops of joins and aggregates over an edge table of `src` and `dst`.
 
-No step gathers a node's neighbours: messages to a hub are combined before the shuffle, and both
-sides of each join come from storage, so adaptive execution can split a hub's partition. Every
+No step gathers a node's neighbours: messages to a hub are combined before the shuffle, and each
+join shuffles both its sides afresh, so adaptive execution can split a hub's partition. Every
 iteration is saved to the shared folder, so a lost executor costs at most that iteration.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklag.operators.joins import salted_join
 from tracklag.session import checkpoint, materialize
 
 
@@ -49,7 +50,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("offer")["node"].alias("leader"))
     )
-    return _follow(nearest, "leader", nearest)
+    onward = salted_join(nearest, nearest.toDF("leader", "next"), ["leader"], ["node"], salts=4)
+    return onward.select("node", F.col("next").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -96,17 +98,17 @@ def page_rank(
 
     A node without outgoing edges passes its score evenly to all nodes.
     """
-    nodes = materialize(nodes)
-    n_nodes = max(nodes.count(), 1)
     edges = materialize(edges)
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outgoing"))
     nodes = materialize(nodes.join(outgoing, "node", "left"))
     is_sink = F.col("outgoing").isNull()
-    has_sinks = not nodes.where(is_sink).isEmpty()
+    n_nodes, n_sinks = nodes.agg(F.count("*"), F.count_if(is_sink)).first()
+    if n_nodes == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
     for _ in range(iterations):
-        stranded = scores.where(is_sink).agg(F.sum("score")).first()[0] if has_sinks else 0.0
+        stranded = scores.where(is_sink).agg(F.sum("score")).first()[0] if n_sinks else 0.0
         floor = (1 - damping + damping * stranded) / n_nodes
         passed = scores.join(edges, F.col("node") == F.col("src")).select(
             F.col("dst").alias("node"),

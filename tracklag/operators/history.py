@@ -22,7 +22,10 @@ LOAD_ORDER = ["loaded_at", "row_pos"]
 
 def current_delays(delay_history: DataFrame, *aggregates: Column) -> DataFrame:
     """The latest loaded row of each stop of each run, even if its delay is null."""
-    return last_per_key(delay_history, STOP_KEY, LOAD_ORDER, *aggregates)
+    # Keys are never null. Joins would add this filter to some branches of a plan only; stated
+    # here, all branches scan alike and share one shuffle.
+    keyed = delay_history.where(" AND ".join(f"{key} IS NOT NULL" for key in STOP_KEY))
+    return last_per_key(keyed, STOP_KEY, LOAD_ORDER, *aggregates)
 
 
 def reported(delays: DataFrame) -> DataFrame:
@@ -30,27 +33,33 @@ def reported(delays: DataFrame) -> DataFrame:
     return delays.where(F.col("delay_min").isNotNull())
 
 
-def final_delays(delays: DataFrame) -> DataFrame:
-    """One row per run with any report: its `final_delay`, at the last stop that reported."""
-    final_delay = F.max_by("delay_min", "station_pos").alias("final_delay")
-    return reported(delays).groupBy(RUN_KEY).agg(final_delay)
+def final_delay() -> Column:
+    """Aggregate over a run's stops: the delay at the last one that reported."""
+    reported_at = F.when(F.col("delay_min").isNotNull(), F.col("station_pos"))
+    return F.max_by("delay_min", reported_at).alias("final_delay")
 
 
-def movements(delays: DataFrame) -> DataFrame:
-    """One row per run and pair of neighbouring stops; `gain` is null unless both reported."""
-    along_route = Window.partitionBy(RUN_KEY).orderBy("station_pos")
+def final_delays(delays: DataFrame) -> DataFrame:
+    """One row per run with any report, with its `final_delay`."""
+    return reported(delays).groupBy(RUN_KEY).agg(final_delay())
 
-    def following(name: str) -> Column:
-        return F.lead(name).over(along_route)
 
-    steps = delays.select(
-        *RUN_KEY,
+def departures(delays: DataFrame) -> DataFrame:
+    """Each stop of a run as `from_station`, with the `to_station` at the next position, if any.
+
+    `gain` is the delay picked up between the two, and null unless both reported.
+    """
+    along_route = Window.partitionBy(RUN_KEY).orderBy("station_pos")
+    names = ("station_pos", "station", "delay_min")
+    paired = delays.withColumns({f"next_{name}": F.lead(name).over(along_route) for name in names})
+    adjacent = F.col("next_station_pos") - 1 == F.col("station_pos")
+    return paired.select(
+        *STOP_KEY,
+        "delay_min",
         F.col("station").alias("from_station"),
-        following("station").alias("to_station"),
-        (following("delay_min") - F.col("delay_min")).alias("gain"),
-        (following("station_pos") - 1 == F.col("station_pos")).alias("adjacent"),
+        F.when(adjacent, F.col("next_station")).alias("to_station"),
+        F.when(adjacent, F.col("next_delay_min") - F.col("delay_min")).alias("gain"),
     )
-    return steps.where("adjacent").drop("adjacent")
 
 
 def current_weather(train_weather: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

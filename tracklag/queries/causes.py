@@ -18,7 +18,7 @@ def weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Delays on wet and dry days per train category, and their correlation with precipitation."""
     data = Dataset(spark, folder)
     rain = data.weather("precipitation_sum")
-    return weather.wet_and_dry_by_category(data.delays(), rain, data.trains())
+    return weather.wet_and_dry_by_category(data.delays(with_station=False), rain, data.trains())
 
 
 def stop_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def wet_spell_delays(spark: SparkSession, folder: str) -> DataFrame:
 def festival_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Each train's mean delay inside and outside the festivals."""
     data = Dataset(spark, folder)
-    return festivals.inside_and_outside(data.delays(), data.table("festivals"))
+    return festivals.inside_and_outside(data.delays(with_station=False), data.table("festivals"))
 
 
 def festival_day_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.analytics import network
 from tracklag.dataset import Dataset
-from tracklag.session import materialize
-
-
-def _stored_delays(spark: SparkSession, folder: str) -> DataFrame:
-    """The current delays, worked out once for an analysis that reads them several times."""
-    return materialize(Dataset(spark, folder).delays())
 
 
 def network_components(spark: SparkSession, folder: str) -> DataFrame:
     """The separate networks that the trains' routes form."""
-    return network.station_networks(_stored_delays(spark, folder))
+    return network.station_networks(Dataset(spark, folder).delays())
 
 
 def least_delay_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,17 +20,17 @@ def least_delay_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How central each station is to train movements."""
-    return network.station_ranks(_stored_delays(spark, folder))
+    return network.station_ranks(Dataset(spark, folder).delays())
 
 
 def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Badly delayed station days, grouped into disruptions that spread along lines and days."""
-    return network.disruptions(_stored_delays(spark, folder))
+    return network.disruptions(Dataset(spark, folder).delays())
 
 
 def train_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How closely trains that share a stretch of track run late together."""
-    return network.track_sharing_correlations(_stored_delays(spark, folder))
+    return network.track_sharing_correlations(Dataset(spark, folder).delays())
 
 
 def similar_routes(spark: SparkSession, folder: str) -> DataFrame:

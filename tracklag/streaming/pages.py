@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tracklag.functions.names import PAGE_SUFFIX, base_name
 from tracklag.operators.ordering import first_per_key
 from tracklag.operators.pages import (
     filled_pages,
@@ -12,6 +13,7 @@ from tracklag.operators.pages import (
 )
 from tracklag.plans.parse import quarantine_payloads
 from tracklag.session import materialize
+from tracklag.sources.files import stream_files
 from tracklag.sources.inputs import stream_input
 from tracklag.sources.tables import Table
 from tracklag.streaming.runner import catch_up
@@ -40,6 +42,17 @@ def ingest_pages(landing: str, work: Workspace) -> DataFrame:
 
     `landing` receives rows of `history_pages`. A train's later pages are ignored for good.
     """
+    return _ingest(stream_input(work.spark, landing, "history_pages"), work, "pages")
+
+
+def ingest_page_files(landing: str, work: Workspace) -> DataFrame:
+    """Like `ingest_pages`, for a folder in which the pages land as `*.html` files."""
+    files = stream_files(work.spark, landing, f"*{PAGE_SUFFIX}")
+    pages = files.withColumn("file_path", base_name(files["file_path"]))
+    return _ingest(pages.toDF("file_name", "html", "stored_at"), work, "page_files")
+
+
+def _ingest(stream: DataFrame, work: Workspace, job: str) -> DataFrame:
     seen = work.table("ingested/trains", "train_no string, file_name string")
 
     def take_batch(pages: DataFrame, label: str) -> None:
@@ -52,6 +65,5 @@ def ingest_pages(landing: str, work: Workspace) -> DataFrame:
         # Written last, so that a repeated batch finds the same trains new.
         seen.append(tables.select("train_no", "file_name").distinct(), label)
 
-    pages = filled_pages(stream_input(work.spark, landing, "history_pages"))
-    catch_up(pages, work, "pages", take_batch)
+    catch_up(filled_pages(stream), work, job, take_batch)
     return ingested_delays(work).read()
