@@ -40,8 +40,8 @@ def first_containing(scripts: Column, marker: str) -> Column:
 
 def assigned_array(script: Column, variable: str, multiline: bool) -> Column:
     """The text of the first array literal assigned to `variable`, up to the next `];`."""
-    content = r"(?s:.*?)" if multiline else r"[^\n]*?"
-    pattern = rf"{re.escape(variable)}\s*=\s*(\[{content}\]);"
+    plain = r"[^\]]" if multiline else r"[^\]\n]"
+    pattern = rf"{re.escape(variable)}\s*=\s*(\[(?:{plain}++|\](?!;))*+\]);"
     return let(F.regexp_extract(script, pattern, 1), non_empty)
 
 

@@ -231,15 +231,15 @@ def series_runs(tables: DataFrame) -> DataFrame:
 
 def series_delays(tables: DataFrame) -> DataFrame:
     """One row per run and stop of each series. A missing report stays, as a null delay."""
-    stops = after_first(F.arrays_zip("header", "cells"))
-    cells = _rows_of(tables, SERIES).select("*", F.posexplode(stops).alias("station_pos", "stop"))
+    stops = F.posexplode(after_first(F.col("header"))).alias("station_pos", "station")
+    cells = _rows_of(tables, SERIES).select("*", stops)
     return cells.select(
         *_page_columns(tables),
         "row_pos",
         "station_pos",
         "run_date",
-        F.col("stop.header").alias("station"),
-        decimal_number(F.col("stop.cells")).alias("delay_min"),
+        "station",
+        decimal_number(F.get("cells", F.col("station_pos") + 1)).alias("delay_min"),
     )
 
 
@@ -259,13 +259,10 @@ def raw_csv_files(tables: DataFrame) -> DataFrame:
     is_series = F.col("kind") == SERIES.kind
 
     def record(row: Column) -> Column:
-        padded = F.transform(
-            "header",
-            lambda _, at: F.when(is_series & (at == 0), row["run_date"].cast("string")).otherwise(
-                F.get(row["cells"], at)
-            ),
-        )
-        return F.array_prepend(padded, F.col("train_no"))
+        cells = row["cells"]
+        dated = F.concat(F.array(row["run_date"].cast("string")), after_first(cells))
+        padding = F.array_repeat(F.lit(""), F.array_size("header") - F.array_size(cells))
+        return F.concat(F.array("train_no"), F.when(is_series, dated).otherwise(cells), padding)
 
     names = F.transform("header", lambda name: F.coalesce(name, F.lit("")))
     files = with_computed(

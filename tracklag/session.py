@@ -18,6 +18,8 @@ TUNING = {
     # only after its shuffle has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # A batch of the default 4096 rows can be gigabytes when each row is a whole page.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A hub lies on most routes; splitting its join partitions is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
