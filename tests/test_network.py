@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tracklag.operators import graph
 from tracklag.operators.similarity import similar_sets
 from tracklag.queries import network
-from tracklag.session import small_frame
+from tracklag.session import checkpoint, small_frame
 
 
 def components(nodes, links) -> set[frozenset]:
@@ -41,6 +41,12 @@ def least_costs(source, links: dict[tuple, float]) -> dict:
     return settled
 
 
+def paths_from_zero(spark, links: dict[tuple, float]) -> list[tuple]:
+    rows = [(*link, cost) for link, cost in links.items()]
+    edges = small_frame(spark, rows, "src int, dst int, weight double")
+    return rows_of(graph.shortest_paths(edges, small_frame(spark, [(0,)], "node int")))
+
+
 def assert_shortest_paths(rows: list[tuple], source, links: dict[tuple, float]) -> None:
     costs, hops = least_costs(source, links), least_costs(source, dict.fromkeys(links, 1))
     assert_same_rows([row[:3] for row in rows], [(n, float(costs[n]), hops[n]) for n in costs])
@@ -71,11 +77,21 @@ def test_paths_do_not_circle_over_free_links(spark):
     rng = random.Random(3)
     ends = [(rng.randrange(40), rng.randrange(40)) for _ in range(110)]
     links = {link: rng.choice([0.0, 0.0, 0.1, 3.0]) for link in ends}
-    rows = [(*link, cost) for link, cost in links.items()]
-    edges = small_frame(spark, rows, "src int, dst int, weight double")
-    found = graph.shortest_paths(edges, small_frame(spark, [(0,)], "node int"))
-    assert found.count() > 30
-    assert_shortest_paths(rows_of(found), 0, links)
+    found = paths_from_zero(spark, links)
+    assert len(found) > 30
+    assert_shortest_paths(found, 0, links)
+
+
+def test_paths_along_long_lines_and_rings_take_few_iterations(spark, monkeypatch):
+    rng = random.Random(4)
+    line = [(n, n + 1) for n in range(600)]
+    ring = [(1000 + n, 1000 + (n + 1) % 5) for n in range(5)]
+    ends = [*line, *((b, a) for a, b in line if a % 50), (400, 100), (0, 500), *ring]
+    links = {link: rng.choice([0.0, 0.0, 0.1, 0.2, 0.3]) for link in ends} | {(0, 500): 999.0}
+    states = []
+    monkeypatch.setattr(graph, "checkpoint", lambda rows: states.append(rows) or checkpoint(rows))
+    assert_shortest_paths(paths_from_zero(spark, links), 0, links)
+    assert len(states) <= 30
 
 
 def test_least_delay_paths(spark, folder):

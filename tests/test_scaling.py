@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tracklag.cli import available_queries
 from tracklag.dataset import Dataset
-from tracklag.operators import csv_tree
+from tracklag.operators import csv_tree, graph
 from tracklag.operators.joins import partners, salted_join
 from tracklag.operators.ordering import running_total, weighted_median
 from tracklag.operators.wide import wide_series_lines
+from tracklag.plans.upkeep import delay_table, within_dates_of
+from tracklag.session import checkpoint, tune
 
 QUERIES = available_queries()
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 
@@ -103,6 +105,31 @@ def test_range_and_pair_joins_are_equi_joins_that_need_no_broadcast(cluster, sam
     assert "Cartesian" not in plan and "Broadcast" not in plan
 
 
+def test_date_range_of_a_merge_reaches_the_scan_of_the_stored_table(spark, sample, work):
+    delays, table = Dataset(spark, sample).delays(), delay_table(work)
+    for year in (2023, 2024):
+        table.upsert(delays.where(F.year("run_date") == year))
+    changes = delays.where("run_date >= '2024-12-01'")
+    plan = plan_of(within_dates_of(table.read(), changes, "run_date"), "formatted")
+    assert "GreaterThanOrEqual(run_date,2024-12-0" in plan
+
+
+def test_join_on_a_hub_is_split_in_graph_loops(cluster, monkeypatch):
+    tune(cluster)
+    for key, value in {
+        "enabled": "true",
+        "autoBroadcastJoinThreshold": "-1",
+        "advisoryPartitionSizeInBytes": "16k",
+        "skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }.items():
+        cluster.conf.set(f"spark.sql.adaptive.{key}", value)
+    steps = []
+    monkeypatch.setattr(graph, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    nodes = cluster.range(0, 100_000, numPartitions=4).toDF("node")
+    graph.page_rank(nodes, nodes.selectExpr("0L src", "node dst", "1 weight"), iterations=2)
+    assert all("skew=true" in plan_of(step) for step in steps)
+
+
 def test_running_total_spreads_a_hot_key(skewed):
     found = running_total(skewed, ["key"], ["id"], F.col("id"), "total")
     window = F.sum("id").over(Window.partitionBy("key").orderBy("id"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tracklag.operators.joins import salted_join
 from tracklag.session import checkpoint, materialize
 
+# Unlike doubles, decimals add up to the same in any order, so a shortcut ties with its parts.
+_COST = "decimal(37,16)"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` with a link the same `component` as the nodes it is connected to.
@@ -62,33 +65,81 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every `node` that `sources` reach over edges of non-negative `weight`.
+    """Every `node` that `sources` reach over distinct edges of non-negative `weight`.
 
-    Returns the least total `cost`, the `previous` node on such a path and the fewest `links` of
-    any path. Only nodes that have just improved make offers (Bellman-Ford), and an offer must be
-    strictly better, so following `previous` cannot circle even over edges that cost nothing.
+    Returns the least total `cost`, the fewest `links` of any path, and the `previous` node on a
+    cheapest path. Only nodes that have just improved make offers (Bellman-Ford). Of equally cheap
+    paths the shorter wins, so following `previous` cannot circle over edges that cost nothing.
     """
-    edges = materialize(edges.select(F.col("src").alias("node"), "dst", "weight"))
+    spans = _with_shortcuts(edges)
 
-    def labels(cost: Column, previous: Column, links: Column, is_new: bool) -> list[Column]:
+    def labels(cost: Column, steps: Column, previous: Column, links: Column, is_new: bool):
+        # An offer must be strictly better to count, since a standing label sorts before it.
         new = F.lit(is_new).alias("is_new")
-        return [
-            F.struct(cost.alias("cost"), new, previous.alias("previous")).alias("cheapest"),
-            F.struct(links.alias("links"), new).alias("shortest"),
-        ]
+        path = cost.cast(_COST).alias("cost"), steps.alias("steps"), new, previous.alias("previous")
+        return F.struct(*path).alias("cheap"), F.struct(links.alias("links"), new).alias("short")
 
-    cost, previous, links = map(F.col, ("cheapest.cost", "cheapest.previous", "shortest.links"))
-    improved = F.col("cheapest.is_new") | F.col("shortest.is_new")
-    standing = labels(cost, previous, links, is_new=False)
-    offered = labels(cost + F.col("weight"), F.col("node"), links + 1, is_new=True)
-    best = [F.min(name).alias(name) for name in ("cheapest", "shortest")]
+    cost, steps, previous = (F.col(f"cheap.{name}") for name in ("cost", "steps", "previous"))
+    links, length, zero = F.col("short.links"), F.col("length"), F.lit(0)
+    standing = labels(cost, steps, previous, links, is_new=False)
+    offered = labels(cost + F.col("weight"), steps + length, F.col("via"), links + length, True)
+    best = [F.min(name).alias(name) for name in ("cheap", "short")]
 
     nowhere = F.lit(None).cast(sources.schema["node"].dataType)
-    state = checkpoint(sources.select("node", *labels(F.lit(0.0), nowhere, F.lit(0), is_new=True)))
-    while not (frontier := state.where(improved)).isEmpty():
-        offers = frontier.join(edges, "node").select("dst", *offered)
+    state = checkpoint(sources.select("node", *labels(zero, zero, nowhere, zero, is_new=True)))
+    while not (frontier := state.where("cheap.is_new OR short.is_new")).isEmpty():
+        offers = frontier.join(spans, F.col("node") == F.col("src")).select("dst", *offered)
         state = checkpoint(state.select("node", *standing).union(offers).groupBy("node").agg(*best))
-    return state.select("node", cost, links, previous)
+    return state.select("node", cost.cast("double").alias("cost"), links, previous)
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """The edges, and spans of 2, 4, 8... edges wherever a line runs on without a branch.
+
+    With these a line is crossed in logarithmically many iterations. A span leaves `src` towards
+    `first`, reaches `dst` by way of `via` and can only go on to `onward`. Each edge starts at most
+    one span of each `length`.
+    """
+    edges = materialize(edges.where("src != dst").select("src", "dst", F.col("weight").cast(_COST)))
+    both_ways = edges.select("dst", F.col("src").alias("other")).union(edges.select("src", "dst"))
+    unbranched = (
+        both_ways.distinct()
+        .groupBy("dst")
+        .agg(F.count("*").alias("n"), F.min("other").alias("low"), F.max("other").alias("high"))
+        .where("n = 2")
+    )
+    spans = materialize(
+        edges.join(unbranched, "dst", "left").selectExpr(
+            "src",
+            "dst AS first",
+            "src AS via",
+            "dst",
+            "if(src = low, high, low) AS onward",
+            "weight",
+            "1 AS length",
+        )
+    )
+    every_length = spans
+    # A ring could be doubled for ever, but no useful span is longer than there are edges.
+    for _ in range(edges.count().bit_length()):
+        continued = F.expr("a.dst = b.src AND a.onward = b.first")
+        spans = materialize(
+            spans.alias("a")
+            .join(spans.alias("b"), continued)
+            .selectExpr(
+                "a.src",
+                "a.first",
+                "b.via",
+                "b.dst",
+                "b.onward",
+                f"CAST(a.weight + b.weight AS {_COST}) AS weight",
+                "a.length + b.length AS length",
+            )
+        )
+        if spans.isEmpty():
+            break
+        every_length = every_length.union(spans)
+    return materialize(every_length)
 
 
 def page_rank(

@@ -15,6 +15,7 @@ from tracklag.schemas import MEASURES
 
 RUN_KEY = ["train_no", "run_date"]
 STOP_KEY = [*RUN_KEY, "station_pos"]
+STOP_KEY_BY_DATE = ["run_date", "train_no", "station_pos"]
 ROUTE_STOP = ["train_no", "station_pos", "station"]
 WEATHER_KEY = ["train_no", "obs_date"]
 LOAD_ORDER = ["loaded_at", "row_pos"]

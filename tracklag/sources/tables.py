@@ -120,7 +120,8 @@ class KeyedTable:
     """A table with one row per key, whose updates cost as much as the change and not the table.
 
     Changed rows are appended, and a read takes each key's highest row by `version`, then by the
-    order of writing. After `compact_after` updates they are folded into one write.
+    order of writing. After `compact_after` updates they are folded into one write. Files are
+    sorted by `keys`, so a filter on the first key skips most of their pages.
     """
 
     def __init__(
@@ -159,7 +160,8 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         number = F.lit(self.log.next_number()).cast("bigint")
-        return rows.withColumns({"_deleted": deleted, "_write": number})
+        stamped = rows.withColumns({"_deleted": deleted, "_write": number})
+        return stamped.sortWithinPartitions(self.keys)
 
 
 def _marking_writer(rows: DataFrame):

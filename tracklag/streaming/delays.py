@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.functions.measures import is_late
-from tracklag.operators.history import LOAD_ORDER, RUN_KEY, STOP_KEY, current_delays, reported
+from tracklag.operators.history import (
+    LOAD_ORDER,
+    RUN_KEY,
+    STOP_KEY_BY_DATE,
+    current_delays,
+    reported,
+)
 from tracklag.operators.ordering import last_per_key
 from tracklag.plans.upkeep import within_dates_of
 from tracklag.schemas import INPUT_TABLES
@@ -34,7 +40,7 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
     A correction takes back what its stop counted before. The current row of every stop is kept
     for that in a table, since no state store should have to hold the whole history.
     """
-    stops = KeyedTable(work.spark, work.path("live/stops"), _HISTORY, STOP_KEY)
+    stops = KeyedTable(work.spark, work.path("live/stops"), _HISTORY, STOP_KEY_BY_DATE)
     weeks = KeyedTable(work.spark, work.path("live/station_weeks"), _WEEKS, _WEEK_KEY)
 
     def take_batch(loads: DataFrame, label: str) -> None:
@@ -54,9 +60,10 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
 def _superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived rows that are newer than their stop's stored row, carried as `before`."""
     before = F.struct(F.struct(*LOAD_ORDER).alias("version"), "station", "delay_min")
-    known = within_dates_of(stored, arrived, "run_date").select(*STOP_KEY, before.alias("before"))
+    nearby = within_dates_of(stored, arrived, "run_date")
+    known = nearby.select(*STOP_KEY_BY_DATE, before.alias("before"))
     is_newer = F.col("before").isNull() | (F.struct(*LOAD_ORDER) > F.col("before.version"))
-    return arrived.join(known, STOP_KEY, "left").where(is_newer)
+    return arrived.join(known, STOP_KEY_BY_DATE, "left").where(is_newer)
 
 
 def _counted(delays: DataFrame, sign: int) -> DataFrame:
