@@ -1,5 +1,8 @@
 """Every query with an exact answer, against its SQL statement or against the work done by hand."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.by_hand import ByHand
@@ -10,16 +13,28 @@ from tracklag.queries.statements import SQL_FOLDER, statement
 QUERIES = available_queries()
 WITH_SQL = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 BY_HAND = [name for name in QUERIES if hasattr(ByHand, name)]
+MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+DOCUMENTED_COLUMNS = dict(re.findall(r"- \*\*\[?(\w+).*\n  Columns: `(.*)`", MANUAL))
+
+
+def run(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[name]
+    return result
+
+
+def test_every_query_is_documented():
+    assert DOCUMENTED_COLUMNS.keys() == QUERIES.keys()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+    assert_matches_sql(run(spark, folder, name), statement(name), folder)
 
 
 @pytest.mark.parametrize("name", BY_HAND)
 def test_query_matches_the_work_done_by_hand(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder), getattr(ByHand(folder), name)())
+    assert_same_rows(run(spark, folder, name), getattr(ByHand(folder), name)())
 
 
 @pytest.mark.parametrize(
@@ -46,4 +61,4 @@ def test_query_matches_the_work_done_by_hand(spark, folder, name):
     ],
 )
 def test_queries_that_act_on_their_data_cope_with_none(spark, empty, name, n_rows):
-    assert QUERIES[name](spark, empty).count() == n_rows
+    assert run(spark, empty, name).count() == n_rows

@@ -16,7 +16,7 @@ from tracklag.functions.cells import (
     whole_number,
 )
 from tracklag.functions.csv_text import join_file, split_file
-from tracklag.functions.evaluation import with_computed
+from tracklag.functions.evaluation import let, with_computed
 from tracklag.functions.names import (
     PARSED_FOLDER,
     RAW_FOLDER,
@@ -150,45 +150,65 @@ def publishing_checks(files: DataFrame) -> DataFrame:
     return checked.drop("header", "rows")
 
 
+def _under(files: DataFrame, folder: str) -> DataFrame:
+    return files.where(F.col("file_path").startswith(f"{folder}/"))
+
+
+def _parsed_header(header: Column) -> Column:
+    renamed = rename_at(header, -1, AVERAGE_COLUMN)
+    return F.when(F.col("kind") == "primary", renamed).otherwise(header)
+
+
 def parsed_outputs(trains: DataFrame, files: DataFrame) -> DataFrame:
-    """Decide on both parsed files of each train: `invalid`, `existing` or `saved`.
+    """Decide on both parsed files of each train: `invalid`, `existing` or to be `saved`.
 
-    Invalid rows say why in `reason`. Saved rows carry the new file, which is the raw one with the
-    standard name on a summary's last column.
+    Invalid rows say why in `reason`. Raw files are checked where they are read, and only the
+    findings are shuffled.
     """
-    kind, train_no, path = F.col("kind"), F.col("train_no"), F.col("file_path")
+    kind, train_no = F.col("kind"), F.col("train_no")
     wanted = trains.select("train_no", F.explode(F.lit(list(TRAIN_KINDS))).alias("kind")).select(
-        "train_no",
-        train_file_path(RAW_FOLDER, train_no, kind).alias("file_path"),
+        "*",
+        train_file_path(RAW_FOLDER, train_no, kind).alias("raw_path"),
         train_file_path(PARSED_FOLDER, train_no, kind).alias("parsed_path"),
     )
-    parsed = files.where(path.startswith(f"{PARSED_FOLDER}/")).select(
-        path.alias("parsed_path"), F.lit(True).alias("is_parsed")
+    raw = csv_tables(_under(files, RAW_FOLDER)).select(
+        F.col("file_path").alias("raw_path"),
+        F.col("status").alias("raw_status"),
+        F.array_size("rows").cast("bigint").alias("n_rows"),
+        F.element_at(_parsed_header(F.col("header")), -1).alias("last_column"),
     )
-    raw = files.where(path.startswith(f"{RAW_FOLDER}/")).select("file_path", "body")
-    # The work lies in the bodies. Broadcast, they would be split up only as finely as the names.
-    bodies = raw.hint("merge")
-    sources = wanted.join(parsed, "parsed_path", "left").join(bodies, "file_path", "left")
-    tables = csv_tables(sources.withColumn("raw_body", F.col("body")))
+    parsed = _under(files, PARSED_FOLDER).select(
+        F.col("file_path").alias("parsed_path"), F.lit(True).alias("is_parsed")
+    )
+    found = wanted.join(raw, "raw_path", "left").join(parsed, "parsed_path", "left")
 
-    valid = F.col("status") == "ok"
+    raw_status = F.coalesce("raw_status", F.lit("missing"))
+    valid = raw_status == "ok"
     saved = valid & F.col("is_parsed").isNull()
-    renamed = rename_at(F.col("header"), -1, AVERAGE_COLUMN)
-    header = F.when(kind == "primary", renamed).otherwise(F.col("header"))
-    body = F.when(kind == "primary", join_file(header, F.col("rows"))).otherwise(F.col("raw_body"))
-    return tables.select(
+    return found.select(
         "train_no",
         "kind",
         F.when(saved, "saved").when(valid, "existing").otherwise("invalid").alias("status"),
-        F.when(saved, F.array_size("rows").cast("bigint")).alias("n_rows"),
-        F.when(saved, F.element_at(header, -1)).alias("last_column"),
-        F.when(F.col("raw_body").isNull(), "missing").when(~valid, F.col("status")).alias("reason"),
-        path.alias("raw_path"),
+        F.when(saved, F.col("n_rows")).alias("n_rows"),
+        F.when(saved, F.col("last_column")).alias("last_column"),
+        F.when(~valid, raw_status).alias("reason"),
+        "raw_path",
         "parsed_path",
-        F.when(saved, body).alias("body"),
     )
 
 
+def parsed_files(outputs: DataFrame, files: DataFrame) -> DataFrame:
+    """The `parsed_outputs` to save: each raw file, with a summary's last column renamed."""
+    saved = outputs.where(F.col("status") == "saved")
+    sources = _under(files, RAW_FOLDER).join(saved, F.col("file_path") == F.col("raw_path"))
+    renamed = let(
+        split_file(F.col("body")),
+        lambda records: join_file(_parsed_header(records[0]), after_first(records)),
+    )
+    body = F.when(F.col("kind") == "primary", renamed).otherwise(F.col("body"))
+    return sources.select(F.col("parsed_path").alias("file_path"), body.alias("body"))
+
+
 def origin_stations(files: DataFrame) -> DataFrame:
     """Each parsed train's first stop as `origin`, from its first summary file by path."""
     first_row = F.get("rows", 0)
