@@ -163,7 +163,7 @@ class PageTable:
         if kind == "series":
             labels = (cell.get("label") if isinstance(cell, dict) else None for cell in header[1:])
             self.header = ["Date", *map(as_text, labels)]
-        self.kept, self.rejects = {}, []
+        self.body, self.kept, self.rejects = body, {}, []
         for row_pos, row in enumerate(body):
             if len(row) > len(header):
                 self.rejects.append((row_pos, "ragged"))
@@ -213,6 +213,21 @@ class ByHand:
         for name, kind, table in self._page_tables(*MARKERS):
             yield name, kind, train_of(name), table.text
 
+    def decode_payloads(self):
+        def written(cell):
+            is_call = isinstance(cell, dict) and "call" in cell
+            return "@date,{},{},{}".format(*cell["call"]) if is_call else as_text(cell)
+
+        for name, kind, table in self._page_tables(*MARKERS):
+            reasons = dict(table.rejects)
+            for at, row in enumerate(table.body):
+                yield name, kind, at, train_of(name), [*map(written, row)], reasons.get(at)
+
+    def header_labels(self):
+        for name, _, table in self._page_tables("series"):
+            for at, label in enumerate(table.header[1:]):
+                yield name, at, train_of(name), label
+
     def filter_usable_pages(self):
         for name, html in self.pages.items():
             if html and name.endswith(".html"):
@@ -370,6 +385,12 @@ class ByHand:
                 status, header, rows = read_csv(body)
                 yield path, kind, status, header, len(rows)
 
+    def scan_mixed_header_csv(self):
+        for path, _, status, header, _ in self.scan_csv_tolerant():
+            for row_pos, row in enumerate(read_csv(self.files[path])[2] if status == "ok" else []):
+                for at, column in enumerate(header):
+                    yield path, row_pos, at, column, cell_at(row, at)
+
     def _to_publish(self, kind: str) -> list[str]:
         folder = "weather/" if kind == "weather" else "parsed_csv/"
         return sorted(p for p in self.files if p.startswith(folder) and p.endswith(f"/{kind}.csv"))

@@ -65,7 +65,7 @@ def literal_rows(literal: Column, date_calls: bool = False) -> Column:
     """Decode an array of arrays into rows of text cells, or null if it is anything else.
 
     The literal must be JSON, except that strings may be single-quoted and, with `date_calls`,
-    a cell may be `new Date(y,m,d)`. Read such cells with `literal_date`.
+    a cell may be `new Date(y,m,d)`. That becomes `@date,y,m,d`, which `literal_date` reads.
     """
     if date_calls:
         literal = F.regexp_replace(literal, _UP_TO_DATE_CALL, f'$1"{_DATE_MARK}$2"')

@@ -54,7 +54,7 @@ def score_forecasts(features: DataFrame, model: LinearRegressionModel | None) ->
     else:
         scored, departure = model.transform(training.as_vectors(features)), F.col("prediction")
     forecast = (F.zeroifnull("usual") + departure).alias("forecast_delay")
-    return scored.select("station", "run_date", "mean_delay", forecast)
+    return scored.select(*features.columns, forecast).drop("usual", "inputs")
 
 
 def backtest_forecasts(
@@ -76,7 +76,6 @@ def backtest_forecasts(
 
     estimator = LinearRegression(solver="normal", regParam=1e-3)
     model = training.fit(estimator, learning, actual - F.col("usual"))
-    predictions = score_forecasts(tested, model)
-    compared = predictions.join(tested.select("station", "baseline").distinct(), "station")
-    errors = training.squared_errors(compared, actual, F.col("forecast_delay"), F.col("baseline"))
-    return Backtest(model, predictions, errors)
+    scored = score_forecasts(tested, model)
+    errors = training.squared_errors(scored, actual, F.col("forecast_delay"), F.col("baseline"))
+    return Backtest(model, scored.drop("n_learned", "baseline"), errors)

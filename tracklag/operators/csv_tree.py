@@ -73,6 +73,18 @@ def _data_rows(tables: DataFrame) -> DataFrame:
     return tables.select("*", F.posexplode("rows").alias("row_pos", "cells")).drop("rows")
 
 
+def labelled_cells(files: DataFrame) -> DataFrame:
+    """Every cell of every readable file as text, under the `column_name` of its own header."""
+    rows = _data_rows(csv_tables(files).where(F.col("status") == "ok"))
+    return rows.select("*", F.posexplode("header").alias("column_pos", "column_name")).select(
+        "file_path",
+        "row_pos",
+        "column_pos",
+        "column_name",
+        F.get("cells", "column_pos").alias("cell"),
+    )
+
+
 def stacked_delays(files: DataFrame) -> DataFrame:
     """Unpivot all parsed series: one row per file, dated row and station column."""
     header = F.col("header")

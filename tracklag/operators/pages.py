@@ -243,6 +243,17 @@ def series_delays(tables: DataFrame) -> DataFrame:
     )
 
 
+def series_labels(tables: DataFrame) -> DataFrame:
+    """The stops that each series' header names, in order, even if the series has no runs."""
+    labels = F.posexplode(after_first(F.col("header"))).alias("station_pos", "station")
+    return tables.where(F.col("kind") == SERIES.kind).select(*_page_columns(tables), labels)
+
+
+def table_rows(tables: DataFrame) -> DataFrame:
+    """Every row of every decoded payload as text `cells`, with the `reason` if it is dropped."""
+    return tables.select(*_page_columns(tables), "kind", F.inline("rows"))
+
+
 def table_rejects(tables: DataFrame) -> DataFrame:
     """Why a payload (null `row_pos`) or one of its rows could not be used."""
     whole = F.array(F.struct(F.lit(None).cast("int").alias("row_pos"), "reason"))

@@ -84,6 +84,19 @@ def answer_days(answers: DataFrame) -> DataFrame:
     )
 
 
+def answer_spans(answers: DataFrame) -> DataFrame:
+    """One row per answer: its `reason`, or else how many days it holds and between which dates."""
+    days = F.transform(F.when(F.col("reason").isNull(), F.col("daily.time")), iso_date)
+    return answers.withColumn("days", days).select(
+        "response_id",
+        "train_no",
+        "reason",
+        F.array_size("days").alias("n_days"),
+        F.array_min("days").alias("first_date"),
+        F.array_max("days").alias("last_date"),
+    )
+
+
 def latest_days(answers: DataFrame) -> DataFrame:
     """One of the `answer_days` per train and date: the last of the answer fetched last."""
     days = answer_days(answers).dropna(subset="obs_date")

@@ -70,6 +70,11 @@ def _answers(spark: SparkSession, folder: str) -> DataFrame:
     return weather.decode_answers(distinct_responses(responses))
 
 
+def scan_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which dates each stored weather answer covers, or why it covers none."""
+    return weather.answer_spans(_answers(spark, folder))
+
+
 def flatten_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weather answers as one row per answer and day."""
     return weather.answer_days(_answers(spark, folder)).drop("fetched_at")

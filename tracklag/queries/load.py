@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.dataset import Dataset
+from tracklag.operators.csv_tree import labelled_cells
 from tracklag.operators.wide import gather_metrics
 from tracklag.plans.fetch import fetch_pages
 from tracklag.plans.layers import raw_layer
@@ -60,6 +61,11 @@ def parse_summary(spark: SparkSession, folder: str, output: str | None = None) -
     return small_frame(spark, list(counts.items()), "status string, n_files bigint")
 
 
+def scan_mixed_header_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the working tree's readable files, under its own file's column name."""
+    return labelled_cells(read_for_parsing(spark, folder, "csv_files"))
+
+
 def weather_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and return the daily weather at each parsed train's origin."""
     return build_weather(Dataset(spark, folder), Workspace.at(spark, output)).rows

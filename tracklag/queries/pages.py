@@ -42,6 +42,12 @@ def extract_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("file_name", "kind", "train_no", "payload")
 
 
+def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of every payload row as text, dropped rows too, for looking into rejects."""
+    rows = pages.table_rows(_tables(spark, folder, *pages.PAYLOADS))
+    return rows.select("file_name", "kind", "row_pos", "train_no", "cells", "reason")
+
+
 def summary_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's route: one row per stop, in order, with the stated average delay."""
     stops = pages.summary_stops(_tables(spark, folder, pages.SUMMARY))
@@ -55,6 +61,12 @@ def summary_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def header_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's route as the header of its series gives it."""
+    labels = pages.series_labels(_tables(spark, folder, pages.SERIES))
+    return labels.select("file_name", "station_pos", "train_no", "station")
+
+
 def series_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's series as one row per run, with parallel arrays of stations and delays."""
     runs = pages.series_runs(_tables(spark, folder, pages.SERIES))

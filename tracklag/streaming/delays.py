@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.functions.measures import is_late
-from tracklag.operators.history import (
-    LOAD_ORDER,
-    RUN_KEY,
-    STOP_KEY_BY_DATE,
-    current_delays,
-    reported,
-)
+from tracklag.operators.history import LOAD_ORDER, RUN_KEY, STOP_KEY_BY_DATE, reported
 from tracklag.operators.ordering import last_per_key
 from tracklag.plans.upkeep import within_dates_of
 from tracklag.schemas import INPUT_TABLES
@@ -44,9 +38,10 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
     weeks = KeyedTable(work.spark, work.path("live/station_weeks"), _WEEKS, _WEEK_KEY)
 
     def take_batch(loads: DataFrame, label: str) -> None:
-        changes = materialize(_superseding(materialize(current_delays(loads)), stops.read()))
+        nearby = within_dates_of(stops.read(), loads, "run_date")
+        changes = materialize(_superseding(last_per_key(loads, stops.keys, LOAD_ORDER), nearby))
         taken_back = changes.select("run_date", "before.station", "before.delay_min")
-        differences = _sum_weeks(_counted(changes, 1).union(_counted(taken_back, -1)))
+        differences = materialize(_sum_weeks(_counted(changes, 1).union(_counted(taken_back, -1))))
         so_far = weeks.read(matching=differences.select(_WEEK_KEY))
         weeks.upsert(_sum_weeks(so_far.union(differences)), label, F.col("n_calls") == 0)
         # Written last, so that a repeated batch finds the same changes.
@@ -60,8 +55,7 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
 def _superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived rows that are newer than their stop's stored row, carried as `before`."""
     before = F.struct(F.struct(*LOAD_ORDER).alias("version"), "station", "delay_min")
-    nearby = within_dates_of(stored, arrived, "run_date")
-    known = nearby.select(*STOP_KEY_BY_DATE, before.alias("before"))
+    known = stored.select(*STOP_KEY_BY_DATE, before.alias("before"))
     is_newer = F.col("before").isNull() | (F.struct(*LOAD_ORDER) > F.col("before.version"))
     return arrived.join(known, STOP_KEY_BY_DATE, "left").where(is_newer)
 
