@@ -123,29 +123,24 @@ def lateness_by_weather_code(runs: DataFrame, weather: DataFrame) -> DataFrame:
 
 def lagged_correlations(runs: DataFrame, weather: DataFrame, max_lag: int = 7) -> DataFrame:
     """The correlation of final delay with each measure, 0 to `max_lag` days before the run."""
-
-    def summary(measure: str) -> Column:
-        delay = F.when(F.col(measure).isNotNull(), F.col("final_delay"))
-        return F.struct(F.count(measure).alias("n"), correlation(delay, measure).alias("r"))
-
     lags = list(range(max_lag + 1))
+    readings = F.posexplode(F.array(*CONTINUOUS_MEASURES)).alias("measure_pos", "reading")
     found = (
         runs.withColumn("lag_days", F.explode(F.lit(lags)))
         .withColumn("obs_date", F.date_sub("run_date", "lag_days"))
         .join(weather, WEATHER_KEY)
-        .groupBy("lag_days")
-        .agg(*(summary(measure).alias(measure) for measure in CONTINUOUS_MEASURES))
+        .select("lag_days", "final_delay", readings)
+        .dropna(subset="reading")
+        .groupBy("measure_pos", "lag_days")
+        .agg(F.count("*").alias("n"), correlation("final_delay", "reading").alias("correlation"))
     )
-    every_lag = small_frame(runs.sparkSession, [(lag,) for lag in lags], "lag_days int")
-    return (
-        every_lag.join(found, "lag_days", "left")
-        .unpivot("lag_days", list(CONTINUOUS_MEASURES), "measure", "summary")
-        .select(
-            "measure",
-            "lag_days",
-            F.zeroifnull("summary.n").alias("n_runs"),
-            F.col("summary.r").alias("correlation"),
-        )
+    wanted = small_frame(
+        runs.sparkSession,
+        [(*measure, lag) for measure in enumerate(CONTINUOUS_MEASURES) for lag in lags],
+        "measure_pos int, measure string, lag_days int",
+    )
+    return wanted.join(found, ["measure_pos", "lag_days"], "left").select(
+        "measure", "lag_days", F.zeroifnull("n").alias("n_runs"), "correlation"
     )
 
 
