@@ -210,7 +210,7 @@ def test_command_line_takes_plain_files_to_published_tables(spark, tmp_path, cap
     weather = published(Workspace(spark, str(tmp_path / "out")), "weather").first()
     assert weather[:3] == ("007", date(2024, 5, 31), 1.5)
 
-    run("export ~/out ~/raw")
+    assert json.loads(run("export ~/out ~/raw")) == {"new_files": 4}
     summary = (tmp_path / "raw/parsed_csv/007/primary.csv").read_text()
     assert summary.startswith("Train,Stations,On time,Late,Avg Delay (in min)\n007,AAA,2,1,10\n")
 

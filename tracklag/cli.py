@@ -68,7 +68,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    export_layers(Workspace(spark, args.output), args.tree)
+    print(json.dumps({"new_files": export_layers(Workspace(spark, args.output), args.tree)}))
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
