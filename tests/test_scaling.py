@@ -4,6 +4,7 @@ import contextlib
 import io
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,6 +113,9 @@ def test_date_range_of_a_merge_reaches_the_scan_of_the_stored_table(spark, sampl
     changes = delays.where("run_date >= '2024-12-01'")
     plan = plan_of(within_dates_of(table.read(), changes, "run_date"), "formatted")
     assert "GreaterThanOrEqual(run_date,2024-12-0" in plan
+    for file in table.read().inputFiles():
+        dates = pq.read_table(file)["run_date"].to_pylist()
+        assert dates == sorted(dates)
 
 
 def test_join_on_a_hub_is_split_in_graph_loops(cluster, monkeypatch):

@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder destroys the old data before the new data is safe, and a failed append
 can leave half its files behind. So every write goes to a new numbered folder and counts only once
-Spark has put `_SUCCESS` there. Nothing is renamed or deleted: this works on object stores, and a
+Spark has put `_SUCCESS` there. Nothing is renamed or deleted: that suits object stores too, and a
 DataFrame keeps seeing the table as it was when it was read. A table has one writer at a time.
 """
 
@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.writes())
 
+    def next_number(self) -> int:
+        return max((write.number for write in self.writes()), default=0) + 1
+
     def read(self) -> DataFrame:
         """The table's rows. With a declared schema, a table that was never written is empty."""
         return self._scan(self.live_writes())
@@ -98,9 +101,6 @@ class Table:
         number = self.next_number()
         self._save(rows, f"{self.folder}/{number:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}")
 
-    def next_number(self) -> int:
-        return max((write.number for write in self.writes()), default=0) + 1
-
     def _save(self, rows: DataFrame, path: str) -> None:
         _marking_writer(rows).parquet(path)
 
@@ -164,5 +164,5 @@ class KeyedTable:
         return stamped.sortWithinPartitions(self.keys)
 
 
-def _marking_writer(rows: DataFrame):
+def _marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
