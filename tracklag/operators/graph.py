@@ -18,8 +18,8 @@ _COST = "decimal(37,16)"
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` with a link the same `component` as the nodes it is connected to.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a neighbour
-    of low hash until no link is left. The number of iterations is logarithmic in the number of
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a nearby
+    one of low hash until no link is left. The number of iterations is logarithmic in the number of
     nodes, however long the lines are. The label is one of the component's nodes.
     """
     links = materialize(_simple_links(edges))
@@ -42,19 +42,20 @@ def _simple_links(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the lowest hash among itself and its neighbours, then at that one's."""
+    """Step from each node to its neighbour of lowest hash, twice; the lower of the two leads it."""
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    def seen_from(end: str, other: str) -> Column:
+        ranked = F.struct(F.xxhash64(F.lit(seed), other).alias("hash"), F.col(other).alias("node"))
+        return F.struct(F.col(end).alias("node"), ranked.alias("neighbour"))
 
-    lower_end = F.least(ranked("src"), ranked("dst"))
-    nearest = (
-        links.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("offer"))
+    lowest = (
+        links.select(F.inline(F.array(seen_from("src", "dst"), seen_from("dst", "src"))))
         .groupBy("node")
-        .agg(F.min("offer")["node"].alias("leader"))
+        .agg(F.min("neighbour").alias("first"))
     )
-    onward = salted_join(nearest, nearest.toDF("leader", "next"), ["leader"], ["node"], salts=4)
-    return onward.select("node", F.col("next").alias("leader"))
+    one_step = lowest.withColumn("via", F.col("first.node"))
+    two_steps = salted_join(one_step, lowest.toDF("via", "second"), ["via"], ["node"], salts=4)
+    return two_steps.select("node", F.least("first", "second")["node"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
