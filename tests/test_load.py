@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tracklag.cli import main
 from tracklag.dataset import Dataset
 from tracklag.plans import upkeep
-from tracklag.plans.layers import page_layer, weather_layer
+from tracklag.plans.layers import page_layer, stored_pages, weather_layer, working_files
 from tracklag.plans.load import run_load
 from tracklag.plans.publish import publish_tables, published, published_totals
 from tracklag.plans.weather import build_weather
@@ -109,6 +109,14 @@ def test_load_resumes_after_half_written_tables(spark, awkward, loaded, work, mo
     assert len(work.table("published/primary").writes()) == 1
 
 
+def test_files_that_come_back_as_inputs_count_once(spark, awkward, loaded, tmp_path):
+    data = Dataset(spark, awkward)
+    pages, files = rows_of(stored_pages(data, loaded)), rows_of(working_files(data, loaded))
+    imported = Dataset(spark, write_tables(tmp_path, history_pages=pages, csv_files=files))
+    assert_same_rows(stored_pages(imported, loaded), pages)
+    assert_same_rows(working_files(imported, loaded), files)
+
+
 def test_table_without_input_files_is_left_alone(spark, empty, loaded):
     before = files_under(loaded.path("published"))
     publish_tables(Dataset(spark, empty).table("csv_files"), loaded, ["primary", "time_series"])

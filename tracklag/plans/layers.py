@@ -4,10 +4,13 @@ The input tables are never changed or copied. A layer is what the inputs hold pl
 workspace has added to them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from tracklag.dataset import Dataset
 from tracklag.schemas import DAILY_WEATHER, FILES, PAGES
+from tracklag.sources.inputs import read_for_parsing
 from tracklag.sources.tables import Table
 from tracklag.workspace import Workspace
 
@@ -34,10 +37,25 @@ def weather_layer(work: Workspace) -> Table:
 
 def stored_pages(data: Dataset, work: Workspace) -> DataFrame:
     """All pages stored so far."""
-    return data.table("history_pages").unionByName(page_layer(work).read())
+    given = read_for_parsing(data.spark, data.folder, "history_pages")
+    return _with_additions(given, "file_name", page_layer(work))
 
 
 def working_files(data: Dataset, work: Workspace) -> DataFrame:
     """The whole working tree so far."""
-    added = raw_layer(work).read().unionByName(parsed_layer(work).read())
-    return data.table("csv_files").unionByName(added)
+    given = data.table("csv_files")
+    return _with_additions(given, "file_path", raw_layer(work), parsed_layer(work))
+
+
+def _with_additions(given: DataFrame, name: str, *layers: Table) -> DataFrame:
+    """The given files and the layers' own. One that has since become an input counts as given.
+
+    That is rare, so names are compared first and the bodies are shuffled only if need be.
+    """
+    written = [layer.read() for layer in layers if layer.exists()]
+    if not written:
+        return given
+    added = reduce(DataFrame.unionByName, written)
+    if not added.select(name).join(given, name, "left_semi").isEmpty():
+        added = added.join(given, name, "left_anti")
+    return given.unionByName(added)
