@@ -9,7 +9,7 @@ import pytest
 
 from tests.awkward import NOON, awkward_tables, page, weather_answer, write_tables
 from tests.by_hand import ByHand
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tracklag.cli import main
 from tracklag.dataset import Dataset
 from tracklag.plans import upkeep
@@ -72,6 +72,20 @@ def test_rejects_name_train_stage_and_reason(loaded):
     }
 
 
+def test_rejects_account_for_every_failed_download_and_invalid_file(spark, sample):
+    rejects = load.load_rejects(spark, sample)
+    failed = [row for row in sql_rows("fetch_stage", sample) if row[2] in ("redirect", "failed")]
+    assert_same_rows(
+        rejects.where("stage = 'fetch'").select("train_no", "reason", "source"),
+        [(train_no, status, str(response_id)) for train_no, _, status, response_id, _ in failed],
+    )
+    expected = ByHand(sample)
+    list(expected.full_run())
+    invalid = [row[:2] for row in expected.parse_stage() if row[2] == "invalid"]
+    assert failed or invalid
+    assert_same_rows(rejects.where("stage = 'parse'").select("train_no", "kind"), invalid)
+
+
 def test_exports_have_the_headers_of_the_source_files(loaded):
     delays = loaded.csv_export("time_series").read()
     assert delays.columns == ["Train", "Date", "Station", "Delay"]
