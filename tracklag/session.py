@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tracklag.sources.paths import escape_glob, temporary_folder
+
+Save = Callable[[DataFrame], DataFrame]
+
 TUNING = {
     # Delay rows compress to about two bytes each, so the usual split sizes make huge tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -89,10 +94,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Those steps can prune its columns, and Spark plans their joins from its real size.
     """
+    return _write_and_reread(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Save]:
+    """A form of `materialize` whose tables are removed when the block ends.
+
+    Whatever is to outlive the block must be written or materialized within it.
+    """
+    with temporary_folder(spark, f"{shared_folder(spark)}/tracklag") as folder:
+        yield lambda frame: _write_and_reread(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    # Once the table stands, nothing reads the shuffle files that led to it.
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting within the block, unless the session has a value of its own."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Looking at paths through the file systems that the session is configured with."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,31 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks reach a path through Arrow's file systems."""
+    return re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, path))
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file that must not exist yet, and return its URI."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+    return qualified_uri(spark, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name under `parent`, and remove it when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def is_file_below(spark: SparkSession, path: str, n_bytes: int) -> bool:
     """Whether the path is a single file, and a smaller one than this."""
     file_system, hadoop_path = _resolve(spark, path)
