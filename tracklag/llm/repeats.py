@@ -155,24 +155,30 @@ def segment_bounds(
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = begins[stops] = True
 
-    found, previous = [np.empty(0, np.uint64)], np.zeros(1, np.uint64)
+    found, leading, previous = [np.empty(0, np.uint64)], [[]], np.zeros(1, np.uint64)
     for at in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
         piece = data[at : at + _HASHED_AT_ONCE + window - 1].astype(np.uint64)
-        lowest = _slide(arrays.mix(_slide(piece, anchor_size, _hash_pair)), n_choices, np.minimum)
+        hashes = arrays.mix(_slide(piece, anchor_size, _hash_pair))
+        lowest = _slide(hashes, n_choices, np.minimum)
         here = begins[at : at + len(lowest)]
         here |= np.diff(lowest, prepend=previous) != 0
         found.append(lowest[here])
+        leading.append(at + np.flatnonzero(hashes[: len(lowest)] == lowest))
         previous = lowest[-1:]
 
-    anchors = np.concatenate(found)
+    anchors, leading = np.concatenate(found), np.concatenate(leading)
     edges = np.flatnonzero(begins)[: len(anchors) + 1]
     is_inside = edges[:-1] < stops[np.searchsorted(offsets, edges[:-1], "right") - 1]
     starts, ends, anchors = edges[:-1][is_inside], edges[1:][is_inside], anchors[is_inside]
-    # In periodic text one anchor goes on for ever, so it is cut at the usual greatest length.
-    n_parts = -((starts - ends) // n_choices)
-    starts = np.repeat(starts, n_parts) + n_choices * arrays.ranges(0, n_parts)
-    n_windows = np.minimum(np.repeat(ends, n_parts) - starts, n_choices)
-    return starts, n_windows + window - 1, np.repeat(anchors, n_parts)
+
+    # An anchor that outlasts a window which it leads has recurred, as in periodic text. Such a run
+    # may repeat within itself and go on for ever, so it becomes two or more segments.
+    recurs = np.searchsorted(leading, starts) < np.searchsorted(leading, ends - 1)
+    sizes = np.minimum(ends - starts - recurs, n_choices)
+    n_parts = -((starts - ends) // sizes)
+    starts, ends, sizes, anchors = (np.repeat(x, n_parts) for x in (starts, ends, sizes, anchors))
+    starts += sizes * arrays.ranges(0, n_parts)
+    return starts, np.minimum(ends - starts, sizes) + window - 1, anchors
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
