@@ -50,14 +50,14 @@ class Layout:
         return np.ascontiguousarray(planes)
 
     def from_planes(self, planes: list[bytes]) -> np.ndarray:
-        """The reverse of `to_planes`. Bit planes give zeros up to the next multiple of eight."""
+        """The reverse of `to_planes`. A short block of bit planes may end in up to seven zeros."""
         ids = np.uint32(0)
         for plane in reversed(planes):
             digits = np.frombuffer(plane, np.uint8)
             if self.plane_bits == 1:
                 digits = np.unpackbits(digits)
             ids = ids << self.plane_bits | digits
-        return ids
+        return ids[: self.block_ids]
 
 
 class PlaneWriter:
