@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tracklag.queries.statements import statement
-from tracklag.schemas import INPUT_TABLES
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
@@ -42,11 +41,9 @@ def assert_same_rows(actual, expected) -> None:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
