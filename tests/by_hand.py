@@ -69,7 +69,7 @@ def payload(html: str, kind: str) -> str | None:
 
 
 def decode(literal: str | None, date_calls: bool) -> list[list] | None:
-    """The literal's rows, with a date call as {"call": [year, month, day]}; None if it is void."""
+    """The literal's rows, with a date call as its date's text if it has one; None if it is void."""
 
     def refuse(name):
         raise ValueError(name)
@@ -89,7 +89,9 @@ def decode(literal: str | None, date_calls: bool) -> list[list] | None:
             call = literal[at : literal.find(")", at) + 1]
             parts = call[9:-1].split(",")
             if len(parts) == 3 and all(part.isascii() and part.isdigit() for part in parts):
-                piece, step = json.dumps({"call": [int(part) for part in parts]}), len(call)
+                year, month, day = map(int, parts)
+                text = f"{year:04}-{month + 1:02}-{day:02}"
+                piece, step = json.dumps(text if as_date(text) else call), len(call)
         pieces.append(piece)
         at += step
     try:
@@ -101,11 +103,8 @@ def decode(literal: str | None, date_calls: bool) -> list[list] | None:
 
 def as_date(cell) -> date | None:
     try:
-        if isinstance(cell, dict):
-            year, month, day = cell["call"]
-            return date(year, month + 1, day)
         return day if (day := date.fromisoformat(cell)).isoformat() == cell else None
-    except (KeyError, OverflowError, TypeError, ValueError):
+    except (TypeError, ValueError):
         return None
 
 
@@ -214,14 +213,10 @@ class ByHand:
             yield name, kind, train_of(name), table.text
 
     def decode_payloads(self):
-        def written(cell):
-            is_call = isinstance(cell, dict) and "call" in cell
-            return "@date,{},{},{}".format(*cell["call"]) if is_call else as_text(cell)
-
         for name, kind, table in self._page_tables(*MARKERS):
             reasons = dict(table.rejects)
             for at, row in enumerate(table.body):
-                yield name, kind, at, train_of(name), [*map(written, row)], reasons.get(at)
+                yield name, kind, at, train_of(name), [*map(as_text, row)], reasons.get(at)
 
     def header_labels(self):
         for name, _, table in self._page_tables("series"):
@@ -505,12 +500,36 @@ class ByHand:
                 chosen.setdefault(response["train_no"], response["response_id"])
         return [row[2:] for row in self._sql("flatten_weather") if chosen.get(row[2]) == row[0]]
 
-    def full_run(self):
+    def _fetch_and_parse(self):
         bodies = {row["response_id"]: row["body"] for row in self._responses("page_responses")}
         for _, file_name, status, response_id, _ in sorted(self._sql("fetch_stage")):
             if status == "fetched":
                 self.pages.setdefault(file_name, bodies[response_id] or "")
         self.parse_stage()
+
+    def publish_audit(self):
+        self._fetch_and_parse()
+        listed = {row[0] for row in self._sql("distinct_trains")}
+        stops, cells, weather = defaultdict(set), defaultdict(set), defaultdict(set)
+        for _, _, train_no, station in self.station_codes():
+            stops[train_no].add(station)
+        for _, _, station_pos, train_no, day, station, delay in self.publish_delays():
+            cells[train_no].add((day, station_pos, station, delay))
+        for train_no, day, *_ in [*self.publish_weather(), *self.weather_stage()]:
+            if day:
+                weather[train_no].add(day)
+        for train_no in {*listed, *stops, *cells, *weather} - {None}:
+            days = {cell[0] for cell in cells[train_no]}
+            faults = (
+                len(days - weather[train_no]),
+                len((stops[train_no] ^ {cell[2] for cell in cells[train_no]}) - {None}),
+                sum(n > 1 for n in Counter(cell[:2] for cell in cells[train_no]).values()),
+            )
+            is_ready = train_no in listed and bool(days) and not any(faults)
+            yield train_no, train_no in listed, len(days), *faults, is_ready
+
+    def full_run(self):
+        self._fetch_and_parse()
         new_weather = [("weather", row[0], row[5]) for row in self.weather_stage() if row[1]]
         groups = defaultdict(list)
         for name, train_no, value in [*self._published_values(), *new_weather]:

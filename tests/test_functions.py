@@ -35,12 +35,13 @@ def texts_from(*pieces):
     [
         (
             cells.decimal_number,
-            {"5": 5.0, "-.5": -0.5, "+1e2": 100.0, None: None}
+            {"5": 5.0, "-.5": -0.5, "+1e2": 100.0, "1e100": 1e100, "1E-0005": 1e-5, None: None}
             | dict.fromkeys(["", " 5", "5\n", "5d", "NaN", "Infinity", "0x1p3", "1e999", "٥"]),
         ),
         (
             cells.whole_number,
-            {"5.0": 5, "-7": -7, "9007199254740993": 2**53 + 1, "5.5": None, "1e30": None},
+            {"5.0": 5, "-7": -7, "9007199254740993": 2**53 + 1, "5.5": None, "1e30": None}
+            | {"50e-001": 5, "0e999": 0, "-0.0": 0, "1e-999999999": None, "1e999999999": None},
         ),
         (
             cells.iso_date,
@@ -51,7 +52,8 @@ def texts_from(*pieces):
         (
             lambda text: json_document(text, "struct<a: int, b: int>")["a"],
             {'{"a": 1}': 1, '{"b": "x", "a": 2} ': 2}
-            | dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1}, {}', "{'a': 1}", '[{"a": 1}]']),
+            | dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1}, {}', "{'a': 1}", '[{"a": 1}]'])
+            | dict.fromkeys(['{"a": 1}, "x": {}', '{"a": 1}}}', '{"a": 1}}, "members": {"": {}']),
         ),
     ],
 )

@@ -1,21 +1,32 @@
 """Typed values from text cells. Whatever does not fit becomes null; nothing raises."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,2})?\z"
+_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NON_ZERO_DIGITS = r"^[^eE]*[1-9]"
 _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
+def finite(number: Column) -> Column:
+    """The double, or null if it is infinite or NaN."""
+    # Dividing by infinity leaves the whole number as the remainder, unless it is not finite.
+    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
+
+
 def decimal_number(cell: Column) -> Column:
-    """The cell as a double. Unlike a cast, this refuses padding, `NaN`, `0x1p3` and `5d`."""
-    return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+    """The cell as a finite double. Unlike a cast, this refuses padding, `0x1p3` and `5d`."""
+    return F.when(cell.rlike(_DECIMAL), finite(cell.try_cast("double")))
 
 
 def whole_number(cell: Column, data_type: str = "bigint") -> Column:
     """The cell as an integer if it has no fraction, so that `5.0` is 5 and `5.5` is null."""
-    exact = cell.try_cast("decimal(38,18)")
-    return F.when(cell.rlike(_DECIMAL) & (exact % 1 == 0), exact.try_cast(data_type))
+    magnitude, exact = F.abs(decimal_number(cell)), cell.try_cast("decimal(38,18)")
+    # The decimal cast is kept from extreme exponents, which it would write out digit by digit.
+    whole = F.when(magnitude.between(1, 1e19), F.when(exact % 1 == 0, exact.try_cast(data_type)))
+    return whole.when((magnitude == 0) & ~cell.rlike(_NON_ZERO_DIGITS), 0)
 
 
 def iso_date(cell: Column) -> Column:

@@ -4,9 +4,13 @@ Spark's CSV reader applies one header to every file of a scan. Here each file ha
 so files are read whole and their headers stay data.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracklag.functions.evaluation import let
+
 _CELL_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
 _NEEDS_QUOTES = '[,"\r\n]'
 _QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
@@ -47,3 +51,13 @@ def join_file(header: Column, rows: Column) -> Column:
     """A whole file, with LF after every line."""
     lines = F.transform(F.concat(F.array(header), rows), join_line)
     return F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+
+
+def with_header(body: Column, change: Callable[[Column], Column]) -> Column:
+    """A file whose header cells have gone through `change`. Its other lines are not looked at."""
+
+    def rejoined(parts: Column) -> Column:
+        header = join_line(let(split_line(parts[0]), change))
+        return F.concat(header, F.lit("\n"), F.coalesce(F.get(parts, 1), F.lit("")))
+
+    return let(F.split(F.regexp_replace(body, r"^(?:\r?\n)++", ""), r"\r?\n", 2), rejoined)

@@ -6,28 +6,52 @@ from pyspark.sql import functions as F
 from tracklag.functions.evaluation import let
 
 
-def json_document(text: Column, data_type: str, single_quotes: bool = False) -> Column:
+def json_document(
+    text: Column, data_type: str, single_quotes: bool = False, exact_types: bool = False
+) -> Column:
     """Decode text that is exactly one JSON value of `data_type`; anything else gives null.
 
+    A field of the wrong type is null and leaves the others intact, or with `exact_types` voids the
+    document. One wrong element voids a whole array or map, so where that matters, ask for strings
+    and decode each element by itself.
+
     Plain `from_json` ignores whatever follows the first value and returns the readable part of a
-    cut-off document. Here the text is decoded inside an envelope whose last field is reached only
-    if the text is well formed. A field of the wrong type is null and leaves the others intact.
+    cut-off document. Here the text is the first of the two members of an envelope. The second is
+    named by a hash of the text, so the text cannot supply that member, or any other, unnoticed.
     """
-    envelope = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
     options = {
         "allowSingleQuotes": str(single_quotes).lower(),
         "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "error",
     }
-    checks = "closed boolean, error string"
-    typed = F.from_json(envelope, f"found array<{data_type}>, {checks}", options)
-    syntax_only = F.from_json(envelope, checks, options)
 
-    def flawless(decoded: Column) -> Column:
-        return decoded["closed"] & decoded["error"].isNull()
+    def decode(bound: Column) -> Column:
+        seal = F.md5(bound)
+        envelope = F.concat(F.lit('{"members":{"":'), bound, F.lit(',"'), seal, F.lit('":null}}'))
+
+        def opened(as_type: str) -> Column:
+            return F.from_json(envelope, f"members map<string, {as_type}>, error string", options)
+
+        def flawless(decoded: Column) -> Column:
+            is_sealed = F.map_keys(decoded["members"]) == F.array(F.lit(""), seal)
+            return decoded["error"].isNull() & is_sealed
+
+        def unwrap(decoded: Column) -> Column:
+            is_usable = flawless(decoded)
+            if not exact_types:
+                is_usable |= let(opened("string"), flawless)
+            return F.when(is_usable, F.map_values(decoded["members"])[0])
+
+        return let(opened(data_type), unwrap)
+
+    return let(text, decode)
+
+
+def json_object(part: Column, fields: str) -> Column:
+    """A part of a document that was decoded as text, as a struct; null unless it is an object."""
+    return F.when(part.startswith("{"), F.from_json(part, fields))
 
-    def unwrap(decoded: Column) -> Column:
-        well_formed = flawless(decoded) | let(syntax_only, flawless)
-        return F.when((F.array_size(decoded["found"]) == 1) & well_formed, decoded["found"][0])
 
-    return let(typed, unwrap)
+def json_elements(part: Column) -> Column:
+    """The elements of such a part, again as text; null unless it is an array."""
+    return F.when(part.startswith("["), F.from_json(part, "array<string>"))

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklag.functions.cells import iso_date, non_empty
+from tracklag.functions.cells import non_empty
 from tracklag.functions.evaluation import let
 from tracklag.functions.json_text import json_document
 
@@ -22,7 +22,8 @@ _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Each match starts where the last one ended and steps over whole strings, so a call that only
 # appears inside a string is left alone.
 _UP_TO_DATE_CALL = rf"(?s)\G((?:[^\"'n]++|{_STRING}|n(?!ew Date\())*+)new Date\((\d+,\d+,\d+)\)"
-_DATE_MARK = "@date,"
+# No valid literal holds a raw control character, so this one can fence off the calls.
+_FENCE = "\x01"
 
 
 def script_bodies(html: Column) -> Column:
@@ -65,24 +66,24 @@ def literal_rows(literal: Column, date_calls: bool = False) -> Column:
     """Decode an array of arrays into rows of text cells, or null if it is anything else.
 
     The literal must be JSON, except that strings may be single-quoted and, with `date_calls`,
-    a cell may be `new Date(y,m,d)`. That becomes `@date,y,m,d`, which `literal_date` reads.
+    a cell may be `new Date(y,m,d)` with months from 0. That becomes yyyy-mm-dd. An impossible date
+    stays the text of its call; it does not roll over as it would in a browser.
     """
-    if date_calls:
-        literal = F.regexp_replace(literal, _UP_TO_DATE_CALL, f'$1"{_DATE_MARK}$2"')
-    decoded = json_document(literal, "array<array<string>>", single_quotes=True)
+    text = let(literal, _with_dates_as_strings) if date_calls else literal
+    decoded = json_document(text, "array<array<string>>", single_quotes=True, exact_types=True)
     return let(decoded, lambda rows: F.when(F.forall(rows, lambda row: row.isNotNull()), rows))
 
 
-def literal_date(cell: Column) -> Column:
-    """The date in a cell of `literal_rows`: a date call, with months from 0, or ISO text.
-
-    Impossible dates give null; they do not roll over as they would in a browser.
-    """
-
-    def from_call(parts: Column) -> Column:
-        year, month, day = (F.get(parts, at).try_cast("int") for at in (1, 2, 3))
+def _with_dates_as_strings(literal: Column) -> Column:
+    def date_of(parts: Column) -> Column:
+        year, month, day = (F.get(parts, at).try_cast("int") for at in range(3))
         midnight = F.try_make_timestamp_ntz(year, F.try_add(month, F.lit(1)), day, *[F.lit(0)] * 3)
-        return F.when(year.between(1, 9999), midnight.cast("date"))
+        return F.when(year.between(1, 9999), midnight.cast("date").cast("string"))
+
+    def rewritten(piece: Column, at: Column) -> Column:
+        call = F.concat(F.lit("new Date("), piece, F.lit(")"))
+        text = F.coalesce(let(F.split(piece, ","), date_of), call)
+        return F.when(at % 2 == 0, piece).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
-    called = let(F.split(cell, ","), from_call)
-    return F.when(cell.startswith(_DATE_MARK), called).otherwise(iso_date(cell))
+    pieces = F.split(F.regexp_replace(literal, _UP_TO_DATE_CALL, f"$1{_FENCE}$2{_FENCE}"), _FENCE)
+    return F.when(~literal.contains(_FENCE), F.array_join(F.transform(pieces, rewritten), ""))

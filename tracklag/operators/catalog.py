@@ -1,10 +1,10 @@
 """The hand-kept JSON catalogs that say which trains to follow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.functions.evaluation import with_computed
-from tracklag.functions.json_text import json_document
+from tracklag.functions.json_text import json_document, json_elements, json_object
 from tracklag.functions.names import history_url, page_file_name, underscored
 from tracklag.operators.ordering import last_per_key
 
@@ -12,38 +12,68 @@ DEFAULT_BASE_URL = "https://rail.example"
 DEFAULT_DURATION = "1y"
 
 _ENTRY_FIELDS = ("train_no", "name", "type", "route", "distance_km", "frequency", "direction")
-_ENTRY = ", ".join(f"{field}: string" for field in _ENTRY_FIELDS)
-_CATALOG = f"struct<total_trains: bigint, categories: map<string, array<struct<{_ENTRY}>>>>"
+_ENTRY = ", ".join(f"{field} string" for field in _ENTRY_FIELDS)
+_CATALOG = "struct<total_trains: bigint, categories: map<string, string>>"
 
 
 def decode_catalogs(catalog_files: DataFrame) -> DataFrame:
-    """One row per document: `readable`, `declared_total` and its `entries` in written order."""
-    decoded = with_computed(catalog_files, catalog=json_document(F.col("body"), _CATALOG))
-    categories = F.filter(
-        F.map_entries("catalog.categories"), lambda category: category["value"].isNotNull()
-    )
-    entries = F.transform(
-        categories,
-        lambda category: F.transform(
-            category["value"],
+    """One row per document: `readable`, `declared_total` and its `entries` in written order.
+
+    Catalogs are kept by hand, so each part is decoded by itself. A category that is not an array
+    is named in `bad_categories`. An entry that is not an object has only its category and `is_bad`.
+    """
+
+    def entries(category: Column) -> Column:
+        decoded = F.transform(category["items"], lambda item: json_object(item, _ENTRY))
+        return F.transform(
+            decoded,
             lambda entry: F.struct(
-                category["key"].alias("category"),
+                category["name"].alias("category"),
                 *(entry[field].alias(field) for field in _ENTRY_FIELDS),
+                entry.isNull().alias("is_bad"),
             ),
-        ),
+        )
+
+    categories = F.transform(
+        F.map_entries("catalog.categories"),
+        lambda c: F.struct(c["key"].alias("name"), json_elements(c["value"]).alias("items")),
     )
-    return decoded.select(
+    decoded = with_computed(catalog_files, catalog=json_document(F.col("body"), _CATALOG))
+    usable = F.filter("categories", lambda category: category["items"].isNotNull())
+    unusable = F.filter("categories", lambda category: category["items"].isNull())
+    return with_computed(decoded, categories=categories).select(
         "catalog_id",
         F.col("catalog").isNotNull().alias("readable"),
         F.col("catalog.total_trains").alias("declared_total"),
-        F.flatten(entries).alias("entries"),
+        F.flatten(F.transform(usable, entries)).alias("entries"),
+        unusable["name"].alias("bad_categories"),
     )
 
 
+def catalog_rejects(catalogs: DataFrame) -> DataFrame:
+    """The documents, categories and entries of `decode_catalogs` that could not be used."""
+
+    def reject(reason: str, category: Column, entry_pos: Column) -> Column:
+        return F.struct(
+            category.alias("kind"), entry_pos.alias("row_pos"), F.lit(reason).alias("reason")
+        )
+
+    def bad_entry(entry: Column, at: Column) -> Column:
+        return F.when(entry["is_bad"], reject("bad_entry", entry["category"], at))
+
+    parts = F.concat(
+        F.transform("bad_categories", lambda name: reject("bad_category", name, F.lit(None))),
+        F.array_compact(F.transform("entries", bad_entry)),
+    )
+    whole = F.array(reject("bad_json", F.lit(None), F.lit(None)))
+    rejects = F.when(F.col("readable"), parts).otherwise(whole)
+    return catalogs.select(F.col("catalog_id").alias("source"), F.inline(rejects))
+
+
 def catalog_entries(catalogs: DataFrame) -> DataFrame:
     """One row per entry of `decode_catalogs`; `entry_pos` runs on across categories."""
     numbered = catalogs.select("catalog_id", F.posexplode("entries").alias("entry_pos", "entry"))
-    return numbered.select("catalog_id", "entry_pos", "entry.*")
+    return numbered.select("catalog_id", "entry_pos", "entry.*").drop("is_bad")
 
 
 def listed_trains(catalogs: DataFrame) -> DataFrame:
@@ -53,10 +83,22 @@ def listed_trains(catalogs: DataFrame) -> DataFrame:
     )
 
 
-def _winning_entries(catalogs: DataFrame) -> DataFrame:
+def declared_frequencies(catalogs: DataFrame) -> DataFrame:
+    """Each train's runs per week as its last complete entry states them; null if that is vague."""
+    frequency = F.col("frequency")
+    per_week = (
+        F.when(frequency == "Daily", 7)
+        .when(frequency == "Weekly", 1)
+        .otherwise(F.regexp_extract(frequency, r"^([1-7]) days/week\z", 1).try_cast("int"))
+    )
+    entries = _winning_entries(catalogs, "frequency")
+    return entries.select("train_no", per_week.alias("declared_per_week"))
+
+
+def _winning_entries(catalogs: DataFrame, *fields: str) -> DataFrame:
     complete = (
         catalog_entries(catalogs)
-        .select("train_no", "name", "category", "catalog_id", "entry_pos")
+        .select("train_no", "name", "category", "catalog_id", "entry_pos", *fields)
         .dropna(subset=["train_no", "name"])
     )
     n_entries = F.count("*").alias("n_entries")

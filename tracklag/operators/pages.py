@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.functions import scripts
-from tracklag.functions.cells import after_first, cell_under, decimal_number, whole_number
+from tracklag.functions.cells import after_first, cell_under, decimal_number, iso_date, whole_number
 from tracklag.functions.csv_text import join_file
 from tracklag.functions.evaluation import let, with_computed
 from tracklag.functions.names import (
@@ -77,9 +77,9 @@ def page_digests(pages: DataFrame) -> DataFrame:
 
 
 def raw_folders(files: DataFrame) -> DataFrame:
-    """The trains that have any file in the raw layer."""
+    """The `train_no` of every file that lies in a train's folder of the raw layer."""
     raw = files.where(F.col("file_path").startswith(f"{RAW_FOLDER}/"))
-    return raw.select(folder_train_no(F.col("file_path")).alias("train_no")).dropna().distinct()
+    return raw.select(folder_train_no(F.col("file_path")).alias("train_no")).dropna()
 
 
 def unparsed_trains(pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -137,21 +137,40 @@ def page_tables(pages: DataFrame, payloads: Sequence[Payload] = PAYLOADS) -> Dat
     `rows` holds structs of `row_pos`, `cells`, `run_date` and `reason`. A reason, on the table or
     on a row, says why it cannot be used. The header of a series is `Date` and its station labels.
     """
-    is_series = F.col("kind") == SERIES.kind
-    payload, matrix = F.col("payload"), F.col("matrix")
-    decoded = with_computed(
-        payload_texts(pages, payloads),
-        matrix=F.when(is_series, scripts.literal_rows(payload, date_calls=True)).otherwise(
-            scripts.literal_rows(payload)
-        ),
+    return train_pages(pages).select("*", F.inline(_decoded_tables(payloads))).drop("html")
+
+
+def summaries_with_series(pages: DataFrame) -> DataFrame:
+    """The summaries of `page_tables`, each with its page's other table as the struct `series`."""
+    both = with_computed(train_pages(pages), both=_decoded_tables([SUMMARY, SERIES]))
+    summary = {name: F.col("both")[0][name] for name in _TABLE_COLUMNS}
+    return both.withColumns(summary | {"series": F.col("both")[1]}).drop("html", "both")
+
+
+def _decoded_tables(payloads: Sequence[Payload]) -> Column:
+    def decode(bodies: Column, payload: Payload) -> Column:
+        def from_text(text: Column) -> Column:
+            matrix = scripts.literal_rows(text, date_calls=payload.kind == SERIES.kind)
+            return let(matrix, lambda rows: _table(payload, text, rows))
+
+        return let(_payload_text(bodies, payload), from_text)
+
+    return let(
+        scripts.script_bodies(F.col("html")),
+        lambda bodies: F.array(*(decode(bodies, payload) for payload in payloads)),
     )
+
+
+def _table(payload: Payload, text: Column, matrix: Column) -> Column:
+    is_series = F.lit(payload.kind == SERIES.kind)
     first_row = F.coalesce(F.get(matrix, 0), F.array().cast("array<string>"))
     labels = F.transform(after_first(first_row), lambda cell: F.get_json_object(cell, "$.label"))
+    header = F.when(is_series, F.array_prepend(labels, DATE_COLUMN)).otherwise(first_row)
 
     def checked_row(cells: Column, row_pos: Column) -> Column:
         ragged = F.array_size(cells) > F.array_size(first_row)
         return let(
-            F.when(is_series, scripts.literal_date(F.get(cells, 0))),
+            F.when(is_series, iso_date(F.get(cells, 0))),
             lambda run_date: F.struct(
                 row_pos.alias("row_pos"),
                 cells.alias("cells"),
@@ -162,19 +181,21 @@ def page_tables(pages: DataFrame, payloads: Sequence[Payload] = PAYLOADS) -> Dat
             ),
         )
 
-    return with_computed(
-        decoded,
-        header=F.when(is_series, F.array_prepend(labels, DATE_COLUMN)).otherwise(first_row),
-        rows=F.transform(after_first(matrix), checked_row),
-        reason=F.when(F.col("empty_page"), "empty_page")
-        .when(payload.isNull(), "no_payload")
+    return F.struct(
+        F.lit(payload.kind).alias("kind"),
+        header.alias("header"),
+        F.transform(after_first(matrix), checked_row).alias("rows"),
+        F.when(F.col("html") == "", "empty_page")
+        .when(text.isNull(), "no_payload")
         .when(matrix.isNull(), "bad_json")
-        .when(is_series & (F.array_size(matrix) < 2), "no_dates"),
-    ).drop("empty_page", "payload", "matrix")
+        .when(is_series & (F.array_size(matrix) < 2), "no_dates")
+        .alias("reason"),
+    )
 
 
-def _kept_rows() -> Column:
-    return F.filter("rows", lambda row: row["reason"].isNull())
+def kept_rows(rows: str = "rows") -> Column:
+    """The rows of a decoded table that have no reason to be dropped."""
+    return F.filter(rows, lambda row: row["reason"].isNull())
 
 
 def _page_columns(tables: DataFrame) -> list[str]:
@@ -183,7 +204,7 @@ def _page_columns(tables: DataFrame) -> list[str]:
 
 def _rows_of(tables: DataFrame, payload: Payload) -> DataFrame:
     chosen = tables.where(F.col("kind") == payload.kind)
-    return chosen.select(*_page_columns(tables), "header", F.inline(_kept_rows()))
+    return chosen.select(*_page_columns(tables), "header", F.inline(kept_rows()))
 
 
 def summary_stops(tables: DataFrame) -> DataFrame:
@@ -280,7 +301,7 @@ def raw_csv_files(tables: DataFrame) -> DataFrame:
         tables.where(F.col("rows").isNotNull()),
         file_kind=F.when(is_series, "time_series").otherwise("primary"),
         file_header=F.array_prepend(names, TRAIN_COLUMN),
-        records=F.transform(_kept_rows(), record),
+        records=F.transform(kept_rows(), record),
     )
     filled = F.filter(F.flatten("records"), lambda cell: cell != "")
     return files.select(

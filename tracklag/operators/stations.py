@@ -5,27 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklag.functions.evaluation import with_computed
 from tracklag.functions.geo import cartesian_km, distance_km
-from tracklag.functions.json_text import json_document
+from tracklag.functions.json_text import json_document, json_object
 from tracklag.operators.joins import salted_join
 from tracklag.operators.ordering import first_per_key
 
 UNKNOWN_REGION = "(unknown)"
 
 _PROPERTIES = "code: string, name: string, state: string, zone: string, lat: double, long: double"
-_COLLECTION = f"struct<features: array<struct<properties: struct<{_PROPERTIES}>>>>"
+_FEATURE = f"properties struct<{_PROPERTIES}>"
+_COLLECTION = "struct<features: array<string>>"
+
+
+def _elements(station_files: DataFrame) -> DataFrame:
+    """Each element of `features`, decoded by itself; a file without any has a null position."""
+    elements = F.posexplode_outer(json_document(F.col("body"), _COLLECTION)["features"])
+    listed = station_files.select("file_id", elements.alias("feature_pos", "element"))
+    return with_computed(listed, feature=json_object(F.col("element"), _FEATURE))
 
 
 def station_features(station_files: DataFrame) -> DataFrame:
     """One row per feature, in written order. Coordinates come from properties, not geometry."""
-    features = F.posexplode(json_document(F.col("body"), _COLLECTION)["features"])
     return (
-        station_files.select("file_id", features.alias("feature_pos", "feature"))
+        _elements(station_files)
+        .dropna(subset="feature_pos")
         .select("file_id", "feature_pos", "feature.properties.*")
         .withColumnRenamed("long", "lon")
     )
 
 
+def station_rejects(station_files: DataFrame) -> DataFrame:
+    """The files that give no feature, and the features that are not objects."""
+    reason = F.when(F.col("feature_pos").isNull(), "no_features").otherwise("bad_feature")
+    unusable = _elements(station_files).where(F.col("feature").isNull())
+    return unusable.select("file_id", "feature_pos", reason).toDF("source", "row_pos", "reason")
+
+
 def station_directory(features: DataFrame) -> DataFrame:
     """One row per `code`: its first feature, even where a later one is more complete."""
     return first_per_key(features.dropna(subset="code"), ["code"], ["file_id", "feature_pos"])

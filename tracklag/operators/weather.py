@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklag.functions.cells import iso_date
-from tracklag.functions.evaluation import with_computed
+from tracklag.functions.cells import decimal_number, finite, iso_date
+from tracklag.functions.evaluation import let, with_computed
 from tracklag.functions.geo import snap_to_grid
 from tracklag.functions.http import succeeded
 from tracklag.functions.json_text import json_document
@@ -19,8 +19,7 @@ from tracklag.schemas import CONTINUOUS_MEASURES, MEASURE_VARIABLES, MEASURES, R
 
 DAY_ORDER = (*ARRIVAL_ORDER, "day_pos")
 
-_ARRAYS = ", ".join(f"{variable}: array<double>" for variable in MEASURE_VARIABLES.values())
-_ANSWER = f"struct<daily: struct<time: array<string>, {_ARRAYS}>>"
+_VARIABLES = tuple(MEASURE_VARIABLES.values())
 
 
 def located_origins(origins: DataFrame, stations: DataFrame) -> DataFrame:
@@ -47,19 +46,63 @@ def daily_requests(origins: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def decode_answers(responses: DataFrame) -> DataFrame:
-    """Replace each response's `body` by its `daily` arrays and any `reason` not to use them."""
+    """Replace each response's `body` by its `daily` arrays and any `reason` not to use them.
+
+    A reading that is not a number is null, and `odd_variables` names the arrays that had one.
+    """
     ok = succeeded(F.col("http_status"))
-    decoded = with_computed(responses, answer=F.when(ok, json_document(F.col("body"), _ANSWER)))
+    decoded = with_computed(responses, answer=F.when(ok, _decoded_answer(F.col("body"))))
     daily = F.col("answer.daily")
     n_days = F.zeroifnull(F.array_size(daily["time"]))
-    shortest = F.least(*(F.zeroifnull(F.array_size(daily[v])) for v in MEASURE_VARIABLES.values()))
+    shortest = F.least(*(F.zeroifnull(F.array_size(daily[name])) for name in _VARIABLES))
     reason = (
         F.when(~ok, "failed")
         .when(F.col("answer").isNull(), "bad_json")
         .when(n_days == 0, "no_daily")
         .when(shortest < n_days, "ragged")
     )
-    return decoded.withColumns({"daily": daily, "reason": reason}).drop("body", "answer")
+    return decoded.select("*", "answer.*", reason.alias("reason")).drop("body", "answer")
+
+
+def _decoded_answer(body: Column) -> Column:
+    """Read the arrays as numbers, or if any element objects, as text to convert one by one."""
+
+    def document(element_type: str, exact_types: bool) -> Column:
+        arrays = ", ".join(f"{name}: array<{element_type}>" for name in _VARIABLES)
+        data_type = f"struct<daily: struct<time: array<string>, {arrays}>>"
+        return json_document(body, data_type, exact_types=exact_types)
+
+    def converted(answer: Column) -> Column:
+        time, texts = answer["daily"]["time"], F.array(*(answer["daily"][v] for v in _VARIABLES))
+
+        def is_odd(_: Column, at: Column) -> Column:
+            used = F.array_compact(F.slice(texts[at], 1, F.array_size(time)))
+            return F.exists(used, lambda cell: decimal_number(cell).isNull())
+
+        daily = let(
+            F.transform(texts, lambda cells: F.transform(cells, decimal_number)),
+            lambda numbers: F.struct(
+                time.alias("time"), *(numbers[at].alias(v) for at, v in enumerate(_VARIABLES))
+            ),
+        )
+        odd = F.filter(F.lit(list(_VARIABLES)), is_odd)
+        return answer.withField("daily", daily).withField("odd_variables", odd)
+
+    return F.coalesce(
+        let(document("double", True), lambda answer: answer.withField("odd_variables", F.array())),
+        let(document("string", False), converted),
+    )
+
+
+def answer_rejects(answers: DataFrame) -> DataFrame:
+    """The `decode_answers` that have a reason, and the odd arrays of the others as `kind`."""
+    kinds = F.when(F.col("reason").isNull(), F.col("odd_variables")).otherwise(F.array(F.lit(None)))
+    return answers.select(
+        "train_no",
+        F.col("response_id").alias("source"),
+        F.explode(kinds).alias("kind"),
+        F.coalesce("reason", F.lit("bad_value")).alias("reason"),
+    )
 
 
 def answer_days(answers: DataFrame) -> DataFrame:
@@ -77,7 +120,7 @@ def answer_days(answers: DataFrame) -> DataFrame:
             "day_pos",
             "train_no",
             iso_date(F.col("day.time")).alias("obs_date"),
-            *(f"day.{measure}" for measure in CONTINUOUS_MEASURES),
+            *(finite(F.col("day")[measure]).alias(measure) for measure in CONTINUOUS_MEASURES),
             F.when(code % 1 == 0, code.try_cast("int")).alias("weathercode"),
             "fetched_at",
         )
