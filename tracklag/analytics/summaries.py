@@ -1,43 +1,73 @@
-"""A page's summary beside the daily series on the same page."""
+"""A page's summary beside the daily series on the same page.
 
-from pyspark.sql import Column, DataFrame, Window
+The two are matched within the page's own row, so each page is searched once and nothing shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklag.functions.cells import after_first, cell_under, decimal_number
+from tracklag.functions.evaluation import let, with_computed
+from tracklag.operators.pages import (
+    kept_rows,
+    summaries_with_series,
+    summary_metrics,
+    summary_stops,
+)
+from tracklag.schemas import STATION_COLUMN
+
 ROUNDING_MINUTES = 0.5
 
 
-def _call_number() -> Column:
-    """Which call at its station a stop is. The two tables need not list stops in one order."""
-    return F.dense_rank().over(Window.partitionBy("file_name", "station").orderBy("station_pos"))
+def _with_series_totals(pages: DataFrame) -> DataFrame:
+    """The summaries, with the `days` and `minutes` of the series for each row, as `totals`.
 
+    The two tables need not list stops in one order: a station's k-th row gets its k-th column.
+    """
 
-def _with_series_totals(stops: DataFrame, page_delays: DataFrame) -> DataFrame:
-    totals = (
-        page_delays.groupBy("file_name", "station", "station_pos")
-        .agg(F.count("delay_min").alias("running_days"), F.avg("delay_min").alias("series_mean"))
-        .withColumn("call", _call_number())
-        .drop("station_pos")
-    )
-    numbered = stops.withColumn("call", _call_number())
-    return numbered.join(totals, ["file_name", "station", "call"], "left")
+    def station(row: Column) -> Column:
+        code = cell_under(F.col("header"), row["cells"], STATION_COLUMN)
+        return F.when(row["reason"].isNull(), code)
+
+    def matching_column(code: Column, at: Column) -> Column:
+        call = F.array_size(F.filter(F.slice("codes", 1, at), lambda earlier: earlier == code))
+        labels = after_first(F.col("series.header"))
+        columns = F.transform(labels, lambda label, place: F.when(label == code, place + 1))
+        return F.get(F.array_compact(columns), call)
 
+    def totals(delays: Column) -> Column:
+        minutes = F.aggregate(delays, F.lit(0.0), lambda total, delay: total + delay)
+        return F.struct(F.array_size(delays).alias("days"), minutes.alias("minutes"))
 
-def metric_rates(metrics: DataFrame, page_delays: DataFrame) -> DataFrame:
-    """Each summary count as a `rate` per running day of its stop."""
-    return _with_series_totals(metrics, page_delays).select(
-        *metrics.columns,
-        F.zeroifnull("running_days").alias("running_days"),
-        F.try_divide("n", "running_days").alias("rate"),
+    def column_totals(column: Column) -> Column:
+        delays = F.transform("runs", lambda run: decimal_number(F.get(run["cells"], column)))
+        return let(F.array_compact(delays), totals)
+
+    tables = with_computed(
+        summaries_with_series(pages),
+        codes=F.transform("rows", station),
+        runs=kept_rows("series.rows"),
     )
+    per_row = F.transform(F.transform("codes", matching_column), column_totals)
+    return with_computed(tables, totals=per_row).drop("series", "codes", "runs")
+
+
+def metric_rates(pages: DataFrame) -> DataFrame:
+    """Each of the pages' `summary_metrics` as a `rate` per running day of its stop."""
+    days = F.zeroifnull(F.get("totals", "station_pos")["days"]).cast("bigint")
+    rates = {"running_days": days, "rate": F.try_divide("n", days)}
+    return summary_metrics(_with_series_totals(pages)).withColumns(rates).drop("totals")
 
 
-def reconciled_averages(stops: DataFrame, page_delays: DataFrame) -> DataFrame:
-    """Each stated average beside its series' mean: `agrees`, `differs` or `unknown`."""
-    difference = F.abs(F.col("avg_delay_min") - F.col("series_mean"))
+def reconciled_averages(pages: DataFrame) -> DataFrame:
+    """Each of the `summary_stops` beside its series' mean: `agrees`, `differs` or `unknown`."""
+    totals = F.get("totals", "station_pos")
+    mean = F.try_divide(totals["minutes"], totals["days"])
+    difference = F.abs(F.col("avg_delay_min") - mean)
     verdict = (
         F.when(difference <= ROUNDING_MINUTES, "agrees")
         .when(difference.isNotNull(), "differs")
         .otherwise("unknown")
     )
-    compared = _with_series_totals(stops, page_delays)
-    return compared.select(*stops.columns, "series_mean", verdict.alias("verdict"))
+    stops = summary_stops(_with_series_totals(pages))
+    return stops.withColumns({"series_mean": mean, "verdict": verdict}).drop("totals")

@@ -6,13 +6,12 @@ from tracklag.analytics.summaries import metric_rates, reconciled_averages
 from tracklag.operators import pages
 from tracklag.plans.parse import quarantine_payloads
 from tracklag.session import materialize
-from tracklag.sources.inputs import read_for_parsing, read_input
+from tracklag.sources.inputs import read_input
 from tracklag.workspace import Workspace
 
 
 def _tables(spark: SparkSession, folder: str, *payloads: pages.Payload) -> DataFrame:
-    read = read_for_parsing if pages.SERIES in payloads else read_input
-    return pages.page_tables(read(spark, folder, "history_pages"), payloads)
+    return pages.page_tables(read_input(spark, folder, "history_pages"), payloads)
 
 
 def pending_trains(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +88,13 @@ def page_rejects(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def delay_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How often each class of delay happens: each summary count per running day of its stop."""
-    return metric_rates(summary_counts(spark, folder), page_delays(spark, folder))
+    key = "file_name", "station_pos", "metric_pos"
+    rates = metric_rates(read_input(spark, folder, "history_pages"))
+    return rates.select(*key, "train_no", "station", "metric", "n", "running_days", "rate")
 
 
 def summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's stated averages agree with the means of its own series."""
-    return reconciled_averages(summary_table(spark, folder), page_delays(spark, folder))
+    return reconciled_averages(read_input(spark, folder, "history_pages")).select(
+        "file_name", "station_pos", "train_no", "station", "avg_delay_min", "series_mean", "verdict"
+    )
