@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import write_tables
 from tests.comparison import assert_same_rows
 from tracklag.dataset import Dataset
-from tracklag.session import materialize, shared_folder, small_frame
+from tracklag.session import materialize, shared_folder, small_frame, temporary_steps
 from tracklag.sources.files import read_files, write_files
 from tracklag.sources.tables import CsvExport, KeyedTable, Table
 
@@ -59,16 +59,26 @@ def test_failed_write_leaves_the_table_readable(spark, tmp_path, pairs):
     assert_same_rows(table.read(), [("a", 1)])
 
 
-@pytest.mark.parametrize("compact_after", [2, 20])
-def test_keyed_table_updates_deletes_and_compacts(spark, tmp_path, pairs, compact_after):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=compact_after)
+@pytest.mark.parametrize("fold_after", [2, 20])
+def test_keyed_table_updates_deletes_and_compacts(spark, tmp_path, pairs, fold_after):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_after=fold_after)
     table.upsert(pairs(a=9, b=2, c=3), "one")
     table.upsert(pairs(a=1, b=0, c=None), "two", delete_if=F.col("value") == 0)
     table.upsert(pairs(d=4), "three")
     table.upsert(pairs(a=9, b=2, c=3), "one")
     assert_same_rows(table.read(), [("a", 1), ("c", None), ("d", 4)])
     assert_same_rows(table.read(matching=pairs(a=0, b=0).select("key")), [("a", 1)])
-    assert len(table.log.live_writes()) == (1 if compact_after == 2 else 3)
+    assert len(table.live_writes()) == (1 if fold_after == 2 else 3)
+
+
+def test_appends_are_folded_in_tiers_and_seen_by_other_handles(spark, tmp_path, pairs):
+    table, other = (Table(spark, str(tmp_path), PAIRS, fold_after=2) for _ in range(2))
+    for n in range(13):
+        table.append(pairs(a=n), f"batch-{n}")
+        assert other.writes() == table.writes()
+    table.append(pairs(a=0), "batch-0")
+    assert [write.mode for write in table.live_writes()] == ["fold2", "fold1", "append"]
+    assert_same_rows(other.read(), [("a", n) for n in range(13)])
 
 
 def test_version_outranks_order_of_writing(spark, tmp_path, pairs):
@@ -97,6 +107,22 @@ def test_files_come_back_unchanged_under_any_name(spark, tmp_path):
     assert_same_rows(read_files(spark, root, ["*.txt"]).drop("modified_at"), shallow)
 
 
+def test_hidden_pages_of_a_flat_folder_are_read_by_several_tasks(spark, tmp_path):
+    for n in range(90):
+        (tmp_path / f"_Train_{n}.html").write_text("page")
+    tasks = read_files(spark, str(tmp_path), ["*.html"]).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in tasks.collect()] == [30, 30, 30]
+
+
+def test_unwritable_names_are_reported_and_stop_nothing(spark, tmp_path):
+    refused = [f"{'9' * 300}/a.txt", f"1/{'b' * 300}", "nul\x00.txt", "file/below.txt"]
+    (tmp_path / "file").write_text("")
+    rows = [(path, "text") for path in [*refused, "1/fine.txt"]]
+    written = write_files(small_frame(spark, rows, "file_path string, body string"), str(tmp_path))
+    assert written.n_files == 1 and (tmp_path / "1/fine.txt").read_text() == "text"
+    assert_same_rows(written.refused, zip(refused))
+
+
 def test_writing_files_replaces_nothing_and_stays_under_the_root(spark, tmp_path):
     root = tmp_path / "root"
     root.mkdir()
@@ -113,6 +139,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(shared_folder(spark)).name in file
 
 
+def test_temporary_steps_are_released_and_change_no_setting(spark):
+    settings = spark.conf.getAll
+    with temporary_steps(spark) as save:
+        step = save(spark.range(3))
+        kept, (file, *_) = materialize(step), step.inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert kept.count() == 3 and spark.conf.getAll == settings
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -129,6 +164,7 @@ def test_stored_views_are_used_until_the_history_changes(spark, tmp_path):
     data.refresh()
     assert (data.delays().dtypes, data.weather("humidity").dtypes) == columns
     assert all("/current/" in file for file in data.runs().inputFiles())
+    assert all("/month=2024-01-01/" in file for file in data.delays().inputFiles())
     assert data.runs().first().final_delay == 2.0
 
     write_tables(tmp_path, delay_history=history(1.0, 2.0, 3.0))

@@ -15,14 +15,21 @@ from tracklag.operators.history import (
     final_delays,
 )
 from tracklag.operators.stations import station_directory, station_features
-from tracklag.schemas import MEASURES
+from tracklag.schemas import DAILY_WEATHER, DELAYS, MEASURES
 from tracklag.sources.inputs import input_fingerprint, read_input
-from tracklag.sources.tables import Table
+from tracklag.sources.tables import MonthlyTable
+
+# The columns, the date and the sort order of each stored view.
+_LAYOUTS = {
+    "delays": (DELAYS, "run_date", STOP_KEY),
+    "runs": ("train_no string, run_date date, final_delay double", "run_date", RUN_KEY),
+    "weather": (DAILY_WEATHER, "obs_date", WEATHER_KEY),
+}
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables of `schemas.INPUT_TABLES`, stored as `<folder>/<name>.parquet`."""
+    """The tables of `schemas.INPUT_TABLES`, laid out as `sources.inputs` describes."""
 
     spark: SparkSession
     folder: str
@@ -64,20 +71,19 @@ class Dataset:
         return current_weather(self.table("train_weather"), measures)
 
     def refresh(self) -> None:
-        """Store `delays`, `runs` and `weather` under `<folder>/current`.
+        """Store `delays`, `runs` and `weather` under `<folder>/current`, by month and train.
 
         Resolving the overlapping loads is the largest shuffle of nearly every report. After this
         it is skipped, for as long as the files of the two histories stay as they are.
         """
         loads = input_fingerprint(self.spark, self.folder, "delay_history")
-        by_train = self.delays().repartition("train_no").sortWithinPartitions(STOP_KEY)
-        self._stored("delays").replace(by_train, loads)
-        self._stored("runs").replace(self.runs().sortWithinPartitions(RUN_KEY), loads)
+        self._stored("delays").replace(self.delays(), loads)
+        self._stored("runs").replace(self.runs(), loads)
         loads = input_fingerprint(self.spark, self.folder, "train_weather")
         self._stored("weather").replace(self.weather(), loads)
 
-    def _stored(self, view: str) -> Table:
-        return Table(self.spark, f"{self.folder}/current/{view}")
+    def _stored(self, view: str) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.folder}/current/{view}", *_LAYOUTS[view])
 
     def _is_current(self, view: str, source: str) -> bool:
         writes = self._stored(view).writes()

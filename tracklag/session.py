@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,11 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A hub lies on most routes; splitting its join partitions is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents are picked by lists of names. Where a list is too large to broadcast, a Bloom filter
+    # of fixed size still keeps the other documents out of the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
 }
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -97,6 +103,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_reread(frame, scratch_folder(frame.sparkSession, "step"))
 
 
+def materialize_counting(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of aggregates over all rows, taken while those are written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Save]:
     """A form of `materialize` whose tables are removed when the block ends.
@@ -110,24 +123,31 @@ def temporary_steps(spark: SparkSession) -> Iterator[Save]:
 def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
     # Once the table stands, nothing reads the shuffle files that led to it.
-    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with default_settings(spark, _RELEASE_SHUFFLE_FILES):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(escape_glob(folder))
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a setting within the block, unless the session has a value of its own."""
-    is_unset = spark.conf.get(key, None) is None
-    if is_unset:
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings within the block, except those for which the session has its own values."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if is_unset:
+        for key in unset:
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once and return their results. One that fails stops no other."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state with a reliable checkpoint."""
     shared_folder(frame.sparkSession)

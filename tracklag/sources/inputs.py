@@ -1,43 +1,72 @@
-"""The input tables, as batches and as streams."""
+"""The input tables, as batches and as streams.
+
+An input table is `<folder>/<name>.parquet`, a file or a folder that is never changed, together with
+whatever imports and recorded loads have added to it under `<folder>/added/<name>`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklag.schemas import INPUT_TABLES
-from tracklag.sources.paths import escape_glob, is_file_below
-from tracklag.sources.tables import fingerprint
+from tracklag.session import small_frame
+from tracklag.sources.paths import escape_glob, exists
+from tracklag.sources.tables import Table, fingerprint
 
-_FEW_SPLITS_BYTES = 32 << 20
+BATCH_BYTES_SETTING = "spark.tracklag.batchBytes"
+_DEFAULT_BATCH_BYTES = 4 << 30
 
 
-def _input_path(folder: str, name: str) -> str:
-    return f"{escape_glob(str(folder))}/{name}.parquet"
+def additions(spark: SparkSession, folder: str, name: str) -> Table:
+    """The rows added to an input table. A numbered document also has the name of its file."""
+    return Table(spark, f"{folder}/added/{name}", f"{INPUT_TABLES[name]}, imported_from string")
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(_input_path(folder, name))
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has this input table."""
+    return exists(spark, f"{folder}/{name}.parquet") or additions(spark, folder, name).exists()
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of documents so that every core gets some of them.
+def _input_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    paths = [write.path for write in additions(spark, folder, name).live_writes()]
+    given = f"{folder}/{name}.parquet"
+    if not paths or exists(spark, given):
+        paths.append(given)
+    return [escape_glob(path) for path in paths]
 
-    A few megabytes of compressed pages hold millions of cells, yet a file that small is read by
-    one or two tasks. It is dealt out by its first column. Larger tables are not shuffled.
-    """
-    documents = read_input(spark, folder, name)
-    if is_file_below(spark, f"{folder}/{name}.parquet", _FEW_SPLITS_BYTES):
-        return documents.repartition(spark.sparkContext.defaultParallelism, documents.columns[0])
-    return documents
+
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(*_input_paths(spark, folder, name))
+
+
+def read_input_or_nothing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like `read_input`, but a table that does not exist yet is empty."""
+    if has_input(spark, folder, name):
+        return read_input(spark, folder, name)
+    return small_frame(spark, [], INPUT_TABLES[name])
 
 
 def input_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     """A short text that changes when a file of an input table does. No file is opened."""
-    files = spark.read.load(_input_path(folder, name), "binaryFile", recursiveFileLookup=True)
+    paths = _input_paths(spark, folder, name)
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return files.agg(fingerprint(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def stream_input(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Follow the Parquet files of input table `name` that land at any depth under a folder."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", "true")
+def stream_parquet(
+    spark: SparkSession, landing: str, schema: str, in_batches: bool = True
+) -> DataFrame:
+    """Follow the Parquet files that land at any depth under a folder.
+
+    A backlog is cut into batches of the size that the session's `BATCH_BYTES_SETTING` gives.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if in_batches:
+        batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(landing)
+
+
+def stream_input(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """Follow the rows of input table `name` as they land under a folder."""
+    return stream_parquet(spark, landing, INPUT_TABLES[name])

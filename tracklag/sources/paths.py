@@ -49,15 +49,33 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(hadoop_path, True)
 
 
-def is_file_below(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether the path is a single file, and a smaller one than this."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
-    status = file_system.getFileStatus(hadoop_path)
-    return status.isFile() and status.getLen() < n_bytes
+    return file_system.exists(hadoop_path)
 
 
-def folders_holding(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    """The sorted names of the folders directly under `parent` in which a glob matches anything."""
-    file_system, glob = _resolve(spark, f"{escape_glob(parent)}/*/{pattern}")
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def replace_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a file new content in one step, so that a reader sees either the old or the new."""
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_new_file(spark, draft, content)
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(source, target, options)
+
+
+def paths_below(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to `parent`, that a glob matches."""
+    file_system, glob = _resolve(spark, f"{escape_glob(parent)}/{pattern}")
     matches = [match.getPath().toString() for match in file_system.globStatus(glob) or []]
-    return sorted({path.split("/")[-2 - pattern.count("/")] for path in matches})
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in matches)

@@ -6,6 +6,8 @@ Spark has put `_SUCCESS` there. Nothing is renamed or deleted: that suits object
 DataFrame keeps seeing the table as it was when it was read. A table has one writer at a time.
 """
 
+import itertools
+import posixpath
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklag.operators.ordering import last_per_key
-from tracklag.sources.paths import escape_glob, folders_holding
+from tracklag.session import small_frame
+from tracklag.sources.paths import escape_glob, paths_below
 
 # Cells are written as they are, with doubled quotes, as other CSV tools expect.
 _CSV_OPTIONS = {
@@ -28,11 +31,15 @@ _CSV_OPTIONS = {
 
 def fingerprint(row_hash: Column) -> Column:
     """Aggregate: a short text that changes when the rows do, whatever their order."""
-    return F.concat_ws("x", F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
+    return F.concat_ws("x", F.count(row_hash), F.sum(row_hash.cast("decimal(28,0)")))
 
 
 class Write(NamedTuple):
-    """A finished write, in a folder called `<number>-<mode>-<label>-<attempt>`."""
+    """A finished write, in a folder called `<number>-<mode>-<label>-<attempt>`.
+
+    The mode is `append`, `replace` or `fold<level>`. A fold holds the rows of all earlier writes
+    from the number in its label on.
+    """
 
     number: int
     mode: str
@@ -44,58 +51,91 @@ class Table:
     """A table that is replaced or appended to.
 
     A `label` names the work behind a write, such as a micro-batch, so that repeating that work
-    after a failure does not write it twice.
+    after a failure does not write it twice. More than `fold_after` appends in a row are folded into
+    one write, and likewise folds. So a read opens few folders, yet a row is seldom rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        fold_after: int = 15,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.fold_after = fold_after
+        self._known: list[Write] = []
 
     def writes(self) -> list[Write]:
-        """Every finished write, oldest first."""
-        found = []
-        for name in folders_holding(self.spark, self.folder, "_SUCCESS"):
-            number, mode, label = name.rpartition("-")[0].split("-", 2)
-            found.append(Write(int(number), mode, label, f"{self.folder}/{name}"))
-        return found
+        """Every finished write, oldest first. After the first call only new ones are looked for."""
+        while True:
+            pattern = f"{self._known[-1].number + 1:08d}-*" if self._known else "*"
+            markers = paths_below(self.spark, self.folder, f"{pattern}/_SUCCESS")
+            if not markers:
+                return list(self._known)
+            for name in map(posixpath.dirname, markers):
+                number, mode, label = name.rpartition("-")[0].split("-", 2)
+                self._known.append(Write(int(number), mode, label, f"{self.folder}/{name}"))
 
     def live_writes(self) -> list[Write]:
         """The writes that make up the table now. All other folders may be archived."""
-        writes = self.writes()
-        replaced_at = [at for at, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(replaced_at, default=0) :]
+        live = []
+        for write in self.writes():
+            if write.mode != "append":
+                first = 0 if write.mode == "replace" else int(write.label)
+                live = [earlier for earlier in live if earlier.number < first]
+            live.append(write)
+        return live
 
     def exists(self) -> bool:
         return bool(self.writes())
 
     def next_number(self) -> int:
-        return max((write.number for write in self.writes()), default=0) + 1
+        return max((write.number for write in self.writes()[-1:]), default=0) + 1
 
     def read(self) -> DataFrame:
         """The table's rows. With a declared schema, a table that was never written is empty."""
-        return self._scan(self.live_writes())
+        return self.scan(self.live_writes())
+
+    def scan(self, writes: list[Write]) -> DataFrame:
+        """The rows of some of the table's writes."""
+        if not writes and self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*(escape_glob(write.path) for write in writes))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless some write already carries `label`."""
         if not label or all(write.label != label for write in self.writes()):
             self._write(rows, "append", label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make `rows` the whole table, unless the latest write already carries `label`."""
-        if not label or all(write.label != label for write in self.writes()[-1:]):
+        mode = "append"
+        for level in itertools.count(1):
+            run = [write for write in self.live_writes() if write.mode == mode]
+            if len(run) <= self.fold_after:
+                return
+            mode, first = f"fold{level}", run[0].number
+            self._write(self._folded(run), mode, str(first))
+
+    def replace(self, rows: DataFrame, label: str = "") -> bool:
+        """Make `rows` the whole table, unless the latest write carries `label`. Says if it did."""
+        is_new = not label or all(write.label != label for write in self.writes()[-1:])
+        if is_new:
             self._write(rows, "replace", label)
+        return is_new
 
     def replace_if_changed(self, rows: DataFrame) -> None:
-        """Like `replace`, but write nothing if this method last wrote the same rows."""
-        row_hash = F.xxhash64(F.to_json(F.struct("*")))
-        self.replace(rows, label=rows.agg(fingerprint(row_hash)).first()[0])
+        """Like `replace`, but write nothing if the table holds these very rows."""
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        if not writes and self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*(escape_glob(write.path) for write in writes))
+        def summary(frame: DataFrame) -> DataFrame:
+            return frame.agg(fingerprint(F.xxhash64(F.to_json(F.struct("*")))))
+
+        if not self.exists() or len(set(summary(rows).union(summary(self.read())).collect())) > 1:
+            self.replace(rows)
+
+    def _folded(self, writes: list[Write]) -> DataFrame:
+        return self.scan(writes)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         number = self.next_number()
@@ -105,23 +145,68 @@ class Table:
         _marking_writer(rows).parquet(path)
 
 
+class MonthlyTable(Table):
+    """A table that is only ever replaced, with a folder per month of `date`, sorted by `keys`."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, date: str, keys: Sequence[str]
+    ):
+        super().__init__(spark, folder, schema)
+        self.date, self.keys = date, list(keys)
+
+    def scan(self, writes: list[Write]) -> DataFrame:
+        return super().scan(writes).drop("month")
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        months = rows.withColumn("month", F.trunc(self.date, "month")).hint("rebalance", "month")
+        in_order = months.sortWithinPartitions("month", *self.keys)
+        _marking_writer(in_order).partitionBy("month").parquet(path)
+
+
 class CsvExport(Table):
-    """A table that is kept as CSV files, each with the header, for tools other than Spark."""
+    """A table that is kept as CSV files, each with the header, for tools other than Spark.
+
+    Besides ordinary rows it takes `finished_lines`, which may be wider than any schema could be.
+    """
+
+    def files(self) -> list[str]:
+        """The current files, relative to the table's folder."""
+        names = (escape_glob(posixpath.basename(write.path)) for write in self.live_writes())
+        return [f for name in names for f in paths_below(self.spark, self.folder, f"{name}/part-*")]
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        reader = self.spark.read.options(multiLine="true", **_CSV_OPTIONS)
-        return reader.csv([escape_glob(write.path) for write in writes])
+    def scan(self, writes: list[Write]) -> DataFrame:
+        return read_csv(self.spark, [write.path for write in writes])
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        _marking_writer(rows).options(**_CSV_OPTIONS).csv(path)
+        header = rows.schema[0].metadata.get("header")
+        if header is None:
+            _marking_writer(rows).options(**_CSV_OPTIONS).csv(path)
+            return
+        # The low 33 bits of this id count a task's rows. The first task writes a file even without
+        # any, so it is given the header alone.
+        starts_file = F.monotonically_increasing_id() % 2**33 == 0
+        lines = rows.select(F.concat(F.when(starts_file, f"{header}\n").otherwise(""), "line"))
+        text = small_frame(self.spark, [(header,)], "line string").union(lines)
+        _marking_writer(text).option("maxRecordsPerFile", 0).text(path)
 
 
-class KeyedTable:
+def finished_lines(header: str, line: Column) -> Column:
+    """The single column of a `CsvExport` whose lines are already written out."""
+    return line.alias("line", metadata={"header": header})
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+    """Exported CSV files or folders, with every cell as text."""
+    reader = spark.read.options(**_CSV_OPTIONS | {"multiLine": "true"} | options)
+    return reader.csv([escape_glob(path) for path in paths])
+
+
+class KeyedTable(Table):
     """A table with one row per key, whose updates cost as much as the change and not the table.
 
     Changed rows are appended, and a read takes each key's highest row by `version`, then by the
-    order of writing. After `compact_after` updates they are folded into one write. Files are
-    sorted by `keys`, so a filter on the first key skips most of their pages.
+    order of writing. A fold keeps only those. Files are sorted by `keys`, so a filter on the first
+    key skips most of their pages.
     """
 
     def __init__(
@@ -131,37 +216,35 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        compact_after: int = 20,
+        fold_after: int = 15,
     ):
-        self.log = Table(spark, folder, f"{schema}, _deleted boolean, _write bigint")
+        super().__init__(spark, folder, f"{schema}, _deleted boolean, _write bigint", fold_after)
         self.keys = list(keys)
         self.version = list(version)
-        self.compact_after = compact_after
-
-    def exists(self) -> bool:
-        return self.log.exists()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of keys in `matching`."""
-        rows = self.log.read()
+        writes = self.live_writes()
+        rows = self.scan(writes)
         columns = rows.drop("_deleted", "_write").columns
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(self.log.live_writes()) > 1:
-            rows = last_per_key(rows, self.keys, [*self.version, "_write"])
+        if len(writes) > 1:
+            rows = self._latest(rows)
         return rows.where(~F.col("_deleted")).select(columns)
 
     def upsert(self, rows: DataFrame, label: str = "", delete_if: Column | None = None) -> None:
         """Insert or update `rows`, which hold each key once; remove those that meet `delete_if`."""
-        self.log.append(self._stamped(rows, delete_if), label)
-        if len(self.log.live_writes()) > self.compact_after:
-            self.log.replace(self._stamped(self.read()))
-
-    def _stamped(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        number = F.lit(self.log.next_number()).cast("bigint")
+        number = F.lit(self.next_number()).cast("bigint")
         stamped = rows.withColumns({"_deleted": deleted, "_write": number})
-        return stamped.sortWithinPartitions(self.keys)
+        self.append(stamped.sortWithinPartitions(self.keys), label)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [*self.version, "_write"])
+
+    def _folded(self, writes: list[Write]) -> DataFrame:
+        return self._latest(self.scan(writes)).sortWithinPartitions(self.keys)
 
 
 def _marking_writer(rows: DataFrame) -> DataFrameWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklag.session import scratch_folder, small_frame
-from tracklag.sources.paths import folders_holding
+from tracklag.sources.paths import paths_below
 from tracklag.sources.tables import CsvExport, Table
 
 _REJECT_FIELDS = {
@@ -70,6 +70,7 @@ class Workspace:
 
     def rejects(self) -> DataFrame:
         """Everything that any stage has quarantined."""
-        stages = folders_holding(self.spark, self.path("rejects"), "*/_SUCCESS")
+        markers = paths_below(self.spark, self.path("rejects"), "*/*/_SUCCESS")
+        stages = sorted({marker.partition("/")[0] for marker in markers})
         tables = (self.table(f"rejects/{stage}", _REJECTS).read() for stage in stages)
         return reduce(DataFrame.unionByName, tables, small_frame(self.spark, [], _REJECTS))
