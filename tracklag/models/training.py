@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracklag.session import scratch_folder
 from tracklag.workspace import Workspace
 
 logger = logging.getLogger("tracklag")
@@ -79,7 +80,11 @@ def fit(estimator: Estimator, learning: DataFrame, label: Column) -> Model | Non
     """Fit a model, or give None without any rows."""
     if learning.isEmpty():
         return None
-    return estimator.fit(as_vectors(learning).select("features", label.alias("label")))
+    model = estimator.fit(as_vectors(learning).select("features", label.alias("label")))
+    # A fresh model carries its session into every task, which fails once that session has observed
+    # metrics. A reloaded one does not.
+    model.save(path := scratch_folder(learning.sparkSession, "model"))
+    return type(model).load(path)
 
 
 def squared_errors(

@@ -1,6 +1,7 @@
 """The working tree of CSV files, in which every file has a header of its own.
 
-Files arrive as rows of `file_path` and `body`. Stacking them is one scan without a shuffle.
+Files arrive as rows of `file_path` and `body`, and `csv_tables` splits them. Stacking those tables
+is one scan without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from tracklag.functions.cells import (
     rename_at,
     whole_number,
 )
-from tracklag.functions.csv_text import join_file, split_file
-from tracklag.functions.evaluation import let, with_computed
+from tracklag.functions.csv_text import split_file, with_header
+from tracklag.functions.evaluation import with_computed
 from tracklag.functions.names import (
     PARSED_FOLDER,
     RAW_FOLDER,
@@ -60,9 +61,9 @@ def is_published(kind: str) -> Column:
     return path.startswith(f"{PUBLISHED_FROM[kind]}/") & path.endswith(f"/{kind}.csv")
 
 
-def readable_tables(files: DataFrame, kind: str) -> DataFrame:
+def readable_tables(tables: DataFrame, kind: str) -> DataFrame:
     """The `csv_tables` of one kind that are to be published and are `ok`."""
-    return csv_tables(files.where(is_published(kind))).where(F.col("status") == "ok")
+    return tables.where(is_published(kind) & (F.col("status") == "ok"))
 
 
 def _cell(name: Column | str, cells: Column | None = None) -> Column:
@@ -85,14 +86,14 @@ def labelled_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def stacked_delays(files: DataFrame) -> DataFrame:
+def stacked_delays(tables: DataFrame) -> DataFrame:
     """Unpivot all parsed series: one row per file, dated row and station column."""
     header = F.col("header")
     station_columns = F.filter(
         F.transform(header, lambda _, at: at),
         lambda at: ~F.get(header, at).isin(TRAIN_COLUMN, DATE_COLUMN),
     )
-    tables = with_computed(readable_tables(files, "time_series"), station_columns=station_columns)
+    tables = with_computed(readable_tables(tables, "time_series"), station_columns=station_columns)
     runs = with_computed(
         _data_rows(tables),
         train_no=non_empty(_cell(TRAIN_COLUMN)),
@@ -113,10 +114,10 @@ def _metric_names() -> Column:
     return F.array_except("header", F.lit([TRAIN_COLUMN, STATION_COLUMN, AVERAGE_COLUMN]))
 
 
-def stacked_summaries(files: DataFrame) -> DataFrame:
+def stacked_summaries(tables: DataFrame) -> DataFrame:
     """One row per row of all parsed summaries, with the file's other columns in a map `counts`."""
     names = F.col("metric_names")
-    tables = readable_tables(files, "primary").withColumn("metric_names", _metric_names())
+    tables = readable_tables(tables, "primary").withColumn("metric_names", _metric_names())
     counts = F.transform(names, lambda name: whole_number(_cell(name)))
     return _data_rows(tables).select(
         "file_path",
@@ -128,18 +129,18 @@ def stacked_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def summary_metric_names(files: DataFrame) -> DataFrame:
+def summary_metric_names(tables: DataFrame) -> DataFrame:
     """Every count column of the parsed summaries as `metric`, with its leftmost `metric_pos`."""
-    named = readable_tables(files, "primary").select(
+    named = readable_tables(tables, "primary").select(
         F.posexplode(_metric_names()).alias("metric_pos", "metric")
     )
     return named.groupBy("metric").agg(F.min("metric_pos").alias("metric_pos"))
 
 
-def stacked_weather(files: DataFrame) -> DataFrame:
+def stacked_weather(tables: DataFrame) -> DataFrame:
     """The dated rows of all weather files, with their columns matched by name."""
     rows = with_computed(
-        _data_rows(readable_tables(files, "weather")), obs_date=iso_date(_cell("date"))
+        _data_rows(readable_tables(tables, "weather")), obs_date=iso_date(_cell("date"))
     )
     return rows.dropna(subset="obs_date").select(
         non_empty(_cell("train_no")).alias("train_no"),
@@ -149,17 +150,24 @@ def stacked_weather(files: DataFrame) -> DataFrame:
     )
 
 
-def publishing_checks(files: DataFrame) -> DataFrame:
-    """Each known file's `kind`, its `status` and the positions of its `undated_rows`."""
+def publishing_rejects(tables: DataFrame) -> DataFrame:
+    """The `csv_tables` that cannot be read, and the rows of the others that lack a real date."""
     date_column = F.when(F.col("kind") == "weather", "date").otherwise(DATE_COLUMN)
     undated = F.array_compact(
         F.transform(
             "rows", lambda cells, at: F.when(iso_date(_cell(date_column, cells)).isNull(), at)
         )
     )
-    has_dates = (F.col("status") == "ok") & (F.col("kind") != "primary")
-    checked = csv_tables(files).withColumn("undated_rows", F.when(has_dates, undated))
-    return checked.drop("header", "rows")
+    readable = F.col("status") == "ok"
+    places = F.when(~readable, F.array(F.lit(None))).when(F.col("kind") != "primary", undated)
+    train_no = non_empty(F.regexp_extract("file_path", f"^{PARSED_FOLDER}/([^/]+)/[^/]+$", 1))
+    return tables.select(
+        train_no.alias("train_no"),
+        F.col("file_path").alias("source"),
+        "kind",
+        F.explode(places).alias("row_pos"),
+        F.when(readable, "bad_date").otherwise(F.col("status")).alias("reason"),
+    )
 
 
 def _under(files: DataFrame, folder: str) -> DataFrame:
@@ -213,18 +221,15 @@ def parsed_files(outputs: DataFrame, files: DataFrame) -> DataFrame:
     """The `parsed_outputs` to save: each raw file, with a summary's last column renamed."""
     saved = outputs.where(F.col("status") == "saved")
     sources = _under(files, RAW_FOLDER).join(saved, F.col("file_path") == F.col("raw_path"))
-    renamed = let(
-        split_file(F.col("body")),
-        lambda records: join_file(_parsed_header(records[0]), after_first(records)),
-    )
+    renamed = with_header(F.col("body"), _parsed_header)
     body = F.when(F.col("kind") == "primary", renamed).otherwise(F.col("body"))
     return sources.select(F.col("parsed_path").alias("file_path"), body.alias("body"))
 
 
-def origin_stations(files: DataFrame) -> DataFrame:
+def origin_stations(tables: DataFrame) -> DataFrame:
     """Each parsed train's first stop as `origin`, from its first summary file by path."""
     first_row = F.get("rows", 0)
-    origins = readable_tables(files, "primary").select(
+    origins = readable_tables(tables, "primary").select(
         non_empty(_cell(TRAIN_COLUMN, first_row)).alias("train_no"),
         non_empty(_cell(STATION_COLUMN, first_row)).alias("origin"),
         "file_path",
@@ -233,7 +238,7 @@ def origin_stations(files: DataFrame) -> DataFrame:
     return first_per_key(known, ["train_no"], ["file_path"]).drop("file_path")
 
 
-def series_spans(files: DataFrame) -> DataFrame:
+def series_spans(tables: DataFrame) -> DataFrame:
     """Each parsed train's dates, from its last series file by path that has any.
 
     `start_date` and `end_date` follow row order, and `min_date` and `max_date` the calendar.
@@ -246,7 +251,7 @@ def series_spans(files: DataFrame) -> DataFrame:
         ),
     )
     tables = with_computed(
-        readable_tables(files, "time_series"),
+        readable_tables(tables, "time_series"),
         runs=F.filter(runs, lambda run: run["date"].isNotNull()),
     )
     dates = F.col("runs.date")

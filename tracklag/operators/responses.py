@@ -3,21 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklag.functions.evaluation import with_computed
 from tracklag.functions.http import outcome, succeeded
+from tracklag.functions.json_text import json_document
+from tracklag.operators.joins import salted_join
 from tracklag.operators.ordering import first_per_key, running_total
 
 ARRIVAL_ORDER = ("fetched_at", "response_id")
 
+_LOG_LINE = (
+    "struct<response_id: bigint, train_no: string, fetched_at: timestamp_ntz, http_status: int,"
+    " redirect_to: string, body_file: string>"
+)
+
+
+def logged_responses(lines: DataFrame) -> DataFrame:
+    """Decode the `read_lines` of a downloader's logs. Blank lines are passed over.
+
+    A line is a JSON object with `response_id`, `train_no` and `fetched_at` (UTC, without a zone),
+    and where there is one the `http_status`, `redirect_to` and `body_file`. The last is returned as
+    `file_path`. `source` and `row_pos` say where the line stands, and an unreadable one has a
+    `reason` instead of a response.
+    """
+    entry = json_document(F.col("line"), _LOG_LINE, exact_types=True)
+    decoded = with_computed(lines.where(F.trim("line") != ""), entry=entry)
+    required = ("response_id", "train_no", "fetched_at")
+    is_complete = F.expr(" AND ".join(f"entry.{name} IS NOT NULL" for name in required))
+    return (
+        decoded.withColumn("entry", F.when(is_complete, F.col("entry")))
+        .withColumn("reason", F.when(F.col("entry").isNull(), "bad_line"))
+        .selectExpr("file_path AS source", "line_pos AS row_pos", "entry.*", "reason")
+        .withColumnRenamed("body_file", "file_path")
+    )
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often the log delivered it."""
-    return responses.dropDuplicates(["response_id"])
+    """Each response once, however often the log delivered it. Only a success keeps its body."""
+    body = F.when(succeeded(F.col("http_status")), F.col("body"))
+    return responses.withColumn("body", body).dropDuplicates(["response_id"])
+
+
+def successes(responses: DataFrame) -> DataFrame:
+    """The 2xx responses."""
+    return responses.where(succeeded(F.col("http_status")))
 
 
 def first_successes(responses: DataFrame) -> DataFrame:
-    """Each train's earliest 2xx response."""
-    successes = responses.where(succeeded(F.col("http_status")))
-    return first_per_key(successes, ["train_no"], ARRIVAL_ORDER)
+    """The `response_id` of each train's earliest 2xx response. No body is read."""
+    times = successes(responses).select("train_no", *ARRIVAL_ORDER)
+    return first_per_key(times, ["train_no"], ARRIVAL_ORDER).drop("fetched_at")
+
+
+def chosen_responses(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The successes that `chosen` names by `response_id`, each once and with its columns."""
+    return successes(responses).join(chosen, "response_id").dropDuplicates(["response_id"])
 
 
 def classified_attempts(page_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:
@@ -42,11 +81,12 @@ def classified_attempts(page_responses: DataFrame, weather_responses: DataFrame)
 def fetch_outcomes(requests: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Settle each page request from the log: its first success decides, or else its last answer.
 
-    `status` is `skipped`, `fetched`, `redirect`, `failed` or `pending`. Fetched rows carry the
-    page in `html` and the time of the answer in `stored_at`.
+    `status` is `skipped`, `fetched`, `redirect`, `failed` or `pending`. Fetched rows have the
+    length of the page in `n_chars`; the page itself stays in the log.
     """
     ok = succeeded(F.col("http_status"))
-    answer = F.struct(*ARRIVAL_ORDER, "http_status", F.when(ok, F.col("body")).alias("body"))
+    n_chars = F.when(ok, F.zeroifnull(F.length("body"))).cast("bigint")
+    answer = F.struct("response_id", "http_status", n_chars.alias("n_chars"))
     arrival = F.struct(*ARRIVAL_ORDER)
     deciding = page_responses.groupBy("train_no").agg(
         F.coalesce(
@@ -56,11 +96,10 @@ def fetch_outcomes(requests: DataFrame, page_responses: DataFrame) -> DataFrame:
     settled = requests.join(deciding, "train_no", "left").withColumn(
         "answer", F.when(F.col("pending"), F.col("answer"))
     )
-    fetched = succeeded(F.col("answer.http_status"))
     status = (
         F.when(~F.col("pending"), "skipped")
         .when(F.col("answer").isNull(), "pending")
-        .when(fetched, "fetched")
+        .when(succeeded(F.col("answer.http_status")), "fetched")
         .otherwise(outcome(F.col("answer.http_status")))
     )
     return settled.select(
@@ -69,6 +108,13 @@ def fetch_outcomes(requests: DataFrame, page_responses: DataFrame) -> DataFrame:
         "file_name",
         status.alias("status"),
         "answer.response_id",
-        F.when(fetched, F.coalesce("answer.body", F.lit(""))).alias("html"),
-        F.col("answer.fetched_at").alias("stored_at"),
+        "answer.n_chars",
     )
+
+
+def with_train_status(page_responses: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The responses with the SHA-256 `digest` of each body, and their train's fetch status."""
+    digests = page_responses.withColumn("digest", F.sha2("body", 256)).drop("body")
+    statuses = outcomes.select("train_no", F.col("status").alias("train_status"))
+    joined = salted_join(digests, statuses, ["train_no"], ["response_id"], "left")
+    return joined.select(*digests.columns, "train_status")

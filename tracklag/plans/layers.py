@@ -4,13 +4,14 @@ The input tables are never changed or copied. A layer is what the inputs hold pl
 workspace has added to them.
 """
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklag.dataset import Dataset
 from tracklag.schemas import DAILY_WEATHER, FILES, PAGES
-from tracklag.sources.inputs import read_for_parsing
+from tracklag.session import materialize_counting
 from tracklag.sources.tables import Table
 from tracklag.workspace import Workspace
 
@@ -35,27 +36,44 @@ def weather_layer(work: Workspace) -> Table:
     return work.table("layers/weather", DAILY_WEATHER)
 
 
-def stored_pages(data: Dataset, work: Workspace) -> DataFrame:
-    """All pages stored so far."""
-    given = read_for_parsing(data.spark, data.folder, "history_pages")
-    return _with_additions(given, "file_name", page_layer(work))
+class Layers:
+    """The inputs in `data` and the additions in `work`, as the stages of one run see them."""
 
+    def __init__(self, data: Dataset, work: Workspace):
+        self.data, self.work = data, work
 
-def working_files(data: Dataset, work: Workspace) -> DataFrame:
-    """The whole working tree so far."""
-    given = data.table("csv_files")
-    return _with_additions(given, "file_path", raw_layer(work), parsed_layer(work))
+    def pages(self) -> DataFrame:
+        """All pages stored so far."""
+        return _with_additions(self._given_pages, page_layer(self.work))
 
+    def files(self) -> DataFrame:
+        """The whole working tree so far."""
+        return _with_additions(self._given_files, raw_layer(self.work), parsed_layer(self.work))
 
-def _with_additions(given: DataFrame, name: str, *layers: Table) -> DataFrame:
-    """The given files and the layers' own. One that has since become an input counts as given.
+    # A run only adds names that are new, so looking for repeated ones once is enough.
 
-    That is rare, so names are compared first and the bodies are shuffled only if need be.
+    @cached_property
+    def _given_pages(self) -> DataFrame:
+        return _unless_added(self.data.table("history_pages"), "file_name", page_layer(self.work))
+
+    @cached_property
+    def _given_files(self) -> DataFrame:
+        layers = raw_layer(self.work), parsed_layer(self.work)
+        return _unless_added(self.data.table("csv_files"), "file_path", *layers)
+
+
+def _with_additions(given: DataFrame, *layers: Table) -> DataFrame:
+    return reduce(DataFrame.unionByName, (t.read() for t in layers if t.exists()), given)
+
+
+def _unless_added(given: DataFrame, name: str, *layers: Table) -> DataFrame:
+    """The given files, less those that a layer had first: a stored file is never replaced.
+
+    That is rare, so names are compared first and the bodies are joined only if need be.
     """
-    written = [layer.read() for layer in layers if layer.exists()]
-    if not written:
+    added = [layer.read().select(name) for layer in layers if layer.exists()]
+    if not added:
         return given
-    added = reduce(DataFrame.unionByName, written)
-    if not added.select(name).join(given, name, "left_semi").isEmpty():
-        added = added.join(given, name, "left_anti")
-    return given.unionByName(added)
+    in_both = reduce(DataFrame.union, added).join(given, name, "left_semi")
+    repeated, totals = materialize_counting(in_both, n=F.count("*"))
+    return given.join(repeated, name, "left_anti") if totals["n"] else given

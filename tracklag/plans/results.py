@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklag.session import materialize_counting
 
 logger = logging.getLogger("tracklag")
 
@@ -16,13 +19,18 @@ class Result(NamedTuple):
     counts: Mapping[str, int]
 
 
-def tally(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:
-    """How many rows have each of the given values, zeros included."""
-    found = dict(rows.where(rows[column].isin(*values)).groupBy(column).count().collect())
-    return {value: found.get(value, 0) for value in values}
+def tallied(rows: DataFrame, column: str, values: Sequence[str]) -> tuple[DataFrame, dict]:
+    """The rows, materialized, and how many of them have each of the given values."""
+    counts = {value: F.count_if(F.col(column) == value) for value in values}
+    return materialize_counting(rows, **counts)
+
+
+def log_counts(job: str, counts: Mapping[str, int]) -> Mapping[str, int]:
+    """Log a job's counts and pass them on."""
+    logger.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
+    return counts
 
 
 def report(job: str, rows: DataFrame, counts: Mapping[str, int]) -> Result:
     """Log a job's counts and wrap them with its rows."""
-    logger.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
-    return Result(rows, counts)
+    return Result(rows, log_counts(job, counts))

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.dataset import Dataset
-from tracklag.operators.catalog import audit_catalogs, catalog_entries, history_requests
+from tracklag.operators.catalog import (
+    audit_catalogs,
+    catalog_entries,
+    catalog_rejects,
+    history_requests,
+)
 from tracklag.operators.responses import classified_attempts
-from tracklag.plans.fetch import post_page_requests, quarantine_catalogs
-from tracklag.plans.layers import stored_pages
+from tracklag.plans.fetch import post_page_requests
+from tracklag.plans.layers import Layers
 from tracklag.session import materialize
 from tracklag.workspace import Workspace
 
 
 def flatten_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """One row per catalog entry, in written order. Unreadable catalogs are quarantined."""
+    """One row per catalog entry, in written order. Unreadable parts are quarantined."""
     catalogs = Dataset(spark, folder).catalogs()
-    quarantine_catalogs(catalogs, Workspace.at(spark, output))
+    Workspace.at(spark, output).quarantine("catalog", catalog_rejects(catalogs))
     return catalog_entries(catalogs)
 
 
@@ -31,7 +36,7 @@ def catalog_audit(spark: SparkSession, folder: str) -> DataFrame:
 def page_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each train's history URL and file name. The pending ones are stored for the downloader."""
     data, work = Dataset(spark, folder), Workspace.at(spark, output)
-    requests = materialize(history_requests(data.trains(), stored_pages(data, work)))
+    requests = materialize(history_requests(data.trains(), Layers(data, work).pages()))
     post_page_requests(requests.where("pending"), work)
     return requests
 

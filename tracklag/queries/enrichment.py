@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklag.analytics.quality import weather_differences
 from tracklag.dataset import Dataset
 from tracklag.operators import stations, weather
-from tracklag.operators.csv_tree import origin_stations, series_spans, stacked_summaries
+from tracklag.operators.csv_tree import csv_tables, origin_stations, series_spans, stacked_summaries
 from tracklag.operators.pages import stated_station_names
-from tracklag.operators.responses import distinct_responses
-from tracklag.plans.weather import post_weather_requests, quarantine_answers, requests_for
+from tracklag.operators.responses import distinct_responses, successes
+from tracklag.plans.layers import Layers
+from tracklag.plans.weather import post_weather_requests, requests_for
 from tracklag.session import materialize
 from tracklag.workspace import Workspace
 
@@ -38,7 +39,7 @@ def page_station_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The station codes of each parsed summary file, in route order."""
-    stops = stacked_summaries(Dataset(spark, folder).table("csv_files"))
+    stops = stacked_summaries(csv_tables(Dataset(spark, folder).table("csv_files")))
     return stops.select("file_path", stops["row_pos"].alias("station_pos"), "train_no", "station")
 
 
@@ -51,18 +52,18 @@ def nearest_weather_point(spark: SparkSession, folder: str) -> DataFrame:
 def origin_coords(spark: SparkSession, folder: str) -> DataFrame:
     """Each parsed train's first station and its coordinates."""
     data = Dataset(spark, folder)
-    return weather.located_origins(origin_stations(data.table("csv_files")), data.stations())
+    origins = origin_stations(csv_tables(data.table("csv_files")))
+    return weather.located_origins(origins, data.stations())
 
 
 def date_span(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last date of each parsed train's series, by row order and by calendar."""
-    return series_spans(Dataset(spark, folder).table("csv_files"))
+    return series_spans(csv_tables(Dataset(spark, folder).table("csv_files")))
 
 
 def weather_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One weather request per parsed train. Ready ones are stored and the others quarantined."""
-    data, work = Dataset(spark, folder), Workspace.at(spark, output)
-    return post_weather_requests(data.table("csv_files"), data.stations(), work)
+    return post_weather_requests(Layers(Dataset(spark, folder), Workspace.at(spark, output)))
 
 
 def _answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,13 +78,14 @@ def scan_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weather answers as one row per answer and day."""
-    return weather.answer_days(_answers(spark, folder)).drop("fetched_at")
+    responses = distinct_responses(successes(Dataset(spark, folder).table("weather_responses")))
+    return weather.answer_days(weather.decode_answers(responses)).drop("fetched_at")
 
 
 def weather_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine and return the weather answers that could not be used, with the reason."""
     answers = materialize(_answers(spark, folder).drop("daily"))
-    quarantine_answers(answers, Workspace.at(spark, output))
+    Workspace.at(spark, output).quarantine("weather", weather.answer_rejects(answers))
     return weather.unusable_answers(answers)
 
 
