@@ -8,19 +8,21 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import NOON, awkward_tables, page, weather_answer, write_tables
-from tests.by_hand import ByHand
+from tests.by_hand import ByHand, write_csv
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tracklag.cli import main
 from tracklag.dataset import Dataset
 from tracklag.plans import upkeep
-from tracklag.plans.layers import page_layer, stored_pages, weather_layer, working_files
+from tracklag.plans.layers import Layers, page_layer, weather_layer
 from tracklag.plans.load import run_load
+from tracklag.plans.manifest import MANIFEST, describe_exports
 from tracklag.plans.publish import publish_tables, published, published_totals
+from tracklag.plans.record import record_delays, record_weather
 from tracklag.plans.weather import build_weather
 from tracklag.queries import history, load
 from tracklag.schemas import FILES
 from tracklag.session import small_frame
-from tracklag.sources.tables import Table
+from tracklag.sources.tables import CsvExport, Table
 from tracklag.workspace import Workspace
 
 
@@ -55,6 +57,14 @@ def test_missing_pages_are_requested_for_the_duration(loaded):
     assert requests["20002"] == "https://rail.example/train/Renamed-20002/history?d=6m"
 
 
+def test_ready_weather_requests_are_stored(awkward, loaded):
+    expected = ByHand(awkward)
+    list(expected.full_run())
+    ready = [(row[0], *row[2:]) for row in expected.weather_requests() if row[1] == "ready"]
+    assert ready
+    assert_same_rows(loaded.table("requests/weather").read(), ready)
+
+
 def test_rejects_name_train_stage_and_reason(loaded):
     assert set(rows_of(loaded.rejects().select("train_no", "stage", "reason"))) >= {
         (None, "catalog", "bad_json"),
@@ -96,6 +106,65 @@ def test_exports_have_the_headers_of_the_source_files(loaded):
     assert {"On time", 'Late, a "bit"'} <= set(metrics)
 
 
+def exported_rows(work: Workspace, name: str) -> list[dict]:
+    """An export as another tool would read it."""
+    manifest = Path(work.path(MANIFEST))
+    entry = json.loads(manifest.read_text())[name]
+    texts = ((manifest.parent / file).read_text() for file in entry["files"])
+    rows = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    assert len(rows) == entry["n_rows"]
+    return rows
+
+
+def test_summary_of_any_width_stops_nothing(spark, work):
+    names = ["late", 'Late, a "bit"', *(f"m{n}" for n in range(10_001))]
+    header = write_csv(["Train", "Stations", *names], [])
+    files = [
+        ("parsed_csv/1/primary.csv", header + "1,A,7" + "," * 10_002 + "8\n"),
+        ("parsed_csv/2/primary.csv", 'Train,Stations,Late,Avg Delay (in min)\n2,"B,\\",3,4.5\n'),
+        ("parsed_csv/2/time_series.csv", "Train,Date,B\n2,2024-01-01,4\n"),
+        ("weather/weather.csv", "train_no,date,humidity\n2,2024-01-01,70\n"),
+    ]
+    counts = publish_tables(small_frame(spark, files, FILES), work).counts
+    assert counts == {"primary": 2, "time_series": 1, "weather": 1}
+    rows = sorted(exported_rows(work, "primary"), key=lambda row: row["Train"])
+    assert set(rows[0]) == {"Train", "Stations", "Late", "Avg Delay (in min)", *names}
+    assert [{name: cell for name, cell in row.items() if cell} for row in rows] == [
+        {"Train": "1", "Stations": "A", "late": "7", "m10000": "8"},
+        {"Train": "2", "Stations": "B,\\", "Late": "3", "Avg Delay (in min)": "4.5"},
+    ]
+
+
+def test_manifest_names_only_complete_exports(spark, work, monkeypatch):
+    def publish(*files):
+        publish_tables(small_frame(spark, files, FILES), work)
+
+    series = "parsed_csv/1/time_series.csv"
+    publish((series, "Train,Date,A\n1,2024-01-01,1\n"), ("weather/weather.csv", "date\n2024-01-01"))
+    revised = series, "Train,Date,A,B\n01,2024-01-01,2,\n1,2024-01-01,3,4\n"
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CsvExport, "_save", lambda *_: 1 / 0)
+        publish(revised)
+    assert [row["Delay"] for row in exported_rows(work, "time_series")] == ["1.0"]
+
+    publish(revised)
+    found = describe_exports(spark, work.path(MANIFEST)).select("table_name", "n_rows", "n_trains")
+    assert_same_rows(found, [("time_series", 4, 2), ("weather", 1, 0)])
+
+
+def test_train_that_cannot_be_a_folder_is_quarantined(spark, tmp_path, work):
+    endless = "9" * 300
+    folder = write_tables(
+        tmp_path / "input",
+        history_pages=[(f"A_{train_no}.html", page(), NOON) for train_no in ("1", endless)],
+        delay_history=[(train, NOON.date(), 0, "A", 1.0, 0, NOON) for train in ("1", endless)],
+    )
+    load.pages_to_raw_csv(spark, folder, work.folder)
+    history.export_wide_csv(spark, folder, work.folder)
+    assert len(list(Path(work.folder).glob("**/1/*.csv"))) == 3
+    assert_same_rows(work.rejects().select("train_no", "reason"), [(endless, "bad_name")] * 3)
+
+
 def test_load_resumes_after_half_written_tables(spark, awkward, loaded, work, monkeypatch):
     failing = ["layers/raw", "layers/parsed", "layers/weather", "published/time_series"]
     save = Table._save
@@ -124,11 +193,11 @@ def test_load_resumes_after_half_written_tables(spark, awkward, loaded, work, mo
 
 
 def test_files_that_come_back_as_inputs_count_once(spark, awkward, loaded, tmp_path):
-    data = Dataset(spark, awkward)
-    pages, files = rows_of(stored_pages(data, loaded)), rows_of(working_files(data, loaded))
+    layers = Layers(Dataset(spark, awkward), loaded)
+    pages, files = rows_of(layers.pages()), rows_of(layers.files())
     imported = Dataset(spark, write_tables(tmp_path, history_pages=pages, csv_files=files))
-    assert_same_rows(stored_pages(imported, loaded), pages)
-    assert_same_rows(working_files(imported, loaded), files)
+    assert_same_rows(Layers(imported, loaded).pages(), pages)
+    assert_same_rows(Layers(imported, loaded).files(), files)
 
 
 def test_table_without_input_files_is_left_alone(spark, empty, loaded):
@@ -141,8 +210,8 @@ def test_weather_is_written_once_unless_extended(spark, tmp_path, work):
     def build(*trains, extend=False):
         answers = [(n, t, NOON, 200, weather_answer(["2025-01-01"])) for n, t in enumerate(trains)]
         tables = awkward_tables() | {"weather_responses": answers}
-        data = Dataset(spark, write_tables(tmp_path / "input", **tables))
-        return sorted(row.train_no for row in build_weather(data, work, extend).rows.collect())
+        layers = Layers(Dataset(spark, write_tables(tmp_path / "input", **tables)), work)
+        return sorted(row.train_no for row in build_weather(layers, extend).rows.collect())
 
     assert build() == [] and not weather_layer(work).exists()
     assert build("90001") == ["90001"]
@@ -199,11 +268,16 @@ def test_recorded_load_prefers_a_trains_own_file_to_its_old_copies(spark, tmp_pa
         ("weather/1/weather.csv", "train_no,date,humidity\n1,2024-01-02,70\n1,2024-01-02,\n"),
     ]
     publish_tables(small_frame(spark, files, FILES), work)
-    upkeep.record_load(work, str(tmp_path), NOON)
+    record_delays(work, str(tmp_path), NOON, own_files_win=True)
+    record_weather(work, str(tmp_path), NOON)
     data = Dataset(spark, str(tmp_path))
     assert_same_rows(data.runs(), [("1", date(2024, 1, 1), 8.0), ("1", date(2024, 1, 2), 5.0)])
     assert_same_rows(data.table("train_weather").select("humidity", "loaded_at"), [(70.0, NOON)])
 
+    by_path = record_delays(work, str(tmp_path), NOON)
+    assert_same_rows(by_path.rows.select("delay_min", "change"), [(9.0, "changed")])
+    assert_same_rows(data.runs().select("final_delay"), [(8.0,), (9.0,)])
+
 
 def test_command_line_takes_plain_files_to_published_tables(spark, tmp_path, capsys):
     catalog = {"categories": {"mail": [{"train_no": "007", "name": "Hill Mail"}]}}
@@ -246,3 +320,46 @@ def test_command_line_takes_plain_files_to_published_tables(spark, tmp_path, cap
     )
     assert "Hill_Mail" in run("query distinct_trains ~/in")
     assert "weather_impact" in run("list")
+
+
+def test_daily_cycle_adds_only_what_is_new(spark, tmp_path, capsys):
+    def write(name: str, text: str) -> None:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        with (tmp_path / name).open("a") as file:
+            file.write(text)
+
+    def log(response_id: int, train_no: str, status: int | None, body_file: str | None = None):
+        answer = {"http_status": status, "body_file": body_file, "fetched_at": NOON.isoformat()}
+        line = json.dumps({"response_id": response_id, "train_no": train_no} | answer)
+        write("downloads/_today.log", line + "\r\n")
+
+    def cycle() -> dict:
+        command = "cycle ~/in ~/out --catalogs ~/trains.json --pages ~/pages --page-log ~/downloads"
+        main(command.replace("~", str(tmp_path)).split())
+        return {name: n for name, n in json.loads(capsys.readouterr().out).items() if n}
+
+    # The history starts as one file, with one stop that the page confirms and one that it corrects.
+    stops = [("01", date(2024, 5, 31), *stop, 0.0, 0, NOON) for stop in enumerate(["AAA", "BBB"])]
+    folder = write_tables(tmp_path / "in", delay_history=stops)
+    trains = [{"train_no": f"0{n}", "name": "Mail"} for n in range(1, 5)]
+    write("trains.json", json.dumps({"categories": {"mail": trains}}))
+    write("pages/_Mail_01.html", page())
+    for line in [(1, "02", 302), (1, "02", 302), (2, "03", None), (3, "04", 200, "late/3.html")]:
+        log(*line)
+    log(4, "04", 200, "../trains.json")
+    write("downloads/_today.log", '{"response_id": 5, "train_no"\n\n')
+
+    imported = {"catalog_files": 1, "history_pages": 1, "page_responses": 2}
+    assert cycle() == imported | {"delay_history": 5}
+    before = files_under(tmp_path)
+    assert cycle() == {} and files_under(tmp_path) == before
+    rejects = Workspace(spark, folder).rejects().select("row_pos", "reason")
+    assert_same_rows(rejects, [(3, "missing_body"), (4, "missing_body"), (5, "bad_line")])
+    output = Workspace(spark, str(tmp_path / "out"))
+    failures = output.rejects().where("stage = 'fetch'").select("train_no", "reason")
+    assert_same_rows(failures, [("02", "redirect"), ("03", "failed")])
+
+    write("downloads/late/3.html", page())
+    assert cycle() == {"page_responses": 1, "delay_history": 6}
+    assert Dataset(spark, folder).table("delay_history").count() == 13
+    assert Dataset(spark, folder).delays().count() == len(exported_rows(output, "time_series"))

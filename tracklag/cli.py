@@ -5,15 +5,18 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.dataset import Dataset
 from tracklag.operators.catalog import DEFAULT_BASE_URL, DEFAULT_DURATION
-from tracklag.plans.exchange import SourceFiles, export_layers, import_files
+from tracklag.plans.cycle import run_cycle
+from tracklag.plans.exchange import export_layers
+from tracklag.plans.imports import SourceFiles, import_files
 from tracklag.plans.load import run_load
-from tracklag.plans.upkeep import record_load
+from tracklag.plans.record import record_delays, record_weather
 from tracklag.queries import (
     catalog,
     causes,
@@ -55,24 +58,37 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _source_files(args: argparse.Namespace) -> SourceFiles:
+    return SourceFiles(**{field.name: getattr(args, field.name) for field in fields(SourceFiles)})
+
+
+def _load_options(args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("duration", "base_url", "extend_weather")}
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    files = SourceFiles(args.catalogs, args.stations, args.pages, args.tree, args.weather_answers)
-    import_files(spark, files, args.input)
+    print(json.dumps(import_files(spark, _source_files(args), args.input)))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages = run_load(
-        spark, args.input, args.output, args.duration, args.base_url, args.extend_weather
-    )
+    stages = run_load(spark, args.input, args.output, **_load_options(args))
     print(json.dumps({name: result.counts for name, result in stages.items()}))
 
 
+def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = run_cycle(spark, _source_files(args), args.input, args.output, **_load_options(args))
+    print(json.dumps(result.counts))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"new_files": export_layers(Workspace(spark, args.output), args.tree)}))
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
-    record_load(Workspace(spark, args.output), args.input, datetime.now(UTC).replace(tzinfo=None))
+    work, now = Workspace(spark, args.output), datetime.now(UTC).replace(tzinfo=None)
+    delays = record_delays(work, args.input, now, args.own_files_win)
+    weather = record_weather(work, args.input, now)
+    print(json.dumps({"delays": delays.counts, "weather": weather.counts}))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,28 +118,36 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    imports = command("import", _import, "turn JSON, HTML and CSV files into input tables")
-    imports.add_argument("input", help="new folder for the input tables")
-    imports.add_argument("--catalogs", required=True, help="train catalog file, or a glob")
-    imports.add_argument("--stations", help="GeoJSON file, or a glob")
-    imports.add_argument("--pages", help="folder of history pages")
-    imports.add_argument("--tree", help="folder above raw_csv, parsed_csv and weather")
-    imports.add_argument("--weather-answers", help="folder of <train_no>.json")
-
+    imports = command("import", _import, "add new JSON, HTML and CSV files to the input tables")
     loads = command("load", _load, "run or resume the four stages of the load")
-    loads.add_argument("input")
-    loads.add_argument("output")
-    loads.add_argument("--duration", default=DEFAULT_DURATION, help="history to ask for per train")
-    loads.add_argument("--base-url", default=DEFAULT_BASE_URL, help="site of the history pages")
-    loads.add_argument("--extend-weather", action="store_true", help="add weather for new trains")
+    cycles = command("cycle", _cycle, "import, load and record")
+    for each in (imports, loads, cycles):
+        each.add_argument("input", help="folder of the input tables")
+    for each in (imports, cycles):
+        each.add_argument("--catalogs", help="train catalog file, or a glob")
+        each.add_argument("--stations", help="GeoJSON file, or a glob")
+        each.add_argument("--pages", help="folder of history pages")
+        each.add_argument("--tree", help="folder above raw_csv, parsed_csv and weather")
+        each.add_argument("--page-log", help="folder of the page downloader's *.log files")
+        answers = each.add_mutually_exclusive_group()
+        answers.add_argument("--weather-log", help="folder of the weather downloader's *.log files")
+        answers.add_argument("--weather-answers", help="folder of <train_no>.json")
+    for each in (loads, cycles):
+        each.add_argument("output", help="folder for the layers and the published tables")
+        each.add_argument("--duration", default=DEFAULT_DURATION, help="history to ask for")
+        each.add_argument("--base-url", default=DEFAULT_BASE_URL, help="site of the history pages")
+        each.add_argument("--extend-weather", action="store_true", help="add weather of new trains")
 
     exports = command("export", _export, "write the files that the load added as a CSV tree")
     exports.add_argument("output", help="output folder of the load")
     exports.add_argument("tree")
 
-    records = command("record", _record, "append what the load published to the two histories")
+    records = command("record", _record, "add new and changed published rows to the histories")
     records.add_argument("output", help="output folder of the load")
     records.add_argument("input", help="folder of delay_history and train_weather")
+    records.add_argument(
+        "--own-files-win", action="store_true", help="prefer a train's own file to deeper copies"
+    )
 
     command("refresh", _refresh, "store the current delays and weather").add_argument("input")
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklag.operators.ordering import last_per_key, running_total
+from tracklag.operators.ordering import last_per_key
 from tracklag.schemas import MEASURES
 
 RUN_KEY = ["train_no", "run_date"]
@@ -74,23 +74,17 @@ def with_weather(rows: DataFrame, weather: DataFrame, how: str = "left") -> Data
     return rows.join(weather.withColumnRenamed("obs_date", "run_date"), RUN_KEY, how)
 
 
-def as_delay_load(stacked: DataFrame) -> DataFrame:
+def as_delay_load(stacked: DataFrame, own_files_win: bool = False) -> DataFrame:
     """Turn delays stacked from files into one load of the history, less its `loaded_at`.
 
-    A load has one numbering of rows per train, so `row_pos` runs on across a train's files. Copies
-    in deeper folders come first, which lets the train's own file win where they overlap.
+    Each stop of a run comes from the last file by path that has it, and from the last row there.
+    With `own_files_win`, a train's own file beats any copies in deeper folders.
     """
-    depth = F.regexp_count("file_path", F.lit("/"))
-    files = (
-        stacked.dropna(subset="train_no")
-        .groupBy("train_no", "file_path", (-depth).alias("height"))
-        .agg((F.max("row_pos") + 1).alias("n_rows"))
-    )
-    order, n_rows = ["height", "file_path"], F.col("n_rows")
-    ends = running_total(files, ["train_no"], order, n_rows, "end")
-    row_pos = (F.col("end") - n_rows + F.col("row_pos")).cast("int").alias("row_pos")
-    numbered = stacked.join(ends, ["train_no", "file_path"])
-    return numbered.select(*STOP_KEY, "station", "delay_min", row_pos)
+    depth = F.regexp_count("file_path", F.lit("/")) if own_files_win else F.lit(0)
+    cells = stacked.dropna(subset="train_no").withColumn("height", -depth)
+    stops = last_per_key(cells, STOP_KEY, ["height", "file_path", "row_pos"])
+    row_pos = F.dense_rank().over(Window.partitionBy("train_no").orderBy("run_date")) - 1
+    return stops.select(*STOP_KEY, "station", "delay_min", row_pos.alias("row_pos"))
 
 
 def latest_origins(delay_history: DataFrame) -> DataFrame:
