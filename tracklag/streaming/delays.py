@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tracklag.functions.measures import is_late
 from tracklag.operators.history import LOAD_ORDER, RUN_KEY, STOP_KEY_BY_DATE, reported
 from tracklag.operators.ordering import last_per_key
-from tracklag.plans.upkeep import within_dates_of
+from tracklag.plans.upkeep import within_months_of
 from tracklag.schemas import INPUT_TABLES
-from tracklag.session import materialize
+from tracklag.session import temporary_steps
 from tracklag.sources.inputs import stream_input
 from tracklag.sources.tables import KeyedTable
 from tracklag.streaming.runner import catch_up, catch_up_stateful, distinct_rows
@@ -16,7 +16,11 @@ from tracklag.workspace import Workspace
 
 _HISTORY = INPUT_TABLES["delay_history"]
 _WEEK_KEY = ["station", "week_start"]
-_WEEKS = "station string, week_start date, n_calls bigint, n_late bigint, total_delay double"
+_EXACT = "decimal(38,18)"
+_WEEKS = (
+    "station string, week_start date, n_calls bigint, n_late bigint,"
+    f" total_delay {_EXACT}, freak_delay double"
+)
 
 
 def track_trains(landing: str, work: Workspace) -> DataFrame:
@@ -38,40 +42,52 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
     weeks = KeyedTable(work.spark, work.path("live/station_weeks"), _WEEKS, _WEEK_KEY)
 
     def take_batch(loads: DataFrame, label: str) -> None:
-        nearby = within_dates_of(stops.read(), loads, "run_date")
-        changes = materialize(_superseding(last_per_key(loads, stops.keys, LOAD_ORDER), nearby))
-        taken_back = changes.select("run_date", "before.station", "before.delay_min")
-        differences = materialize(_sum_weeks(_counted(changes, 1).union(_counted(taken_back, -1))))
-        so_far = weeks.read(matching=differences.select(_WEEK_KEY))
-        weeks.upsert(_sum_weeks(so_far.union(differences)), label, F.col("n_calls") == 0)
-        # Written last, so that a repeated batch finds the same changes.
-        stops.upsert(changes.drop("before"), label)
+        with temporary_steps(work.spark) as save:
+            changes = save(superseding(save(last_per_key(loads, stops.keys, LOAD_ORDER)), stops))
+            taken_back = changes.select("run_date", "before.station", "before.delay_min")
+            differences = save(_sum_weeks(_counted(changes, 1).union(_counted(taken_back, -1))))
+            so_far = weeks.read(matching=differences.select(_WEEK_KEY))
+            weeks.upsert(_sum_weeks(so_far.union(differences)), label, F.col("n_calls") == 0)
+            # Written last, so that a repeated batch finds the same changes.
+            stops.upsert(changes.drop("before"), label)
 
     catch_up(stream_input(work.spark, landing, "delay_history"), work, "station_weeks", take_batch)
-    mean_delay = (F.col("total_delay") / F.col("n_calls")).alias("mean_delay")
+    total = F.col("total_delay").cast("double") + F.col("freak_delay")
+    mean_delay = (total / F.col("n_calls")).alias("mean_delay")
     return weeks.read().select(*_WEEK_KEY, "n_calls", "n_late", mean_delay)
 
 
-def _superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived rows that are newer than their stop's stored row, carried as `before`."""
+def superseding(arrived: DataFrame, stops: KeyedTable) -> DataFrame:
+    """The arrived rows that are newer than their stop's stored row, carried as `before`.
+
+    Only the months of the arrived rows are read, and only the versions of their own keys resolved.
+    """
+    stored = within_months_of(stops.read(matching=arrived.select(stops.keys)), arrived, "run_date")
     before = F.struct(F.struct(*LOAD_ORDER).alias("version"), "station", "delay_min")
-    known = stored.select(*STOP_KEY_BY_DATE, before.alias("before"))
+    known = stored.select(*stops.keys, before.alias("before"))
     is_newer = F.col("before").isNull() | (F.struct(*LOAD_ORDER) > F.col("before.version"))
-    return arrived.join(known, STOP_KEY_BY_DATE, "left").where(is_newer)
+    return arrived.join(known, stops.keys, "left").where(is_newer)
 
 
 def _counted(delays: DataFrame, sign: int) -> DataFrame:
+    """Delays are summed as decimals, so taking one back leaves no trace of rounding.
+
+    The few that could overflow those sums, being thousands of years, are summed apart.
+    """
+    delay = sign * F.col("delay_min")
+    is_freak = F.abs(delay) >= 1e9
     return reported(delays).select(
         "station",
         F.trunc("run_date", "week").alias("week_start"),
         F.lit(sign).alias("n_calls"),
         F.when(is_late("delay_min"), sign).otherwise(0).alias("n_late"),
-        (sign * F.col("delay_min")).alias("total_delay"),
+        F.when(is_freak, 0).otherwise(delay).cast(_EXACT).alias("total_delay"),
+        F.when(is_freak, delay).otherwise(0).alias("freak_delay"),
     )
 
 
 def _sum_weeks(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n_calls", "n_late", "total_delay")]
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in _WEEK_KEY]
     return rows.groupBy(_WEEK_KEY).agg(*sums)
 
 

@@ -21,7 +21,8 @@ _SESSIONS = (
 
 def _attempts(landing: str, work: Workspace) -> DataFrame:
     responses = stream_input(work.spark, landing, "page_responses")
-    return distinct_rows(responses.select("response_id", "train_no", "fetched_at", "http_status"))
+    attempts = responses.select("response_id", "train_no", "fetched_at", "http_status")
+    return distinct_rows(attempts, "response_id")
 
 
 def watch_fetch_health(landing: str, work: Workspace) -> DataFrame:

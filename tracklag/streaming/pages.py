@@ -1,6 +1,9 @@
 """Parsing pages as they land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklag.functions.names import PAGE_SUFFIX, base_name
 from tracklag.operators.ordering import first_per_key
@@ -10,15 +13,19 @@ from tracklag.operators.pages import (
     series_delays,
     summary_stops,
     table_rejects,
+    train_pages,
 )
 from tracklag.plans.parse import quarantine_payloads
-from tracklag.session import materialize
-from tracklag.sources.files import stream_files
-from tracklag.sources.inputs import stream_input
+from tracklag.schemas import PAGES
+from tracklag.session import temporary_steps
+from tracklag.sources.files import list_files, with_bodies
+from tracklag.sources.inputs import stream_parquet
 from tracklag.sources.tables import Table
 from tracklag.streaming.runner import catch_up
 from tracklag.workspace import Workspace
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def ingested_delays(work: Workspace) -> Table:
     """One row per run and stop of each train's first page."""
@@ -42,28 +49,63 @@ def ingest_pages(landing: str, work: Workspace) -> DataFrame:
 
     `landing` receives rows of `history_pages`. A train's later pages are ignored for good.
     """
-    return _ingest(stream_input(work.spark, landing, "history_pages"), work, "pages")
+    return _ingest(landing, PAGES, filled_pages, lambda pages: pages, work, "pages")
 
 
 def ingest_page_files(landing: str, work: Workspace) -> DataFrame:
-    """Like `ingest_pages`, for a folder in which the pages land as `*.html` files."""
-    files = stream_files(work.spark, landing, f"*{PAGE_SUFFIX}")
-    pages = files.withColumn("file_path", base_name(files["file_path"]))
-    return _ingest(pages.toDF("file_name", "html", "stored_at"), work, "page_files")
-
-
-def _ingest(stream: DataFrame, work: Workspace, job: str) -> DataFrame:
-    seen = work.table("ingested/trains", "train_no string, file_name string")
-
-    def take_batch(pages: DataFrame, label: str) -> None:
-        firsts = first_per_key(pages, ["train_no"], ["stored_at", "file_name"])
-        new = firsts.join(seen.read(), "train_no", "left_anti").select("file_name", "html")
-        tables = materialize(page_tables(new))
-        ingested_delays(work).append(series_delays(tables), label)
-        ingested_summaries(work).append(summary_stops(tables), label)
-        quarantine_payloads(table_rejects(tables), work, label)
-        # Written last, so that a repeated batch finds the same trains new.
-        seen.append(tables.select("train_no", "file_name").distinct(), label)
-
-    catch_up(filled_pages(stream), work, job, take_batch)
-    return ingested_delays(work).read()
+    """Like `ingest_pages`, for `*.html` files of any name that land at any depth under a folder.
+
+    A file must appear whole, by being moved into place. The stream is one of the files' paths, so
+    only a train's first page is ever opened.
+    """
+    paths = work.table("landed/page_files", "file_path string, stored_at timestamp_ntz")
+    listed = list_files(work.spark, landing, [f"*{PAGE_SUFFIX}"], recursive=True).where("size > 0")
+    with temporary_steps(work.spark) as save:
+        new = save(listed.join(paths.read(), "file_path", "left_anti"))
+        if not (new.isEmpty() and paths.exists()):
+            paths.append(new.selectExpr("file_path", "modified_at AS stored_at"))
+
+    def named(files: DataFrame) -> DataFrame:
+        return train_pages(files.withColumn("file_name", base_name(F.col("file_path"))))
+
+    def opened(files: DataFrame) -> DataFrame:
+        return with_bodies(files, landing).withColumnRenamed("body", "html")
+
+    return _ingest(paths.folder, paths.schema, named, opened, work, "page_files")
+
+
+def _ingest(
+    landing: str, schema: str, with_train: Step, with_html: Step, work: Workspace, job: str
+) -> DataFrame:
+    """Follow Parquet rows that each stand for a page and are known by their `place` in a file.
+
+    First pages are chosen by name and time alone, over the whole backlog. The batches that parse
+    them can therefore be cut anywhere.
+    """
+    chosen = work.table("ingested/trains", "train_no string, file_name string, place string")
+    delays, summaries = ingested_delays(work), ingested_summaries(work)
+
+    def landed(in_batches: bool) -> DataFrame:
+        place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+        rows = stream_parquet(work.spark, landing, schema, in_batches)
+        return with_train(rows.withColumn("place", place))
+
+    def choose(pages: DataFrame, label: str) -> None:
+        order = ["stored_at", "file_name", "place"]
+        firsts = first_per_key(pages.select("train_no", *order), ["train_no"], order)
+        chosen.append(firsts.join(chosen.read(), "train_no", "left_anti").drop("stored_at"), label)
+
+    def parse(pages: DataFrame, label: str) -> None:
+        # Some pages may have landed since the backlog was looked through.
+        choose(pages, label)
+        with temporary_steps(work.spark) as save:
+            places = save(pages.select("place").join(chosen.read().select("place"), "place"))
+            firsts = with_html(pages.join(places, "place", "left_semi"))
+            tables = save(page_tables(firsts.select("file_name", "html")))
+            delays.append(series_delays(tables), label)
+            summaries.append(summary_stops(tables), label)
+            quarantine_payloads(table_rejects(tables), work, label)
+
+    catch_up(landed(in_batches=False).drop("html"), work, f"first_{job}", choose)
+    catch_up(landed(in_batches=True), work, job, parse)
+    return delays.read()

@@ -9,9 +9,17 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tracklag.session import materialize
+from tracklag.session import default_settings, temporary_steps
 from tracklag.workspace import Workspace
 
+# State only ever grows here, so it is kept off the heap, and only its changes are saved.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def catch_up(
     stream: DataFrame, work: Workspace, job: str, take_batch: Callable[[DataFrame, str], None]
@@ -36,7 +44,13 @@ def catch_up_stateful(
     Spark saves a batch's state only when all its rows are read. They are therefore stored first,
     whether `take_batch` goes on to read them twice or not at all.
     """
-    _run(stream, work, job, lambda rows, label: take_batch(materialize(rows), label), output_mode)
+
+    def take_stored(rows: DataFrame, label: str) -> None:
+        with temporary_steps(work.spark) as save:
+            take_batch(save(rows), label)
+
+    with default_settings(work.spark, STATE_STORE):
+        _run(stream, work, job, take_stored, output_mode)
 
 
 def _run(
@@ -59,8 +73,8 @@ def _run(
         query.stop()
 
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each row of a stream once.
+def distinct_rows(stream: DataFrame, *identity: str) -> DataFrame:
+    """Each row of a stream once. If columns tell its `identity`, only those are kept as state.
 
     Streaming deduplication has no step before its shuffle, so all copies of a row would meet in
     one task. Copies are therefore dropped within each Arrow batch first.
@@ -71,4 +85,4 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates()
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(identity or None)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tracklag.operators.history import WEATHER_KEY
-from tracklag.operators.weather import DAY_ORDER, decode_answers, latest_days
-from tracklag.plans.weather import quarantine_answers
+from tracklag.operators.weather import DAY_ORDER, answer_rejects, decode_answers, latest_days
 from tracklag.schemas import DAILY_WEATHER, MEASURES
-from tracklag.session import materialize
+from tracklag.session import temporary_steps
 from tracklag.sources.inputs import stream_input
 from tracklag.sources.tables import KeyedTable
 from tracklag.streaming.runner import catch_up
@@ -29,9 +28,10 @@ def ingest_weather(landing: str, work: Workspace) -> DataFrame:
     table = latest_weather(work)
 
     def take_batch(answers: DataFrame, label: str) -> None:
-        answers = materialize(answers)
-        quarantine_answers(answers.drop("daily").distinct(), work)
-        table.upsert(latest_days(answers), label)
+        with temporary_steps(work.spark) as save:
+            answers = save(answers)
+            work.quarantine("weather", answer_rejects(answers).distinct())
+            table.upsert(latest_days(answers), label)
 
     responses = stream_input(work.spark, landing, "weather_responses")
     catch_up(decode_answers(responses), work, "weather", take_batch)
