@@ -8,13 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.awkward import NOON, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tracklag.analytics.punctuality import station_day_means
+from tracklag.analytics.weather import wet_and_dry_by_category
 from tracklag.dataset import Dataset
 from tracklag.models import arrivals, attribution, late_runs, regimes, station_forecast
+from tracklag.models.bootstrap import rain_effect_intervals
 from tracklag.models.moments import Moments
 from tracklag.models.regression import WEATHER_TERMS
 from tracklag.models.training import HELD_OUT_FROM, saved_model_path
@@ -32,6 +35,10 @@ def mean_square(errors) -> float:
     return float(np.mean(np.square(errors.astype(float))))
 
 
+def stored_errors(work, name: str):
+    return work.table(f"models/{name}/backtest").read().drop("model_path")
+
+
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
     calls = frame("current_delays", folder).dropna()
     groups = {None: calls.delay_min, **dict(list(calls.groupby("station").delay_min))}
@@ -72,6 +79,36 @@ def test_interval_matches_an_ordinary_bootstrap(spark, larger):
     assert not found
 
 
+def daily_runs(spark, n_runs: int, delay: str, rain: str):
+    """One stop per run, as `delays` and `weather`, and a catalog that lists no train."""
+    days = spark.range(n_runs).selectExpr(
+        "string(id DIV 500) AS train_no",
+        "date_add(DATE '2023-01-01', int(id % 500)) AS run_date",
+        "0 AS station_pos",
+        f"double({delay}) AS delay_min",
+        f"double({rain}) AS precipitation_sum",
+    )
+    weather = days.selectExpr("train_no", "run_date AS obs_date", "precipitation_sum")
+    trains = small_frame(spark, [], "train_no string, category string")
+    return days.drop("precipitation_sum"), weather, trains
+
+
+def test_interval_over_fractional_delays_ignores_partitioning(spark):
+    delays, *others = daily_runs(spark, 6000, "id * 37 % 6000 / 100 + id % 2 * 5", "id % 2")
+    found, again = (
+        rain_effect_intervals(final_delays(delays).repartition(n), *others).first() for n in (1, 7)
+    )
+    assert found == pytest.approx(again)
+    spread = math.sqrt(2 * 60**2 / 12 / 3000)
+    bounds = found.effect - 1.96 * spread, found.effect + 1.96 * spread
+    assert (found.ci_low, found.ci_high) == pytest.approx(bounds, abs=0.2 * spread)
+
+
+def test_correlation_of_nearly_constant_values_is_accurate(spark):
+    tables = daily_runs(spark, 900, "1e6 + id % 3 / 1000", "1e5 - id % 3 / 1000")
+    assert wet_and_dry_by_category(*tables).first().correlation == pytest.approx(-1, abs=1e-6)
+
+
 def test_regression_matches_the_normal_equations(spark, folder):
     runs = frame("runs_with_weather", folder).dropna(subset=list(WEATHER_TERMS)).assign(one=1)
     design = runs[["one", *WEATHER_TERMS, "is_festival"]].to_numpy(float)
@@ -110,31 +147,41 @@ def test_classifier_beats_the_late_share_and_scores_again_when_loaded(spark, lar
     assert_same_rows(again, predictions)
 
 
-def test_arrival_model_beats_carrying_the_delay_forward(spark, larger):
+def test_arrival_model_beats_carrying_the_delay_forward(spark, larger, work):
     stops = frame("current_delays", larger).sort_values("station_pos")
     last = stops.drop_duplicates(["train_no", "run_date"], keep="last")
     expected = stops.drop(last.index).merge(last, on=["train_no", "run_date"]).dropna()
     expected = expected[expected.run_date >= HELD_OUT_FROM]
-    found = models.arrival_delay_prediction(spark, larger).toArrow()
+    found = models.arrival_delay_prediction(spark, larger, work.folder).toArrow()
     columns = ["train_no", "run_date", "station_pos_x", "delay_min_x", "delay_min_y"]
     assert_same_rows(found.select(range(5)), expected[columns].itertuples(index=False))
     found = found.to_pandas()
     baseline = mean_square(found.delay_min - found.arrival_delay)
     assert found.predicted_delay.notna().all()
-    assert mean_square(found.predicted_delay - found.arrival_delay) <= 0.97**2 * baseline
+    error = mean_square(found.predicted_delay - found.arrival_delay)
+    assert error <= 0.97**2 * baseline
+    assert_same_rows(stored_errors(work, "arrivals"), [(len(found), error, baseline)])
+
+    data = Dataset(spark, larger)
+    features = arrivals.arrival_features(data.delays(), data.weather())
+    held_out = features.where(F.col("run_date") >= HELD_OUT_FROM).dropna(subset="arrival_delay")
+    model = LinearRegressionModel.load(saved_model_path(work, "arrivals"))
+    assert_same_rows(arrivals.score_arrivals(held_out, model), found.itertuples(index=False))
 
 
-def test_forecast_beats_the_stations_average(spark, larger):
+def test_forecast_beats_the_stations_average(spark, larger, work):
     calls = frame("current_delays", larger).dropna()
     days = calls.groupby(["station", "run_date"]).delay_min.mean().reset_index()
     learned = days[days.run_date < HELD_OUT_FROM].groupby("station").delay_min
     expected = days[(days.run_date >= HELD_OUT_FROM) & (days.station.map(learned.size()) >= 14)]
-    found = models.station_delay_forecast(spark, larger).toArrow()
+    found = models.station_delay_forecast(spark, larger, work.folder).toArrow()
     assert_same_rows(found.drop_columns("forecast_delay"), expected.itertuples(index=False))
     found = found.to_pandas()
     baseline = mean_square(found.station.map(learned.mean()) - found.mean_delay)
     assert found.forecast_delay.notna().all()
-    assert mean_square(found.forecast_delay - found.mean_delay) <= 0.98**2 * baseline
+    error = mean_square(found.forecast_delay - found.mean_delay)
+    assert error <= 0.98**2 * baseline
+    assert_same_rows(stored_errors(work, "station_forecast"), [(len(found), error, baseline)])
 
 
 def test_features_do_not_see_the_future(spark, awkward):

@@ -10,11 +10,13 @@ from statistics import fmean
 
 import pytest
 
+from tests.awkward import DAYS, NOON, write_tables
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tracklag.operators import graph
+from tracklag.operators.joins import partners
 from tracklag.operators.similarity import similar_sets
 from tracklag.queries import network
-from tracklag.session import checkpoint, small_frame
+from tracklag.session import small_frame
 
 
 def components(nodes, links) -> set[frozenset]:
@@ -82,16 +84,52 @@ def test_paths_do_not_circle_over_free_links(spark):
     assert_shortest_paths(found, 0, links)
 
 
-def test_paths_along_long_lines_and_rings_take_few_iterations(spark, monkeypatch):
+@pytest.fixture
+def frontiers(monkeypatch) -> list[int]:
+    """The number of nodes that make offers, for each round of a search for paths."""
+    sizes, relax = [], graph._relax
+    monkeypatch.setattr(graph, "_relax", lambda *a: sizes.append(a[0].count()) or relax(*a))
+    return sizes
+
+
+def test_paths_along_long_lines_and_rings_take_few_iterations(spark, frontiers):
     rng = random.Random(4)
     line = [(n, n + 1) for n in range(600)]
     ring = [(1000 + n, 1000 + (n + 1) % 5) for n in range(5)]
     ends = [*line, *((b, a) for a, b in line if a % 50), (400, 100), (0, 500), *ring]
     links = {link: rng.choice([0.0, 0.0, 0.1, 0.2, 0.3]) for link in ends} | {(0, 500): 999.0}
-    states = []
-    monkeypatch.setattr(graph, "checkpoint", lambda rows: states.append(rows) or checkpoint(rows))
     assert_shortest_paths(paths_from_zero(spark, links), 0, links)
-    assert len(states) <= 30
+    assert len(frontiers) <= 5
+
+
+def test_paths_through_a_mesh_visit_only_its_junctions(spark, frontiers):
+    rng, side = random.Random(6), 21
+    grid = [(x, y) for x in range(side) for y in range(0, side, 4)]
+    ends = [(x * side + y, (x + 1) * side + y) for x, y in grid if x + 1 < side]
+    ends += [(y * side + x, y * side + x + 1) for x, y in grid if x + 1 < side]
+    ends += [(b, a) for a, b in ends if rng.random() < 0.9]
+    links = {link: rng.choice([0.0, 0.25, 1 / 3, 7.5]) for link in ends}
+    found = paths_from_zero(spark, links)
+    assert_shortest_paths(found, 0, links)
+    assert len(frontiers) > 8 and sum(frontiers) < len(found) / 3
+
+
+def test_trains_on_one_long_line_are_paired_once(spark, tmp_path, monkeypatch):
+    rng, members = random.Random(7), []
+    history = [
+        (str(train), day, at, f"S{at + train % 3 * 10}", rng.random() * 50, row_pos, NOON)
+        for train in range(24)
+        for row_pos, day in enumerate(DAYS[train : train + 40])
+        for at in range(15)
+    ]
+    folder = write_tables(tmp_path, delay_history=history)
+    monkeypatch.setattr(
+        "tracklag.analytics.network.partners",
+        lambda rows, *others: members.append(rows.count()) or partners(rows, *others),
+    )
+    found = network.train_pair_correlation(spark, folder)
+    assert_same_rows(found, sql_rows("train_pair_correlation", folder))
+    assert found.count() > 100 and members[0] <= 3 * 24
 
 
 def test_least_delay_paths(spark, folder):

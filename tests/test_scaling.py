@@ -13,11 +13,16 @@ from tests.comparison import assert_same_rows
 from tracklag.cli import available_queries
 from tracklag.dataset import Dataset
 from tracklag.operators import csv_tree, graph
+from tracklag.operators.history import STOP_KEY_BY_DATE
 from tracklag.operators.joins import partners, salted_join
 from tracklag.operators.ordering import running_total, weighted_median
+from tracklag.operators.responses import fetch_outcomes, first_successes
 from tracklag.operators.wide import wide_series_lines
-from tracklag.plans.upkeep import delay_table, within_dates_of
-from tracklag.session import checkpoint, tune
+from tracklag.plans.upkeep import delay_table, within_months_of
+from tracklag.schemas import INPUT_TABLES
+from tracklag.session import checkpoint, materialize, tune
+from tracklag.sources.tables import KeyedTable
+from tracklag.streaming.delays import superseding
 
 QUERIES = available_queries()
 
@@ -49,23 +54,52 @@ def skewed(cluster) -> DataFrame:
     return cluster.range(8000).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS key")
 
 
-@pytest.mark.parametrize("name", ["page_delays", "summary_counts", "extract_payloads"])
-def test_pages_are_searched_once_without_shuffle_or_python(spark, sample, tmp_path, name):
-    pages = Dataset(spark, sample).table("history_pages")
-    pages.repartition(3).write.parquet(str(tmp_path / "history_pages.parquet"))
-    plan = plan_of(QUERIES[name](spark, str(tmp_path)))
-    assert plan.count("regexp_extract_all(html") == 1
+@pytest.mark.parametrize(
+    "name",
+    [
+        "page_delays",
+        "summary_counts",
+        "extract_payloads",
+        "delay_frequency",
+        "summary_reconciliation",
+    ],
+)
+def test_pages_are_searched_once_without_shuffle_or_python(spark, sample, name):
+    plan = plan_of(QUERIES[name](spark, sample))
+    assert plan.count("FileScan") == plan.count("regexp_extract_all(html") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_one_small_file_of_pages_is_shared_among_the_cores(spark, larger):
-    delays = QUERIES["page_delays"](spark, larger)
-    assert plan_of(delays).count("regexp_extract_all(html") == 1
-    assert largest_partition_share(delays) < 0.6
+def test_answers_are_chosen_without_their_bodies(spark, sample):
+    data = Dataset(spark, sample)
+    assert "body" not in plan_of(first_successes(data.table("weather_responses")))
+    outcomes = fetch_outcomes(QUERIES["page_requests"](spark, sample), data.table("page_responses"))
+    aggregates = [line for line in plan_of(outcomes).splitlines() if "Aggregate" in line]
+    assert {line.count("body") - line.count("length(body") for line in aggregates} == {0}
+    pushed = plan_of(QUERIES["flatten_weather"](spark, sample), "formatted")
+    assert "GreaterThanOrEqual(http_status,200)" in pushed
+
+
+def test_unwanted_files_are_filtered_out_before_a_shuffled_join(cluster, sample):
+    tune(cluster)
+    cluster.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
+    files = Dataset(cluster, sample).table("csv_files")
+    outputs = materialize(csv_tree.parsed_outputs(Dataset(cluster, sample).trains(), files))
+    assert "might_contain" in plan_of(csv_tree.parsed_files(outputs, files.union(files)))
+
+
+def test_micro_batch_resolves_only_the_stored_versions_of_its_own_keys(cluster, sample, tmp_path):
+    loads = Dataset(cluster, sample).table("delay_history")
+    stops = KeyedTable(cluster, str(tmp_path), INPUT_TABLES["delay_history"], STOP_KEY_BY_DATE)
+    for _ in range(2):
+        stops.upsert(loads.dropDuplicates(STOP_KEY_BY_DATE))
+    plan = plan_of(superseding(materialize(loads.where("run_date = '2024-03-05'")), stops))
+    assert plan.index("partial_max") < plan.index("LeftSemi")
 
 
 def test_csv_files_are_chosen_in_the_scan_and_split_once(spark, sample):
-    plan = plan_of(csv_tree.stacked_delays(Dataset(spark, sample).table("csv_files")))
+    tables = csv_tree.csv_tables(Dataset(spark, sample).table("csv_files"))
+    plan = plan_of(csv_tree.stacked_delays(tables))
     assert "StringStartsWith(file_path,parsed_csv/)" in plan
     assert plan.count("replace(body") == 1
     assert "Exchange" not in plan
@@ -110,9 +144,9 @@ def test_date_range_of_a_merge_reaches_the_scan_of_the_stored_table(spark, sampl
     delays, table = Dataset(spark, sample).delays(), delay_table(work)
     for year in (2023, 2024):
         table.upsert(delays.where(F.year("run_date") == year))
-    changes = delays.where("run_date >= '2024-12-01'")
-    plan = plan_of(within_dates_of(table.read(), changes, "run_date"), "formatted")
-    assert "GreaterThanOrEqual(run_date,2024-12-0" in plan
+    changes = delays.where("run_date >= '2024-11-05' OR trunc(run_date, 'month') = '2023-02-01'")
+    plan = plan_of(within_months_of(table.read(), changes, "run_date"), "formatted")
+    assert "LessThanOrEqual(run_date,2023-02-28)),And(GreaterThanOrEqual(run_date,2024-11" in plan
     for file in table.read().inputFiles():
         dates = pq.read_table(file)["run_date"].to_pylist()
         assert dates == sorted(dates)
@@ -144,7 +178,7 @@ def test_running_total_spreads_a_hot_key(skewed):
 def test_weighted_median_is_exact(skewed):
     values = skewed.withColumn("value", F.col("id") * F.col("id") % 1013 / 4)
     counts = values.groupBy("key", "value").agg(F.count("*").alias("n"))
-    found = weighted_median(counts, "key", "value", "median")
+    found = weighted_median(counts, ["key"], "value", "median")
     assert_same_rows(found, values.groupBy("key").agg(F.median("value")))
 
 

@@ -36,19 +36,15 @@ def station_outliers(delays: DataFrame, threshold: float = 10) -> DataFrame:
     Both medians are exact. They come from counts per station and value, so the rows of a hub are
     never sorted or held in one place. The deviation counts as at least one minute.
     """
-    calls = materialize(reported(delays))
+    calls, deviation = materialize(reported(delays)), F.col("delay_min") - F.col("median_delay")
     counts = materialize(calls.groupBy("station", "delay_min").agg(F.count("*").alias("n")))
-    medians = materialize(weighted_median(counts, "station", "delay_min", "median_delay"))
-
-    deviation = F.col("delay_min") - F.col("median_delay")
+    medians = weighted_median(counts, ["station"], "delay_min", "median_delay")
     distances = materialize(
         salted_join(counts, medians, ["station"], ["delay_min"])
-        .groupBy("station", F.abs(deviation).alias("distance"))
+        .groupBy("station", "median_delay", F.abs(deviation).alias("distance"))
         .agg(F.sum("n").alias("n"))
     )
-    norms = materialize(
-        medians.join(weighted_median(distances, "station", "distance", "mad"), "station")
-    )
+    norms = weighted_median(distances, ["station", "median_delay"], "distance", "mad")
     score = deviation / F.greatest("mad", F.lit(1.0))
     return (
         salted_join(calls, norms, ["station"], ["train_no", "run_date"])

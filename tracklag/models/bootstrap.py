@@ -1,16 +1,17 @@
 """A resampled interval around the extra delay on wet days."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.analytics.weather import with_category
 from tracklag.functions.measures import is_wet
 from tracklag.operators.history import with_weather
+from tracklag.operators.joins import salted_join
 from tracklag.session import materialize
 
-_TOTALS = "category string, wet boolean, replicate int, n bigint, total double"
+_DELAYS_PER_BLOCK = 1000
 
 
 def rain_effect_intervals(
@@ -28,28 +29,36 @@ def rain_effect_intervals(
     that share a delay are drawn at once, as Poisson(n).
     """
     rated = with_weather(runs, weather.dropna(subset="precipitation_sum"), "inner")
+    # Wrapped in an array, the null category joins like any other.
     counts = materialize(
         with_category(rated, trains)
-        .groupBy("category", is_wet().alias("wet"), "final_delay")
+        .groupBy(F.array("category").alias("category"), is_wet().alias("wet"), "final_delay")
         .agg(F.count("*").alias("n"))
     )
-    observed = (
+    observed = materialize(
         counts.withColumn("total", F.col("n") * F.col("final_delay"))
         .groupBy("category")
-        .agg(_side("n", True).alias("n_wet"), _side("n", False).alias("n_dry"), _effect())
+        .agg(
+            _side("n", True).alias("n_wet"),
+            _side("n", False).alias("n_dry"),
+            _effect(),
+            F.ceil(F.count("*") / _DELAYS_PER_BLOCK).alias("n_blocks"),
+        )
         .where((F.col("n_wet") >= min_runs) & (F.col("n_dry") >= min_runs))
     )
+    qualified = salted_join(counts, observed, ["category"], ["final_delay"])
     bounds = (
-        _resampled_totals(counts, replicates, seed)
+        _resampled_totals(qualified, replicates, seed)
         .groupBy("category", "replicate")
         .agg(_effect())
-        .groupBy(F.col("category").alias("resampled"))
+        .groupBy("category")
         .agg(
             F.percentile("effect", 0.025).alias("ci_low"),
             F.percentile("effect", 0.975).alias("ci_high"),
         )
     )
-    return observed.join(bounds, F.col("category").eqNullSafe(F.col("resampled"))).drop("resampled")
+    intervals = observed.drop("n_blocks").join(bounds, "category")
+    return intervals.withColumn("category", F.col("category")[0])
 
 
 def _side(value: str, wet: bool) -> Column:
@@ -62,28 +71,27 @@ def _effect() -> Column:
 
 
 def _resampled_totals(counts: DataFrame, replicates: int, seed: int) -> DataFrame:
-    def resample(batches):
-        for batch in batches:
-            for _, group in batch.groupby(["category", "wet"], dropna=False):
-                n, total = np.zeros(replicates, np.int64), np.zeros(replicates)
-                for row in group.itertuples():
-                    drawn = np.random.default_rng(row.row_seed).poisson(row.n, replicates)
-                    n += drawn
-                    total += drawn * row.final_delay
-                yield pd.DataFrame(
-                    {
-                        "category": group["category"].iloc[0],
-                        "wet": group["wet"].iloc[0],
-                        "replicate": np.arange(replicates, dtype=np.int32),
-                        "n": n,
-                        "total": total,
-                    }
-                )
+    """Each replicate's `n` runs and their `total` delay, per block of distinct delays."""
 
-    # Seeded by its own content, a row draws the same on any partitioning and in a retried task.
-    row_hash = F.xxhash64(F.lit(seed), "category", "wet", "final_delay")
-    seeded = counts.withColumn("row_seed", F.shiftrightunsigned(row_hash, 1))
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
-    order = ["category", "wet", "final_delay"]
-    spread = seeded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return spread.mapInPandas(resample, _TOTALS)
+    @F.arrow_udf("n array<bigint>, total array<double>")
+    def resample(blocks: pa.Array, seeds: pa.Array) -> pa.Array:
+        sizes, totals = [], []
+        for block, block_seed in zip(blocks, seeds.to_pylist(), strict=True):
+            delays, n = (field.to_numpy() for field in block.values.flatten())
+            drawn = np.random.default_rng(block_seed).poisson(n, (replicates, len(n)))
+            sizes.append(drawn.sum(axis=1))
+            totals.append(drawn @ delays)
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(totals)], ["n", "total"])
+
+    # Made and seeded by its content, a block draws the same on any partitioning and in a retry.
+    keys = ["category", "wet", "block"]
+    blocks = (
+        counts.withColumn("block", F.pmod(F.xxhash64("final_delay"), "n_blocks"))
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys)
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(F.struct("final_delay", "n"))).alias("delays"))
+    )
+    block_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
+    each = F.posexplode_outer(F.arrays_zip("sums.n", "sums.total")).alias("replicate", "drawn")
+    resampled = blocks.withColumn("sums", resample("delays", block_seed)).select(*keys, each)
+    return resampled.select("category", "wet", "replicate", "drawn.*")

@@ -5,14 +5,17 @@ join shuffles both its sides afresh, so adaptive execution can split a hub's par
 iteration is saved to the shared folder, so a lost executor costs at most that iteration.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.operators.joins import salted_join
-from tracklag.session import checkpoint, materialize
+from tracklag.session import Save, checkpoint, materialize, temporary_steps
 
 # Unlike doubles, decimals add up to the same in any order, so a shortcut ties with its parts.
 _COST = "decimal(37,16)"
+_TABLES_PER_MERGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,18 +25,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one of low hash until no link is left. The number of iterations is logarithmic in the number of
     nodes, however long the lines are. The label is one of the component's nodes.
     """
-    links = materialize(_simple_links(edges))
-    merges = []
-    while not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(merges)))
-        merges.append(leaders)
-        contracted = _follow(_follow(links, "src", leaders), "dst", leaders)
-        links = materialize(_simple_links(contracted))
+    with temporary_steps(edges.sparkSession) as save:
+        links = save(_simple_links(edges))
+        merges = []
+        while not links.isEmpty():
+            leaders = save(_choose_leaders(links, seed=len(merges)))
+            merges.append(leaders)
+            links = save(_simple_links(_follow(_follow(links, "src", leaders), "dst", leaders)))
 
-    labels = merges.pop() if merges else links.toDF("node", "leader")
-    for leaders in reversed(merges):
-        labels = _follow(leaders, "leader", labels)
-    return materialize(labels.select("node", F.col("leader").alias("component")))
+        labels = merges.pop() if merges else links.toDF("node", "leader")
+        for leaders in reversed(merges):
+            labels = _follow(leaders, "leader", labels)
+        return materialize(labels.select("node", F.col("leader").alias("component")))
 
 
 def _simple_links(edges: DataFrame) -> DataFrame:
@@ -69,78 +72,93 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every `node` that `sources` reach over distinct edges of non-negative `weight`.
 
     Returns the least total `cost`, the fewest `links` of any path, and the `previous` node on a
-    cheapest path. Only nodes that have just improved make offers (Bellman-Ford). Of equally cheap
-    paths the shorter wins, so following `previous` cannot circle over edges that cost nothing.
+    cheapest path. Of equally cheap paths the shorter wins, so following `previous` cannot circle
+    over edges that cost nothing.
+
+    Bellman-Ford runs over the junctions alone, and the lines between them are filled in afterwards.
+    A round regroups only the nodes that get an offer, and writes only those that improve.
     """
-    spans = _with_shortcuts(edges)
-
-    def labels(cost: Column, steps: Column, previous: Column, links: Column, is_new: bool):
-        # An offer must be strictly better to count, since a standing label sorts before it.
-        new = F.lit(is_new).alias("is_new")
-        path = cost.cast(_COST).alias("cost"), steps.alias("steps"), new, previous.alias("previous")
-        return F.struct(*path).alias("cheap"), F.struct(links.alias("links"), new).alias("short")
-
-    cost, steps, previous = (F.col(f"cheap.{name}") for name in ("cost", "steps", "previous"))
-    links, length, zero = F.col("short.links"), F.col("length"), F.lit(0)
-    standing = labels(cost, steps, previous, links, is_new=False)
-    offered = labels(cost + F.col("weight"), steps + length, F.col("via"), links + length, True)
-    best = [F.min(name).alias(name) for name in ("cheap", "short")]
-
-    nowhere = F.lit(None).cast(sources.schema["node"].dataType)
-    state = checkpoint(sources.select("node", *labels(zero, zero, nowhere, zero, is_new=True)))
-    while not (frontier := state.where("cheap.is_new OR short.is_new")).isEmpty():
-        offers = frontier.join(spans, F.col("node") == F.col("src")).select("dst", *offered)
-        state = checkpoint(state.select("node", *standing).union(offers).groupBy("node").agg(*best))
-    return state.select("node", cost.cast("double").alias("cost"), links, previous)
-
-
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    """The edges, and spans of 2, 4, 8... edges wherever a line runs on without a branch.
-
-    With these a line is crossed in logarithmically many iterations. A span leaves `src` towards
-    `first`, reaches `dst` by way of `via` and can only go on to `onward`. Each edge starts at most
-    one span of each `length`.
+    with temporary_steps(edges.sparkSession) as save:
+        sources = save(sources)
+        spans = _spans_from_junctions(edges, sources, save)
+        zero, nowhere = F.lit(0), F.lit(None).cast(sources.schema["node"].dataType)
+        improved = sources.select("node", *_labels(zero, zero, nowhere, zero, is_new=True))
+
+        labelled, n_rounds = [], 0
+        while not improved.isEmpty():
+            labelled.append(improved)
+            # Tables of labels are merged like the digits of a counter, so few are ever open.
+            carry = n_rounds = n_rounds + 1
+            while carry % _TABLES_PER_MERGE == 0:
+                merged = save(_best(_standing(labelled[-_TABLES_PER_MERGE:])))
+                labelled[-_TABLES_PER_MERGE:], carry = [merged], carry // _TABLES_PER_MERGE
+            improved = save(_relax(improved, spans.where("reaches_junction"), _standing(labelled)))
+
+        junctions = _best(_standing(labelled))
+        nodes = junctions.union(_best(_offers(junctions, spans.where("NOT reaches_junction"))))
+        cost = F.col("cheap.cost").cast("double").alias("cost")
+        return materialize(nodes.select("node", cost, "short.links", "cheap.previous"))
+
+
+def _labels(cost: Column, steps: Column, previous: Column, links: Column, is_new: bool):
+    """A node's cheapest and shortest way. A standing label sorts before an equally good offer."""
+    new = F.lit(is_new).alias("is_new")
+    path = cost.cast(_COST).alias("cost"), steps.alias("steps"), new, previous.alias("previous")
+    return F.struct(*path).alias("cheap"), F.struct(links.alias("links"), new).alias("short")
+
+
+def _standing(tables: list[DataFrame]) -> DataFrame:
+    fields = map(F.col, ["cheap.cost", "cheap.steps", "cheap.previous", "short.links"])
+    return reduce(DataFrame.union, tables).select("node", *_labels(*fields, is_new=False))
+
+
+def _offers(labels: DataFrame, spans: DataFrame) -> DataFrame:
+    fields = "cheap.cost + weight", "cheap.steps + length", "via", "short.links + length"
+    onward = labels.join(spans, F.col("node") == F.col("src"))
+    return onward.select(F.col("dst").alias("node"), *_labels(*map(F.expr, fields), is_new=True))
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(*(F.min(name).alias(name) for name in ("cheap", "short")))
+
+
+def _relax(frontier: DataFrame, spans: DataFrame, standing: DataFrame) -> DataFrame:
+    offers = _offers(frontier, spans)
+    challenged = standing.join(offers.select("node").distinct(), "node", "left_semi")
+    return _best(challenged.union(offers)).where("cheap.is_new OR short.is_new")
+
+
+def _spans_from_junctions(edges: DataFrame, sources: DataFrame, save: Save) -> DataFrame:
+    """Each edge, from `via` to `dst`, extended backwards along its line to a junction `src`.
+
+    A junction is a source, or a node without exactly two neighbours. A span that has not reached
+    one knows the node `behind` it and doubles its length with every round.
     """
-    edges = materialize(edges.where("src != dst").select("src", "dst", F.col("weight").cast(_COST)))
-    both_ways = edges.select("dst", F.col("src").alias("other")).union(edges.select("src", "dst"))
-    unbranched = (
+    edges = save(edges.where("src != dst").select("src", "dst", F.col("weight").cast(_COST)))
+    both_ways = edges.select("src", "dst").union(edges.select("dst", "src")).toDF("node", "other")
+    on_lines = save(
         both_ways.distinct()
-        .groupBy("dst")
+        .groupBy("node")
         .agg(F.count("*").alias("n"), F.min("other").alias("low"), F.max("other").alias("high"))
         .where("n = 2")
+        .join(sources, "node", "left_anti")
     )
-    spans = materialize(
-        edges.join(unbranched, "dst", "left").selectExpr(
-            "src",
-            "dst AS first",
-            "src AS via",
-            "dst",
-            "if(src = low, high, low) AS onward",
-            "weight",
-            "1 AS length",
+    spans = save(
+        edges.join(on_lines, F.col("src") == F.col("node"), "left").selectExpr(
+            "if(dst = low, high, low) behind", "src", "src via", "dst", "weight", "1 length"
         )
     )
-    every_length = spans
     # A ring could be doubled for ever, but no useful span is longer than there are edges.
     for _ in range(edges.count().bit_length()):
-        continued = F.expr("a.dst = b.src AND a.onward = b.first")
-        spans = materialize(
-            spans.alias("a")
-            .join(spans.alias("b"), continued)
-            .selectExpr(
-                "a.src",
-                "a.first",
-                "b.via",
-                "b.dst",
-                "b.onward",
-                f"CAST(a.weight + b.weight AS {_COST}) AS weight",
-                "a.length + b.length AS length",
-            )
-        )
-        if spans.isEmpty():
+        if (unfinished := spans.dropna(subset="behind")).isEmpty():
             break
-        every_length = every_length.union(spans)
-    return materialize(every_length)
+        leads_to = F.expr("a.via = b.behind AND a.dst = b.src")
+        sums = f"CAST(a.weight + b.weight AS {_COST})", "a.length + b.length"
+        joined = unfinished.alias("b").join(spans.alias("a"), leads_to)
+        doubled = joined.selectExpr("a.behind", "a.src", "b.via", "b.dst", *sums)
+        spans = save(spans.where("behind IS NULL").union(doubled))
+    ends = spans.where("behind IS NULL").join(on_lines, F.col("dst") == F.col("node"), "left")
+    return save(ends.select(*spans.columns, F.col("node").isNull().alias("reaches_junction")))
 
 
 def page_rank(

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklag.operators.joins import salted_join
 from tracklag.session import materialize
 
 
@@ -46,34 +45,42 @@ def running_total(
     large key spanning many. Each range is summed alone and then shifted by the ranges before it.
     Keys must not be null, and `order` must be unique within a key.
     """
+    summed = _with_totals(rows, keys, order, weight)
+    return summed.select(*rows.columns, F.col("_so_far").alias(name))
+
+
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
+) -> DataFrame:
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumns(
             {"_range": F.spark_partition_id(), "_weight": weight}
         )
     )
-    piece = [*keys, "_range"]
-    across_ranges = Window.partitionBy(*keys).orderBy("_range")
+    piece, of_key = [*keys, "_range"], Window.partitionBy(*keys)
     offsets = (
         ranged.groupBy(*piece)
         .agg(F.sum("_weight").alias("_sum"))
-        .select(*piece, (F.sum("_sum").over(across_ranges) - F.col("_sum")).alias("_offset"))
+        .select(
+            *piece,
+            (F.sum("_sum").over(of_key.orderBy("_range")) - F.col("_sum")).alias("_offset"),
+            F.sum("_sum").over(of_key).alias("_in_all"),
+        )
     )
     within_range = Window.partitionBy(*piece).orderBy(*order)
-    total = F.sum("_weight").over(within_range) + F.col("_offset")
-    return ranged.join(offsets, piece).select(*rows.columns, total.alias(name))
+    so_far = F.sum("_weight").over(within_range) + F.col("_offset")
+    return ranged.join(offsets, piece).withColumn("_so_far", so_far)
 
 
-def weighted_median(counts: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact median per key, from one row per key and distinct value with its count `n`."""
-    ranked = running_total(counts, [key], [value], F.col("n"), "_rank")
-    sizes = counts.groupBy(key).agg(F.sum("n").alias("_size"))
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_rank") >= rank, F.col(value)))
+        return F.min(F.when(F.col("_so_far") >= rank, F.col(value)))
 
-    middle = (F.col("_size") + 1) / 2
+    middle = (F.col("_in_all") + 1) / 2
     median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
-    return salted_join(ranked, sizes, [key], [value]).groupBy(key).agg(median.alias(name))
+    return _with_totals(counts, keys, [value], F.col("n")).groupBy(*keys).agg(median.alias(name))
 
 
 def stretch_of_days(key: str, date: str) -> Column:
