@@ -2,17 +2,19 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklag.analytics.punctuality import segment_gains
-from tracklag.functions.measures import correlation, delay_totals, month_start
+from tracklag.functions.evaluation import with_computed
+from tracklag.functions.measures import correlation, delay_totals, is_late, mean_where, month_start
 from tracklag.operators.graph import connected_components, page_rank, shortest_paths
 from tracklag.operators.history import RUN_KEY, departures, final_delay
 from tracklag.operators.joins import partners, salted_join
-from tracklag.operators.ordering import stretch_of_days
+from tracklag.operators.ordering import first_per_key, stretch_of_days
 from tracklag.operators.similarity import similar_sets
 from tracklag.session import materialize
+from tracklag.sources.tables import fingerprint
 
 _AS_EDGE = {"from_station": "src", "to_station": "dst"}
 
@@ -109,29 +111,63 @@ def track_sharing_correlations(delays: DataFrame, min_days: int = 30) -> DataFra
     """How the final delays of two trains go together, for trains that share a stretch of track.
 
     Trains are matched on links, never on stations, and only if they have enough runs to qualify.
-    A pair then meets its delays once, however many links it shares, and a month to a row.
+    Each takes its series along. A pair is worked out at the first link that it shares, within its
+    own row, so nothing that grows with the pairs is ever shuffled.
     """
-    packed = materialize(_train_months(delays))
-    months = packed.select("train_no", "month_start", "delays")
-    n_runs = F.sum(F.array_size(F.array_compact("delays"))).over(Window.partitionBy("train_no"))
-    links = materialize(
-        packed.withColumn("n_runs", n_runs)
+    trains = materialize(
+        _train_months(delays)
+        .groupBy("train_no")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("links"))).alias("links"),
+            F.map_from_entries(F.collect_list(F.struct("month_start", "delays"))).alias("months"),
+            F.sum(F.array_size(F.array_compact("delays"))).alias("n_runs"),
+        )
         .where(F.col("n_runs") >= min_days)
-        .select("train_no", F.inline("links"))
-        .distinct()
-    )
-    return (
-        partners(links, ["low", "high"], "train_no")
-        .select(F.col("a.train_no").alias("train_a"), F.col("b.train_no").alias("train_b"))
-        .distinct()
-        .join(months.toDF("train_a", "month_start", "delay_a"), "train_a")
-        .join(months.toDF("train_b", "month_start", "delay_b"), ["train_b", "month_start"])
-        .select("train_a", "train_b", F.inline(F.arrays_zip("delay_a", "delay_b")))
-        .dropna()
-        .groupBy("train_a", "train_b")
-        .agg(F.count("*").alias("n_days"), correlation("delay_a", "delay_b").alias("correlation"))
-        .where(F.col("n_days") >= min_days)
     )
+    members = materialize(
+        _telling_links(trains.select("train_no", F.explode("links").alias("link")))
+        .groupBy("train_no")
+        .agg(F.sort_array(F.collect_list("link")).alias("links"))
+        .join(trains.select("train_no", "months"), "train_no")
+    ).select("*", F.posexplode("links").alias("place", "link"))
+
+    members = members.selectExpr("train_no", "link", "months", "slice(links, 1, place) AS earlier")
+    met_before = F.arrays_overlap("a.earlier", "b.earlier")
+    pairs = partners(members, ["link"], "train_no").where(~met_before)
+    compared = with_computed(pairs, found=_compare_series(F.col("a.months"), F.col("b.months")))
+    found = compared.selectExpr("a.train_no AS train_a", "b.train_no AS train_b", "found.*")
+    return found.where(F.col("n_days") >= min_days)
+
+
+def _telling_links(uses: DataFrame) -> DataFrame:
+    """Rename each shared `link` after its set of trains, so that a whole line becomes one link."""
+    hashes = (fingerprint(F.xxhash64(F.lit(seed), "train_no")) for seed in range(2))
+    name = F.md5(F.concat(*hashes)).alias("name")
+    names = uses.groupBy("link").agg(name, F.count("*").alias("n"))
+    named = salted_join(uses, names.where("n > 1"), ["link"], ["train_no"])
+    return named.select("train_no", F.col("name").alias("link")).distinct()
+
+
+def _compare_series(left: Column, right: Column) -> Column:
+    """The common `n_days` of two maps from month to daily delays, and their `correlation`."""
+
+    def common_days(month: Column) -> Column:
+        days = F.arrays_zip(left[month].alias("x"), right[month].alias("y"))
+        return F.filter(days, lambda day: day["x"].isNotNull() & day["y"].isNotNull())
+
+    def add(sums: Column, day: Column) -> Column:
+        # Welford's update, under which a constant series has no spread at all.
+        n, dx, dy = sums[0] + 1, day["x"] - sums[1], day["y"] - sums[2]
+        products = enumerate([dx * dx, dy * dy, dx * dy], 3)
+        spreads = (sums[at] + product * sums[0] / n for at, product in products)
+        return F.array(n, sums[1] + dx / n, sums[2] + dy / n, *spreads)
+
+    def finish(sums: Column) -> Column:
+        pearson = F.try_divide(sums[5], F.sqrt(sums[3] * sums[4]))
+        return F.struct(sums[0].cast("bigint").alias("n_days"), pearson.alias("correlation"))
+
+    months = F.array_intersect(F.map_keys(left), F.map_keys(right))
+    return F.aggregate(F.flatten(F.transform(months, common_days)), F.lit([0.0] * 6), add, finish)
 
 
 def _train_months(delays: DataFrame) -> DataFrame:
@@ -158,3 +194,42 @@ def similar_trains(delay_history: DataFrame, threshold: Fraction = Fraction(7, 1
     served = delay_history.select(F.col("train_no").alias("owner"), F.col("station").alias("item"))
     pairs = similar_sets(served.distinct(), threshold)
     return pairs.withColumnsRenamed({"owner_a": "train_a", "owner_b": "train_b"})
+
+
+def knock_on_delays(delays: DataFrame, max_days: int = 7) -> DataFrame:
+    """How a train's departure delay follows the arrival of the train that came the other way.
+
+    A run's inbound run is the latest of another train, with the ends swapped, from 1 to `max_days`
+    earlier. Only a day's first two trains can be that, which keeps the join narrow on a busy route.
+    """
+    stop = F.struct("station_pos", "station", "delay_min")
+    runs = (
+        delays.groupBy(RUN_KEY)
+        .agg(F.min(stop).alias("start"), F.max(stop).alias("end"))
+        .where("start.station != end.station")
+    )
+    route_day = ["run_date", "origin", "destination"]
+    outbound = runs.select(*RUN_KEY, "start.station", "end.station", "start.delay_min")
+    in_turn = Window.partitionBy(route_day).orderBy("inbound_train_no")
+    inbound = (
+        runs.select(*RUN_KEY, "end.station", "start.station", "end.delay_min")
+        .toDF("inbound_train_no", *route_day, "arrival")
+        .withColumn("turn", F.row_number().over(in_turn))
+        .where("turn <= 2")
+        .withColumn("wait", F.explode(F.sequence(F.lit(1), F.lit(max_days))))
+        .withColumn("run_date", F.date_add("run_date", "wait"))
+    )
+    candidates = outbound.toDF("train_no", *route_day, "departure").join(inbound, route_day)
+    others = candidates.where("train_no != inbound_train_no")
+    return (
+        first_per_key(others, RUN_KEY, ["wait", "turn"])
+        .dropna(subset=["arrival", "departure"])
+        .groupBy("train_no", "inbound_train_no")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_if(is_late("arrival")).alias("n_late_inbound"),
+            mean_where(is_late("arrival"), "departure").alias("mean_after_late"),
+            mean_where(~is_late("arrival"), "departure").alias("mean_after_on_time"),
+            correlation("arrival", "departure").alias("correlation"),
+        )
+    )

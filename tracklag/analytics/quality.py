@@ -124,3 +124,88 @@ def interpolated_delays(delays: DataFrame) -> DataFrame:
         after["station_pos"].alias("after_pos"),
         (before["delay_min"] + climbed).alias("estimated_delay"),
     )
+
+
+def weekly_patterns(runs: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each train's regular `weekdays`, its runs against them, and its `declared_per_week`.
+
+    A weekday, from Monday as 1, is regular if the train ran on more than half of its dates between
+    the first run and the last.
+    """
+    per_weekday = F.array(*(F.count_if(F.weekday("run_date") == day) for day in range(7)))
+    trains = runs.groupBy("train_no").agg(
+        F.count("*").alias("n_running_days"),
+        F.weekday(F.min("run_date")).alias("first_weekday"),
+        F.date_diff(F.max("run_date"), F.min("run_date")).alias("span"),
+        per_weekday.alias("per_weekday"),
+    )
+
+    def weekday(n_runs: Column, day: Column) -> Column:
+        n_dates = F.floor((F.col("span") - F.pmod(day - F.col("first_weekday"), 7)) / 7) + 1
+        return F.struct((day + 1).alias("day"), n_runs.alias("runs"), n_dates.alias("dates"))
+
+    def total(field: str) -> Column:
+        return F.aggregate(f"regular.{field}", F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    regular = F.filter(F.transform("per_weekday", weekday), lambda w: 2 * w["runs"] > w["dates"])
+    return (
+        trains.withColumn("regular", regular)
+        .join(declared, "train_no", "left")
+        .select(
+            "train_no",
+            "n_running_days",
+            F.col("regular.day").alias("weekdays"),
+            (total("dates") - total("runs")).alias("n_missed"),
+            (F.col("n_running_days") - total("runs")).alias("n_extra"),
+            "declared_per_week",
+            (F.col("declared_per_week") == F.array_size("regular")).alias("frequency_matches"),
+        )
+    )
+
+
+def study_readiness(
+    summaries: DataFrame, delays: DataFrame, weather: DataFrame, trains: DataFrame
+) -> DataFrame:
+    """Per train, where the published tables fail to fit one another, and whether it is `ready`.
+
+    Each check gives rows that name a train and a `fact`, and one aggregate counts them all.
+    """
+
+    def sides(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        both = left.select("train_no", key, F.lit(True).alias("is_left")).union(
+            right.select("train_no", key, F.lit(False))
+        )
+        is_left = F.col("is_left")
+        return both.groupBy("train_no", key).agg(
+            F.bool_or(is_left).alias("in_left"), F.bool_or(~is_left).alias("in_right")
+        )
+
+    days = sides(delays, weather.withColumnRenamed("obs_date", "run_date"), "run_date")
+    stations = sides(summaries, delays, "station")
+    versions = delays.select(*STOP_KEY, "station", "delay_min").distinct().groupBy(STOP_KEY).count()
+    checks = [
+        (trains, "'listed'"),
+        (days, "CASE WHEN in_left THEN if(in_right, 'covered_day', 'bare_day') END"),
+        (stations, "CASE WHEN station IS NOT NULL AND in_left != in_right THEN 'unmatched' END"),
+        (versions, "CASE WHEN count > 1 THEN 'conflict' END"),
+    ]
+    facts = (rows.selectExpr("train_no", f"{fact} AS fact") for rows, fact in checks)
+
+    def n(*names: str) -> Column:
+        return F.count_if(F.col("fact").isin(*names))
+
+    n_faults = n("bare_day", "unmatched", "conflict")
+    is_ready = (n("listed") > 0) & (n("covered_day") > 0) & (n_faults == 0)
+    return (
+        reduce(DataFrame.union, facts)
+        .dropna(subset="train_no")
+        .groupBy("train_no")
+        .agg(
+            (n("listed") > 0).alias("listed"),
+            n("covered_day", "bare_day").alias("n_run_days"),
+            n("bare_day").alias("n_days_without_weather"),
+            n("unmatched").alias("n_unmatched_stations"),
+            n("conflict").alias("n_conflicts"),
+            is_ready.alias("ready"),
+        )
+    )

@@ -1,19 +1,19 @@
 """What the weather does to delays."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklag.functions.measures import (
     calls_where,
     correlation,
     delay_totals,
+    is_late,
     is_wet,
     lateness,
     mean_delay_where,
     mean_where,
     month_start,
     share,
-    varies,
 )
 from tracklag.operators.history import RUN_KEY, WEATHER_KEY, reported, with_weather
 from tracklag.operators.ordering import stretch_of_days
@@ -36,39 +36,21 @@ def study_table(delays: DataFrame, weather: DataFrame) -> DataFrame:
 def wet_and_dry_by_category(delays: DataFrame, weather: DataFrame, trains: DataFrame) -> DataFrame:
     """Per train category: calls and mean delay on wet and dry days, and how delay follows rain.
 
-    All calls of a run share its weather, so they are summed per run before the two joins.
+    All calls of a run share its weather, so they pass the two joins as one row. They are unpacked
+    only for the final aggregate, whose centred moments stay accurate for nearly constant values.
     """
-    runs = (
-        reported(delays)
-        .groupBy(RUN_KEY)
-        .agg(
-            *delay_totals(),
-            F.sum(F.col("delay_min") ** 2).alias("total_squares"),
-            F.min("delay_min").alias("lowest"),
-            F.max("delay_min").alias("highest"),
-        )
-    )
+    runs = reported(delays).groupBy(RUN_KEY).agg(F.collect_list("delay_min").alias("delays"))
     rated = with_weather(runs, weather.dropna(subset="precipitation_sum"), "inner")
-
-    n, delay, rain = F.col("n_calls"), F.col("total_delay"), F.col("precipitation_sum")
-
-    def comoment(product: Column, first: Column, second: Column) -> Column:
-        return F.sum(product) - F.sum(first) * F.sum(second) / F.sum(n)
-
-    delay_spread = comoment(F.col("total_squares"), delay, delay)
-    rain_spread = comoment(n * rain * rain, n * rain, n * rain)
-    together = comoment(delay * rain, delay, n * rain)
-    pearson = F.try_divide(together, F.sqrt(delay_spread * rain_spread))
-    both_vary = varies(rain) & (F.min("lowest") < F.max("highest"))
     return (
         with_category(rated, trains)
+        .select("category", "precipitation_sum", F.explode("delays").alias("delay_min"))
         .groupBy("category")
         .agg(
-            calls_where(is_wet()).alias("n_wet"),
-            calls_where(~is_wet()).alias("n_dry"),
-            mean_delay_where(is_wet()).alias("wet_mean"),
-            mean_delay_where(~is_wet()).alias("dry_mean"),
-            F.when(both_vary, pearson).alias("correlation"),
+            F.count_if(is_wet()).alias("n_wet"),
+            F.count_if(~is_wet()).alias("n_dry"),
+            mean_where(is_wet(), "delay_min").alias("wet_mean"),
+            mean_where(~is_wet(), "delay_min").alias("dry_mean"),
+            correlation("delay_min", "precipitation_sum").alias("correlation"),
         )
     )
 
@@ -186,3 +168,38 @@ def wet_spells(
             mean_where(~during, "final_delay").alias("mean_after"),
         )
     )
+
+
+def recovery_curves(delays: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per kind of day, the Kaplan-Meier share of late spells that are `still_late` after `n_stops`.
+
+    A spell is an unbroken sequence of late reports on a run. It recovers at the next report, and is
+    censored at its own last one if there is none.
+    """
+    along_route, late = Window.partitionBy(RUN_KEY).orderBy("station_pos"), is_late("delay_min")
+    spells = (
+        reported(delays)
+        .withColumn("spell", F.count_if(~late).over(along_route))
+        .withColumn("next_pos", F.lead("station_pos").over(along_route))
+        .where(late)
+        .groupBy(*RUN_KEY, "spell")
+        .agg(
+            (F.max(F.coalesce("next_pos", "station_pos")) - F.min("station_pos")).alias("n_stops"),
+            F.bool_and(F.col("next_pos").isNotNull()).alias("recovered"),
+        )
+    )
+    kind = F.when(is_wet(), "wet").when(~is_wet(), "dry").otherwise("unknown")
+    of_kind = Window.partitionBy("weather_kind")
+    n_at_risk = F.sum(F.count("*")).over(of_kind.orderBy(F.desc("n_stops")))
+    still_late = F.product(1 - F.col("n_recovered") / F.col("n_at_risk"))
+    return (
+        with_weather(spells, weather)
+        .withColumn("weather_kind", kind)
+        .groupBy("weather_kind", "n_stops")
+        .agg(
+            n_at_risk.alias("n_at_risk"),
+            F.count_if("recovered").alias("n_recovered"),
+            F.count_if(~F.col("recovered")).alias("n_censored"),
+        )
+        .withColumn("still_late", still_late.over(of_kind.orderBy("n_stops")))
+    )

@@ -58,6 +58,13 @@ def wet_spell_delays(spark: SparkSession, folder: str) -> DataFrame:
     return weather.wet_spells(data.runs(), data.weather("precipitation_sum"))
 
 
+def delay_recovery_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """For how many stops a late train stays late, on wet days and on dry ones."""
+    data = Dataset(spark, folder)
+    rain = data.weather("precipitation_sum")
+    return weather.recovery_curves(data.delays(with_station=False), rain)
+
+
 def festival_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Each train's mean delay inside and outside the festivals."""
     data = Dataset(spark, folder)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tracklag.analytics import quality
 from tracklag.dataset import Dataset
+from tracklag.operators.catalog import declared_frequencies
 from tracklag.operators.history import current_delays, latest_origins, revised_delays, route_history
 from tracklag.operators.weather import answer_from_archive, daily_requests, located_origins
 from tracklag.plans import upkeep
 from tracklag.plans.exchange import export_series
-from tracklag.sources.inputs import read_for_parsing
 from tracklag.workspace import Workspace
 
 
@@ -25,7 +25,7 @@ def upsert_page_delays(spark: SparkSession, folder: str, output: str | None = No
     data, table = Dataset(spark, folder), upkeep.delay_table(Workspace.at(spark, output))
     if not table.exists():
         table.upsert(data.delays())
-    return upkeep.merge_page_delays(table, read_for_parsing(spark, folder, "history_pages")).rows
+    return upkeep.merge_page_delays(table, data.table("history_pages")).rows
 
 
 def append_missing_weather(
@@ -82,6 +82,12 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.coverage(data.delays(), data.trains())
 
 
+def running_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekdays on which each train runs, with missed and extra runs, beside the catalog."""
+    data = Dataset(spark, folder)
+    return quality.weekly_patterns(data.runs(), declared_frequencies(data.catalogs()))
+
+
 def interpolate_missing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for stops without a report, from the reports before and after on the same run."""
     return quality.interpolated_delays(Dataset(spark, folder).delays())

@@ -2,26 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklag.analytics.quality import study_readiness
 from tracklag.dataset import Dataset
 from tracklag.operators.csv_tree import labelled_cells
-from tracklag.operators.wide import gather_metrics
+from tracklag.operators.wide import every_metric
+from tracklag.plans import publish
+from tracklag.plans.exchange import export_files
 from tracklag.plans.fetch import fetch_pages
-from tracklag.plans.layers import raw_layer
+from tracklag.plans.layers import Layers, raw_layer
 from tracklag.plans.load import run_load
 from tracklag.plans.parse import extract_pages, parse_pages
-from tracklag.plans.publish import publish_tables, published, published_totals
 from tracklag.plans.weather import build_weather
 from tracklag.session import small_frame
-from tracklag.sources.files import write_files
-from tracklag.sources.inputs import read_for_parsing
+from tracklag.sources.inputs import read_input
 from tracklag.workspace import Workspace
 
 
+def _layers(spark: SparkSession, folder: str, output: str | None) -> Layers:
+    return Layers(Dataset(spark, folder), Workspace.at(spark, output))
+
+
 def full_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run all four stages and return the control totals of what they published."""
     work = Workspace.at(spark, output)
     run_load(spark, folder, work.folder)
-    return published_totals(work)
+    return publish.published_totals(work)
 
 
 def load_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -31,56 +36,64 @@ def load_rejects(spark: SparkSession, folder: str, output: str | None = None) ->
     return work.rejects()
 
 
+def publish_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run all four stages and check, per train, that the published tables fit one another."""
+    work = Workspace.at(spark, output)
+    run_load(spark, folder, work.folder)
+    tables = (publish.published(work, name) for name in publish.TABLE_NAMES)
+    return study_readiness(*tables, Dataset(spark, folder).trains())
+
+
 def fetch_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store newly downloaded pages and account for every listed train."""
-    return fetch_pages(Dataset(spark, folder), Workspace.at(spark, output)).rows
+    return fetch_pages(_layers(spark, folder, output)).rows
 
 
 def fetch_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store newly downloaded pages and count the trains of each status."""
-    counts = fetch_pages(Dataset(spark, folder), Workspace.at(spark, output)).counts
+    counts = fetch_pages(_layers(spark, folder, output)).counts
     return small_frame(spark, list(counts.items()), "status string, n_trains bigint")
 
 
 def pages_to_raw_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each unparsed page's two tables to `raw_csv/<train_no>/`; one row per new file."""
     work = Workspace.at(spark, output)
-    files = extract_pages(Dataset(spark, folder), work).files
-    write_files(raw_layer(work).read(), work.folder)
+    files = extract_pages(Layers(Dataset(spark, folder), work)).files
+    export_files(raw_layer(work).read(), work.folder, work)
     return files.drop("file_path", "body")
 
 
 def parse_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill the raw and parsed layers; one row per train and kind of file, with its status."""
-    return parse_pages(Dataset(spark, folder), Workspace.at(spark, output)).rows
+    return parse_pages(_layers(spark, folder, output)).rows
 
 
 def parse_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill the raw and parsed layers and count the saved, existing and invalid files."""
-    counts = parse_pages(Dataset(spark, folder), Workspace.at(spark, output)).counts
+    counts = parse_pages(_layers(spark, folder, output)).counts
     return small_frame(spark, list(counts.items()), "status string, n_files bigint")
 
 
 def scan_mixed_header_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the working tree's readable files, under its own file's column name."""
-    return labelled_cells(read_for_parsing(spark, folder, "csv_files"))
+    return labelled_cells(read_input(spark, folder, "csv_files"))
 
 
 def weather_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and return the daily weather at each parsed train's origin."""
-    return build_weather(Dataset(spark, folder), Workspace.at(spark, output)).rows
+    return build_weather(_layers(spark, folder, output)).rows
 
 
 def publish_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the three tables and count their files, skipped files and rows."""
-    files = read_for_parsing(spark, folder, "csv_files")
-    return publish_tables(files, Workspace.at(spark, output)).rows
+    files = read_input(spark, folder, "csv_files")
+    return publish.publish_tables(files, Workspace.at(spark, output)).rows
 
 
 def _publish_one(spark: SparkSession, folder: str, output: str | None, name: str) -> DataFrame:
     work = Workspace.at(spark, output)
-    publish_tables(read_for_parsing(spark, folder, "csv_files"), work, [name])
-    return published(work, name)
+    publish.publish_tables(read_input(spark, folder, "csv_files"), work, [name])
+    return publish.published(work, name)
 
 
 def publish_delays(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -90,8 +103,9 @@ def publish_delays(spark: SparkSession, folder: str, output: str | None = None)
 
 def publish_summaries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the summaries, stacked by column name; return one row per summary row and metric."""
-    long = gather_metrics(_publish_one(spark, folder, output, "primary"))
-    return long.select(
+    work = Workspace.at(spark, output)
+    summaries = _publish_one(spark, folder, work.folder, "primary")
+    return every_metric(summaries, publish.published_metrics(work)).select(
         "file_path", "row_pos", "metric", "train_no", "station", "avg_delay_min", "n"
     )
 

@@ -36,3 +36,8 @@ def train_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def similar_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of trains that serve nearly the same stations, such as return services."""
     return network.similar_trains(Dataset(spark, folder).table("delay_history"))
+
+
+def turnaround_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a late arrival carries over into the next departure of the return service."""
+    return network.knock_on_delays(Dataset(spark, folder).delays())
