@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklag.functions.evaluation import with_computed
 from tracklag.llm import arrays
 from tracklag.llm.frames import batch_function, whole_text
 from tracklag.llm.pieces import Vocabulary, load_vocabulary
@@ -40,7 +41,8 @@ def encode_documents(
         raise ValueError("dropout is a probability")
     model = Path(model_path).read_bytes()
     encode = batch_function(_encode_texts, "array<int>", 1 << 18, model=model, dropout=dropout)
-    return docs.withColumn("ids", encode(whole_text(), F.xxhash64(F.lit(seed), "doc_id", "text")))
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return with_computed(docs.drop("ids"), ids=encode(whole_text(), key))
 
 
 def decode(ids: Column, model_path: str) -> Column:
