@@ -150,6 +150,16 @@ def train_of(file_name: str) -> str:
     return file_name.removesuffix(".html").split("_")[-1]
 
 
+def components(nodes, links) -> set[frozenset]:
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if a in groups and b in groups and groups[a] is not groups[b]:
+            smaller, larger = sorted((groups[a], groups[b]), key=len)
+            larger |= smaller
+            groups |= dict.fromkeys(smaller, larger)
+    return {frozenset(group) for group in {id(g): g for g in groups.values()}.values()}
+
+
 class PageTable:
     """One payload of a page: its header, the rows that are kept and the reasons for the rest."""
 

@@ -1,5 +1,7 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and reading their plans."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -56,3 +58,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()

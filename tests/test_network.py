@@ -11,6 +11,7 @@ from statistics import fmean
 import pytest
 
 from tests.awkward import DAYS, NOON, write_tables
+from tests.by_hand import components
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tracklag.operators import graph
 from tracklag.operators.joins import partners
@@ -19,16 +20,6 @@ from tracklag.queries import network
 from tracklag.session import small_frame
 
 
-def components(nodes, links) -> set[frozenset]:
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        if a in groups and b in groups and groups[a] is not groups[b]:
-            smaller, larger = sorted((groups[a], groups[b]), key=len)
-            larger |= smaller
-            groups |= dict.fromkeys(smaller, larger)
-    return {frozenset(group) for group in {id(g): g for g in groups.values()}.values()}
-
-
 def least_costs(source, links: dict[tuple, float]) -> dict:
     leaving = defaultdict(list)
     for (start, end), cost in links.items():

@@ -1,7 +1,5 @@
 """The properties of plans and partitions that decide whether a job survives on a cluster."""
 
-import contextlib
-import io
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -9,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tracklag.cli import available_queries
 from tracklag.dataset import Dataset
 from tracklag.operators import csv_tree, graph
@@ -27,12 +25,6 @@ from tracklag.streaming.delays import superseding
 QUERIES = available_queries()
 
 
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
-
-
 def largest_partition_share(frame: DataFrame) -> float:
     sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
