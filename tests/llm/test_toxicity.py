@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
+from tracklag.llm import toxicity
 from tracklag.llm.identities import counterfactual_sentences
 from tracklag.llm.toxicity import ToxicityModel, Training, train_toxicity
 from tracklag.session import small_frame
@@ -75,9 +76,12 @@ def test_fit_is_repeatable_and_can_be_stored(spark, model, tmp_path):
     assert again.features == model.features and again.weights == pytest.approx(model.weights)
 
 
-def test_sample_and_model_are_bounded(spark):
+def test_sample_and_model_are_bounded(spark, monkeypatch):
     assert len(fitted(spark, biased_examples(), max_features=3).features) == 3
-    assert fitted(spark, biased_examples(), max_rows=5).features == []
+    sizes, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda *args: sizes.append(len(args[0])) or fit(*args))
+    fitted(spark, biased_examples(), max_rows=5)
+    assert sizes == [5]
 
 
 @pytest.mark.parametrize("examples", [[], [("fine", 0), (None, 0)]])

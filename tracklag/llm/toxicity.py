@@ -24,9 +24,9 @@ from tracklag.llm.word_features import distinct_pairs, text_features
 from tracklag.session import small_frame, temporary_steps
 
 # A feature is a candidate if toxic texts have it this many times as often as others, with at
-# least this G statistic (about p = 0.0001).
+# least this G statistic (p = 0.05). The L1 penalty then keeps few of them.
 _MIN_LIFT = 3
-_MIN_EVIDENCE = 15.0
+_MIN_EVIDENCE = 3.84
 _STEPS = 600
 _SLICE_BYTES = 1 << 20
 
