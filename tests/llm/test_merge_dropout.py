@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from tests.llm.corpora import documents, odd_rows
-from tests.test_scaling import plan_of
 from tracklag.llm.arrays import GOLDEN
 from tracklag.llm.merge_dropout import Encoder, decode, encode_documents, survives
 from tracklag.llm.pieces import SPACE_MARK, load_vocabulary
@@ -51,6 +51,13 @@ def test_short_and_long_words_follow_the_same_agenda(vocabulary, tangled_texts,
     assert encode(vocabulary, texts, dropout) == expected
 
 
+def test_ids_do_not_depend_on_where_a_long_text_is_cut(vocabulary, tangled_texts, monkeypatch):
+    texts = ["".join(tangled_texts[:99]), "", "there" * 99]
+    whole = encode(vocabulary, texts, 0.2)
+    monkeypatch.setattr("tracklag.llm.merge_dropout._MERGED_AT_ONCE", 50)
+    assert encode(vocabulary, texts, 0.2) == whole
+
+
 def test_merges_are_skipped_at_the_stated_rate(vocabulary):
     lengths = [len(ids) for ids in encode(vocabulary, ["a"] * 20_000, 0.1)]
     assert lengths.count(2) / len(lengths) == pytest.approx(0.1, abs=0.01)

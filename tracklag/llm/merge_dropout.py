@@ -22,6 +22,7 @@ from tracklag.llm.pieces import Vocabulary, load_vocabulary
 
 # Words up to these lengths are merged side by side; longer ones get an agenda each.
 _WIDTHS = (4, 8, 16, 64)
+_MERGED_AT_ONCE = 1 << 18
 _PLACE_BITS = 6
 _NO_RANK = 1 << 24
 _GONE = -1
@@ -40,7 +41,7 @@ def encode_documents(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")
     model = Path(model_path).read_bytes()
-    encode = batch_function(_encode_texts, "array<int>", 1 << 18, model=model, dropout=dropout)
+    encode = batch_function(_encode_texts, "array<int>", 1_000_000, model=model, dropout=dropout)
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     return with_computed(docs.drop("ids"), ids=encode(whole_text(), key))
 
@@ -106,13 +107,33 @@ class Encoder:
         # An unknown character after each text keeps merges within it.
         characters = np.insert(characters, offsets[1:], 0)
         offsets = offsets + np.arange(len(offsets))
-        symbols = self._vocabulary.character_ids[characters].astype(np.int64)
+        symbols = self._vocabulary.character_ids[characters]
         symbols[offsets[1:] - 1] = self._vocabulary.unknown
-        positions = arrays.ranges(0, np.diff(offsets)).view(np.uint64)
-        salts = np.repeat(keys, np.diff(offsets)) + positions * arrays.GOLDEN
 
+        start = 0
+        while start < len(symbols):
+            end = self._word_end(symbols, start + _MERGED_AT_ONCE)
+            rows = arrays.owners(offsets.clip(start, end))
+            positions = (np.arange(start, end) - offsets[rows]).view(np.uint64)
+            salts = keys[rows] + positions * arrays.GOLDEN
+            symbols[start:end], start = self._merge(symbols[start:end], salts, dropout), end
+
+        symbols[offsets[1:] - 1] = _GONE
+        return self._with_byte_fallback(symbols, characters, offsets)
+
+    def _word_end(self, symbols: np.ndarray, earliest: int) -> int:
+        """The first position from `earliest` on at which a word ends."""
+        for at in range(earliest, len(symbols), _WIDTHS[-1]):
+            nearby = symbols[at - 1 : at + _WIDTHS[-1]].astype(np.int64)
+            if (cuts := np.flatnonzero(self._merged(nearby[:-1], nearby[1:]) == self._apart)).size:
+                return at + cuts[0]
+        return len(symbols)
+
+    def _merge(self, words: np.ndarray, salts: np.ndarray, dropout: float) -> np.ndarray:
+        """The symbols of whole words, after all their merges."""
+        symbols = np.append(words, self._vocabulary.unknown).astype(np.int64, copy=False)
         offers = self._merged(symbols[:-1], symbols[1:])
-        starts, n_pairs, _ = arrays.find_runs(offers != self._apart, offsets[:1])
+        starts, n_pairs, _ = arrays.find_runs(offers != self._apart, arrays.offsets_of([]))
         groups = np.searchsorted(_WIDTHS, n_pairs + 1)
         for group, width in enumerate(_WIDTHS):
             chosen = groups == group
@@ -121,9 +142,7 @@ class Encoder:
         for long_word in np.flatnonzero(groups == len(_WIDTHS)):
             word = slice(starts[long_word], starts[long_word] + n_pairs[long_word] + 1)
             symbols[word] = self._merge_alone(symbols[word].tolist(), salts[word], dropout)
-
-        symbols[offsets[1:] - 1] = _GONE
-        return self._with_byte_fallback(symbols, characters, offsets)
+        return symbols[:-1]
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_table.get(left << 31 | right)
