@@ -1,36 +1,16 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
-from itertools import combinations
 
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import all_pairs_groups
 from tests.llm.corpora import documents, odd_rows, prose, words
-from tests.test_network import components
 from tracklag.llm import near_duplicates
 from tracklag.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 
 
-def all_pairs_groups(rows: list[tuple], width: int, percent: int = 80) -> list[tuple]:
-    def shingle_set(text: str | None) -> set:
-        found = (text or "").encode().lower().split()
-        starts = range(max(len(found) - width + 1, min(len(found), 1)))
-        return {tuple(found[at : at + width]) for at in starts}
-
-    sets = [shingle_set(text) for _, text in rows]
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if (common := len(a & b)) and 100 * common >= percent * (len(a) + len(b) - common)
-    ]
-    result = []
-    for group in components(range(len(rows)), links):
-        name = min((rows[i][0] for i in group if rows[i][0] is not None), default=None)
-        result += [(rows[i][0], len(sets[i]), name, rows[i][0] == name) for i in group]
-    return result
-
-
 def edited(base: list[str], n_edits: int, seed: int) -> str:
     changes = dict(zip(random.Random(seed).sample(range(len(base)), n_edits), words(9, seed)))
     return " ".join(changes.get(at, word) for at, word in enumerate(base))

@@ -9,9 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.test_repeats import counted_repeats
-from tests.test_scaling import plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+from tests.llm.brute_force import counted_repeats
 from tracklag.llm import queries
 from tracklag.llm.frames import tokenizer_file
 from tracklag.llm.projected_search import measured_recall

@@ -1,7 +1,6 @@
 """Repeated passages and the run-length index, against counting every substring."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import counted_repeats
 from tests.llm.corpora import documents, odd_rows, prose
 from tracklag.llm.arrays import flat_bytes
 from tracklag.llm.repeats import mark_repeats, remove_repeats, segment_bounds
@@ -19,21 +19,6 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 byte_strings = st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes)
 
 
-def counted_repeats(rows: list[tuple], size: int) -> list[tuple]:
-    """Each row's id, spans and remaining bytes."""
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(hash(t[at : at + size]) for t in texts for at in range(len(t) - size + 1))
-    result = []
-    for (doc_id, _), text in zip(rows, texts):
-        covered = bytearray(len(text))
-        for at in range(len(text) - size + 1):
-            if counts[hash(text[at : at + size])] > 1:
-                covered[at : at + size] = b"x" * size
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)]
-        result.append((doc_id, spans, bytes(b for b, gone in zip(text, covered) if not gone)))
-    return result
-
-
 @repeatable
 @given(st.lists(byte_strings, min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings):

@@ -20,8 +20,7 @@ _SOURCE = ["is_unnamed", "name"]
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each `source`, by code point and with null last, the next `weight` of a cycle."""
-    sources = docs.select(*_source_key()).distinct().withColumn("all", F.lit(True))
-    numbered = running_total(sources, ["all"], _SOURCE, F.lit(1), "place")
+    numbered = running_total(docs.select(*_source_key()).distinct(), [], _SOURCE, F.lit(1), "place")
     weight = F.array(*map(F.lit, cycle))[((F.col("place") - 1) % len(cycle)).cast("int")]
     source = F.when(~F.col("is_unnamed"), F.col("name"))
     return numbered.select(source.alias("source"), weight.cast("double").alias("weight"))

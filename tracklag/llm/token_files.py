@@ -55,8 +55,7 @@ def write_token_files(
         layout=Layout(block_ids, plane_bits),
         file_ids=file_ids,
     )
-    files = materialize(written.withColumn("all", F.lit(True)))
-    manifest = running_total(files, ["all"], ["file"], F.col("n_tokens"), "end")
+    manifest = running_total(materialize(written), [], ["file"], F.col("n_tokens"), "end")
     manifest = manifest.selectExpr("file", "n_documents", "n_tokens", "end - n_tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
 
