@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tracklag.sources.paths import escape_glob, temporary_folder
+from tracklag.sources.paths import application_folder, escape_glob, temporary_folder
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -98,9 +98,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into Parquet in the shared folder, for use by several later steps.
 
-    Those steps can prune its columns, and Spark plans their joins from its real size.
+    Those steps can prune its columns, and Spark plans their joins from its real size. The table is
+    removed when the application ends.
     """
-    return _write_and_reread(frame, scratch_folder(frame.sparkSession, "step"))
+    spark = frame.sparkSession
+    return _write_and_reread(frame, application_folder(spark, f"{shared_folder(spark)}/tracklag"))
 
 
 def materialize_counting(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -112,16 +114,16 @@ def materialize_counting(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Save]:
-    """A form of `materialize` whose tables are removed when the block ends.
+    """A form of `materialize` whose tables are removed as soon as the block ends.
 
     Whatever is to outlive the block must be written or materialized within it.
     """
     with temporary_folder(spark, f"{shared_folder(spark)}/tracklag") as folder:
-        yield lambda frame: _write_and_reread(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame: _write_and_reread(frame, folder)
 
 
-def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
-    spark = frame.sparkSession
+def _write_and_reread(frame: DataFrame, parent: str) -> DataFrame:
+    spark, folder = frame.sparkSession, f"{parent}/{uuid.uuid4().hex}"
     # Once the table stands, nothing reads the shuffle files that led to it.
     with default_settings(spark, _RELEASE_SHUFFLE_FILES):
         frame.write.parquet(folder)

@@ -37,18 +37,30 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     return qualified_uri(spark, path)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new, random name under `parent`, and remove it when the block ends."""
+def _new_folder(spark: SparkSession, parent: str):
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
+    return folder, file_system, hadoop_path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name under `parent`, and remove it when the block ends."""
+    folder, file_system, hadoop_path = _new_folder(spark, parent)
     try:
         yield folder
     finally:
         file_system.delete(hadoop_path, True)
 
 
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Like `temporary_folder`, but the folder lasts until the application ends."""
+    folder, file_system, hadoop_path = _new_folder(spark, parent)
+    file_system.deleteOnExit(hadoop_path)
+    return folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
