@@ -22,6 +22,7 @@ from tracklag.session import scratch_folder
 from tracklag.sources.paths import write_new_file
 
 ROW_KEY = ["key_high", "key_low"]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -77,21 +78,28 @@ def batch_function(
         parts = bounded_slices(offsets, slice_size)
         return pa.concat_arrays([kernel(*(c[part] for c in columns), **settings) for part in parts])
 
-    ship_package(SparkSession.active().sparkContext)
+    _prepare_workers(SparkSession.active())
     in_slices.__name__ = kernel.__name__
     return F.arrow_udf(in_slices, returns)
 
 
 def map_batches(rows: DataFrame, kernel: Callable, returns: str, **settings) -> DataFrame:
     """Map each partition's Arrow batches by a function of the batches and `settings`."""
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     bound = functools.partial(kernel, **settings)
     bound.__name__ = kernel.__name__
     return rows.mapInArrow(bound, returns)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    # By default a batch is up to 10,000 texts, of which the JVM and the worker both hold copies.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    _ship_package(spark.sparkContext)
+
+
 @functools.cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Let the Python workers import this library even where it is not installed."""
     package = __name__.partition(".")[0]
     content = io.BytesIO()
