@@ -111,6 +111,7 @@ def _matches(
     if not longer_anchors or crowded.isEmpty():
         found = _search_shards(segments, window, shard_bytes)
     else:
+        # Equal windows share their anchor, so the crowded segments are a corpus of their own.
         overflow = segments.join(crowded, "anchor", "left_semi").select(
             *_SEGMENT, F.explode(F.array_repeat("text", F.col("copies")))
         )
@@ -199,11 +200,13 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The `text` of each distinct segment. Two `copies` prove a repeat as well as any number."""
-    place = [F.first(name).alias(name) for name in (*ROW_KEY, "start", "length")]
+    # Any place would do, but a recomputed task must choose the same one again.
+    place = F.min(F.struct(*ROW_KEY, "start", "length")).alias("place")
     copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
     wanted = (
         places.groupBy(*_SEGMENT)
-        .agg(*place, copies)
+        .agg(place, copies)
+        .select("*", "place.*")
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "length", "start")).alias("wanted"))
     )
