@@ -154,7 +154,7 @@ class Encoder:
         return np.where(places < n_pairs, ranks, _NO_RANK) << _PLACE_BITS | places
 
     def _merge_in_step(self, symbols, offers, agenda, starts, salts, dropout: float) -> None:
-        """Work off the agendas of many short words, taking one entry from each per round."""
+        """Work off the agendas of many short words, taking one entry from each at a time."""
         idle = _NO_RANK << _PLACE_BITS
         previous = np.arange(-1, len(symbols))
 

@@ -59,7 +59,8 @@ def measured_recall(
 
 
 def _non_zero(table: DataFrame) -> DataFrame:
-    return usable_vectors(table.where(F.exists("embedding", lambda x: x != 0)))
+    vector = F.col("embedding").cast("array<double>")
+    return usable_vectors(table.where(F.exists(vector, lambda x: x != 0)))
 
 
 def projected_search(
