@@ -5,12 +5,14 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds `documents.parqu
 an empty table gives an empty table. A null text counts as empty and stays null.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklag.llm import merge_dropout, mixing, near_duplicates, queries, repeats
 from tracklag.llm.frames import tokenizer_file
-from tracklag.session import materialize, temporary_steps
+from tracklag.session import build_session, materialize, temporary_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
