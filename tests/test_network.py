@@ -77,7 +77,7 @@ def test_paths_do_not_circle_over_free_links(spark):
 
 @pytest.fixture
 def frontiers(monkeypatch) -> list[int]:
-    """The number of nodes that make offers, for each round of a search for paths."""
+    """The number of nodes that make offers, for each iteration of a search for paths."""
     sizes, relax = [], graph._relax
     monkeypatch.setattr(graph, "_relax", lambda *a: sizes.append(a[0].count()) or relax(*a))
     return sizes

@@ -76,7 +76,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     over edges that cost nothing.
 
     Bellman-Ford runs over the junctions alone, and the lines between them are filled in afterwards.
-    A round regroups only the nodes that get an offer, and writes only those that improve.
+    An iteration regroups only the nodes that get an offer, and writes only those that improve.
     """
     with temporary_steps(edges.sparkSession) as save:
         sources = save(sources)
@@ -84,11 +84,11 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         zero, nowhere = F.lit(0), F.lit(None).cast(sources.schema["node"].dataType)
         improved = sources.select("node", *_labels(zero, zero, nowhere, zero, is_new=True))
 
-        labelled, n_rounds = [], 0
+        labelled, n_iterations = [], 0
         while not improved.isEmpty():
             labelled.append(improved)
             # Tables of labels are merged like the digits of a counter, so few are ever open.
-            carry = n_rounds = n_rounds + 1
+            carry = n_iterations = n_iterations + 1
             while carry % _TABLES_PER_MERGE == 0:
                 merged = save(_best(_standing(labelled[-_TABLES_PER_MERGE:])))
                 labelled[-_TABLES_PER_MERGE:], carry = [merged], carry // _TABLES_PER_MERGE
@@ -124,7 +124,7 @@ def _best(labels: DataFrame) -> DataFrame:
 
 def _relax(frontier: DataFrame, spans: DataFrame, standing: DataFrame) -> DataFrame:
     offers = _offers(frontier, spans)
-    challenged = standing.join(offers.select("node").distinct(), "node", "left_semi")
+    challenged = standing.join(offers.select("node").distinct(), "node")
     return _best(challenged.union(offers)).where("cheap.is_new OR short.is_new")
 
 
@@ -132,7 +132,7 @@ def _spans_from_junctions(edges: DataFrame, sources: DataFrame, save: Save) -> D
     """Each edge, from `via` to `dst`, extended backwards along its line to a junction `src`.
 
     A junction is a source, or a node without exactly two neighbours. A span that has not reached
-    one knows the node `behind` it and doubles its length with every round.
+    one knows the node `behind` it and doubles its length with every iteration.
     """
     edges = save(edges.where("src != dst").select("src", "dst", F.col("weight").cast(_COST)))
     both_ways = edges.select("src", "dst").union(edges.select("dst", "src")).toDF("node", "other")

@@ -37,6 +37,12 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     return qualified_uri(spark, path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def _new_folder(spark: SparkSession, parent: str):
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"
     file_system, hadoop_path = _resolve(spark, folder)

@@ -107,8 +107,8 @@ class Table:
         return reader.parquet(*(escape_glob(write.path) for write in writes))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, unless some write already carries `label`."""
-        if not label or all(write.label != label for write in self.writes()):
+        """Add rows, unless some append already carries `label`."""
+        if not label or all((w.mode, w.label) != ("append", label) for w in self.writes()):
             self._write(rows, "append", label)
         mode = "append"
         for level in itertools.count(1):
