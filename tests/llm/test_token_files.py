@@ -57,7 +57,7 @@ def test_damage_is_noticed_and_stays_within_its_block():
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(word_encoder, "MAX_REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(word_encoder, "MAX_REMEMBERED", 1500)
     definition, rng = Path(tokenizer_file(name)).read_text(), random.Random(2)
     encoder, tokenizer = word_encoder.WordEncoder(definition), Tokenizer.from_str(definition)
     parts = [*"   \n\t\x85\xa0 　aZ7é漢😀.'", "the", "'s", "'ll", "<|endoftext|>", "×"]

@@ -2,30 +2,31 @@
 
 import functools
 import json
+import os
 import re
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from tokenizers import Tokenizer
 
 from tracklag.llm import arrays
 
-# Beyond this many remembered bytes of words, the later and so rarer half is forgotten.
-MAX_REMEMBERED_BYTES = 12 << 20
+# Beyond this many remembered words, the later and so rarer half is forgotten.
+MAX_REMEMBERED = 680_000
+_LONGEST_REMEMBERED = 32
 _CALL_BYTES = 1 << 12
 
-# First bytes of characters that are never white space: ASCII letters and digits, U+00C0 to U+0FFF,
-# and all from U+4000 on.
-_STARTS_WORD = np.array(
-    [bytes([n]).isalnum() or 0xC3 <= n <= 0xE0 or n >= 0xE4 for n in range(256)]
-)
+_IS_ALPHANUMERIC = np.array([bytes([n]).isalnum() for n in range(256)])
+# With these first bytes, of U+00C0 to U+0FFF and of all from U+4000 on, nothing is white space.
+_STARTS_WORD = _IS_ALPHANUMERIC | [0xC3 <= n <= 0xE0 or n >= 0xE4 for n in range(256)]
 
 
 class WordEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    Byte-level BPE always starts a token at a space that stands before a letter or digit, whatever
-    came earlier. A text can therefore be cut into words there, and a word's ids be used again.
+    Byte-level BPE always starts a token at a space before a letter or digit, and at a full stop or
+    comma after one. A text can therefore be cut into words there, and a word's ids be used again.
     Tokenizers of other kinds are given whole texts.
     """
 
@@ -39,36 +40,39 @@ class WordEncoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' offsets among them."""
         if not self._by_word:
-            ids = [self._ask(text) for text in texts.to_pylist()]
-            return arrays.flat_values(pa.array(ids, self._word_ids.type))
+            return self._ask(texts.to_pylist())
 
         data, offsets = arrays.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD.take(data[1:])
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+        is_cut[stops] = _IS_ALPHANUMERIC[data[stops - 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._remember(arrays.binary_array(data, cuts))
-        ids, word_offsets = arrays.flat_values(self._word_ids.take(numbers))
-        return ids, word_offsets[np.searchsorted(cuts, offsets)]
-
-    def _remember(self, words: pa.Array) -> pa.Array:
-        """Each word's number among the remembered ones, which it joins if it is new."""
-        n_known = len(self._words)
-        if self._words.total_values_length > MAX_REMEMBERED_BYTES:
-            n_known //= 2
-        # A dictionary lists values as they first appear, so known words keep their numbers.
-        numbered = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
+        words = arrays.binary_array(data, cuts).dictionary_encode()
+        packed, word_offsets = arrays.flat_bytes(self._recall(words.dictionary).take(words.indices))
+        return packed.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // 4
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids, packed as bytes: from memory, or else from the library."""
+        if len(self._remembered) + len(distinct) > MAX_REMEMBERED:
+            for _ in range(len(self._remembered) // 2):
+                self._remembered.popitem()
+        words = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, words)), pa.binary())
+        new = distinct.filter(known.is_null())
         parts = arrays.bounded_slices(arrays.flat_bytes(new)[1], _CALL_BYTES)
-        new_ids = [self._encode_words(new[part]) for part in parts]
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids[:n_known], *new_ids])
-        return numbered.indices[n_known:]
+        learnt = pa.concat_arrays([known[:0], *(self._encode_words(new[part]) for part in parts)])
+        is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+        pairs = (side.filter(is_short).to_numpy(zero_copy_only=False) for side in (new, learnt))
+        self._remembered.update(zip(*pairs))
+        return pc.replace_with_mask(known, known.is_null(), learnt)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are strung together for the library, except where that would leave no cut."""
@@ -76,17 +80,20 @@ class WordEncoder:
         starts = offsets[:-1]
         is_cut = (data[starts] == ord(" ")) & _STARTS_WORD[data.take(starts + 1, mode="clip")]
         strings = np.split(data, starts[~is_cut | (np.diff(offsets) < 2)])
-        ids = np.concatenate([self._ask(string.tobytes().decode()) for string in strings])
+        ids, _ = self._ask([string.tobytes().decode() for string in strings])
         token_starts = arrays.offsets_of(self._token_bytes[ids])
-        return arrays.list_array(ids, token_starts.searchsorted(offsets))
+        return arrays.binary_array(ids, 4 * token_starts.searchsorted(offsets))
 
-    def _ask(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return arrays.flat_values(pa.array([each.ids for each in encodings], pa.list_(pa.uint32())))
 
 
 @functools.lru_cache(maxsize=1)
 def load_encoder(definition: str) -> WordEncoder:
     """The encoder for the content of a tokenizer's JSON file, kept for the life of the process."""
+    # Spark runs a task on every core, so the library is to start no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(definition)
 
 
@@ -102,7 +109,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not any(model.get(name) for name in affixes)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            re.fullmatch(r"[<\[][!-~]*", token["content"])
+            re.fullmatch(r"(?a)[<\[][\w|/<>\]]*", token["content"])
             and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
