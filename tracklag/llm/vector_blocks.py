@@ -21,7 +21,7 @@ from tracklag.llm.frames import map_batches
 from tracklag.session import materialize
 
 BLOCK_VALUES = 1 << 18
-_FEWEST_STRIPES = 16
+_FEWEST_TASKS = 12
 _LONGEST_STRIPE = 256
 _NO_ID = np.iinfo(np.int64).max
 
@@ -99,7 +99,9 @@ def search_blocks(
     score_type = corpus.schema["embedding"].dataType.elementType.simpleString()
     query_blocks, n_query_blocks = _packed(queries, block_values, extra_values=2 * k)
     corpus_blocks, n_blocks = _packed(corpus, block_values, extra_values=1)
-    n_stripes = max(min(n_blocks, _FEWEST_STRIPES), math.ceil(n_blocks / _LONGEST_STRIPE))
+    # Every stripe starts without results and returns its own, so there are no more than needed.
+    n_stripes = math.ceil(max(_FEWEST_TASKS / n_query_blocks, n_blocks / _LONGEST_STRIPE))
+    n_stripes = min(n_stripes, n_blocks)
     n_tasks = n_query_blocks * n_stripes
 
     own_tasks = f"sequence(block * {n_stripes}, (block + 1) * {n_stripes} - 1)"
