@@ -20,18 +20,22 @@ byte_strings = st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes)
 
 
 @repeatable
-@given(st.lists(byte_strings, min_size=1, max_size=5))
-def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
-    suffixes = [string[at:] for string in strings for at in range(len(string))]
-    counts = Counter(suffix[:n] for suffix in suffixes for n in range(1, len(suffix) + 1))
-    expected = [sum(counts[s[: n + 1]] > 1 for n in range(len(s))) for s in suffixes]
-    index = RunLengthIndex(*flat_bytes(pa.array(strings)))
-    assert index.matching_statistics(np.arange(len(strings))).tolist() == expected
-
-
-def test_copies_add_hardly_any_runs():
-    once, often = (RunLengthIndex(*flat_bytes(pa.array([prose(50, 1)] * n))) for n in (1, 100))
-    assert len(often.run_starts) <= len(once.run_starts) + 2
+@given(st.lists(st.tuples(byte_strings, st.sampled_from([1, 1, 3])), min_size=1, max_size=5))
+def test_matching_statistics_are_the_longest_matches_elsewhere(counted):
+    suffixes = [(string[at:], copies) for string, copies in counted for at in range(len(string))]
+    counts = Counter(s[: n + 1] for s, copies in suffixes for n in [*range(len(s))] * copies)
+    expected = [sum(counts[s[: n + 1]] > 1 for n in range(len(s))) for s, _ in suffixes]
+    strings, copies = zip(*counted)
+    index = RunLengthIndex(*flat_bytes(pa.array(strings)), np.array(copies))
+    assert index.matching_statistics().tolist() == expected
+
+
+def test_near_copies_add_few_runs():
+    def n_runs(n_texts: int) -> int:
+        texts = pa.array([f"{prose(99, 1)} {n}" for n in range(n_texts)])
+        return len(RunLengthIndex(*flat_bytes(texts), np.ones(n_texts, int)).run_starts)
+
+    assert n_runs(100) < 2 * n_runs(1)
 
 
 @repeatable

@@ -53,17 +53,17 @@ def test_hot_payload_is_archived_by_many_tasks(cluster, tmp_path):
     assert warc.read_records(index, str(tmp_path)).where("refers_to = 2999").count() == 2999
 
 
-def test_copies_are_indexed_only_twice(cluster, monkeypatch):
+def test_copies_are_indexed_only_once(cluster, monkeypatch):
     text, indexed, search = prose(300, 1), [], repeats._search_shards
 
     def search_noting_bytes(segments: DataFrame, *settings) -> DataFrame:
-        indexed.append(segments.agg(F.expr("sum(length * copies)")).first()[0])
+        indexed.append(segments.agg(F.sum("length")).first()[0])
         return search(segments, *settings)
 
     monkeypatch.setattr(repeats, "_search_shards", search_noting_bytes)
     docs = cluster.range(3000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
     assert repeats.remove_repeats(docs).isEmpty()
-    assert sum(indexed) < 10 * len(text)
+    assert sum(indexed) < 5 * len(text)
 
 
 @pytest.mark.parametrize("name", ["near_duplicates", "exact_neighbours"])

@@ -106,8 +106,8 @@ def _matches(
     places = save(cuts.join(shared, "anchor", "left_semi"))
     segments = save(_distinct_segments(texts, places))
 
-    load = F.sum(F.col("length") * F.col("copies")).alias("load")
-    crowded = save(segments.groupBy("anchor").agg(load).where(F.col("load") > shard_bytes))
+    loads = segments.groupBy("anchor").agg(F.sum("length").alias("load"))
+    crowded = save(loads.where(F.col("load") > shard_bytes))
     if not longer_anchors or crowded.isEmpty():
         found = _search_shards(segments, window, shard_bytes)
     else:
@@ -237,15 +237,13 @@ def _long_matches(
     batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches, shard_bytes):
-        first_copies = arrays.offsets_of(shard["copies"].to_numpy())
-        strings = shard.take(arrays.owners(first_copies))
-        data, offsets = arrays.flat_bytes(strings["text"])
-        statistics = RunLengthIndex(data, offsets).matching_statistics(first_copies[:-1])
+        data, offsets = arrays.flat_bytes(shard["text"])
+        statistics = RunLengthIndex(data, offsets, shard["copies"].to_numpy()).matching_statistics()
         starts, n_windows, per_string = arrays.find_runs(statistics >= window, offsets)
         rows = arrays.owners(per_string)
         starts -= offsets[rows]
         yield pa.record_batch(
-            {name: strings[name].take(rows) for name in _SEGMENT}
+            {name: shard[name].take(rows) for name in _SEGMENT}
             | {
                 "start": starts.astype(np.int32),
                 "end": (starts + n_windows + window - 1).astype(np.int32),
@@ -260,7 +258,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         batch = pa.concat_batches([*unfinished, batch])
         firsts = np.unique(batch["anchor"].to_numpy(), return_index=True)[1]
         edges = np.append(firsts, len(batch))
-        loads = arrays.offsets_of(batch["length"].to_numpy() * batch["copies"].to_numpy())
+        loads = arrays.offsets_of(batch["length"].to_numpy())
         parts = arrays.bounded_slices(loads[edges], shard_bytes)
         shards = [batch[edges[part.start] : edges[part.stop]] for part in parts]
         yield from shards[:-1]

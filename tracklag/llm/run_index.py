@@ -43,52 +43,64 @@ def _paired(values: np.ndarray, distance: int, bits: int) -> np.ndarray:
 class RunLengthIndex:
     """The index of the strings that `offsets` delimit in `data`, each closed by a separator.
 
-    A row is a suffix's place in sorted order. Apart from the text, which serves to measure matches
-    at the sampled positions, every array has one entry per run or per string.
+    A row is a suffix's place in sorted order. A string may stand for several `copies`; their rows
+    lie side by side, so they only lengthen runs. Beside one bit per row and the text, which serves
+    to measure matches at the sampled positions, every array has one entry per run or per string.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, copies: np.ndarray):
         self._offsets = offsets
-        self._separators = offsets[1:] + np.arange(len(offsets) - 1)
+        self._separators = offsets[1:] + np.arange(len(copies))
         self._text = np.insert(data, offsets[1:], 0)
         symbols = self._text.astype(np.int16) + 2
         symbols[self._separators] = 1
 
         suffixes = suffix_array(symbols)
         transform = symbols[suffixes - 1]
-        self.run_starts = np.flatnonzero(np.diff(transform, prepend=0))
-        self.run_lengths = np.diff(self.run_starts, append=len(transform))
-        self.run_symbols = transform[self.run_starts]
-        self.first_samples = suffixes[self.run_starts]
-        self.last_samples = suffixes[self.run_starts + self.run_lengths - 1]
-        self._separator_rows = np.argsort(suffixes[: len(self._separators)])
+        rows = offsets_of(np.repeat(copies, np.diff(offsets) + 1)[suffixes])
+        edges = np.flatnonzero(np.diff(transform, prepend=0, append=0))
+        self.run_symbols = transform[edges[:-1]]
+        self.run_starts, self.run_lengths = rows[edges[:-1]], np.diff(rows[edges])
+        self.first_samples, self.last_samples = suffixes[edges[:-1]], suffixes[edges[1:] - 1]
+        self._separator_rows = rows[np.argsort(suffixes[: len(copies)])]
 
-    def matching_statistics(self, strings: np.ndarray) -> np.ndarray:
-        """For each byte of these strings, the longest match from there that also starts elsewhere.
+        starts_run = np.zeros((rows[-1] // 64 + 1) * 64, bool)
+        starts_run[self.run_starts] = True
+        self._start_bits = np.packbits(starts_run, bitorder="little").view("<u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._start_bits))
+
+    def matching_statistics(self) -> np.ndarray:
+        """For each byte of the strings, the longest match from there that also starts elsewhere.
 
         All strings stream through the index together, from their last byte to their first. The
         best match of a suffix is with the row above or below it. Inside a run that neighbour is
         preceded by the same byte, so the match grows by one. At the edge of a run it breaks, and
-        the sampled end of the next run of that byte takes over. Other strings' bytes get zero.
+        the sampled end of the next run of that byte takes over.
         """
-        shifts, match_above, match_below = self._run_steps()
         run_ends = self.run_starts + self.run_lengths - 1
+        runs = np.column_stack([self.run_starts, run_ends, *self._run_steps()]).astype(np.int32)
         lengths = np.diff(self._offsets)
-        strings = strings[np.argsort(-lengths[strings])]
-        n_longer = len(strings) - np.cumsum(np.bincount(lengths[strings]))
+        strings = np.argsort(-lengths)
+        n_longer = len(strings) - np.cumsum(np.bincount(lengths))
 
         statistics = np.zeros(self._offsets[-1], np.int32)
         rows, at = self._separator_rows[strings], self._offsets[strings + 1]
         above = below = np.zeros(len(strings), np.int64)
         for n in n_longer[:-1].tolist():
             rows, at = rows[:n], at[:n] - 1
-            runs = run_ends.searchsorted(rows)
-            above = np.where(rows == self.run_starts[runs], match_above[runs], above[:n] + 1)
-            below = np.where(rows == run_ends[runs], match_below[runs], below[:n] + 1)
+            first, last, shift, match_above, match_below = runs.take(self._runs_of(rows), axis=0).T
+            above = np.where(rows == first, match_above, above[:n] + 1)
+            below = np.where(rows == last, match_below, below[:n] + 1)
             statistics[at] = np.maximum(above, below)
-            rows = rows + shifts[runs]
+            rows = rows + shift
         return statistics
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        """The run that holds each row, by counting the bits of the run starts up to it."""
+        words = rows >> 6
+        up_to_row = self._start_bits.take(words) << (~rows & 63).view(np.uint64)
+        return self._runs_before.take(words) + np.bitwise_count(up_to_row) - 1
+
     def _run_steps(self) -> np.ndarray:
         """Per run, how far a step back moves its rows, and the matches at its edges afterwards."""
         order = np.argsort(self.run_symbols, kind="stable")
