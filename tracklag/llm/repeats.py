@@ -7,8 +7,8 @@ shorter substrings, so equal windows have equal anchors. Neighbouring windows wi
 index, and the matching statistics from that index mark the repeats.
 
 Only hashes and positions are shuffled for a segment whose anchor occurs once. Equal segments, known
-by anchor and 64-bit digest, travel once however many copies there are. An anchor with more
-different segments than fit a shard is split by cutting them again with longer anchors.
+by anchor and 64-bit digest, travel once however many copies there are. An anchor with very
+many different segments is split by cutting them again with longer anchors.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,6 +33,8 @@ from tracklag.llm.run_index import RunLengthIndex
 from tracklag.session import Save, materialize, temporary_steps
 
 SHARD_BYTES = 1 << 18
+# The part of a shard that one anchor may fill. With many anchors to a shard, tasks come out even.
+_ANCHOR_SHARE = 1 / 8
 _HASHED_AT_ONCE = 1 << 15
 
 _KEY = "key_high long, key_low long"
@@ -107,7 +109,7 @@ def _matches(
     segments = save(_distinct_segments(texts, places))
 
     loads = segments.groupBy("anchor").agg(F.sum("length").alias("load"))
-    crowded = save(loads.where(F.col("load") > shard_bytes))
+    crowded = save(loads.where(F.col("load") > shard_bytes * _ANCHOR_SHARE))
     if not longer_anchors or crowded.isEmpty():
         found = _search_shards(segments, window, shard_bytes)
     else:
