@@ -60,8 +60,7 @@ def mark_repeats(
     texts = docs.select(*row_key(), whole_text().cast("binary").alias("text"))
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 8, min_bytes})
     with temporary_steps(docs.sparkSession) as save:
-        matches = _matches(texts, min_bytes, anchor_sizes, shard_bytes, save)
-        spans = materialize(_merged(matches))
+        spans = materialize(_spans(texts, min_bytes, anchor_sizes, shard_bytes, save))
 
     marked = keyed_rows(docs).join(spans, ROW_KEY, "left")
     text = whole_text("row.text").cast("binary")
@@ -97,10 +96,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     )
 
 
-def _matches(
+def _spans(
     texts: DataFrame, window: int, anchor_sizes: list[int], shard_bytes: int, save: Save
 ) -> DataFrame:
-    """Spans that together cover the repeated windows of each keyed text. They may overlap."""
+    """The maximal `spans` of repeated windows, for each keyed text that has any."""
     anchor_size, *longer_anchors = anchor_sizes
     placed = f"{_KEY}, start int, length int, anchor long, digest long"
     cuts = save(map_batches(texts, _cut_segments, placed, window=window, anchor_size=anchor_size))
@@ -111,20 +110,20 @@ def _matches(
     loads = segments.groupBy("anchor").agg(F.sum("length").alias("load"))
     crowded = save(loads.where(F.col("load") > shard_bytes * _ANCHOR_SHARE))
     if not longer_anchors or crowded.isEmpty():
-        found = _search_shards(segments, window, shard_bytes)
+        found = save(_search_shards(segments, window, shard_bytes))
     else:
         # Equal windows share their anchor, so the crowded segments are a corpus of their own.
         overflow = segments.join(crowded, "anchor", "left_semi").select(
             *_SEGMENT, F.explode(F.array_repeat("text", F.col("copies")))
         )
         overflow = save(overflow.toDF(*ROW_KEY, "text"))
-        found = _search_shards(segments.join(crowded, "anchor", "left_anti"), window, shard_bytes)
-        found = found.union(_matches(overflow, window, longer_anchors, shard_bytes, save))
+        in_overflow = save(_spans(overflow, window, longer_anchors, shard_bytes, save))
+        others = segments.join(crowded, "anchor", "left_anti")
+        found = save(_search_shards(others, window, shard_bytes))
+        found = found.union(in_overflow.select(*ROW_KEY, F.inline("spans")))
 
-    within = save(found.toDF(*_SEGMENT, "first", "last"))
-    return places.join(within, _SEGMENT).selectExpr(
-        *ROW_KEY, "start + first AS start", "start + last AS end"
-    )
+    matches = places.join(found.toDF(*_SEGMENT, "first", "last"), _SEGMENT)
+    return _merged(matches.selectExpr(*ROW_KEY, "start + first AS start", "start + last AS end"))
 
 
 def _cut_segments(
