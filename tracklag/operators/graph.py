@@ -85,7 +85,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         improved = sources.select("node", *_labels(zero, zero, nowhere, zero, is_new=True))
 
         labelled, n_iterations = [], 0
-        while not improved.isEmpty():
+        while not (labelled and improved.isEmpty()):
             labelled.append(improved)
             # Tables of labels are merged like the digits of a counter, so few are ever open.
             carry = n_iterations = n_iterations + 1
