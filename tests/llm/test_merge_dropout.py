@@ -46,7 +46,7 @@ def test_without_dropout_ids_are_the_librarys(vocabulary, library, tangled_texts
 
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1])
 def test_short_and_long_words_follow_the_same_agenda(vocabulary, tangled_texts, dropout):
-    texts = [*tangled_texts[:150], "there" * 40, " " * 100]
+    texts = [*tangled_texts[:150], "there" * 40, " " * 100, "a" * 99, f"a {'=' * 150} b{'-' * 70}"]
     expected = [encode_by_hand(vocabulary, text, n, dropout) for n, text in enumerate(texts)]
     assert encode(vocabulary, texts, dropout) == expected
 

@@ -23,6 +23,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def mix_one(value: int) -> int:
+    """`mix` for a single number, on which NumPy would spend most of its time getting started."""
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 & (2**64 - 1)
+    value = (value ^ value >> 27) * 0x94D049BB133111EB & (2**64 - 1)
+    return value ^ value >> 31
+
+
 def offsets_of(lengths) -> np.ndarray:
     """The offsets of values with these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

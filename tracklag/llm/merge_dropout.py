@@ -76,7 +76,11 @@ def _load_encoder(model: bytes) -> "Encoder":
 
 def survives(salts: np.ndarray, merged: np.ndarray, dropout: float) -> np.ndarray:
     """Whether merges into these pieces are carried out at the positions with these salts."""
-    return arrays.mix(salts ^ merged.astype(np.uint64)) >> 11 >= round(dropout * 2**53)
+    return arrays.mix(salts ^ merged.astype(np.uint64)) >> 11 >= _least_draw(dropout)
+
+
+def _least_draw(dropout: float) -> int:
+    return round(dropout * 2**53)
 
 
 class Encoder:
@@ -141,7 +145,7 @@ class Encoder:
             self._merge_in_step(symbols, offers, agenda, starts[chosen], salts, dropout)
         for long_word in np.flatnonzero(groups == len(_WIDTHS)):
             word = slice(starts[long_word], starts[long_word] + n_pairs[long_word] + 1)
-            symbols[word] = self._merge_alone(symbols[word].tolist(), salts[word], dropout)
+            self._merge_alone(symbols[word], offers[word], salts[word], dropout)
         return symbols[:-1]
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -180,28 +184,33 @@ class Encoder:
             inner = np.flatnonzero(places)
             offer(words[inner], previous[at[inner]], at[inner])
 
-    def _merge_alone(self, symbols: list[int], salts: np.ndarray, dropout: float) -> list[int]:
+    def _merge_alone(self, symbols, offers, salts, dropout: float) -> None:
         """Work off one long word's agenda as a heap, in which outdated entries are passed over."""
-        lengths, previous, agenda = self._lengths, list(range(-1, len(symbols))), []
+        first_ranks = self._ranks.take(offers).astype(np.int64)
+        places = np.flatnonzero(first_ranks < _NO_RANK)
+        agenda = np.sort(first_ranks[places] << 32 | places).tolist()
+        # Views give and take plain numbers, which are far quicker to handle than NumPy's.
+        symbols, offers, salts = map(memoryview, (symbols, offers, salts))
+        ranks, lengths = memoryview(self._ranks), memoryview(self._lengths)
+        previous, least_draw = memoryview(np.arange(-1, len(symbols))), _least_draw(dropout)
 
         def offer(left: int, right: int) -> None:
             if left >= 0 and right < len(symbols):
-                pair = symbols[left] << 31 | symbols[right]
-                if (merged := self._pairs.get(pair, self._apart)) < self._within:
-                    heapq.heappush(agenda, (self._ranks.item(merged), left, right, pair, merged))
+                offers[left] = self._pairs.get(symbols[left] << 31 | symbols[right], self._apart)
+                if (rank := ranks[offers[left]]) < _NO_RANK:
+                    heapq.heappush(agenda, rank << 32 | left)
 
-        for left in range(len(symbols)):
-            offer(left, left + 1)
         while agenda:
-            _, left, right, pair, merged = heapq.heappop(agenda)
-            is_current = symbols[left] << 31 | symbols[right] == pair
-            if is_current and survives(salts[left : left + 1], np.array([merged]), dropout):
-                symbols[left], symbols[right] = merged, _GONE
-                after = left + lengths.item(merged)
-                previous[after] = left
-                offer(previous[left], left)
-                offer(left, after)
-        return symbols
+            rank, at = divmod(heapq.heappop(agenda), 1 << 32)
+            if ranks[merged := offers[at]] != rank:
+                continue
+            offers[at] = self._apart
+            if arrays.mix_one(salts[at] ^ merged) >> 11 >= least_draw:
+                right, after = at + lengths[symbols[at]], at + lengths[merged]
+                symbols[at], symbols[right], offers[right] = merged, _GONE, self._apart
+                previous[after] = at
+                offer(previous[at], at)
+                offer(at, after)
 
     def _with_byte_fallback(self, symbols, characters, offsets) -> pa.Array:
         kept = np.flatnonzero(symbols != _GONE)
