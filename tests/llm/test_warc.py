@@ -1,22 +1,27 @@
 """WARC archives: their bytes, their index and the round trip."""
 
 import gzip
+import hashlib
+import io
+import shutil
 import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import prose
-from tracklag.llm.warc import read_index, read_records, write_archives
+from tracklag.llm.warc import index_archives, read_index, read_records, write_archives
 from tracklag.llm.warc_records import (
     Capture,
     pack_record,
     payload_digest,
     read_ranges,
+    scan_records,
     unpack_record,
 )
 from tracklag.session import small_frame
@@ -42,6 +47,12 @@ def archive(spark, folder: Path, rows: list[tuple], **options) -> str:
     return str(folder)
 
 
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A record as another crawler might write it."""
+    lines = ["WARC/1.0", f"warc-type: {kind}", *fields, f"Content-Length: {len(block)}"]
+    return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", mtime=0)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     noon = datetime(2025, 3, 9, 12, tzinfo=UTC)
@@ -115,6 +126,72 @@ def test_damaged_record_is_refused():
         unpack_record(gzip.compress(gzip.decompress(member)[:-5]))
 
 
+def test_record_that_contradicts_the_index_is_refused(spark, folder):
+    wrong = read_index(spark, folder).withColumn("payload_digest", F.lit(payload_digest(b"other")))
+    with pytest.raises(PythonException, match="contradicts the index"):
+        read_records(wrong.where("page_id = 9"), folder).collect()
+
+
+def test_index_can_be_rebuilt_from_the_files(spark, folder, tmp_path):
+    shutil.copytree(Path(folder, "warc"), tmp_path / "warc")
+    index_archives(spark, str(tmp_path))
+    size = F.when(F.col("record_type") == "response", F.col("payload_bytes"))
+    expected = read_index(spark, folder).withColumn("payload_bytes", size)
+    assert_same_rows(read_index(spark, str(tmp_path)), expected)
+
+
+def test_files_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    def exchange(kind: str, path: str, message: bytes, *fields: str) -> bytes:
+        url = f"WARC-Target-URI:\r\n https://d.example/{path}"
+        return crawled(kind, message, url, "Content-Type: application/http", *fields)
+
+    def stating(payload: bytes) -> str:
+        return f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}"
+
+    head, image = b"HTTP/1.1 200 OK\r\n\r\n", b"\xff\x00\r\n\r\n\xfe"
+    files = {
+        "_first.warc.gz": [
+            crawled("warcinfo", b"software: none"),
+            exchange("request", "a", b"GET /a HTTP/1.1\r\n\r\n"),
+            b"made-up damage",
+            exchange("response", "a", head + image),
+        ],
+        "later/day/2.warc.gz": [
+            exchange("revisit", "b", head, stating(image)),
+            exchange("revisit", "c", head, stating(b"")),
+        ],
+        "empty.warc.gz": [],
+        "notes.txt": [b"no archive"],
+    }
+    (tmp_path / "warc/later/day").mkdir(parents=True)
+    for name, members in files.items():
+        (tmp_path / "warc" / name).write_bytes(b"".join(members))
+
+    index_archives(spark, str(tmp_path))
+    index = read_index(spark, str(tmp_path))
+    assert_same_rows(index.where("record_type = 'damaged'").select("length"), [(14,)])
+    assert_same_rows(
+        read_records(index, str(tmp_path)).select("record_type", "url", "payload"),
+        [
+            ("warcinfo", None, b"software: none"),
+            ("request", "https://d.example/a", b""),
+            ("response", "https://d.example/a", image),
+            ("revisit", "https://d.example/b", image),
+            ("revisit", "https://d.example/c", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("buffer_size", [1, 7, 1 << 16])
+def test_cut_off_record_costs_none_of_its_neighbours(buffer_size):
+    first, middle, last = (crawled("resource", prose(9, n).encode()) for n in range(3))
+    for cut in range(1, len(middle)):
+        content = first + middle[:cut] + last + middle[:cut]
+        found = list(scan_records(io.BufferedReader(io.BytesIO(content), buffer_size)))
+        assert b"".join(content[at : at + n] for at, n, _ in found) == content
+        assert [content[at : at + n] for at, n, record in found if record] == [first, last]
+
+
 def test_empty_table(spark, tmp_path):
     folder = archive(spark, tmp_path, [])
     assert read_records(read_index(spark, folder), folder).isEmpty()

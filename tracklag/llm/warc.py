@@ -1,13 +1,15 @@
 """Web pages as WARC archives, read through their index.
 
 An archive folder holds `warc/*.warc.gz` and the Parquet table `index`, which gives the file,
-offset, length, URL and digest of every record. To read, select rows of the index with any DataFrame
-operation and hand them to `read_records`; nothing but those records is fetched.
+offset, length, URL and digest of every record. `write_archives` makes both, and `index_archives`
+adds the index to a crawler's files. To read, select rows of the index with any DataFrame operation
+and hand them to `read_records`; nothing but those records is fetched.
 
 Every attempt of a task writes under new names, and only indexed records count, so a lost or
 repeated task does no harm.
 """
 
+import io
 import itertools
 import uuid
 from collections.abc import Iterator
@@ -26,12 +28,16 @@ from tracklag.llm.warc_records import (
     pack_record,
     payload_digest,
     read_ranges,
+    scan_records,
     unpack_record,
 )
 from tracklag.operators.joins import salted_join
 from tracklag.session import materialize
+from tracklag.sources.files import list_files
 from tracklag.sources.paths import arrow_uri, escape_glob
 
+DAMAGED = "damaged"
+
 _PAGE = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -42,6 +48,7 @@ _PLACE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 _INDEX = pa.schema(_PAGE | {"payload_bytes": pa.int64()} | _PLACE)
 _READ = pa.schema(_PAGE | {"refers_to": pa.int64(), "payload": pa.binary()})
 _READ_BYTES = 4 << 20
+_ENTRIES_PER_BATCH = 10_000
 
 
 def write_archives(
@@ -85,8 +92,28 @@ def write_archives(
     index.write.parquet(f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, folder: str) -> None:
+    """Write the index of a folder whose `warc/` holds `*.warc.gz` files, at any depth.
+
+    A task streams through one file at a time. Records of every type are listed, with the digest of
+    the payload that they hold or, for a revisit, state. Bytes that are not one gzip member with one
+    record are listed with the `record_type` "damaged", and cost none of the records around them.
+    """
+    files = list_files(spark, f"{folder}/warc", ["*.warc.gz"], recursive=True)
+    index = map_batches(
+        spread(files.select("file_path")),
+        _index_files,
+        from_arrow_schema(_INDEX),
+        folder_uri=arrow_uri(spark, f"{folder}/warc"),
+    )
+    index.write.parquet(f"{folder}/index")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: `page_id`, `url`, `record_type`, `payload_digest`, `payload_bytes` and place."""
+    """Per record: `page_id`, `url`, `record_type`, `payload_digest`, `payload_bytes` and place.
+
+    The URL is the record's own, so its spaces and control characters are escaped.
+    """
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{escape_glob(folder)}/index")
 
 
@@ -95,8 +122,9 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 1 << 16) -> Da
 
     Returns what the archives say: `page_id`, `url` with spaces and control characters escaped,
     `record_type`, `payload_digest`, `refers_to` and `payload`. A revisit gets the payload and, as
-    `refers_to`, the id of its response, whether or not that was selected. The digest is computed
-    afresh, and a record that contradicts it raises an error.
+    `refers_to`, the id of its response, whether or not that was selected; both are null if the
+    folder lacks that response. The digest is computed afresh, and a record that contradicts the
+    index raises an error. Damaged stretches hold no record and give no row.
 
     Only index rows are shuffled. Records at most `max_gap` bytes apart are fetched in one read.
     """
@@ -105,14 +133,17 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 1 << 16) -> Da
     revisited = selected.where(is_revisit).select(*digest).distinct()
     sources = (
         read_index(spark, folder)
-        .where(~is_revisit)
+        .where(F.col("record_type").isin("response", "resource"))
         .groupBy(*digest)
-        .agg(F.min(F.struct(*_PLACE)).alias("source"))
+        .agg(F.min(F.struct(*_PLACE, "payload_bytes")).alias("source"))
         .join(revisited, digest)
     )
-    requests = selected.select(*digest, *_PLACE, "payload_bytes", "record_type")
+    requests = selected.where(F.col("record_type") != DAMAGED)
+    requests = requests.select(*digest, *_PLACE, "payload_bytes", "record_type")
+    source = F.when(is_revisit, F.col("source"))
+    size = F.coalesce(source["payload_bytes"], "payload_bytes", F.lit(0))
     requests = salted_join(requests, sources, digest, list(_PLACE), "left").select(
-        *_PLACE, "payload_bytes", F.when(is_revisit, F.col("source")).alias("source")
+        *digest, *_PLACE, size.alias("payload_bytes"), source.alias("source")
     )
     stretch = F.floor(F.col("offset") / _READ_BYTES)
     return map_batches(
@@ -132,6 +163,7 @@ def _write_records(
         revisits = page["original"] and capture._replace(**page["original"])
         member = pack_record(capture, page["payload"], date, revisits, gzip_level)
         return page | {
+            "url": capture.url and capture.target_uri,
             "record_type": "revisit" if revisits else "response",
             "payload_digest": capture.digest,
             "payload_bytes": len(page["payload"]),
@@ -150,6 +182,31 @@ def _write_records(
                 batch = stream.tell() < file_bytes and next(batches, None)
 
 
+def _index_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+        with io.BufferedReader(open_file(folder_uri, name), _READ_BYTES) as stream:
+            entries = (
+                {"file": name, "offset": offset, "length": length} | _described(record)
+                for offset, length, record in scan_records(stream)
+            )
+            for some in itertools.batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+
+def _described(record: Record | None) -> dict:
+    """What the index says of a record. A revisit does not tell its payload's size."""
+    if record is None:
+        return {"record_type": DAMAGED}
+    is_revisit = record.record_type == "revisit"
+    return {
+        "page_id": record.page_id,
+        "url": record.url,
+        "record_type": record.record_type,
+        "payload_digest": record.stated_digest if is_revisit else payload_digest(record.payload),
+        "payload_bytes": None if is_revisit else len(record.payload),
+    }
+
+
 def _read_records(
     batches: Iterator[pa.RecordBatch], folder_uri: str, max_gap: int
 ) -> Iterator[pa.RecordBatch]:
@@ -159,7 +216,7 @@ def _read_records(
             rows = batch[part].to_pylist()
             wanted = [(_place(row), _place(row["source"] or row)) for row in rows]
             records = _fetch({place for pair in wanted for place in pair}, folder_uri, max_gap)
-            pages = [_page(records[own], records[source]) for own, source in wanted]
+            pages = [_page(row, *map(records.get, pair)) for row, pair in zip(rows, wanted)]
             yield pa.RecordBatch.from_pylist(pages, _READ)
 
 
@@ -177,15 +234,12 @@ def _fetch(places: set[tuple], folder_uri: str, max_gap: int) -> dict[tuple, Rec
     return records
 
 
-def _page(record: Record, response: Record) -> dict:
-    digest = payload_digest(response.payload)
-    if record.fields["warc-payload-digest"] != f"sha1:{digest}":
-        raise ValueError(f"{record.fields['warc-record-id']} does not match its payload's digest")
-    return {
-        "page_id": record.page_id,
-        "url": record.url,
-        "record_type": record.fields["warc-type"],
-        "payload_digest": digest,
-        "refers_to": None if record is response else response.page_id,
-        "payload": response.payload,
+def _page(row: dict, record: Record, source: Record) -> dict:
+    page = _described(record)
+    original = page if source is record else _described(source)
+    if not row["payload_digest"] == page["payload_digest"] == original["payload_digest"]:
+        raise ValueError(f"the record at {row['offset']} of {row['file']} contradicts the index")
+    return page | {
+        "refers_to": None if source is record else source.page_id,
+        "payload": None if source.record_type == "revisit" else source.payload,
     }

@@ -1,7 +1,8 @@
-"""Single WARC 1.1 records (ISO 28500), each its own gzip member, and reading them by byte range."""
+"""Single WARC records (ISO 28500), each its own gzip member: packing, finding and fetching them."""
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -14,6 +15,8 @@ NO_URL = "about:invalid"
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b\x08"
+_PIECE_BYTES = 1 << 14
 
 
 class Capture(NamedTuple):
@@ -47,7 +50,20 @@ class Record(NamedTuple):
 
     @property
     def url(self) -> str | None:
-        return None if (uri := self.fields["warc-target-uri"]) == NO_URL else uri
+        uri = self.fields.get("warc-target-uri", NO_URL)
+        return None if uri == NO_URL else uri
+
+    @property
+    def record_type(self) -> str:
+        return self.fields["warc-type"]
+
+    @property
+    def stated_digest(self) -> str | None:
+        """The payload's SHA-1 in upper-case base 32, if the header gives it in base 32 or 16."""
+        stated = self.fields.get("warc-payload-digest", "").upper()
+        if match := re.fullmatch(r"SHA-?1:(?:([A-Z2-7]{32})|([0-9A-F]{40}))", stated):
+            return match[1] or base64.b32encode(bytes.fromhex(match[2])).decode()
+        return None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -84,14 +100,58 @@ def pack_record(
 
 def unpack_record(member: bytes) -> Record:
     """The reverse of `pack_record`. Damaged data raises an error."""
-    header, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
+    return _parse_record(zlib.decompress(member, _GZIP))
+
+
+def _parse_record(content: bytes) -> Record:
+    """The payload is the body of an HTTP message, as it was sent, and any other block whole."""
+    header, _, rest = content.partition(_BLANK_LINE)
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")
     pairs = (line.split(":", 1) for line in lines)
     fields = {name.lower(): value.strip(" \t") for name, value in pairs}
+    if not version.startswith("WARC/") or not fields.keys() >= {"warc-type", "content-length"}:
+        raise ValueError("not a WARC record")
     length = int(fields["content-length"])
-    if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
-        raise ValueError("not a whole WARC record")
-    return Record(fields, rest[rest.index(_BLANK_LINE) + len(_BLANK_LINE) : length])
+    if rest[length:] != _BLANK_LINE:
+        raise ValueError("not one whole WARC record")
+    block, is_http = rest[:length], fields.get("content-type", "").startswith("application/http")
+    return Record(fields, block.partition(_BLANK_LINE)[2] if is_http else block)
+
+
+def scan_records(stream: io.BufferedReader) -> Iterator[tuple[int, int, Record | None]]:
+    """The offset, length and record of each gzip member, holding one of them at a time.
+
+    Bytes that are no record come as None, up to the next place where a member could start.
+    """
+    size = stream.seek(0, io.SEEK_END)
+    stream.seek(0)
+    while (offset := stream.tell()) < size:
+        try:
+            record = _parse_record(_inflate_member(stream))
+        except (zlib.error, ValueError):
+            record = None
+            stream.seek(offset + 1)
+            _skip_to_member(stream)
+        yield offset, stream.tell() - offset, record
+
+
+def _inflate_member(stream: io.BufferedReader) -> bytes:
+    inflater, parts = zlib.decompressobj(_GZIP), []
+    while not inflater.eof:
+        if not (piece := stream.read1(_PIECE_BYTES)):
+            raise ValueError("the file ends within a record")
+        parts.append(inflater.decompress(piece))
+    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
+    return b"".join(parts)
+
+
+def _skip_to_member(stream: io.BufferedReader) -> None:
+    seen = b""
+    while piece := stream.read1(_PIECE_BYTES):
+        seen = seen[1 - len(_GZIP_START) :] + piece
+        if (at := seen.find(_GZIP_START)) >= 0:
+            stream.seek(at - len(seen), io.SEEK_CUR)
+            return
 
 
 def read_ranges(file, ranges: Iterable[tuple[int, int]], max_gap: int, max_read: int) -> Iterator:
