@@ -16,7 +16,8 @@ from tracklag.llm import word_encoder
 from tracklag.llm.frames import tokenizer_file
 from tracklag.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from tracklag.llm.queries import BYTE_TOKENIZER
-from tracklag.llm.token_files import read_token_files, write_token_files
+from tracklag.llm.token_files import read_token_files, read_token_ranges, write_token_files
+from tracklag.session import small_frame
 
 
 def packed_file(ids: np.ndarray, layout: Layout) -> bytes:
@@ -37,6 +38,14 @@ def test_any_range_of_ids_reads_back(plane_bits, id_bytes):
         assert np.array_equal(reader.read(start, stop), ids[start:stop])
 
 
+def test_neighbouring_ranges_fetch_their_block_once():
+    file = pa.BufferReader(packed_file(np.arange(1000, dtype=np.uint32), Layout(100)))
+    reader = PlaneReader(file)
+    reader.read(310, 320)
+    file.close()
+    assert reader.read(398, 400).tolist() == [398, 399]
+
+
 def test_planes_compress_better_than_whole_ids():
     ids = (np.random.default_rng(0).zipf(1.2, 200_000) % 50_000).astype(np.uint32)
     interleaved = zstandard.compress(ids.astype("<u2").tobytes(), level=1)
@@ -91,6 +100,25 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, plane_bits, end_id):
     assert [row.start for row in found] == np.cumsum([0, *sizes[:-1]]).tolist()
 
 
+def test_ranges_are_read_across_blocks_and_files(spark, tmp_path, monkeypatch):
+    session, path = spark.newSession(), tokenizer_file(BYTE_TOKENIZER)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, tokenizer = [(n, prose(n, n)) for n in range(40)], Tokenizer.from_file(path)
+    write_token_files(documents(session, rows), str(tmp_path), path, end_id=0, block_ids=64)
+    assert len(list(tmp_path.glob("ids/*"))) > 1
+    ids = np.array([i for _, text in rows for i in (*tokenizer.encode(text).ids, 0)], "<u4")
+
+    inside = [(at, at + length) for at in range(0, len(ids), 97) for length in (1, 128, 700)]
+    expected = [(start, stop, ids[start:stop].tobytes()) for start, stop in inside]
+    expected += [(-(2**63), 2**63 - 1, ids.tobytes()), (len(ids), 10**12, b""), (-9, 0, b"")]
+    expected += [(5, 5, b""), (9, 2, b""), (None, 7, b""), (7, None, b"")]
+    ranges = small_frame(session, expected * 2, "start long, stop long, ids binary")
+    monkeypatch.setattr("tracklag.llm.token_files._READ_AT_ONCE", 300)
+    assert_same_rows(read_token_ranges(ranges, str(tmp_path)), expected)
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 0)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+    ranges = small_frame(spark, [(0, 9)], "start long, stop long")
+    assert_same_rows(read_token_ranges(ranges, str(tmp_path)), [(0, 9, b"")])

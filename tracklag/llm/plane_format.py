@@ -113,15 +113,21 @@ class PlaneReader:
         index = file.read_at(index_bytes, footer_at - index_bytes)
         self._frame_offsets = np.frombuffer(index, "<i8", n_frames + 1)
         self.documents = np.frombuffer(index, DOCUMENT, offset=self._frame_offsets.nbytes)
+        self._held_from, self._held = 0, np.empty(0, np.uint32)
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        """The ids from position `start` up to `stop`."""
-        size, n_planes = self.layout.block_ids, self.layout.n_planes
-        first, end = start // size, -(-stop // size)
+        """The ids from position `start` up to `stop`. Their blocks are held for the next read."""
+        if not self._held_from <= start <= stop <= self._held_from + len(self._held):
+            size = self.layout.block_ids
+            self._held = self._read_blocks(start // size, -(-stop // size))
+            self._held_from = start - start % size
+        return self._held[start - self._held_from : stop - self._held_from]
+
+    def _read_blocks(self, first: int, end: int) -> np.ndarray:
+        n_planes = self.layout.n_planes
         bounds = self._frame_offsets[first * n_planes : end * n_planes + 1]
         content = np.frombuffer(self._file.read_at(bounds[-1] - bounds[0], bounds[0]), np.uint8)
         decompress = zstandard.ZstdDecompressor().decompress
         planes = [decompress(frame) for frame in np.split(content, bounds[1:] - bounds[0])[:-1]]
         blocks = [planes[at : at + n_planes] for at in range(0, len(planes), n_planes)]
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self.layout.from_planes, blocks)])
-        return ids[start - first * size : stop - first * size]
+        return np.concatenate([np.empty(0, np.uint32), *map(self.layout.from_planes, blocks)])

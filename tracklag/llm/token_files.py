@@ -5,6 +5,7 @@ as it goes. Every attempt of a task writes under new names, and only the files i
 `manifest` count, so a lost or repeated task does no harm.
 """
 
+import itertools
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,6 +20,7 @@ from tracklag.llm import arrays
 from tracklag.llm.frames import create_file, map_batches, open_file, spread, whole_text
 from tracklag.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from tracklag.llm.word_encoder import WordEncoder, load_encoder
+from tracklag.operators.joins import salted_join
 from tracklag.operators.ordering import running_total
 from tracklag.session import materialize
 from tracklag.sources.paths import arrow_uri, escape_glob
@@ -65,15 +67,53 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids, with the end id, are one binary value of little-endian unsigned 32-bit integers.
     """
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{escape_glob(folder)}/manifest")
     return map_batches(
-        spread(manifest, "file"),
+        spread(_read_manifest(spark, folder), "file"),
         _read_files,
         "doc_id long, start long, ids binary",
         folder_uri=arrow_uri(spark, f"{folder}/ids"),
     )
 
 
+def read_token_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """For each distinct `start` and exclusive `stop` in the whole sequence, the `ids` between them.
+
+    Only the blocks that hold those ids are fetched, and a range may span documents and files. What
+    lies outside the sequence is left out; a reversed range or one with a null end has no ids. The
+    ids are packed as by `read_token_files`. Other columns are ignored.
+    """
+    spark, ends = ranges.sparkSession, ["start", "stop"]
+    ranges = ranges.select(*(F.col(end).cast("long") for end in ends)).distinct()
+    files = _read_manifest(spark, folder).selectExpr("file", "start first", "start + n_tokens end")
+    n_tokens = files.agg(F.max("end")).first()[0] or 0
+
+    # Ranges meet their files by stretches of the sequence, which also cut up a long read.
+    def by_stretch(rows: DataFrame, low: str, high: str) -> DataFrame:
+        stretches = f"sequence({low} DIV {_READ_AT_ONCE}, ({high} - 1) DIV {_READ_AT_ONCE})"
+        return rows.where(f"{low} < {high}").selectExpr("*", f"explode({stretches}) AS stretch")
+
+    wanted = by_stretch(ranges.dropna(), "greatest(start, 0)", f"least(stop, {n_tokens})")
+    parts = salted_join(wanted, by_stretch(files, "first", "end"), ["stretch"], ends).selectExpr(
+        "*",
+        f"greatest(start, first, stretch * {_READ_AT_ONCE}) - first AS low",
+        f"least(stop, end, (stretch + 1) * {_READ_AT_ONCE}) - first AS high",
+    )
+    block = F.floor(F.col("low") / Layout.block_ids)
+    read = map_batches(
+        spread(parts.where("low < high"), "file", block).sortWithinPartitions("file", "low"),
+        _read_parts,
+        "start long, stop long, position long, ids binary",
+        folder_uri=arrow_uri(spark, f"{folder}/ids"),
+    )
+    nothing = ranges.selectExpr("*", "-1L AS position", "X'' AS ids")
+    in_order = F.expr("listagg(ids) WITHIN GROUP (ORDER BY position)")
+    return read.union(nothing).groupBy(*ends).agg(in_order.alias("ids"))
+
+
+def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_MANIFEST).parquet(f"{escape_glob(folder)}/manifest")
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch],
     folder_uri: str,
@@ -121,3 +161,23 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[
                         "ids": arrays.binary_array(ids, 4 * (bounds - bounds[0])),
                     }
                 )
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, parts in itertools.groupby(batch.to_pylist(), key=lambda part: part["file"]):
+            parts = list(parts)
+            offsets = arrays.offsets_of([part["high"] - part["low"] for part in parts])
+            with open_file(folder_uri, name) as file:
+                reader = PlaneReader(file)
+                for some in arrays.bounded_slices(offsets, _READ_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist([_read_part(reader, p) for p in parts[some]])
+
+
+def _read_part(reader: PlaneReader, part: dict) -> dict:
+    return {
+        "start": part["start"],
+        "stop": part["stop"],
+        "position": part["first"] + part["low"],
+        "ids": reader.read(part["low"], part["high"]).astype("<u4", copy=False).tobytes(),
+    }
