@@ -9,6 +9,7 @@ from tests.comparison import plan_of
 from tests.llm.corpora import documents, odd_rows
 from tracklag.llm.arrays import GOLDEN
 from tracklag.llm.merge_dropout import Encoder, decode, encode_documents, survives
+from tracklag.llm.mixing import cyclic_weights, mix_sources
 from tracklag.llm.pieces import SPACE_MARK, load_vocabulary
 from tracklag.session import small_frame
 
@@ -84,6 +85,14 @@ def test_segmentation_depends_on_row_and_seed_alone(spark, piece_model):
     assert len(set(first.values())) > 25
 
 
+def test_each_epoch_of_a_mix_gets_its_own_segmentation(spark, piece_model, library):
+    docs = documents(spark, [(1, SENTENCE * 9)])
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), budget=3, with_epoch=True)
+    encoded = encode_documents(mix, piece_model, seed=F.col("epoch"))
+    distinct = {tuple(row.ids) for row in encoded.collect()}
+    assert [library.decode(list(ids)) for ids in distinct] == [SENTENCE * 9] * 3
+
+
 def test_odd_ids_decode_to_something_defined(spark, piece_model, library):
     word, lone_byte = library.piece_to_id(f"{SPACE_MARK}the"), library.piece_to_id("<0xC3>")
     lists = [(None,), ([],), ([1, word, 2],), ([word, -1, None, 10**6],), ([lone_byte],)]

@@ -1,5 +1,6 @@
 """Source mixing against water-filling in exact fractions."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -61,7 +62,7 @@ def test_sources_reach_their_capped_targets(spark, budget, cap):
 
 def test_mix_repeats_whole_rows_the_same_way_each_time(spark):
     docs = documents(spark, corpus(), "repeats")
-    stated = [("Web", 1.0), (None, 1.0), ("law", None)]
+    stated = [("Web", 1.0), (None, 1.0), ("law", None), ("code", math.nan), ("é", math.inf)]
     weights = small_frame(spark, stated, "source string, weight double")
     mix = mix_sources(docs, weights, budget=0.3)
     assert mix.dtypes == docs.dtypes and set(rows_of(mix)) < set(rows_of(docs))
@@ -71,6 +72,13 @@ def test_mix_repeats_whole_rows_the_same_way_each_time(spark):
     assert set(rows_of(mix_sources(docs, weights, budget=0.3, seed=1))) != set(rows_of(mix))
 
 
+def test_repeats_can_be_numbered(spark):
+    docs = documents(spark, [(1, "a b"), (2, "c")], "Epoch")
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), budget=2, with_epoch=True)
+    assert mix.columns == [*docs.columns[:-1], "epoch"]
+    assert_same_rows(mix.select("doc_id", "epoch"), [(1, 0), (1, 1), (2, 0), (2, 1)])
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, cyclic_weights(docs, [1])).isEmpty()

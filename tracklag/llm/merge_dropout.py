@@ -29,12 +29,14 @@ _GONE = -1
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0
+    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int | Column = 0
 ) -> DataFrame:
     """Add the piece `ids` of each whole `text`, in place of any column of that name.
 
-    Each merge is skipped with probability `dropout`, keyed by `seed`, `doc_id` and the text; give
-    every epoch its own seed. Repeated rows get the same ids, and a null or empty text gets none.
+    Each merge is skipped with probability `dropout`, keyed by `seed`, `doc_id` and the text.
+    Repeated rows get the same ids, unless the seed is a column that tells them apart, such as the
+    `epoch` of a mix. A null or empty text gets none.
+
     Without dropout the ids are those of the SentencePiece library, with one exception: a U+2581 in
     the text, which the library turns into a space, is kept as bytes so that nothing is lost.
     """

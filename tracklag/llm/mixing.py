@@ -4,6 +4,7 @@ The plan is a table with a row per source, made from ids and sizes alone. Applyi
 and a document's number of repeats depends only on the plan and the document.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,12 +37,12 @@ def plan_repeats(
     document is taken once per whole epoch. For the rest of the target documents are taken in an
     order drawn from `seed`, so a source misses its target by at most half of one document.
 
-    A null text has no words, and a source without words or without a positive weight gets nothing.
-    Rows with the same id and text are drawn together, as one document. Input columns with the names
-    of the added ones are replaced.
+    A null text has no words, and a source without words or without a positive, finite weight gets
+    nothing. Rows with the same id and text are drawn together, as one document. Input columns with
+    the names of the added ones are replaced.
     """
-    if budget < 0 or max_epochs <= 0:
-        raise ValueError("budget must not be negative and max_epochs must be positive")
+    if not (0 <= budget < math.inf and 0 < max_epochs < math.inf):
+        raise ValueError("needs a finite budget of zero or more and a finite, positive max_epochs")
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     rows = docs.select(F.struct("*").alias("row"), *_source_key(), size, draw)
@@ -61,13 +62,22 @@ def plan_repeats(
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_epochs: float = 3,
+    seed: int = 0,
+    with_epoch: bool = False,
 ) -> DataFrame:
-    """The mix itself: each row of `docs` unchanged, as many times as `plan_repeats` says."""
+    """The mix itself: each row of `docs` unchanged, as many times as `plan_repeats` says.
+
+    `with_epoch` numbers each row's repeats from 0, as `epoch`, in place of any column of that name.
+    """
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     planned = plan_repeats(packed, weights, budget, max_epochs, seed)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
-    return planned.select("document", copies).select("document.*")
+    epochs = F.posexplode(F.array_repeat(F.lit(0), F.col("repeats"))).alias("epoch", "unused")
+    mixed = planned.select(F.col("document").alias("row"), epochs)
+    return unpack_rows(mixed, epoch=F.col("epoch")) if with_epoch else mixed.select("row.*")
 
 
 def _source_key() -> list[Column]:
@@ -76,7 +86,8 @@ def _source_key() -> list[Column]:
 
 
 def _weighted_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
-    stated = weights.groupBy(*_source_key()).agg(F.max("weight").alias("weight"))
+    finite = weights.where(F.col("weight") < math.inf)
+    stated = finite.groupBy(*_source_key()).agg(F.max("weight").alias("weight"))
     return (
         sizes.groupBy(*_SOURCE)
         .agg(F.sum("size").alias("source_size"))
