@@ -169,3 +169,12 @@ def test_stored_views_are_used_until_the_history_changes(spark, tmp_path):
 
     write_tables(tmp_path, delay_history=history(1.0, 2.0, 3.0))
     assert data.runs().first().final_delay == 3.0
+
+
+def test_files_are_dealt_to_more_tasks_than_there_are_cores_yet(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    for n in range(14):
+        (tmp_path / f"{n}.html").write_text("page")
+    files = read_files(session, str(tmp_path), ["*.html"])
+    assert files.select(F.spark_partition_id()).distinct().count() == 7
