@@ -9,7 +9,7 @@ from tracklag.analytics.weather import with_category
 from tracklag.functions.measures import is_wet
 from tracklag.operators.history import with_weather
 from tracklag.operators.joins import salted_join
-from tracklag.session import materialize
+from tracklag.session import materialize, task_count
 
 _DELAYS_PER_BLOCK = 1000
 
@@ -87,7 +87,7 @@ def _resampled_totals(counts: DataFrame, replicates: int, seed: int) -> DataFram
     keys = ["category", "wet", "block"]
     blocks = (
         counts.withColumn("block", F.pmod(F.xxhash64("final_delay"), "n_blocks"))
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys)
+        .repartition(task_count(counts.sparkSession), *keys)
         .groupBy(keys)
         .agg(F.sort_array(F.collect_list(F.struct("final_delay", "n"))).alias("delays"))
     )

@@ -74,6 +74,16 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share small rows that each stand for much work.
+
+    That is the number of cores, or the shuffle partitions if those are set higher: under dynamic
+    allocation few cores are there at first, and more come only while tasks are waiting.
+    """
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 
