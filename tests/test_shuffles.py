@@ -71,3 +71,10 @@ def test_crowded_train_is_thinned_before_it_is_gathered(cluster, monkeypatch):
     found = history.gathered(rows, lambda crowded: crowded.distinct())
     assert sorted(row.train_no for row in found.collect()) == ["crowded"] + ["plain"] * 3
     assert history.gathered(rows, None) is rows
+
+
+def test_visits_are_shuffled_only_in_monthly_packs(cluster, awkward, written):
+    result = QUERIES["delay_cause_attribution"](cluster, awkward)
+    by_date = [keys for keys in shuffles(result, *written) if "run_date" in keys]
+    assert not any({"train_no", "station", "lat"} & set(keys) for keys in by_date)
+    assert ["station", "month"] in shuffles(*written)

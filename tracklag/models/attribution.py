@@ -13,8 +13,9 @@ from tracklag.models.moments import Moments
 from tracklag.models.training import FOG_CODE, STORM_CODE
 from tracklag.operators.festivals import with_festival_flag
 from tracklag.operators.history import RUN_KEY, reported
-from tracklag.operators.weather import with_local_weather
-from tracklag.session import materialize
+from tracklag.operators.packing import packed, unpacked
+from tracklag.operators.weather import unpacked_with_local_weather
+from tracklag.session import materialize, materialize_counting, sorting_tasks
 
 CAUSES = ("weather", "festival", "traffic", "habit", "unexplained")
 _WEATHER_TERMS = ("rain", "fog", "storm")
@@ -29,34 +30,38 @@ def run_exposures(
     `rain` adds up the millimetres at those stations, and `fog` and `storm` count the stations
     affected. `traffic` is how much later than usual all other trains were there that day.
     """
+    # Visits go to their stations and back to their trains, both ways packed by month.
+    stay = ["train_no", "station", "month"]
     usual = F.avg("delay").over(Window.partitionBy("train_no", "station"))
-    visits = materialize(
+    visits = (
         reported(delays)
         .groupBy(*RUN_KEY, "station")
         .agg(
             F.max("station_pos").alias("station_pos"),
             F.max_by("delay_min", "station_pos").alias("delay"),
         )
-        .withColumn("excess", F.col("delay") - usual)
-    )
-    totals = visits.groupBy("station", "run_date").agg(
-        F.count("*").alias("n_trains"), F.sum("excess").alias("total_excess")
+        .withColumns({"usual": usual, "month": F.trunc("run_date", "month")})
     )
+    n_visits = F.zeroifnull(F.sum(F.array_size("days.run_date")))
+    stays, totals = materialize_counting(packed(visits, [*stay, "usual"]), n=n_visits)
+    n_tasks = sorting_tasks(delays.sparkSession, totals["n"])
     measures = ["precipitation_sum", "weathercode"]
-    station_days = with_local_weather(totals, stations, archive, measures)
+    at_stations = unpacked_with_local_weather(stays, stations, archive, measures, n_tasks)
 
     # A station's total less the run's own part gives the other trains without pairing any.
-    others = F.try_divide(F.col("total_excess") - F.col("excess"), F.col("n_trains") - 1)
+    day, excess = Window.partitionBy("station", "month", "run_date"), F.expr("delay - usual")
+    others = F.try_divide(F.sum(excess).over(day) - excess, F.count("*").over(day) - 1)
+    met = at_stations.withColumn("others", others).drop("usual")
     code = F.col("weathercode")
     runs = (
-        visits.join(station_days, ["station", "run_date"])
+        unpacked(packed(met, stay).repartition(n_tasks, "train_no"))
         .groupBy(RUN_KEY)
         .agg(
             F.max_by("delay", "station_pos").alias("final_delay"),
             F.sum(F.greatest("precipitation_sum", F.lit(0.0))).alias("rain"),
             F.count_if(code == FOG_CODE).alias("fog"),
             F.count_if(code == STORM_CODE).alias("storm"),
-            F.avg(F.zeroifnull(others)).alias("traffic"),
+            F.avg(F.zeroifnull("others")).alias("traffic"),
         )
     )
     flagged = with_festival_flag(runs, festivals)
