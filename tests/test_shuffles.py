@@ -78,3 +78,9 @@ def test_visits_are_shuffled_only_in_monthly_packs(cluster, awkward, written):
     by_date = [keys for keys in shuffles(result, *written) if "run_date" in keys]
     assert not any({"train_no", "station", "lat"} & set(keys) for keys in by_date)
     assert ["station", "month"] in shuffles(*written)
+
+
+def test_pages_are_merged_into_the_stored_delays_with_one_shuffle(cluster, awkward, written):
+    result = QUERIES["upsert_page_delays"](cluster, awkward)
+    assert shuffles(*written) == [BY_TRAIN, BY_TRAIN]
+    assert not shuffles(result)
