@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tracklag.cli import available_queries
+from tracklag.dataset import Dataset
 from tracklag.operators import history
 from tracklag.plans import record
+from tracklag.schemas import INPUT_TABLES
+from tracklag.sources.tables import KeyedTable
+from tracklag.streaming.delays import superseding
 from tracklag.workspace import Workspace
 
 QUERIES = available_queries()
@@ -84,3 +88,13 @@ def test_pages_are_merged_into_the_stored_delays_with_one_shuffle(cluster, awkwa
     result = QUERIES["upsert_page_delays"](cluster, awkward)
     assert shuffles(*written) == [BY_TRAIN, BY_TRAIN]
     assert not shuffles(result)
+
+
+def test_micro_batch_meets_the_stored_stops_without_scattering_runs(cluster, awkward, tmp_path):
+    loads = Dataset(cluster, awkward).table("delay_history")
+    keys = history.STOP_KEY_BY_DATE
+    stops = KeyedTable(cluster, str(tmp_path), INPUT_TABLES["delay_history"], keys)
+    stops.upsert(history.current_delays(loads))
+    changes = superseding(loads, stops)
+    assert not shuffles_by_stop(changes)
+    assert changes.isEmpty()

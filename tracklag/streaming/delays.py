@@ -1,14 +1,21 @@
 """Live views of the delay loads. Each `landing` folder receives rows of `delay_history`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklag.functions.measures import is_late
-from tracklag.operators.history import LOAD_ORDER, RUN_KEY, STOP_KEY_BY_DATE, reported
+from tracklag.operators.history import (
+    LOAD_ORDER,
+    RUN_KEY,
+    STOP_KEY,
+    STOP_KEY_BY_DATE,
+    before_and_after,
+    reported,
+)
 from tracklag.operators.ordering import last_per_key
 from tracklag.plans.upkeep import within_months_of
 from tracklag.schemas import INPUT_TABLES
-from tracklag.session import temporary_steps
+from tracklag.session import file_by_file, temporary_steps
 from tracklag.sources.inputs import stream_input
 from tracklag.sources.tables import KeyedTable
 from tracklag.streaming.runner import catch_up, catch_up_stateful, distinct_rows
@@ -43,13 +50,15 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
 
     def take_batch(loads: DataFrame, label: str) -> None:
         with temporary_steps(work.spark) as save:
-            changes = save(superseding(save(last_per_key(loads, stops.keys, LOAD_ORDER)), stops))
+            changes = save(superseding(save(loads), stops))
             taken_back = changes.select("run_date", "before.station", "before.delay_min")
-            differences = save(_sum_weeks(_counted(changes, 1).union(_counted(taken_back, -1))))
-            so_far = weeks.read(matching=differences.select(_WEEK_KEY))
-            weeks.upsert(_sum_weeks(so_far.union(differences)), label, F.col("n_calls") == 0)
-            # Written last, so that a repeated batch finds the same changes.
-            stops.upsert(changes.drop("before"), label)
+            counted = _counted(changes, 1).union(_counted(taken_back, -1))
+            with file_by_file(changes):
+                differences = save(_sum_weeks(counted))
+                so_far = weeks.read(matching=differences.select(_WEEK_KEY))
+                weeks.upsert(_sum_weeks(so_far.union(differences)), label, F.col("n_calls") == 0)
+                # Written last, so that a repeated batch finds the same changes.
+                stops.upsert(changes.drop("before"), label)
 
     catch_up(stream_input(work.spark, landing, "delay_history"), work, "station_weeks", take_batch)
     total = F.col("total_delay").cast("double") + F.col("freak_delay")
@@ -58,15 +67,20 @@ def total_station_weeks(landing: str, work: Workspace) -> DataFrame:
 
 
 def superseding(arrived: DataFrame, stops: KeyedTable) -> DataFrame:
-    """The arrived rows that are newer than their stop's stored row, carried as `before`.
+    """Each stop's latest arrived row, if newer than its stored row, which is carried as `before`.
 
-    Only the months of the arrived rows are read, and only the versions of their own keys resolved.
+    Only the months of the arrived rows are read, and only the versions of their own runs resolved.
     """
-    stored = within_months_of(stops.read(matching=arrived.select(stops.keys)), arrived, "run_date")
-    before = F.struct(F.struct(*LOAD_ORDER).alias("version"), "station", "delay_min")
-    known = stored.select(*stops.keys, before.alias("before"))
-    is_newer = F.col("before").isNull() | (F.struct(*LOAD_ORDER) > F.col("before.version"))
-    return arrived.join(known, stops.keys, "left").where(is_newer)
+    runs = arrived.select(RUN_KEY).distinct()
+    stored = within_months_of(stops.read(matching=runs), arrived, "run_date")
+    columns = [*STOP_KEY, *LOAD_ORDER, "station", "delay_min"]
+    both = before_and_after(stored.select(columns), arrived.select(columns), STOP_KEY, arrived)
+
+    def version(side: str) -> Column:
+        return F.struct(*(F.col(side)[name].alias(name) for name in LOAD_ORDER))
+
+    is_newer = F.col("before").isNull() | (version("after") > version("before"))
+    return both.where(F.col("after").isNotNull() & is_newer).select(*STOP_KEY, "after.*", "before")
 
 
 def _counted(delays: DataFrame, sign: int) -> DataFrame:
