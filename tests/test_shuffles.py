@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import plan_of
 from tracklag.cli import available_queries
 from tracklag.dataset import Dataset
-from tracklag.operators import history
+from tracklag.operators import graph, history
 from tracklag.plans import record
 from tracklag.schemas import INPUT_TABLES
 from tracklag.sources.tables import KeyedTable
@@ -98,3 +98,11 @@ def test_micro_batch_meets_the_stored_stops_without_scattering_runs(cluster, awk
     changes = superseding(loads, stops)
     assert not shuffles_by_stop(changes)
     assert changes.isEmpty()
+
+
+def test_path_search_broadcasts_nothing_but_its_sources(spark, written):
+    edges = spark.range(3).selectExpr("id src", "id + 1 dst", "1.0 weight")
+    found = graph.shortest_paths(edges, spark.range(1).toDF("node"))
+    assert {row.node: row.cost for row in found.collect()} == {0: 0, 1: 1, 2: 2, 3: 3}
+    joins = re.findall(r"BroadcastHashJoin.*", "".join(map(plan_of, written)))
+    assert all("LeftAnti" in join for join in joins)

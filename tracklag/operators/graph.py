@@ -100,6 +100,14 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         return materialize(nodes.select("node", cost, "short.links", "cheap.previous"))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast of either side of a join, which would pass it through the driver.
+
+    In a loop that adds up to the size of the graph times the number of iterations.
+    """
+    return rows.hint("merge")
+
+
 def _labels(cost: Column, steps: Column, previous: Column, links: Column, is_new: bool):
     """A node's cheapest and shortest way. A standing label sorts before an equally good offer."""
     new = F.lit(is_new).alias("is_new")
@@ -114,7 +122,7 @@ def _standing(tables: list[DataFrame]) -> DataFrame:
 
 def _offers(labels: DataFrame, spans: DataFrame) -> DataFrame:
     fields = "cheap.cost + weight", "cheap.steps + length", "via", "short.links + length"
-    onward = labels.join(spans, F.col("node") == F.col("src"))
+    onward = labels.join(_shuffled(spans), F.col("node") == F.col("src"))
     return onward.select(F.col("dst").alias("node"), *_labels(*map(F.expr, fields), is_new=True))
 
 
@@ -124,7 +132,7 @@ def _best(labels: DataFrame) -> DataFrame:
 
 def _relax(frontier: DataFrame, spans: DataFrame, standing: DataFrame) -> DataFrame:
     offers = _offers(frontier, spans)
-    challenged = standing.join(offers.select("node").distinct(), "node")
+    challenged = standing.join(_shuffled(offers.select("node").distinct()), "node")
     return _best(challenged.union(offers)).where("cheap.is_new OR short.is_new")
 
 
@@ -144,7 +152,7 @@ def _spans_from_junctions(edges: DataFrame, sources: DataFrame, save: Save) -> D
         .join(sources, "node", "left_anti")
     )
     spans = save(
-        edges.join(on_lines, F.col("src") == F.col("node"), "left").selectExpr(
+        edges.join(_shuffled(on_lines), F.col("src") == F.col("node"), "left").selectExpr(
             "if(dst = low, high, low) behind", "src", "src via", "dst", "weight", "1 length"
         )
     )
@@ -154,10 +162,11 @@ def _spans_from_junctions(edges: DataFrame, sources: DataFrame, save: Save) -> D
             break
         leads_to = F.expr("a.via = b.behind AND a.dst = b.src")
         sums = f"CAST(a.weight + b.weight AS {_COST})", "a.length + b.length"
-        joined = unfinished.alias("b").join(spans.alias("a"), leads_to)
+        joined = unfinished.alias("b").join(_shuffled(spans).alias("a"), leads_to)
         doubled = joined.selectExpr("a.behind", "a.src", "b.via", "b.dst", *sums)
         spans = save(spans.where("behind IS NULL").union(doubled))
-    ends = spans.where("behind IS NULL").join(on_lines, F.col("dst") == F.col("node"), "left")
+    finished = spans.where("behind IS NULL")
+    ends = finished.join(_shuffled(on_lines), F.col("dst") == F.col("node"), "left")
     return save(ends.select(*spans.columns, F.col("node").isNull().alias("reaches_junction")))
 
 
