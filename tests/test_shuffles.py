@@ -106,3 +106,9 @@ def test_path_search_broadcasts_nothing_but_its_sources(spark, written):
     assert {row.node: row.cost for row in found.collect()} == {0: 0, 1: 1, 2: 2, 3: 3}
     joins = re.findall(r"BroadcastHashJoin.*", "".join(map(plan_of, written)))
     assert all("LeftAnti" in join for join in joins)
+
+
+def test_disruptions_take_their_calls_from_one_shuffle(cluster, awkward, written):
+    QUERIES["disruption_episodes"](cluster, awkward)
+    assert shuffles(written[0]) == [BY_TRAIN]
+    assert "Aggregate" not in plan_of(written[1]).split("Exchange")[-1]

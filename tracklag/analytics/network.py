@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tracklag.analytics.punctuality import segment_gains
 from tracklag.functions.evaluation import with_computed
-from tracklag.functions.measures import correlation, delay_totals, is_late, mean_where, month_start
+from tracklag.functions.measures import correlation, is_late, mean_where, month_start
 from tracklag.operators.graph import connected_components, page_rank, shortest_paths
-from tracklag.operators.history import RUN_KEY, departures, final_delay
+from tracklag.operators.history import RUN_KEY, departures, final_delay, reported
 from tracklag.operators.joins import partners, salted_join
 from tracklag.operators.ordering import first_per_key, stretch_of_days
 from tracklag.operators.similarity import similar_sets
-from tracklag.session import materialize
+from tracklag.session import materialize, sorting_tasks
 from tracklag.sources.tables import fingerprint
 
 _AS_EDGE = {"from_station": "src", "to_station": "dst"}
@@ -79,14 +79,18 @@ def disruptions(delays: DataFrame, mean_above: float = 60) -> DataFrame:
     A station's consecutive bad days are one node from the start, which leaves the graph step only
     the links between stations.
     """
-    daily = materialize(departures(delays).groupBy("run_date", *_AS_EDGE).agg(*delay_totals()))
+    calls = materialize(departures(delays).select("run_date", *_AS_EDGE, "delay_min"))
+    # Few calls in a file share their station and day, so summing before the shuffle only spills.
     bad_days = materialize(
-        daily.groupBy(F.col("from_station").alias("station"), "run_date")
-        .agg(F.try_divide(F.sum("total_delay"), F.sum("n_calls")).alias("mean_delay"))
+        reported(calls)
+        .select(F.col("from_station").alias("station"), "run_date", "delay_min")
+        .repartition(sorting_tasks(calls.sparkSession, calls.count()), "station", "run_date")
+        .groupBy("station", "run_date")
+        .agg(F.avg("delay_min").alias("mean_delay"))
         .where(F.col("mean_delay") > mean_above)
         .withColumn("node", F.concat_ws(" ", stretch_of_days("station", "run_date"), "station"))
     )
-    edges = daily
+    edges = calls
     for station, end in _AS_EDGE.items():
         nodes = bad_days.select("run_date", "station", "node").toDF("run_date", station, end)
         edges = edges.join(nodes, ["run_date", station])
