@@ -112,3 +112,9 @@ def test_disruptions_take_their_calls_from_one_shuffle(cluster, awkward, written
     QUERIES["disruption_episodes"](cluster, awkward)
     assert shuffles(written[0]) == [BY_TRAIN]
     assert "Aggregate" not in plan_of(written[1]).split("Exchange")[-1]
+
+
+def test_forecast_features_are_neither_stored_nor_shuffled(cluster, awkward, written):
+    QUERIES["station_delay_forecast"](cluster, awkward)
+    assert not any({"inputs", "surprise"} & set(frame.columns) for frame in written)
+    assert ["run_date", "_salt"] not in shuffles(*written)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklag.models import training
 from tracklag.models.training import Backtest, clipped, earlier_dates
-from tracklag.operators.joins import salted_join
-from tracklag.session import materialize
+from tracklag.session import materialize, sorting_tasks
 
 
 def forecast_features(station_days: DataFrame) -> DataFrame:
@@ -18,13 +17,13 @@ def forecast_features(station_days: DataFrame) -> DataFrame:
     To forecast a day that has not happened, pass it with a null `mean_delay`.
     """
     usual = F.avg("mean_delay").over(earlier_dates("station"))
-    days = materialize(
-        station_days.withColumn("usual", usual).withColumn(
-            "surprise", clipped(F.col("mean_delay") - F.col("usual"), -120, 120)
-        )
+    days = station_days.withColumn("usual", usual).withColumn(
+        "surprise", clipped(F.col("mean_delay") - F.col("usual"), -120, 120)
     )
-    network = days.groupBy(F.date_add("run_date", 1).alias("run_date")).agg(
-        F.avg("surprise").alias("network_yesterday")
+    network = materialize(
+        days.groupBy(F.date_add("run_date", 1).alias("run_date")).agg(
+            F.avg("surprise").alias("network_yesterday")
+        )
     )
 
     def damped_surprise(window: WindowSpec) -> Column:
@@ -42,7 +41,8 @@ def forecast_features(station_days: DataFrame) -> DataFrame:
         "any_weekday": damped_surprise(earlier_dates("station")),
         "network_yesterday": F.col("network_yesterday"),
     }
-    return salted_join(days, network, ["run_date"], ["station"], "left").select(
+    # The network has one row per date however many stations there are, and these stay in place.
+    return days.join(F.broadcast(network), "run_date", "left").select(
         "station", "run_date", "mean_delay", "usual", training.feature_array(features)
     )
 
@@ -62,20 +62,25 @@ def backtest_forecasts(
 ) -> Backtest:
     """Fit one linear model for all stations and test it on those with `min_days` to learn from.
 
-    The baseline is each station's average over its learning dates.
+    The baseline is each station's average over its learning dates. The features are many times the
+    size of the means behind them, so they are derived where they are used and never stored.
     """
     held_out, actual = F.col("run_date") >= held_out_from, F.col("mean_delay")
     learned, station = F.when(~held_out, actual), Window.partitionBy("station")
-    features = materialize(
-        forecast_features(station_days).withColumns(
+    days = materialize(station_days)
+    days = days.repartition(sorting_tasks(days.sparkSession, days.count()), "station")
+    days = days.sortWithinPartitions("station", "run_date").persist()
+    try:
+        learning = forecast_features(days.where(~held_out)).dropna(subset="usual")
+        estimator = LinearRegression(solver="normal", regParam=1e-3)
+        model = training.fit(estimator, learning, actual - F.col("usual"))
+
+        features = forecast_features(days).withColumns(
             {"n_learned": F.count(learned).over(station), "baseline": F.avg(learned).over(station)}
         )
-    )
-    learning = features.where(~held_out).dropna(subset="usual")
-    tested = features.where(held_out & (F.col("n_learned") >= min_days))
-
-    estimator = LinearRegression(solver="normal", regParam=1e-3)
-    model = training.fit(estimator, learning, actual - F.col("usual"))
-    scored = score_forecasts(tested, model)
+        tested = features.where(held_out & (F.col("n_learned") >= min_days))
+        scored = materialize(score_forecasts(tested, model))
+    finally:
+        days.unpersist()
     errors = training.squared_errors(scored, actual, F.col("forecast_delay"), F.col("baseline"))
     return Backtest(model, scored.drop("n_learned", "baseline"), errors)
