@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
+from tracklag.analytics.quality import study_readiness
 from tracklag.cli import available_queries
 from tracklag.dataset import Dataset
 from tracklag.operators import graph, history
@@ -118,3 +119,14 @@ def test_forecast_features_are_neither_stored_nor_shuffled(cluster, awkward, wri
     QUERIES["station_delay_forecast"](cluster, awkward)
     assert not any({"inputs", "surprise"} & set(frame.columns) for frame in written)
     assert ["run_date", "_salt"] not in shuffles(*written)
+
+
+def test_conflicts_are_counted_without_scattering_runs(cluster):
+    delays = cluster.range(6).selectExpr(
+        "string(id div 6) train_no", "date_from_unix_date(int(id div 6)) run_date",
+        "int(id % 3) station_pos", "'A' station", "double(id div 5) delay_min",
+    )
+    weather = delays.selectExpr("train_no", "run_date obs_date")
+    audit = study_readiness(delays, delays, weather, delays.select("train_no"))
+    assert not shuffles_by_stop(audit)
+    assert [row.n_conflicts for row in audit.collect()] == [1]

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklag.operators.history import RUN_KEY, STOP_KEY, WEATHER_KEY
+from tracklag.operators.history import RUN_KEY, STOP_KEY, WEATHER_KEY, distinct_by_train
 from tracklag.schemas import CONTINUOUS_MEASURES, MEASURES
 from tracklag.session import materialize
 
@@ -182,7 +182,8 @@ def study_readiness(
 
     days = sides(delays, weather.withColumnRenamed("obs_date", "run_date"), "run_date")
     stations = sides(summaries, delays, "station")
-    versions = delays.select(*STOP_KEY, "station", "delay_min").distinct().groupBy(STOP_KEY).count()
+    stops = delays.dropna(subset="train_no").select(*STOP_KEY, "station", "delay_min")
+    versions = distinct_by_train(stops).groupBy(STOP_KEY).count()
     checks = [
         (trains, "'listed'"),
         (days, "CASE WHEN in_left THEN if(in_right, 'covered_day', 'bare_day') END"),
