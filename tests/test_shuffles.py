@@ -130,3 +130,9 @@ def test_conflicts_are_counted_without_scattering_runs(cluster):
     audit = study_readiness(delays, delays, weather, delays.select("train_no"))
     assert not shuffles_by_stop(audit)
     assert [row.n_conflicts for row in audit.collect()] == [1]
+
+
+def test_arrival_inputs_are_derived_from_stored_totals(cluster, awkward, written):
+    QUERIES["arrival_delay_prediction"](cluster, awkward)
+    assert not any("inputs" in frame.columns for frame in written)
+    assert not shuffles_by_stop(*written)

@@ -19,6 +19,11 @@ def arrival_features(delays: DataFrame, weather: DataFrame) -> DataFrame:
 
     They use the run's reports up to that stop and what happened from there on earlier dates.
     """
+    return _with_inputs(materialize(_stop_records(delays, weather)))
+
+
+def _stop_records(delays: DataFrame, weather: DataFrame) -> DataFrame:
+    """Those stops with the totals of their earlier dates, which store far smaller than `inputs`."""
     along_run = Window.partitionBy(RUN_KEY).orderBy("station_pos")
     whole_run = along_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     located = delays.withColumns(
@@ -29,16 +34,20 @@ def arrival_features(delays: DataFrame, weather: DataFrame) -> DataFrame:
     )
     stops = with_weather(reported(located).where(F.col("stops_left") > 0), weather)
 
-    delay, left = F.col("delay_min"), F.col("stops_left")
-    gain = F.col("arrival_delay") - delay
-    before = earlier_dates(*ROUTE_STOP)
-    history = stops.withColumns(
+    gain, before = F.col("arrival_delay") - F.col("delay_min"), earlier_dates(*ROUTE_STOP)
+    return stops.repartition("train_no").withColumns(
         {
-            "usual_gain": F.zeroifnull(F.sum(gain).over(before)) / (F.count(gain).over(before) + 2),
-            "excess": delay - F.avg(delay).over(before),
+            "total_gain": F.sum(gain).over(before),
+            "n_gains": F.count(gain).over(before),
+            "total_delay": F.sum("delay_min").over(before),
+            "n_calls": F.count("delay_min").over(before),
         }
     )
-    excess = F.col("excess")
+
+
+def _with_inputs(records: DataFrame) -> DataFrame:
+    history = records.withColumn("usual_gain", F.zeroifnull("total_gain") / (F.col("n_gains") + 2))
+    excess, left = F.col("delay_min") - F.try_divide("total_delay", "n_calls"), F.col("stops_left")
     features = {
         "usual_gain": F.col("usual_gain"),
         "stops_left": left,
@@ -69,7 +78,7 @@ def backtest_arrivals(
     delays: DataFrame, weather: DataFrame, held_out_from: date = training.HELD_OUT_FROM
 ) -> Backtest:
     """Fit a linear model on the earlier runs. The baseline says that a delay stays as it is."""
-    features = materialize(arrival_features(delays, weather).dropna(subset="arrival_delay"))
+    features = arrival_features(delays, weather).dropna(subset="arrival_delay")
     held_out = F.col("run_date") >= held_out_from
     arrival, so_far = F.col("arrival_delay"), F.col("delay_min")
 

@@ -9,6 +9,7 @@ from tracklag.models.attribution import attribute_delays, run_exposures
 from tracklag.models.bootstrap import rain_effect_intervals
 from tracklag.models.regimes import fit_regimes
 from tracklag.models.station_forecast import backtest_forecasts
+from tracklag.operators.history import RUN_KEY
 from tracklag.workspace import Workspace
 
 
@@ -44,7 +45,8 @@ def arrival_delay_prediction(
 ) -> DataFrame:
     """The arrival delay predicted at each stop of each held-out run. Saves the model and error."""
     data = Dataset(spark, folder)
-    backtest = arrivals.backtest_arrivals(data.delays(), data.weather(*arrivals.WEATHER_INPUTS))
+    weather = data.weather(*arrivals.WEATHER_INPUTS)
+    backtest = arrivals.backtest_arrivals(data.delays(by=RUN_KEY), weather)
     return backtest.save(Workspace.at(spark, output), "arrivals")
 
 
