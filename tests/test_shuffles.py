@@ -136,3 +136,8 @@ def test_arrival_inputs_are_derived_from_stored_totals(cluster, awkward, written
     QUERIES["arrival_delay_prediction"](cluster, awkward)
     assert not any("inputs" in frame.columns for frame in written)
     assert not shuffles_by_stop(*written)
+
+
+def test_series_and_links_of_a_train_come_from_one_shuffle(cluster, awkward, written):
+    QUERIES["train_pair_correlation"](cluster, awkward)
+    assert shuffles(written[0]) == [BY_TRAIN]
