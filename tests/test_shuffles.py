@@ -141,3 +141,9 @@ def test_arrival_inputs_are_derived_from_stored_totals(cluster, awkward, written
 def test_series_and_links_of_a_train_come_from_one_shuffle(cluster, awkward, written):
     QUERIES["train_pair_correlation"](cluster, awkward)
     assert shuffles(written[0]) == [BY_TRAIN]
+
+
+def test_inbound_runs_are_not_copied_for_every_day_of_waiting(cluster, awkward, written):
+    result = QUERIES["turnaround_delays"](cluster, awkward)
+    assert shuffles(*written) == [BY_TRAIN]
+    assert shuffles(result).count(["period", "origin", "destination"]) == 2

@@ -207,7 +207,7 @@ def knock_on_delays(delays: DataFrame, max_days: int = 7) -> DataFrame:
     earlier. Only a day's first two trains can be that, which keeps the join narrow on a busy route.
     """
     stop = F.struct("station_pos", "station", "delay_min")
-    runs = (
+    runs = materialize(
         delays.groupBy(RUN_KEY)
         .agg(F.min(stop).alias("start"), F.max(stop).alias("end"))
         .where("start.station != end.station")
@@ -218,13 +218,25 @@ def knock_on_delays(delays: DataFrame, max_days: int = 7) -> DataFrame:
     inbound = (
         runs.select(*RUN_KEY, "end.station", "start.station", "end.delay_min")
         .toDF("inbound_train_no", *route_day, "arrival")
+        .repartition(*route_day)
         .withColumn("turn", F.row_number().over(in_turn))
         .where("turn <= 2")
-        .withColumn("wait", F.explode(F.sequence(F.lit(1), F.lit(max_days))))
-        .withColumn("run_date", F.date_add("run_date", "wait"))
+        .withColumnRenamed("run_date", "inbound_date")
+    )
+
+    def period(date: str) -> Column:
+        return F.floor(F.unix_date(date) / max_days)
+
+    # In periods of `max_days`, an inbound run can only serve its own period and the next.
+    served = F.explode(F.array(period("inbound_date"), period("inbound_date") + 1))
+    others = (
+        outbound.toDF("train_no", *route_day, "departure")
+        .withColumn("period", period("run_date"))
+        .join(inbound.withColumn("period", served), ["period", "origin", "destination"])
+        .withColumn("wait", F.date_diff("run_date", "inbound_date"))
+        .where(F.col("wait").between(1, max_days))
+        .where("train_no != inbound_train_no")
     )
-    candidates = outbound.toDF("train_no", *route_day, "departure").join(inbound, route_day)
-    others = candidates.where("train_no != inbound_train_no")
     return (
         first_per_key(others, RUN_KEY, ["wait", "turn"])
         .dropna(subset=["arrival", "departure"])
