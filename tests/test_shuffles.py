@@ -147,3 +147,8 @@ def test_inbound_runs_are_not_copied_for_every_day_of_waiting(cluster, awkward,
     result = QUERIES["turnaround_delays"](cluster, awkward)
     assert shuffles(*written) == [BY_TRAIN]
     assert shuffles(result).count(["period", "origin", "destination"]) == 2
+
+
+def test_stops_meet_the_weather_at_their_origin_where_they_are_resolved(cluster, awkward):
+    result = QUERIES["origin_weather_drift"](cluster, awkward)
+    assert [keys for keys in shuffles(result) if keys[:2] in (BY_RUN, BY_TRAIN)] == [BY_RUN]

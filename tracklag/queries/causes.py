@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklag.analytics import festivals, weather
 from tracklag.dataset import Dataset
+from tracklag.operators.history import RUN_KEY
 from tracklag.workspace import Workspace
 
 
@@ -32,7 +33,7 @@ def origin_weather_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far down the route the weather at the origin still stands for the weather at a stop."""
     data = Dataset(spark, folder)
     rain, archive = data.weather("precipitation_sum"), data.table("weather_archive")
-    return weather.origin_against_route(data.delays(), rain, data.stations(), archive)
+    return weather.origin_against_route(data.delays(by=RUN_KEY), rain, data.stations(), archive)
 
 
 def weather_code_impact(spark: SparkSession, folder: str) -> DataFrame:
