@@ -152,3 +152,9 @@ def test_inbound_runs_are_not_copied_for_every_day_of_waiting(cluster, awkward,
 def test_stops_meet_the_weather_at_their_origin_where_they_are_resolved(cluster, awkward):
     result = QUERIES["origin_weather_drift"](cluster, awkward)
     assert [keys for keys in shuffles(result) if keys[:2] in (BY_RUN, BY_TRAIN)] == [BY_RUN]
+
+
+def test_outliers_do_not_sort_the_history_before_its_shuffle(cluster, awkward, written):
+    QUERIES["delay_outliers"](cluster, awkward)
+    assert shuffles(written[0]) == [BY_TRAIN]
+    assert "Sort" not in plan_of(written[0]).split("Exchange")[-1]

@@ -7,7 +7,7 @@ from tracklag.functions.measures import is_late
 from tracklag.operators.history import STOP_KEY, reported
 from tracklag.operators.joins import salted_join
 from tracklag.operators.ordering import weighted_median
-from tracklag.session import materialize
+from tracklag.session import file_by_file, materialize
 
 
 def streaks_of_late_runs(runs: DataFrame, min_runs: int = 3) -> DataFrame:
@@ -37,7 +37,8 @@ def station_outliers(delays: DataFrame, threshold: float = 10) -> DataFrame:
     never sorted or held in one place. The deviation counts as at least one minute.
     """
     calls, deviation = materialize(reported(delays)), F.col("delay_min") - F.col("median_delay")
-    counts = materialize(calls.groupBy("station", "delay_min").agg(F.count("*").alias("n")))
+    with file_by_file(calls):
+        counts = materialize(calls.groupBy("station", "delay_min").agg(F.count("*").alias("n")))
     medians = weighted_median(counts, ["station"], "delay_min", "median_delay")
     distances = materialize(
         salted_join(counts, medians, ["station"], ["delay_min"])
