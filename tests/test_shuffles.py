@@ -158,3 +158,8 @@ def test_outliers_do_not_sort_the_history_before_its_shuffle(cluster, awkward, w
     QUERIES["delay_outliers"](cluster, awkward)
     assert shuffles(written[0]) == [BY_TRAIN]
     assert "Sort" not in plan_of(written[0]).split("Exchange")[-1]
+
+
+def test_study_table_shuffles_each_history_once(cluster, awkward, written):
+    QUERIES["delays_with_weather"](cluster, awkward)
+    assert shuffles(*written) == [BY_RUN, ["train_no", "obs_date"]]

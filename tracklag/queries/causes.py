@@ -11,7 +11,7 @@ from tracklag.workspace import Workspace
 def delays_with_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return each delay row with that day's weather at the train's origin."""
     data = Dataset(spark, folder)
-    joined = weather.study_table(data.delays(), data.weather())
+    joined = weather.study_table(data.delays(by=RUN_KEY), data.weather())
     return Workspace.at(spark, output).store("delays_with_weather", joined)
 
 
