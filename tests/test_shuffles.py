@@ -12,6 +12,7 @@ from tracklag.analytics.quality import study_readiness
 from tracklag.cli import available_queries
 from tracklag.dataset import Dataset
 from tracklag.operators import graph, history
+from tracklag.operators.wide import wide_series_lines
 from tracklag.plans import record
 from tracklag.schemas import INPUT_TABLES
 from tracklag.sources.tables import KeyedTable
@@ -163,3 +164,7 @@ def test_outliers_do_not_sort_the_history_before_its_shuffle(cluster, awkward, w
 def test_study_table_shuffles_each_history_once(cluster, awkward, written):
     QUERIES["delays_with_weather"](cluster, awkward)
     assert shuffles(*written) == [BY_RUN, ["train_no", "obs_date"]]
+
+
+def test_wide_lines_and_their_headers_come_from_one_shuffle(cluster, awkward):
+    assert shuffles(wide_series_lines(Dataset(cluster, awkward).delays())) == [BY_TRAIN]
