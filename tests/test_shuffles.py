@@ -168,3 +168,7 @@ def test_study_table_shuffles_each_history_once(cluster, awkward, written):
 
 def test_wide_lines_and_their_headers_come_from_one_shuffle(cluster, awkward):
     assert shuffles(wide_series_lines(Dataset(cluster, awkward).delays())) == [BY_TRAIN]
+
+
+def test_revisions_come_from_one_shuffle(cluster, awkward):
+    assert shuffles(QUERIES["delay_revisions"](cluster, awkward)) == [BY_TRAIN]
