@@ -172,3 +172,7 @@ def test_wide_lines_and_their_headers_come_from_one_shuffle(cluster, awkward):
 
 def test_revisions_come_from_one_shuffle(cluster, awkward):
     assert shuffles(QUERIES["delay_revisions"](cluster, awkward)) == [BY_TRAIN]
+
+
+def test_missing_delays_are_interpolated_after_one_shuffle(cluster, awkward):
+    assert shuffles(QUERIES["interpolate_missing_delays"](cluster, awkward)) == [BY_TRAIN]
