@@ -178,16 +178,26 @@ def _train_months(delays: DataFrame) -> DataFrame:
     """Per train and month: the `links` it used, and 31 final `delays`, null on days without one."""
     ends = F.col("from_station"), F.col("to_station")
     link = F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.day("run_date"), "final_delay")))
+    for_link = F.col("for_link")
+    run = F.when(F.col("day").isNotNull(), F.struct("day", "final_delay"))
     each_day = F.array(*(F.try_element_at("by_day", F.lit(day)) for day in range(1, 32)))
+    # Collecting sorts its input. So each stop, counted once for its run and once for its link, is
+    # first reduced by a plain aggregate.
     return (
         departures(delays)
-        .groupBy(RUN_KEY)
-        .agg(final_delay(), F.collect_set(F.when(ends[0] != ends[1], link)).alias("links"))
-        .groupBy("train_no", month_start("run_date"))
+        .withColumns({"month_start": month_start("run_date"), "day": F.day("run_date")})
+        .withColumn("for_link", F.explode(F.lit([False, True])))
+        .groupBy(
+            "train_no",
+            "month_start",
+            F.when(~for_link, F.col("day")).alias("day"),
+            F.when(for_link & (ends[0] != ends[1]), link).alias("link"),
+        )
+        .agg(final_delay())
+        .groupBy("train_no", "month_start")
         .agg(
-            F.array_distinct(F.flatten(F.collect_set("links"))).alias("links"),
-            by_day.alias("by_day"),
+            F.sort_array(F.collect_list("link")).alias("links"),
+            F.map_from_entries(F.collect_list(run)).alias("by_day"),
         )
         .select("train_no", "month_start", "links", each_day.alias("delays"))
     )
