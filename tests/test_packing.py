@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, plan_of
 from tracklag.analytics import network
 from tracklag.dataset import Dataset
 from tracklag.operators import history, packing
+from tracklag.queries.history import interpolate_missing_delays
 from tracklag.session import small_frame
 
 ROUTES = [
@@ -59,3 +60,11 @@ def test_packs_keep_nulls_copies_and_keys_that_span_batches(cluster):
     dealt = packing.repartitioned_in_packs(frame, 5, history.TRAIN_KEY, ["n"])
     assert_same_rows(dealt, rows)
     assert dealt.select("train_no", F.spark_partition_id()).distinct().count() == 3
+
+
+def test_missing_delays_are_estimated_from_packed_runs_in_small_tasks(cluster, routes, monkeypatch):
+    monkeypatch.setattr(history, "STOPS_PER_TASK", 25, raising=False)
+    found = interpolate_missing_delays(cluster, routes)
+    assert [row[2:] for row in found.collect()] == [(4, "S4", 3, 5, 8.0)] * 20
+    assert shuffled_rows(found) == 20
+    assert found.rdd.getNumPartitions() == 8
