@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from tests.comparison import assert_same_rows, plan_of
 from tracklag.analytics import network
 from tracklag.dataset import Dataset
 from tracklag.operators import history, packing
-from tracklag.queries.history import interpolate_missing_delays
+from tracklag.queries.history import delay_revisions, interpolate_missing_delays
 from tracklag.session import small_frame
+from tracklag.sources import inputs
 
 ROUTES = [
     (str(train), day, at, f"S{at}", None if at == 4 else 2.0 * at, row_pos, NOON)
@@ -34,12 +36,26 @@ def routes(spark, tmp_path) -> str:
     return write_tables(tmp_path, delay_history=ROUTES)
 
 
-def shuffled_rows(frame) -> int:
-    """How many rows passed the last shuffle of a frame that has been collected."""
+@pytest.fixture
+def long_file(cluster, routes, monkeypatch) -> str:
+    """The routes in one file of many row groups, with eight times the rows that a task may read."""
+    path = f"{routes}/delay_history.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=5)
+    cluster.conf.set("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr(inputs, "ROWS_PER_SCAN", 25, raising=False)
+    return routes
+
+
+def last_shuffle(frame):
     node = frame._jdf.queryExecution().executedPlan()
     while node.nodeName() != "Exchange":
         node = node.children().head()
-    return node.metrics().apply("shuffleRecordsWritten").value()
+    return node
+
+
+def shuffled_rows(frame) -> int:
+    """How many rows passed the last shuffle of a frame that has been collected."""
+    return last_shuffle(frame).metrics().apply("shuffleRecordsWritten").value()
 
 
 def test_series_and_links_cost_one_shuffled_row_per_run(cluster, routes):
@@ -68,3 +84,18 @@ def test_missing_delays_are_estimated_from_packed_runs_in_small_tasks(cluster, r
     assert [row[2:] for row in found.collect()] == [(4, "S4", 3, 5, 8.0)] * 20
     assert shuffled_rows(found) == 20
     assert found.rdd.getNumPartitions() == 8
+
+
+@pytest.mark.parametrize("query", [interpolate_missing_delays, delay_revisions])
+def test_history_is_sent_by_as_many_tasks_as_its_rows_need(cluster, long_file, query):
+    assert last_shuffle(query(cluster, long_file)).numMappers() >= 8
+
+
+def test_history_in_small_tasks_keeps_its_rows_and_its_session(cluster, long_file):
+    settings = cluster.conf.getAll
+    Dataset(cluster, long_file).delay_loads().createTempView("loads")
+    assert_same_rows(cluster.table("loads"), ROUTES)
+    found = interpolate_missing_delays(cluster, long_file)
+    assert [row[2:] for row in found.collect()] == [(4, "S4", 3, 5, 8.0)] * 20
+    assert plan_of(found).count("FileScan") == 1
+    assert cluster.conf.getAll == settings

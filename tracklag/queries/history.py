@@ -15,7 +15,7 @@ from tracklag.workspace import Workspace
 
 def compact_delay_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return one current row per run and stop, with the number of rows it replaces."""
-    history = Dataset(spark, folder).table("delay_history")
+    history = Dataset(spark, folder).delay_loads()
     compacted = current_delays(history, F.count("*").alias("n_source_rows")).drop("row_pos")
     return Workspace.at(spark, output).store("compacted_delays", compacted)
 
@@ -45,7 +45,7 @@ def export_wide_csv(spark: SparkSession, folder: str, output: str | None = None)
 
 def delay_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The delays that later loads filled in, withdrew or changed."""
-    return revised_delays(Dataset(spark, folder).table("delay_history"))
+    return revised_delays(Dataset(spark, folder).delay_loads())
 
 
 def route_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
